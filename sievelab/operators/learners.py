@@ -6,12 +6,11 @@ A `Learner` is fitted on rows of `label`, `features` (an array of doubles) and,
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
+from pyspark.ml import Estimator, Model, classification, regression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +20,23 @@ from sievelab.operators.kernels import Kernel, KernelMap, landmark_features
 _VECTOR = "_vector"
 
 
+def _with_lazy_trees(estimator: type[Estimator], model: type[Model]) -> type[Estimator]:
+    """The same estimator, whose model wraps its trees for Python only when asked.
+
+    PySpark 4.1 otherwise wraps them all while it lists a new model's parameters, at about 8 ms a tree.
+    """
+    trees = property(model.trees.func) if isinstance(model.trees, cached_property) else model.trees
+    lazy_model = type(model.__name__, (model,), {"trees": trees})
+    return type(estimator.__name__, (estimator,), {"_create_model": lambda _, fitted: lazy_model(fitted)})
+
+
+_ForestClassifier = _with_lazy_trees(
+    classification.RandomForestClassifier, classification.RandomForestClassificationModel
+)
+_ForestRegressor = _with_lazy_trees(regression.RandomForestRegressor, regression.RandomForestRegressionModel)
+_BoostedClassifier = _with_lazy_trees(classification.GBTClassifier, classification.GBTClassificationModel)
+
+
 def _with_vector(df: DataFrame, kernel_map: KernelMap | None) -> DataFrame:
     return df.withColumn(_VECTOR, array_to_vector(kernel_map("features") if kernel_map else F.col("features")))
 
@@ -72,22 +88,22 @@ class Learner:
 
 def forest_classifier(trees: int, depth: int = 5, seed: int = DEFAULT_SEED, **settings) -> Learner:
     """A random forest for a 0/1 label. `settings` go to MLlib's `RandomForestClassifier`."""
-    return Learner(RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, **settings))
+    return Learner(_ForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, **settings))
 
 
 def forest_regressor(trees: int, depth: int = 6, seed: int = DEFAULT_SEED, **settings) -> Learner:
-    return Learner(RandomForestRegressor(numTrees=trees, maxDepth=depth, seed=seed, **settings))
+    return Learner(_ForestRegressor(numTrees=trees, maxDepth=depth, seed=seed, **settings))
 
 
 def boosted_classifier(trees: int, depth: int = 3, rate: float = 0.1, seed: int = DEFAULT_SEED, **settings) -> Learner:
-    return Learner(GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=rate, seed=seed, **settings))
+    return Learner(_BoostedClassifier(maxIter=trees, maxDepth=depth, stepSize=rate, seed=seed, **settings))
 
 
 def logistic_classifier(strength: float, l1_share: float = 0.0, **settings) -> Learner:
     """Logistic regression with an L2 penalty, an L1 penalty (`l1_share` 1) or a mix."""
-    return Learner(LogisticRegression(regParam=strength, elasticNetParam=l1_share, family="binomial", **settings))
+    return Learner(classification.LogisticRegression(regParam=strength, elasticNetParam=l1_share, **settings))
 
 
 def svm_classifier(strength: float, kernel: Kernel | None = None, landmarks: int = 200, **settings) -> Learner:
     """A support-vector classifier: linear, or with a kernel that is approximated from `landmarks` rows."""
-    return Learner(LinearSVC(regParam=strength, standardization=False, **settings), kernel, landmarks)
+    return Learner(classification.LinearSVC(regParam=strength, standardization=False, **settings), kernel, landmarks)

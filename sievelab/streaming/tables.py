@@ -7,14 +7,16 @@ key, and gives the same table whatever the batch boundaries, the order of arriva
     unit_status_table(arrivals, "/plant/unit_status").start(processingTime="1 minute")
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sievelab.functions.times import from_epoch_seconds, hour_start
 from sievelab.plans.factory import parse_runs, unit_status
 from sievelab.plans.statuses import flatten_statuses, with_each_hashtag
 from sievelab.plans.traffic import parse_readings
-from sievelab.streaming.upserts import LiveTable
+from sievelab.streaming.upserts import LiveTable, read_arrivals
+
+__all__ = ["refresh_unit_status", "refresh_hashtag_counts", "refresh_hourly_traffic"]
 
 RUN_FILE_SCHEMA = "file_path string, arrived_at timestamp_ntz"
 FETCH_SCHEMA = "fetch_id bigint, search_tag string, fetched_at timestamp_ntz, payload string"
@@ -52,3 +54,22 @@ def hourly_traffic_table(lines: DataFrame, folder: str) -> LiveTable:
         "array_max(counts) AS peak_cars",
     )
     return LiveTable(totals, key, folder)
+
+
+def refresh_unit_status(spark: SparkSession, source: str, output: str, files_per_batch: int | None = None) -> DataFrame:
+    """Bring the unit status table in `output` up to date with the Parquet files that have landed in `source`."""
+    return unit_status_table(read_arrivals(spark, source, RUN_FILE_SCHEMA, files_per_batch), output).catch_up()
+
+
+def refresh_hashtag_counts(
+    spark: SparkSession, source: str, output: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Bring the daily hashtag counts in `output` up to date with the Parquet files that have landed in `source`."""
+    return hashtag_count_table(read_arrivals(spark, source, FETCH_SCHEMA, files_per_batch), output).catch_up()
+
+
+def refresh_hourly_traffic(
+    spark: SparkSession, source: str, output: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Bring the hourly car totals in `output` up to date with the Parquet files that have landed in `source`."""
+    return hourly_traffic_table(read_arrivals(spark, source, TRAFFIC_LINE_SCHEMA, files_per_batch), output).catch_up()
