@@ -5,6 +5,10 @@ import pytest
 from sievelab.runtime import build_session
 
 
+def pytest_addoption(parser):
+    parser.addoption("--scale", default="sf0.01", help="the subfolder of TEST_DATA_DIR that jobs are checked on")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -41,10 +45,11 @@ def like_a_cluster(settings):
 
 
 @pytest.fixture(scope="session")
-def tiny_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data(request) -> str:
+    """A folder of Parquet tables."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--scale", "sf0.01"))
 
 
-@pytest.fixture(scope="session")
-def small_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+@pytest.fixture
+def output(tmp_path) -> str:
+    return str(tmp_path / "output")

@@ -1,6 +1,7 @@
 """Comparing results, reading written reports, and building small inputs."""
 
 import csv
+import hashlib
 import math
 from datetime import datetime
 from pathlib import Path
@@ -61,6 +62,31 @@ def frame(df: DataFrame, *order: str) -> pd.DataFrame:
     return table.sort_values(list(order), ignore_index=True) if order else table
 
 
+def stored(folder: str, name: str) -> pd.DataFrame:
+    return pd.read_parquet(f"{folder}/{name}.parquet")
+
+
+def digest(key: int) -> str:
+    return hashlib.md5(f"42:{key}".encode()).hexdigest()
+
+
+def draw(key: int) -> float:
+    return int(digest(key)[:8], 16) / 2**32
+
+
+def number_lines(folder: str, name: str, sep: str | None, width: int) -> pd.DataFrame:
+    """The lines of a table that hold exactly `width` finite numbers, by `line_id`."""
+    lines = stored(folder, name).set_index("line_id").raw_line.sort_index().str.split(sep)
+    lines = lines[lines.str.len() == width]
+    numbers = pd.DataFrame(lines.tolist(), lines.index).apply(pd.to_numeric, errors="coerce")
+    return numbers[np.isfinite(numbers).all(axis=1)]
+
+
+def leading_axes(matrix: np.ndarray, k: int) -> np.ndarray:
+    axes = np.linalg.eigh(matrix)[1][:, ::-1][:, :k]
+    return axes * [np.sign(axis[np.abs(axis).argmax()]) for axis in axes.T]
+
+
 def read_report(folder: Path | str, sep: str = "\t") -> list[dict[str, str]]:
     """The records of all delimited part files under a folder."""
     records = []
@@ -98,7 +124,8 @@ def all_distances(points: np.ndarray) -> np.ndarray:
 def roc_area(labels, scores) -> float:
     """The share of positive-negative pairs that are in the right order, by comparing them all."""
     labels, scores = np.asarray(labels), np.asarray(scores)
-    return (np.sign(scores[labels == 1][:, None] - scores[labels == 0]).mean() + 1) / 2
+    negatives = scores[labels == 0]
+    return (np.mean([np.sign(score - negatives).mean() for score in scores[labels == 1]]) + 1) / 2
 
 
 def mean_log_loss(labels, probabilities) -> float:
