@@ -6,6 +6,7 @@ of any number of clusterings, and only per-centre sums leave the tasks.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.ml.evaluation import ClusteringEvaluator
@@ -27,7 +28,8 @@ START_SAMPLE = 2_048
 
 def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Each centre's distance to each point, computed as `nearest_centre` computes it."""
-    return np.sqrt(sum((column - centre[:, None]) ** 2 for column, centre in zip(points.T.copy(), centres.T, strict=True)))
+    gaps = (column - centre[:, None] for column, centre in zip(points.T.copy(), centres.T, strict=True))
+    return np.sqrt(sum(gap * gap for gap in gaps))
 
 
 def _assign(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -77,7 +79,7 @@ def seeded_kmeans(points: DataFrame, seed_class: str, dimensions: int, most_pass
     assigning, centres = None, np.array([mean for _, mean in seeds])
     with Blocks(points.select("point")).kept() as blocks:
         for _ in range(most_passes):
-            changes, counts, sums = blocks.summarise(lambda block, now=centres, was=assigning: one_pass(block, now, was))
+            changes, counts, sums = blocks.summarise(partial(one_pass, centres=centres, earlier=assigning))
             assigning, centres = centres, _moved(centres, counts, sums)
             if not changes:
                 break
@@ -154,6 +156,21 @@ def kmeans(
         return _settle(blocks, starts, 2, most_passes, tolerance)
 
 
+def _nearest_positions(positions: DataFrame, centres: np.ndarray) -> dict[int, list[float]]:
+    """For every centre a different one of the positions, as near to it as can be, by id."""
+    k, width = centres.shape
+    centre = F.slice(sql_array(centres.ravel()), F.col("number") * width + 1, width)
+    offers = positions.withColumn("number", F.explode(sql_array(range(k)))).withColumn("gap", distance("point", centre))
+    # Each centre's k nearest positions are enough to give all of them different ones.
+    shortlist = top_k(offers, ["gap", "id"], k, by=["number"]).select("gap", "id", "number", "point")
+    chosen, served = {}, set()
+    for _, position_id, number, point in sorted(collect_bounded(shortlist, k * k, "candidate medoids")):
+        if number not in served and position_id not in chosen:
+            served.add(number)
+            chosen[position_id] = point
+    return dict(sorted(chosen.items()))
+
+
 def k_medoids(points: DataFrame, k: int, most_passes: int = 30, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add the `medoid_id` of the nearest of `k` actual points at different positions, and the `distance` to it.
 
@@ -168,26 +185,12 @@ def k_medoids(points: DataFrame, k: int, most_passes: int = 30, seed: int = DEFA
         sample = np.vstack([sample, sample_vectors(positions, "point", k, seed)])
     with Blocks(points.select("point")).kept() as blocks:
         centres = _settle(blocks, {k: _start(sample, k, 1, seed, tries=8)}, 1, most_passes, 0.01)[k].centres
-
-    # Each centre's k nearest positions are enough to give all of them different ones.
-    flat, width = sql_array(centres.ravel()), centres.shape[1]
-    offers = positions.withColumn("number", F.explode(sql_array(range(len(centres)))))
-    offers = offers.withColumn("gap", distance("point", F.slice(flat, F.col("number") * width + 1, width)))
-    medoids, served = {}, set()
-    for offer in sorted(collect_bounded(top_k(offers, ["gap", "id"], k, by=["number"]), k * k, "offers"), key=_closeness):
-        if offer.number not in served and offer.id not in medoids:
-            served.add(offer.number)
-            medoids[offer.id] = offer.point
-    ids = sorted(medoids)
-    assigned = points.withColumn("_nearest", nearest_centre(np.array([medoids[medoid] for medoid in ids])))
-    medoid_id = F.get(sql_array(ids), F.col("_nearest.number")).cast("bigint")
+    medoids = _nearest_positions(positions, centres)
+    assigned = points.withColumn("_nearest", nearest_centre(np.array(list(medoids.values()))))
+    medoid_id = F.get(sql_array(medoids), F.col("_nearest.number")).cast("bigint")
     return assigned.withColumns({"medoid_id": medoid_id, "distance": F.col("_nearest.distance")}).drop("_nearest")
 
 
-def _closeness(offer) -> tuple:
-    return offer.gap, offer.id, offer.number
-
-
 def silhouette(points: DataFrame, cluster: str) -> float | None:
     """The average silhouette under squared Euclidean distance, which needs no pairs; None below two clusters."""
     names = [name for (name,) in collect_bounded(points.select(cluster).distinct(), MOST_CENTRES, "clusters")]

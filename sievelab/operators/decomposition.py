@@ -90,7 +90,8 @@ def scree_table(spark: SparkSession, components: Components | None, target: floa
     freedom = {q: (n - 1) * p - q * (n + p - q - 1) for q in range(1, p + 1)}
     gcv = {q: n * p * (n * eigenvalues[q:].sum()) / float(free) ** 2 for q, free in freedom.items() if free}
     best = min(gcv, key=gcv.get, default=None)
-    rows = [(q, eigenvalues[q - 1], shares[q - 1], cumulative[q - 1], q == enough, gcv.get(q), q == best) for q in freedom]
+    variances = enumerate(zip(eigenvalues, shares, cumulative, strict=True), 1)
+    rows = [(q, *variance, q == enough, gcv.get(q), q == best) for q, variance in variances]
     return small_table(spark, rows, SCREE_SCHEMA)
 
 

@@ -1,4 +1,4 @@
-"""Quality of predictions. Every metric takes `by`, so one pass can judge many models, folds or splits."""
+"""Quality of predictions. Every metric takes `by`, so one pass can assess many models, folds or splits."""
 
 from collections.abc import Sequence
 

@@ -21,7 +21,7 @@ from sievelab.operators.joins import lookup_join
 from sievelab.operators.neighbours import probe_cells
 from sievelab.operators.ordering import top_k
 from sievelab.operators.sparse import BROADCAST_BYTES, SparseMatrix
-from sievelab.runtime import checkpoint, collect_bounded, small_table, task_count
+from sievelab.runtime import checkpoint, collect_bounded, concurrently, small_table, task_count
 
 SUGGESTION_SCHEMA = "id bigint, suggested_id bigint, score double"
 _LENGTH_CLASSES = 160
@@ -92,8 +92,11 @@ def implicit_als(
         .select("user", "item", F.expr("double(strength > 0) AS liked"), (alpha * F.abs("strength")).alias("trust"))
     )
     user_count, item_count = pairs.agg(F.approx_count_distinct("user"), F.approx_count_distinct("item")).first()
-    by_user = SparseMatrix(pairs.toDF("row", "col", "liked", "trust"), item_count, broadcast_bytes)
-    by_item = SparseMatrix(pairs.toDF("col", "row", "liked", "trust"), user_count, broadcast_bytes)
+    by_user, by_item = concurrently(
+        ratings.sparkSession,
+        lambda side: SparseMatrix(pairs.toDF(*side[:2], "liked", "trust"), side[2], broadcast_bytes),
+        [("row", "col", item_count), ("col", "row", user_count)],
+    )
     noise = f"transform(sequence(1, {rank}), at -> xxhash64({seed}, at, id) / 1e19) AS factors"
     users = items = checkpoint(pairs.selectExpr("item AS id").distinct().selectExpr("id", noise))
     for _ in range(iterations if item_count else 0):
@@ -149,11 +152,12 @@ def recommend(subjects: DataFrame, candidates: DataFrame, k: int, cell_size: int
     probes = (
         subjects.select("id", "factors", map_vectors("factors", floor_and_reach).alias("plan"))
         .withColumn("number", F.expr("explode(sequence(0L, bigint(plan[1]) - 1))"))
-        .selectExpr("number", f"pmod(xxhash64(id), {lots}) AS lot", "true AS is_probe", "id", "factors", "plan[0] AS floor")
+        .withColumn("cell", F.col("number") * lots + F.pmod(F.xxhash64("id"), lots))
+        .selectExpr("cell", "true AS is_probe", "id", "factors AS point", "plan[0] AS floor")
     )
     number = F.get(sql_array(first_cell), "class") + F.pmod(F.xxhash64("id"), F.get(sql_array(cells), "class"))
-    residents = candidates.select(number, F.explode(sql_array(range(lots))), F.lit(False), "id", "factors", F.lit(0.0))
-    rows = probes.union(residents).selectExpr(f"number * {lots} + lot AS cell", "is_probe", "id", "factors AS point", "floor")
+    copies = F.explode(F.sequence(number * lots, (number + 1) * lots - 1))
+    rows = probes.union(candidates.select(copies, F.lit(False), "id", "factors", F.lit(0.0)))
     tasks = min(task_count(spark), int(first_cell[-1]) * lots)
     rows = rows.repartitionById(tasks, (F.col("cell") % tasks).cast("int"))
     scored = probe_cells(rows, lambda ids, factors: (ids, factors), _best_residents(k), SUGGESTION_SCHEMA)

@@ -55,6 +55,13 @@ def merge_vertices(vertices: DataFrame, edges: DataFrame, key: str) -> tuple[Dat
     return merged, edges.where("src != dst").distinct()
 
 
+def in_blocks(edges: DataFrame, size: int) -> DataFrame:
+    """The weighted edges, checkpointed, with the number of their `block`: at most `size` edges in order of `src`."""
+    ordered = edges.selectExpr("src", "dst", "double(weight)").repartitionByRange("src", "dst")
+    block = F.expr(f"monotonically_increasing_id() div {size}")
+    return checkpoint(ordered.sortWithinPartitions("src", "dst").withColumn("block", block))
+
+
 def edge_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """A partition's rows in consecutive blocks of at most `size`, which bounds what a task holds at once."""
     held, room = [], size
@@ -89,12 +96,12 @@ def _block_roots(block: pa.RecordBatch) -> pa.RecordBatch:
 def component_roots(edges: DataFrame, block_size: int = EDGES_PER_BLOCK) -> DataFrame:
     """For each `id` that is on an edge, a `root` that it shares with exactly the vertices connected to it.
 
-    Each block of edges is contracted to the roots of its own components. Roots that claim the same vertex are
-    linked, and that far smaller graph is contracted in turn. Choosing roots by hash keeps the number of levels
+    Each block of edges is shrunk to the roots of its own components. Roots that claim the same vertex are
+    linked, and that far smaller graph is shrunk in turn. Choosing roots by hash keeps the number of levels
     logarithmic however long the chains are (compare Lulli et al. 2015). A hub's edges may span many blocks.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_block_roots, edge_blocks(batches, block_size))
 
     kind, levels = edges.schema["src"].dataType.simpleString(), []
@@ -104,7 +111,7 @@ def component_roots(edges: DataFrame, block_size: int = EDGES_PER_BLOCK) -> Data
             .repartitionByRange("src", "dst")
             .sortWithinPartitions("src")
             .withColumns({"src_hash": F.xxhash64("src"), "dst_hash": F.xxhash64("dst")})
-            .mapInArrow(contract, f"id {kind}, root {kind}")
+            .mapInArrow(shrink, f"id {kind}, root {kind}")
             # A vertex has one claim per block, so this window is small even for a hub.
             .withColumn("parent", F.min(F.struct(F.xxhash64("root"), "root")).over(Window.partitionBy("id"))["root"])
         )

@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sievelab.functions.vectors import dot
@@ -36,13 +36,6 @@ class Problem:
     start: LinearModel | None = None
 
 
-@dataclass(frozen=True)
-class LogisticModel(LinearModel):
-    """A fit with its `information` matrix over the intercept and the weighted features."""
-
-    information: np.ndarray | None = None
-
-
 def outside_fold(fold: int) -> Callable[[Block], np.ndarray]:
     return lambda block: block["fold_no"] != fold
 
@@ -77,7 +70,6 @@ class _Search:
         self.penalties = np.array([0.0] + [problem.penalty] * len(columns))
         self.point = np.append(start.intercept, start.weights[columns]) if start else np.zeros(len(columns) + 1)
         self.best_point, self.best_objective = self.point, math.inf
-        self.information = None
         self.finished = False
 
     def advance(self, count: int, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
@@ -86,17 +78,16 @@ class _Search:
             self.point = (self.point + self.best_point) / 2
             return
         gradient = gradient + self.penalties * self.point
-        self.information = hessian + np.diag(self.penalties)
-        step = _solve(self.information, gradient)
+        step = _solve(hessian + np.diag(self.penalties), gradient)
         self.best_point, self.best_objective = self.point, objective
         self.point = self.point - step
         self.finished = gradient @ step <= _GAIN_TOLERANCE * count
 
-    def model(self, width: int) -> LogisticModel:
+    def model(self, width: int) -> LinearModel:
         point = self.point if self.finished else self.best_point
         weights = np.zeros(width)
         weights[list(self.problem.columns)] = point[1:]
-        return LogisticModel(weights, point[0], self.information)
+        return LinearModel(weights, point[0])
 
 
 def fit_logistic(blocks: Blocks, width: int, problems: Mapping) -> dict:
@@ -119,22 +110,30 @@ def with_margins(df: DataFrame, models: Mapping[tuple, LinearModel], key_schema:
     """Each row once per model whose key agrees with it `on` some columns, with the key and the model's `margin`."""
     rows = [(*key, model.weights.tolist(), model.intercept) for key, model in models.items()]
     table = small_table(df.sparkSession, rows, f"{key_schema}, _weights array<double>, _intercept double")
-    margin: Column = dot("features", "_weights") + F.col("_intercept")
+    margin = dot("features", "_weights") + F.col("_intercept")
     return df.join(F.broadcast(table), list(on)).withColumn("margin", margin).drop("_weights", "_intercept")
 
 
-def wald_tests(spark: SparkSession, model: LogisticModel, names: Sequence[str], alpha: float = 0.05) -> DataFrame:
-    """For an unpenalised fit, each term's standard error and two-sided p-value; null if it has no unique estimate."""
-    terms, estimates = ["intercept", *names], np.append(model.intercept, model.weights)
-    errors = np.full(len(terms), np.nan)
-    if model.information is not None and np.all(np.diag(model.information) > 0):
-        unit = np.sqrt(np.diag(model.information))
-        balanced = model.information / np.outer(unit, unit)
-        if np.linalg.eigvalsh(balanced)[0] > 1e-12:
-            errors = np.sqrt(np.diag(np.linalg.inv(balanced))) / unit
+def _standard_errors(information: np.ndarray | None) -> np.ndarray | float:
+    """Roots of the inverse's diagonal, or NaN if the information matrix is singular."""
+    if information is None or not np.diag(information).all():
+        return np.nan
+    unit = np.sqrt(np.diag(information))
+    balanced = information / np.outer(unit, unit)
+    return np.sqrt(np.diag(np.linalg.inv(balanced))) / unit if np.linalg.eigvalsh(balanced)[0] > 1e-12 else np.nan
+
+
+def significant_predictors(examples: DataFrame, names: Sequence[str], alpha: float = 0.05) -> DataFrame:
+    """An unpenalised fit with each term's Wald test; the test is null where there is no unique estimate."""
+    problem = Problem(range(len(names)))
+    with Blocks(examples.select("label", "features")).kept() as blocks:
+        model = fit_logistic(blocks, len(names), {0: problem})[0]
+        estimates = np.append(model.intercept, model.weights)
+        information = blocks.summarise(lambda block: _derivatives(block, problem, estimates)[-1])
+    terms, errors = ["intercept", *names], np.broadcast_to(_standard_errors(information), estimates.shape)
     rows = []
     for term, estimate, error in zip(terms, estimates, errors, strict=True):
         p_value = math.erfc(abs(estimate / error) / math.sqrt(2))
         tested = (None, None, None, False) if np.isnan(error) else (error, estimate / error, p_value, p_value < alpha)
         rows.append((term, estimate, *tested))
-    return small_table(spark, rows, WALD_SCHEMA)
+    return small_table(examples.sparkSession, rows, WALD_SCHEMA)

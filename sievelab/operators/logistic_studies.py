@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from sievelab.operators.blocks import Block, Blocks
 from sievelab.operators.evaluation import accuracy, apply_threshold, mark_best, roc_summary
-from sievelab.operators.logistic import LogisticModel, Problem, fit_logistic, outside_fold, with_margins
+from sievelab.operators.logistic import Problem, fit_logistic, outside_fold, with_margins
+from sievelab.operators.regression import LinearModel
 from sievelab.runtime import small_table
 
 # A fold that no row is in: the model that holds it out is fitted on all rows.
@@ -20,7 +21,7 @@ NO_FOLD = -1
 
 def penalty_search(
     rows: DataFrame, width: int, folds: int, log10_cs: Sequence[int]
-) -> tuple[DataFrame, dict[int, LogisticModel]]:
+) -> tuple[DataFrame, dict[int, LinearModel]]:
     """Cross-validate the inverse L2 strengths 10^`log10_cs`.
 
     Returns `mean_accuracy`, `mean_log_loss` and `is_best` (by accuracy, then the stronger penalty) per `log10_c`,
@@ -94,7 +95,7 @@ def learning_curve(rows: DataFrame, width: int, folds: int, permilles: Sequence[
         for fold in range(folds)
     }
 
-    def f1_terms(block: Block, key: tuple[int, int], model: LogisticModel) -> np.ndarray:
+    def f1_terms(block: Block, key: tuple[int, int], model: LinearModel) -> np.ndarray:
         predicted = block["features"] @ model.weights + model.intercept >= 0
         terms = np.column_stack([2 * predicted * block["label"], predicted + block["label"]])
         return np.array([terms[part].sum(axis=0) for part in (problems[key].rows(block), block["fold_no"] == key[1])])

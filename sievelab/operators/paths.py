@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sievelab.operators.graphs import EDGES_PER_BLOCK, edge_blocks
+from sievelab.operators.graphs import EDGES_PER_BLOCK, edge_blocks, in_blocks
 from sievelab.operators.joins import lookup_join
 from sievelab.runtime import checkpoint, save_step
 
@@ -49,14 +49,14 @@ def _relax_block(key: tuple, edges: pa.Table, known: pa.Table) -> pa.Table:
     return pa.table({"id": graph.ids[improved], "cost": cost[improved], "finder": pa.repeat(key[0], len(improved))})
 
 
+def _cheapest(offers: DataFrame, tiebreak: str) -> DataFrame:
+    """Each `id`'s row of least `cost`, and then of least `tiebreak`."""
+    return offers.groupBy("id").agg(F.min(F.struct("cost", tiebreak)).alias("best")).select("id", "best.*")
+
+
 def shortest_costs(edges: DataFrame, sources: DataFrame, block_size: int = EDGES_PER_BLOCK) -> DataFrame:
     """Each reachable `id` with its least total `cost` from any `id` in `sources`. Weights must not be negative."""
-    blocks = checkpoint(
-        edges.select("src", "dst", F.col("weight").cast("double"))
-        .repartitionByRange("src", "dst")
-        .sortWithinPartitions("src", "dst")
-        .withColumn("block", F.expr(f"monotonically_increasing_id() div {block_size}"))
-    )
+    blocks = in_blocks(edges, block_size)
     holders = checkpoint(blocks.select(F.col("src").alias("id"), F.col("block").alias("holder")).distinct())
     # `finder` is the block that has just lowered a cost: every other block with edges out of that vertex is due.
     best = checkpoint(sources.select("id").distinct().selectExpr("id", "0D AS cost", "-1L AS finder"))
@@ -72,7 +72,7 @@ def shortest_costs(edges: DataFrame, sources: DataFrame, block_size: int = EDGES
         offers = groups.applyInArrow(_relax_block, "id bigint, cost double, finder bigint")
         # Null sorts first, so a standing cost beats an equal offer and raises no news.
         rivals = best.withColumn("finder", F.lit(None)).union(offers)
-        best = save_step(rivals.groupBy("id").agg(F.min(F.struct("cost", "finder")).alias("won")).select("id", "won.*"))
+        best = save_step(_cheapest(rivals, "finder"))
 
 
 def hop_counts(edges: DataFrame, sources: DataFrame, block_size: int = EDGES_PER_BLOCK) -> DataFrame:
@@ -87,7 +87,7 @@ def shortest_paths(edges: DataFrame, sources: DataFrame, block_size: int = EDGES
     arrivals = lookup_join(edges, costs.toDF("src", "cost"), ["src"], "inner")
     ways_in = arrivals.selectExpr("dst AS id", "cost + weight AS cost", "src AS predecessor")
     starts = costs.where("cost = 0").withColumn("predecessor", F.lit(None))
-    return ways_in.union(starts).groupBy("id").agg(F.min(F.struct("cost", "predecessor")).alias("way")).select("id", "way.*")
+    return _cheapest(ways_in.union(starts), "predecessor")
 
 
 def trace_routes(paths: DataFrame, targets: DataFrame) -> DataFrame:
@@ -100,13 +100,14 @@ def trace_routes(paths: DataFrame, targets: DataFrame) -> DataFrame:
     jumps = paths.where("predecessor IS NOT NULL").selectExpr("NULL", "id", "predecessor", "0L")
     table, stride, jumps_before = checkpoint(found.union(jumps)), 1, None
     while True:
-        jump_count, farthest = table.agg(F.count_if(F.isnull("target")), F.max(F.expr("if(target IS NULL, -1, back)"))).first()
+        jump_count, farthest = table.selectExpr("count_if(target IS NULL)", "max(if(target IS NULL, -1, back))").first()
         if not jump_count or farthest < stride - 1:
             break
         if jump_count == jumps_before:
             raise ValueError("The predecessors form a cycle.")
         ancestors = table.where("target IS NULL").selectExpr("origin AS id", "id AS ancestor")
-        moved = lookup_join(table, ancestors, ["id"], "inner").select("target", "origin", "ancestor", F.col("back") + stride)
+        moved = lookup_join(table, ancestors, ["id"], "inner")
+        moved = moved.select("target", "origin", "ancestor", F.col("back") + stride)
         table, stride, jumps_before = save_step(table.where("target IS NOT NULL").union(moved)), 2 * stride, jump_count
     stops = table.where("target IS NOT NULL")
     lengths = stops.groupBy("target").agg(F.max("back").alias("length"))
@@ -148,8 +149,9 @@ def critical_path(vertices: DataFrame, edges: DataFrame, block_size: int = EDGES
 
     degrees = edges.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("in_degree"))
     vertices = checkpoint(vertices.selectExpr("id", "bigint(cost) AS own_cost").join(degrees, "id", "left"))
-    starts = vertices.where("in_degree IS NULL")
-    settled = starts.selectExpr("id", "0L AS level", "own_cost AS total", "bigint(NULL) AS predecessor", "true AS fresh")
+    settled = vertices.where("in_degree IS NULL").selectExpr(
+        "id", "0L AS level", "own_cost AS total", "bigint(NULL) AS predecessor", "true AS fresh"
+    )
     while not settled.where("fresh").isEmpty():
         open_targets = vertices.join(settled, "id", "left_anti").withColumnRenamed("id", "dst")
         pending = lookup_join(edges.selectExpr("src", "dst", "bigint(weight)"), open_targets, ["dst"], "inner")

@@ -39,7 +39,8 @@ def with_interactions(rows: np.ndarray) -> np.ndarray:
 def leading_features(moments: Moments, count: int) -> Moments:
     """The moments of the label and the first `count` features alone."""
     kept = slice(count + 1)
-    return Moments(moments.count, moments.mean[kept], moments.scatter[kept, kept], moments.low[kept], moments.high[kept])
+    mean, scatter = moments.mean[kept], moments.scatter[kept, kept]
+    return Moments(moments.count, mean, scatter, moments.low[kept], moments.high[kept])
 
 
 def with_shifted_label(moments: Moments, origin: float) -> Moments:

@@ -15,7 +15,9 @@ from sievelab.operators.profiling import binned, column_moments, melt
 from sievelab.operators.sampling import shuffled_positions
 from sievelab.runtime import checkpoint, small_table
 
-PRUNING_SCHEMA = "feature_name string, population_variance double, low_variance boolean, redundant boolean, kept boolean"
+PRUNING_SCHEMA = (
+    "feature_name string, population_variance double, low_variance boolean, redundant boolean, kept boolean"
+)
 
 
 def prune_features(
@@ -121,7 +123,7 @@ def permutation_importance(
     permutation across the whole table, and one join and one scoring pass serve all features.
     """
     ring = checkpoint(shuffled_positions(holdout.select(key, "label", "features"), [key], seed=f"ring{seed}"))
-    lenders = ring.select(F.pmod(F.col("position") - 1, "group_size").alias("position"), F.col("features").alias("lent"))
+    lenders = ring.selectExpr("pmod(position - 1, group_size) AS position", "features AS lent")
     untouched = len(names)
     swapped = F.transform("features", lambda own, at: F.when(at == F.col("at"), F.get("lent", at)).otherwise(own))
     variants = (

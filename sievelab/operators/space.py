@@ -8,6 +8,9 @@ _LEAF = -1
 _POINTS_PER_BOX = 192
 _SLACK = 1e-9
 
+# Equally long arrays of the query's row, the point's id, and their distance.
+Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 class Boxes:
     """Repeated median cuts of a set of points (a k-d tree), until no box has more than `capacity` of them.
@@ -114,22 +117,25 @@ class CellIndex:
         self.ids, self.points = ids, points
         self._boxes = Boxes(points, _POINTS_PER_BOX)
         self._order = np.concatenate(self._boxes.members)
-        self._ends = np.cumsum([len(members) for members in self._boxes.members])
+        sizes = np.array([len(members) for members in self._boxes.members])
+        self._middles = sizes.cumsum() - sizes // 2
+
+    def enclosing_radii(self, queries: np.ndarray, count: int, effort: float = 1.0) -> np.ndarray:
+        """For each query a radius that surely holds `count` of the points; infinite if there are fewer.
 
-    def enclosing_radii(self, queries: np.ndarray, count: int) -> np.ndarray:
-        """For each query a small radius that surely holds `count` of the points; infinite if there are fewer."""
-        radii = np.full(len(queries), np.inf)
-        if count <= len(self.ids):
-            span = max(2 * _POINTS_PER_BOX, count)
+        It is measured among about `effort` boxes of points around the query, so more effort gives a tighter one.
+        """
+        radii, span = np.full(len(queries), np.inf), min(max(int(effort * _POINTS_PER_BOX), count), len(self.ids))
+        if count <= span:
             for box, rows in _by_box(np.arange(len(queries)), self._boxes.box_of(queries)):
-                end = min(max(self._ends[box] + _POINTS_PER_BOX // 2, span), len(self.ids))
-                squares, error = _squares_and_error(queries[rows], self.points[self._order[max(end - span, 0) : end]])
+                start = np.clip(self._middles[box] - span // 2, 0, len(self.ids) - span)
+                squares, error = _squares_and_error(queries[rows], self.points[self._order[start : start + span]])
                 radii[rows] = np.sqrt(np.partition(squares, count - 1, axis=1)[:, count - 1] + error) * (1 + _SLACK)
         return np.where(np.isnan(radii), np.inf, radii)
 
-    def within(self, queries: np.ndarray, radii: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Box by box, the query row, point id and distance of every point within a query's radius."""
-        for box, rows in _by_box(*self._boxes.boxes_within(queries, radii)):
+    def within(self, queries: np.ndarray, radii: np.ndarray, reach: np.ndarray | float = 1.0) -> Iterator[Matches]:
+        """Box by box, the points within each query's radius. Boxes beyond `reach` times the radius are skipped."""
+        for box, rows in _by_box(*self._boxes.boxes_within(queries, reach * radii)):
             members = self._boxes.members[box]
             squares, error = _squares_and_error(queries[rows], self.points[members])
             near_rows, near_members = np.nonzero(~(squares > (radii[rows] ** 2 * (1 + _SLACK) + error)[:, None]))
@@ -138,9 +144,9 @@ class CellIndex:
             inside = distance <= radii[row]
             yield row[inside], self.ids[member[inside]], distance[inside]
 
-    def nearest(self, queries: np.ndarray, radii: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def nearest(self, queries: np.ndarray, radii: np.ndarray, k: int, reach: np.ndarray | float = 1.0) -> Matches:
         """Like `within`, but only each query's `k` nearest points, ties going to smaller ids."""
         radii = np.minimum(radii, self.enclosing_radii(queries, k))
-        rows, ids, distances = map(np.concatenate, zip(*self.within(queries, radii), strict=True))
+        rows, ids, distances = map(np.concatenate, zip(*self.within(queries, radii, reach), strict=True))
         kept = first_per_row(rows, k, distances, ids)
         return rows[kept], ids[kept], distances[kept]

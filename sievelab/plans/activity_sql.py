@@ -11,7 +11,8 @@ WITH {_ACTIVITY},
 labelled AS (
     SELECT 'year_month' AS grain, strftime(active_at, '%Y-%m') AS period_label, is_first FROM activity
     UNION ALL SELECT 'month', strftime(active_at, '%m'), is_first FROM activity)
-SELECT grain, period_label, count(*) FILTER (is_first) AS new_users, count(*) AS activities FROM labelled GROUP BY ALL"""
+SELECT grain, period_label, count(*) FILTER (is_first) AS new_users, count(*) AS activities
+FROM labelled GROUP BY ALL"""
 
 INACTIVE_USERS = f"""
 WITH {_ACTIVITY},

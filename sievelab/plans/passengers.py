@@ -148,14 +148,14 @@ def passenger_backward_selection(
     passengers = _with_basic_features(passengers, _TRAINING, "split_name", *BASIC_FEATURES)
     training, learner = passengers.where(_TRAINING), forest_classifier(trees, depth)
 
-    def judge(step: tuple) -> tuple:
+    def assess(step: tuple) -> tuple:
         names, forest = step
         scored = forest.transform(with_features(passengers, names))
         quality = measure(scored.where(_HOLDOUT), "accuracy").first().quality
         error = 1 - cross_validate(with_features(training, names), learner, range(folds), "accuracy")
         return list(forest.importances(names)), quality, error, scored
 
-    results = concurrently(spark, judge, backward_elimination(training, BASIC_FEATURES, learner, fewest=2))
+    results = concurrently(spark, assess, backward_elimination(training, BASIC_FEATURES, learner, fewest=2))
     chosen, _, _, scored = max(results, key=lambda result: result[1] or 0.0)
     if output:
         write_reports(output, validation_confusion=confusion_matrix(scored.where(_HOLDOUT), "label", "prediction"))

@@ -1,12 +1,13 @@
 """The status jobs in DuckDB SQL."""
 
 
-def _typed(path: str, json_types: str, data_type: str, value: str = "payload") -> str:
-    return f"CASE WHEN json_type({value}, '{path}') IN {json_types} THEN TRY_CAST({value} ->> '{path}' AS {data_type}) END"
+def _typed(path: str, json_types: str, data_type: str) -> str:
+    value = f"TRY_CAST(payload ->> '{path}' AS {data_type})"
+    return f"CASE WHEN json_type(payload, '{path}') IN {json_types} THEN {value} END"
 
 
-def _text(path: str, value: str = "payload") -> str:
-    return _typed(path, "('VARCHAR')", "VARCHAR", value)
+def _text(path: str) -> str:
+    return _typed(path, "('VARCHAR')", "VARCHAR")
 
 
 def _count(path: str) -> str:

@@ -20,7 +20,8 @@ _BINNED = """
 ranged AS (
     SELECT *, min(value) OVER (PARTITION BY name) AS low, max(value) OVER (PARTITION BY name) AS high
     FROM cells WHERE value IS NOT NULL),
-binned AS (SELECT *, if(high > low, least(floor(10 * (value - low) / (high - low)), 9), 0)::INT AS bin_no FROM ranged)"""
+binned AS (
+    SELECT *, if(high > low, least(floor(10 * (value - low) / (high - low)), 9), 0)::INT AS bin_no FROM ranged)"""
 
 _PAIRS = """
 pairs AS (

@@ -99,7 +99,7 @@ def read_report(folder: Path | str, sep: str = "\t") -> list[dict[str, str]]:
 def write_table(folder: Path, name: str, schema: str, records: list[tuple]) -> str:
     """Store rows as `folder/name.parquet`, and return the folder as a job's source."""
     struct = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist([dict(zip(struct.names, row, strict=True)) for row in records], to_arrow_schema(struct))
+    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in records], to_arrow_schema(struct))
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)

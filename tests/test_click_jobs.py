@@ -24,7 +24,7 @@ def test_the_one_hot_model_beats_chance_and_scores_new_lines(spark, data, tmp_pa
 
 def test_the_hashed_model_takes_the_better_strength(spark, data, output):
     scored = frame(clicks.click_model_hashed(spark, data, output))
-    tried = {float(row["l2_strength"]): float(row["validation_log_loss"]) for row in read_report(f"{output}/candidates")}
+    tried = dict(map(float, row.values()) for row in read_report(f"{output}/candidates"))
     validation, test = (scored[scored.split_name == name] for name in ("validation", "test"))
     assert set(scored.l2_strength) == {min(tried, key=tried.get)}
     assert mean_log_loss(validation.clicked, validation.probability) == pytest.approx(min(tried.values()))

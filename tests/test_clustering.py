@@ -79,12 +79,12 @@ def laplacian_spectrum(edges) -> tuple[np.ndarray, np.ndarray]:
     return weights, np.linalg.eigvalsh(np.eye(len(weights)) - scale[:, None] * weights * scale)
 
 
-@pytest.mark.parametrize(("shape", "broadcast_bytes"), [("band", 0), ("islands", 2**20), ("triangle", 2**20)])
-def test_the_fiedler_vector_nearly_minimises_its_quotient(spark, shape, broadcast_bytes):
+@pytest.mark.parametrize(("shape", "block_size"), [("band", 100), ("islands", 2**20), ("triangle", 2**20)])
+def test_the_fiedler_vector_nearly_minimises_its_quotient(spark, shape, block_size):
     band = np.random.default_rng(10).uniform(size=(200, 2)) * [3, 1]
     points = {"band": band, "islands": np.vstack([band, band[:9] / 5 + 50]), "triangle": band[:3]}[shape]
     graph = spectral.similarity_graph(point_table(spark, points), 8)
-    spectrum = spectral.spectral_embedding(graph, broadcast_bytes=broadcast_bytes)
+    spectrum = spectral.spectral_embedding(graph, block_size=block_size)
     weights, eigenvalues = laplacian_spectrum(frame(graph))
     values, degrees = frame(spectral.fiedler_vector(spectrum), "id").fiedler.to_numpy(), weights.sum(axis=1)
     roughness = (weights * (values[:, None] - values) ** 2).sum() / 2

@@ -33,7 +33,8 @@ def bench_folder(tmp_path) -> str:
 
 def test_the_report_runs_from_a_fixture_folder(spark, bench_folder, output):
     assert main(["factory_report", bench_folder, "--output", output, "--result", f"{output}/result"]) == 0
-    assert rows(spark.read.parquet(f"{output}/result")) == [("bench1", 3, 6, 3, 3, 0.5, 0.5, 2, 1, 2 / 3, 1 / 3, 3, 6, 1)]
+    (status,) = rows(spark.read.parquet(f"{output}/result"))
+    assert status == ("bench1", 3, 6, 3, 3, 0.5, 0.5, 2, 1, 2 / 3, 1 / 3, 3, 6, 1)
     (logs,) = Path(output).glob("logs/fixture=bench1/logged_at=*")
     assert [row["test_name"] for row in read_report(logs / "report=failures")] == ["USB", "VBAT"]
     assert read_report(logs / "report=hourly_summary")[0]["hours_mean"] == "2.00"

@@ -70,7 +70,8 @@ def test_after_hours_goes_by_the_local_weekday(apply):
 
 def test_text_is_normalised_and_split(apply):
     words = text.tokenize(text.normalize_text("v"))
-    assert apply(words, [" * It's under_score,\tCafé\x0b42! ", "!", None]) == [["its", "underscore", "caf", "42"], [], None]
+    assert apply(words, [" * It's under_score,\tCafé\x0b42! "]) == [["its", "underscore", "caf", "42"]]
+    assert apply(words, ["!", None]) == [[], None]
     assert apply(text.normalize_text("v", ascii_only=False), ["Café!"]) == ["café"]
     assert apply(text.tokenize("v", text.UNICODE_SPACE), ["a b \nc"]) == [["a", "b", "c"]]
 

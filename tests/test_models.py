@@ -8,7 +8,7 @@ from sievelab.operators import learners, selection, tuning
 from sievelab.operators.blocks import Blocks
 from sievelab.operators.decomposition import pca, scree_table
 from sievelab.operators.kernels import Kernel, kernel_pca
-from sievelab.operators.logistic import Problem, fit_logistic, outside_fold, wald_tests
+from sievelab.operators.logistic import Problem, fit_logistic, outside_fold, significant_predictors
 from sievelab.runtime import checkpoint
 from tests.support import frame, plain_logistic, point_table, rows
 
@@ -39,10 +39,9 @@ def test_logistic_fits_that_share_passes_equal_separate_ones(examples, planted):
     np.testing.assert_allclose(models["some"].weights, [strong, 0, noise], atol=1e-7)
 
 
-def test_a_repeated_feature_has_no_standard_error(spark, examples):
-    doubled = selection.with_features(examples, ["strong", "strong"])
-    model = fit_logistic(Blocks(doubled), 2, {0: Problem(range(2))})[0]
-    assert rows(wald_tests(spark, model, ["a", "b"]).select("std_error", "significant").distinct()) == [(None, False)]
+def test_a_repeated_feature_has_no_standard_error(examples):
+    tests = significant_predictors(selection.with_features(examples, ["strong", "strong"]), ["a", "b"])
+    assert rows(tests.select("std_error", "significant").distinct()) == [(None, False)]
 
 
 @pytest.mark.parametrize(

@@ -77,6 +77,6 @@ def test_valves_bound_the_whole_segment(spark, tmp_path, output):
 
 def test_cycles_block_tasks_and_are_reported(spark, tmp_path, output, caplog):
     schedule = networks.plan_critical_path(spark, write_files(tmp_path / "in", {"plan.txt": PLAN}), output)
-    blocked = (True, None, None, None)
-    assert rows(schedule) == [(1, False, 0, 5, None), (2, False, 0, 3, None), (3, False, 1, 8, 1), (4, *blocked), (5, *blocked)]
+    blocked = [(task, True, None, None, None) for task in (4, 5)]
+    assert rows(schedule) == [(1, False, 0, 5, None), (2, False, 0, 3, None), (3, False, 1, 8, 1), *blocked]
     assert "2 tasks cannot be scheduled" in caplog.text and len(read_report(output)) == 2

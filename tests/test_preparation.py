@@ -59,7 +59,7 @@ def test_scalings(spark, method, jointly, expected):
 
 def test_codes_of_a_column_without_levels(training):
     indicators = Indicators.fit(training.where("id = 3"), ["colour", "size"])
-    coded = training.where("id IN (1, 3)").select(indicators.code("colour"), indicators.code("size"), indicators.vector())
+    coded = training.where("id IN (1, 3)").select(*map(indicators.code, indicators.levels), indicators.vector())
     assert rows(coded) == [(None, None, [0]), (None, 0, [1])]
 
 
@@ -69,7 +69,8 @@ def test_alignment_is_by_name(spark):
 
 
 def test_dictionary_encoding_ignores_unseen_features(spark, like_a_cluster):
-    table = small_table(spark, [(1, ["owl", ""]), (2, ["elk", "owl"]), (3, ["yak", ""])], "id int, fields array<string>")
+    records = [(1, ["owl", ""]), (2, ["elk", "owl"]), (3, ["yak", ""])]
+    table = small_table(spark, records, "id int, fields array<string>")
     dictionary = encoding.one_hot_dictionary(table.where("id < 3"))
     assert rows(dictionary) == [(0, "elk", 0, 1), (0, "owl", 1, 1), (1, "", 2, 1), (1, "owl", 3, 1)]
     encoded = encoding.one_hot_encode(table, dictionary)

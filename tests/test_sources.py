@@ -120,4 +120,7 @@ def test_sections_carry_across_a_long_file_but_not_into_another(spark, like_a_cl
         ("b", 9, "no header here"),
     ]
     tagged = records.tag_sections(small_table(spark, lines, "file_path string, line_no bigint, raw_line string"))
-    assert rows(tagged) == [("a", 700_000, "[One]", "far  away", ["far", "away"]), ("a", 2**40, "[Two]", "end", ["end"])]
+    assert rows(tagged) == [
+        ("a", 700_000, "[One]", "far  away", ["far", "away"]),
+        ("a", 2**40, "[Two]", "end", ["end"]),
+    ]

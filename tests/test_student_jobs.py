@@ -113,12 +113,12 @@ def test_the_learning_curve_equals_separate_fits(spark, data, table):
 
 def test_the_retention_model_finds_both_classes(spark, data, table, output):
     scored = frame(retention.student_retention_model(spark, data, output))
-    train, test = (scored[scored.split_name == name] for name in ("train", "test"))
+    test = scored[scored.split_name == "test"]
     assert sorted(scored.student_id) == table.index.tolist() and scored.threshold.nunique() == 1
     assert (scored.predicted == (scored.probability > scored.threshold)).all()
     assert roc_area(test.graduated, test.probability) > 0.68
-    train_recall, test_recall = ((part.predicted == part.graduated).groupby(part.graduated).mean() for part in (train, test))
-    assert train_recall[0] == pytest.approx(train_recall[1], abs=0.02) and test_recall.min() > 0.45
+    recall = (scored.predicted == scored.graduated).groupby([scored.split_name, scored.graduated]).mean()
+    assert recall["train", 0] == pytest.approx(recall["train", 1], abs=0.02) and recall["test"].min() > 0.45
     assert [len(read_report(f"{output}/{name}")) for name in ("test_metrics", "test_confusion")] == [4, 8]
 
 
@@ -144,8 +144,9 @@ def test_flags_in_a_file_are_recoded_or_refused(spark, tmp_path):
     text = "student_id;graduated;athlete;gpa\n1;Yes;No;3.5\n2;No;;2.0\n"
     read = students.load_students(spark, write_files(tmp_path / "good", {"students.csv": text}))
     assert sorted(map(tuple, read.collect())) == [(1, 1, 0, 3.5), (2, 0, None, 2.0)]
+    faulty = write_files(tmp_path / "bad", {"students.csv": text + "3;Perhaps;No;1"})
     with pytest.raises(Exception, match="Unknown code 'Perhaps'"):
-        students.load_students(spark, write_files(tmp_path / "bad", {"students.csv": text + "3;Perhaps;No;1"})).collect()
+        students.load_students(spark, faulty).collect()
 
 
 def test_the_search_scores_every_setting_on_unseen_students(spark, data):
