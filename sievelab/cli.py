@@ -11,8 +11,7 @@ from typing import get_args, get_origin
 from pyspark.sql import SparkSession
 
 from sievelab import plans
-from sievelab.runtime import build_session
-from sievelab.sources.readers import NoDataError
+from sievelab.runtime import NoDataError, build_session
 from sievelab.streaming import tables
 
 

@@ -78,7 +78,9 @@ def density(df: DataFrame, indices: str, width: int) -> DataFrame:
     return sizes.withColumns({"width": F.lit(width), "density": filled})
 
 
-def with_sparse_vector(df: DataFrame, indices: ColumnOrName, values: ColumnOrName, width: int, keep: list[str]):
+def with_sparse_vector(
+    df: DataFrame, indices: ColumnOrName, values: ColumnOrName, width: int, keep: list[str]
+) -> DataFrame:
     """`keep` and `features`, an MLlib sparse vector.
 
     No SQL function builds one. The vector's fields are assembled in the JVM instead, and the batches make one

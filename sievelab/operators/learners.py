@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sievelab.functions.hashing import DEFAULT_SEED
 from sievelab.operators.kernels import Kernel, KernelMap, landmark_features
+from sievelab.runtime import NoDataError
 
 _VECTOR = "_vector"
 
@@ -60,12 +61,16 @@ class Predictor:
         scored = model.transform(_with_vector(df, self.kernel_map))
         return scored.select(*[df[f"`{c}`"] for c in df.columns], score.alias("score"), prediction.alias("prediction"))
 
-    def importances(self, names: Sequence[str]) -> dict[str, float]:
-        """Features by falling importance, then name: shares of impurity decrease, or absolute linear weights."""
+    def importances(self, names: Sequence[str], signed: bool = False) -> dict[str, float]:
+        """Features by falling importance, then name.
+
+        For trees that is the share of the impurity decrease; for a linear model the weight, absolute unless `signed`.
+        """
         if self.kernel_map:
             raise ValueError("A kernel model has no weights per feature; use permutation importance.")
         has_trees = hasattr(type(self.model), "featureImportances")
-        values = np.abs((self.model.featureImportances if has_trees else self.model.coefficients).toArray())
+        values = (self.model.featureImportances if has_trees else self.model.coefficients).toArray()
+        values = values if signed else np.abs(values)
         return dict(sorted(zip(names, values.tolist(), strict=True), key=lambda item: (-item[1], item[0])))
 
 
@@ -76,6 +81,8 @@ class Learner:
     landmarks: int = 200
 
     def fit(self, rows: DataFrame) -> Predictor:
+        if rows.isEmpty():
+            raise NoDataError("There are no rows to train on.")
         estimator = self.estimator.copy().setFeaturesCol(_VECTOR)
         if "weight" in rows.columns:
             estimator.setWeightCol("weight")

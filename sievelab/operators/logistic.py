@@ -8,6 +8,7 @@ all of them, so the whole family costs about ten passes.
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -27,7 +28,7 @@ WALD_SCHEMA = "term string, coefficient double, std_error double, z double, p_va
 class Problem:
     """Minimise the summed log loss of the chosen `rows` plus `penalty` / 2 times the squared weights.
 
-    Only the features at positions `columns` get a weight. The intercept is never penalised.
+    Only the features at the ascending positions `columns` get a weight. The intercept is never penalised.
     """
 
     columns: Sequence[int]
@@ -40,18 +41,22 @@ def outside_fold(fold: int) -> Callable[[Block], np.ndarray]:
     return lambda block: block["fold_no"] != fold
 
 
-def _derivatives(block: Block, problem: Problem, point: np.ndarray) -> tuple:
-    """Row count, loss, gradient and Hessian of one block, for the intercept and weights in `point`."""
-    chosen = problem.rows(block) if problem.rows else slice(None)
-    label = block["label"][chosen]
-    design = np.empty((len(point), len(label)))
-    design[0], design[1:] = 1.0, block["features"][chosen].T[list(problem.columns)]
-    margin = point @ design
-    tail = np.exp(-np.abs(margin))
-    probability = np.where(margin >= 0, 1.0, tail) / (1 + tail)
-    loss = np.sum(np.maximum(margin, 0) - label * margin + np.log1p(tail))
-    weighted = design * (np.sqrt(tail) / (1 + tail))
-    return len(label), loss, design @ (probability - label), weighted @ weighted.T
+def _derivatives(block: Block, trials: Sequence[tuple[Problem, np.ndarray]]) -> list[tuple]:
+    """The block's row count, loss, gradient and Hessian for each problem, at its trial intercept and weights."""
+    label = block["label"]
+    terms = np.vstack([np.ones(len(label)), block["features"].T]).copy(order="C")
+
+    def at_point(problem: Problem, point: np.ndarray) -> tuple:
+        counted = problem.rows(block).astype(float) if problem.rows else terms[0]
+        design = terms if len(point) == len(terms) else terms[[0, *(column + 1 for column in problem.columns)]]
+        margin = point @ design
+        tail = np.exp(-np.abs(margin))
+        probability = np.where(margin >= 0, 1.0, tail) / (1 + tail)
+        loss = counted @ (np.maximum(margin, 0) - label * margin + np.log1p(tail))
+        weighted = design * (counted * np.sqrt(tail) / (1 + tail))
+        return counted.sum(), loss, design @ (counted * (probability - label)), weighted @ weighted.T
+
+    return [at_point(*trial) for trial in trials]
 
 
 def _solve(hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:
@@ -98,7 +103,7 @@ def fit_logistic(blocks: Blocks, width: int, problems: Mapping) -> dict:
         if not active:
             break
         trials = [(search.problem, search.point) for search in active]
-        results = blocks.summarise(lambda block, trials=trials: [_derivatives(block, *trial) for trial in trials])
+        results = blocks.summarise(partial(_derivatives, trials=trials))
         if results is None:
             break
         for search, result in zip(active, results, strict=True):
@@ -129,7 +134,7 @@ def significant_predictors(examples: DataFrame, names: Sequence[str], alpha: flo
     with Blocks(examples.select("label", "features")).kept() as blocks:
         model = fit_logistic(blocks, len(names), {0: problem})[0]
         estimates = np.append(model.intercept, model.weights)
-        information = blocks.summarise(lambda block: _derivatives(block, problem, estimates)[-1])
+        information = blocks.summarise(lambda block: _derivatives(block, [(problem, estimates)])[0][-1])
     terms, errors = ["intercept", *names], np.broadcast_to(_standard_errors(information), estimates.shape)
     rows = []
     for term, estimate, error in zip(terms, estimates, errors, strict=True):

@@ -84,7 +84,9 @@ def _leading_share(held_out: int, folds: int, permille: int) -> Callable[[Block]
     return chosen
 
 
-def learning_curve(rows: DataFrame, width: int, folds: int, permilles: Sequence[int], penalty: float = 1.0):
+def learning_curve(
+    rows: DataFrame, width: int, folds: int, permilles: Sequence[int], penalty: float = 1.0
+) -> DataFrame:
     """Mean and population deviation over folds of class 1's F1, on training and held-out rows, per training size.
 
     `rows` also needs the `position` and `group_size` that `stratified_folds` leaves.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
 from sievelab.functions.expressions import sql_array, sql_name, sql_value
+from sievelab.functions.numeric import without_nan
 from sievelab.operators.cleaning import columns_of_type
 from sievelab.operators.joins import lookup_join
 from sievelab.operators.profiling import melt, profile_columns
@@ -229,7 +230,8 @@ def align_columns(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (
 
 def with_group_medians(df: DataFrame, training: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Add `<column>_median`, the exact median of the row's group among `training`, to fill gaps from."""
-    medians = quantiles(melt(training, columns, by), "value", {"median": 0.5}, [*by, "column_name"])
+    cells = training.unpivot(list(by), list(columns), "column_name", "value").withColumn("value", without_nan("value"))
+    medians = quantiles(cells, "value", {"median": 0.5}, [*by, "column_name"])
     wide = medians.groupBy(*by).agg(
         *[F.max(F.when(F.col("column_name") == name, F.col("median"))).alias(f"{name}_median") for name in columns]
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sievelab.functions.hashing import DEFAULT_SEED, digest_share, seeded_digest, uniform_draw
-from sievelab.operators.joins import with_overall
+from sievelab.operators.joins import lookup_join, with_overall
 from sievelab.operators.ordering import top_k, with_position
 from sievelab.operators.quantiles import quantiles
 from sievelab.runtime import task_count
@@ -89,3 +89,8 @@ def class_weights(df: DataFrame, label: str) -> DataFrame:
     sizes = df.groupBy(label).count()
     even_share = sizes.agg(F.avg("count").alias("even_share"))
     return with_overall(sizes, even_share).select(label, F.expr("even_share / count AS class_weight"))
+
+
+def with_class_weights(df: DataFrame, label: str) -> DataFrame:
+    """Add each row's balanced class weight as `weight`."""
+    return lookup_join(df, class_weights(df, label).toDF(label, "weight"), [label])

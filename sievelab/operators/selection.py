@@ -103,15 +103,15 @@ def select_from_model(predictor: Predictor, names: Sequence[str], threshold: flo
 
 
 def backward_elimination(
-    rows: DataFrame, names: Sequence[str], learner: Learner, fewest: int = 1
+    rows: DataFrame, names: Sequence[str], learner: Learner, fewest: int = 1, step: int = 1
 ) -> Iterator[tuple[list[str], Predictor]]:
-    """Fit on columns `names`, drop the least important and refit, down to `fewest`; yields each set with its fit."""
+    """Fit on columns `names`, drop the `step` least important and refit, down to `fewest`; yields each set and fit."""
     remaining = list(names)
     while len(remaining) >= fewest:
         predictor = learner.fit(with_features(rows, remaining))
         yield remaining, predictor
-        weakest = list(predictor.importances(remaining))[-1]
-        remaining = [name for name in remaining if name != weakest]
+        weakest = list(predictor.importances(remaining))[-step:]
+        remaining = [name for name in remaining if name not in weakest]
 
 
 def permutation_importance(

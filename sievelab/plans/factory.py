@@ -17,9 +17,9 @@ from sievelab.functions.text import matches_any
 from sievelab.functions.times import exact_seconds
 from sievelab.operators.ordering import running, top_k
 from sievelab.operators.quantiles import approximate_quantiles, describe
-from sievelab.runtime import checkpoint
+from sievelab.runtime import NoDataError, checkpoint
 from sievelab.sources import files
-from sievelab.sources.readers import NoDataError, read_file_tree, read_table
+from sievelab.sources.readers import read_file_tree, read_table
 from sievelab.sources.sinks import append_new, time_stamp, write_delimited, write_reports
 from sievelab.sources.stages import load_document
 

@@ -26,7 +26,7 @@ FROM plays LEFT JOIN aliases ON plays.artist_id = aliases.id
 
 FREQUENT_PLAYS = f"SELECT user_id, artist_id, artist_name, play_count FROM ({RATINGS}) WHERE play_count > 3"
 
-JUDGED_CATALOG = f"""
+CHECKED_CATALOG = f"""
 WITH {_CATALOG}
 SELECT line_id, file_kind, field_count, accepted, CASE WHEN accepted THEN first_id END AS artist_id,
        CASE WHEN accepted THEN coalesce(right_id, first_id) END AS canonical_id,
@@ -43,3 +43,5 @@ SELECT artist_id, coalesce(n, 0) AS play_rows, artist_id IN (SELECT id FROM name
        artist_id IN (SELECT id FROM alias_lines) AS is_wrong,
        artist_id IN (SELECT second_id FROM alias_lines) AS is_right
 FROM ids LEFT JOIN played USING (artist_id)"""
+
+LINE_SHAPES = f"WITH {_CATALOG} SELECT file_kind, field_count, count(*) AS lines FROM lines GROUP BY ALL"

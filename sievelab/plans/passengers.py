@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sievelab.functions.numeric import finite, percentage, without_nan
 from sievelab.functions.text import extract_title, token_initials
+from sievelab.operators.cleaning import filter_missing, nullify_sentinels
 from sievelab.operators.evaluation import accuracy, apply_threshold, at_thresholds, confusion_matrix, roc_summary
 from sievelab.operators.learners import forest_classifier
 from sievelab.operators.logistic_studies import penalty_search
@@ -20,9 +21,9 @@ from sievelab.operators.quantiles import box_stats
 from sievelab.operators.sampling import random_fold, random_split
 from sievelab.operators.selection import backward_elimination, permutation_importance, with_features
 from sievelab.operators.tuning import cross_validate, measure
-from sievelab.runtime import checkpoint, concurrently, small_table, spread
+from sievelab.runtime import NoDataError, checkpoint, concurrently, small_table, spread
 from sievelab.sources import files
-from sievelab.sources.readers import NoDataError, read_delimited, read_table
+from sievelab.sources.readers import read_delimited, read_table
 from sievelab.sources.sinks import write_delimited, write_reports
 
 __all__ = [
@@ -35,6 +36,7 @@ __all__ = [
     "passenger_survival_crosstab",
     "passenger_cross_validation",
     "passenger_permutation_importance",
+    "passenger_incomplete_records",
 ]
 
 PASSENGER_SCHEMA = (
@@ -155,7 +157,7 @@ def passenger_backward_selection(
         error = 1 - cross_validate(with_features(training, names), learner, range(folds), "accuracy")
         return list(forest.importances(names)), quality, error, scored
 
-    results = concurrently(spark, assess, backward_elimination(training, BASIC_FEATURES, learner, fewest=2))
+    results = concurrently(spark, assess, backward_elimination(spread(training), BASIC_FEATURES, learner, fewest=2))
     chosen, _, _, scored = max(results, key=lambda result: result[1] or 0.0)
     if output:
         write_reports(output, validation_confusion=confusion_matrix(scored.where(_HOLDOUT), "label", "prediction"))
@@ -216,3 +218,10 @@ def passenger_permutation_importance(spark: SparkSession, source: str, trees: in
     passengers = _with_basic_features(_with_split(load_passengers(spark, source)), _TRAINING, "split_name")
     forest = forest_classifier(trees).fit(spread(passengers.where(_TRAINING)))
     return permutation_importance(passengers.where(_HOLDOUT), "passenger_id", BASIC_FEATURES, forest)
+
+
+def passenger_incomplete_records(spark: SparkSession, source: str) -> DataFrame:
+    """The passengers whose age, fare or port has to be filled in, counting a zero fare as missing."""
+    needed = ["age", "fare", "embarked"]
+    passengers = nullify_sentinels(load_passengers(spark, source), {"fare": [0]})
+    return filter_missing(passengers, needed, keep_gaps=True).select("passenger_id", "pclass", *needed)

@@ -60,3 +60,7 @@ SELECT field_name, level_name, count(*) AS passenger_count, count(*) / (SELECT c
        count(*) FILTER (survived = 1) AS survivors, count(*) FILTER (survived = 0) AS lost,
        count(*) FILTER (survived IS NULL) AS unlabelled, 100 * avg(survived) AS survival_pct
 FROM levels GROUP BY field_name, level_name"""
+
+INCOMPLETE_RECORDS = """
+SELECT passenger_id, pclass, age, nullif(fare, 0) AS fare, embarked
+FROM passengers WHERE coalesce(isnan(age) OR isnan(fare) OR fare = 0, true) OR embarked IS NULL"""

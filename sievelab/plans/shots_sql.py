@@ -45,3 +45,11 @@ model AS (
 SELECT shot_id, material, predicted, ln(prior) + arch1 * ln(w1) + arch2 * ln(w2) + arch3 * ln(w3) AS log_score
 FROM usable LEFT JOIN model ON true WHERE NOT trains
 QUALIFY row_number() OVER (PARTITION BY shot_id ORDER BY log_score DESC, predicted) = 1"""
+
+MATERIAL_STATISTICS = """
+WITH areas AS (
+    SELECT material, column_name, CASE WHEN isfinite(area) THEN area END AS value
+    FROM shots UNPIVOT INCLUDE NULLS (area FOR column_name IN (arch1, arch2, arch3)) WHERE material IS NOT NULL)
+SELECT material, column_name, count(value) AS shots, avg(value) AS mean_value, stddev_pop(value) AS population_std,
+       min(value) AS min_value, max(value) AS max_value
+FROM areas GROUP BY ALL"""

@@ -1,7 +1,8 @@
 """Flat records and token counts from stored social-media search results.
 
 `source` holds the table `statuses`: one row per fetch (`fetch_id`, `search_tag`, `fetched_at`) with the JSON
-`payload` that the service returned. A post may have been fetched many times.
+`payload` that the service returned. Or it is text files with one payload per line, in the order of fetching, each
+named after its search. A post may have been fetched many times.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,7 @@ from sievelab.functions.text import UNICODE_SPACE, tokenize
 from sievelab.operators.cleaning import latest_per_key
 from sievelab.operators.ordering import top_k
 from sievelab.runtime import checkpoint
-from sievelab.sources.readers import read_table
+from sievelab.sources.readers import read_numbered_lines, read_table
 from sievelab.sources.sinks import write_delimited, write_json
 
 __all__ = ["status_export", "status_top_tokens", "status_shared_hashtags"]
@@ -32,6 +33,16 @@ _MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 _CREATED_AT = r"\A\S+ [A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}\z"
 
 
+def load_fetches(spark: SparkSession, source: str) -> DataFrame:
+    def text_files() -> DataFrame:
+        search = F.url_decode(F.regexp_extract("file_path", r".*/([^.]*)", 1))
+        lines = read_numbered_lines(spark, source)
+        fetches = lines.select("line_id", search, F.lit(None).cast("timestamp_ntz"), "raw_line")
+        return fetches.toDF("fetch_id", "search_tag", "fetched_at", "payload")
+
+    return read_table(spark, source, "statuses", otherwise=text_files)
+
+
 def _text(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
@@ -87,7 +98,7 @@ def with_each_hashtag(statuses: DataFrame) -> DataFrame:
 
 def status_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """One flat row per status; written as tab-separated text and as JSON, with the other payloads quarantined."""
-    fetches = read_table(spark, source, "statuses")
+    fetches = load_fetches(spark, source)
     joined_lists = {name: F.array_join(name, ",") for name in ("hashtags", "mentions", "words")}
     records = latest_statuses(fetches).withColumns(joined_lists)
     if output:
@@ -102,7 +113,7 @@ def status_top_tokens(spark: SparkSession, source: str, k: int = 10) -> DataFram
     """The most common words, authors and hashtags."""
     kinds = "map('word', words, 'screen_name', array(screen_name), 'hashtag', hashtags)"
     counts = (
-        latest_statuses(read_table(spark, source, "statuses"))
+        latest_statuses(load_fetches(spark, source))
         .selectExpr(f"explode({kinds}) AS (token_kind, tokens)")
         .selectExpr("token_kind", "explode(tokens) AS token")
         .where("token != ''")
@@ -115,7 +126,7 @@ def status_top_tokens(spark: SparkSession, source: str, k: int = 10) -> DataFram
 
 def status_shared_hashtags(spark: SparkSession, source: str) -> DataFrame:
     """The hashtags that the results of two searches have in common, with the number of statuses on each side."""
-    tagged = with_each_hashtag(flatten_statuses(read_table(spark, source, "statuses")))
+    tagged = with_each_hashtag(flatten_statuses(load_fetches(spark, source)))
     # After this a hashtag has one row per search, however many statuses carry it.
     usage = tagged.groupBy("hashtag", "search_tag").agg(F.count_distinct("status_id"))
     left, right = (usage.toDF("hashtag", f"search_{side}", f"statuses_{side}") for side in "ab")

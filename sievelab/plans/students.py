@@ -34,6 +34,7 @@ __all__ = [
     "student_oversampling",
     "student_component_study",
     "student_kernel_components",
+    "student_flag_rates",
 ]
 
 KEY, OUTCOME = "student_id", "graduated"
@@ -198,3 +199,9 @@ def student_kernel_components(
         report = small_table(spark, enumerate(shares, 1), "component_no int, variance_share double")
         write_reports(output, variance_shares=report)
     return rows.withColumn("scores", project("features")).selectExpr(KEY, "scores[0] AS score1", "scores[1] AS score2")
+
+
+def student_flag_rates(spark: SparkSession, source: str) -> DataFrame:
+    """How common each flag is among the students who graduate and among those who leave."""
+    rates = profiling.flag_rates(load_students(spark, source), [name for name in FLAGS if name != OUTCOME], [OUTCOME])
+    return rates.withColumnRenamed("column_name", "flag_name")

@@ -137,3 +137,9 @@ SELECT student_id, name AS feature_name,
 FROM filled JOIN scales USING (name)
 UNION ALL SELECT student_id, name || '=' || levels.level, (categories.level = levels.level)::INT
 FROM categories JOIN levels USING (name)"""
+
+FLAG_RATES = f"""
+WITH {_cells(["athlete", "greek", "illness"])}
+SELECT name AS flag_name, graduated, count(*) FILTER (value = 1) AS set_count,
+       count(*) FILTER (value = 0) AS unset_count, 100 * set_count / count(*) AS set_pct
+FROM cells GROUP BY name, graduated"""

@@ -24,7 +24,13 @@ from sievelab.sources import files
 from sievelab.sources.readers import read_lines, read_table
 from sievelab.sources.sinks import write_reports
 
-__all__ = ["traffic_event_impact", "game_features", "traffic_game_cohorts", "traffic_game_classifier"]
+__all__ = [
+    "traffic_event_impact",
+    "game_features",
+    "game_weekday_summary",
+    "traffic_game_cohorts",
+    "traffic_game_classifier",
+]
 
 SENSOR_DOWN = -1
 PADDING_MINUTES = 60
@@ -152,6 +158,22 @@ def game_features(spark: SparkSession, source: str) -> DataFrame:
     return parse_games(load_traffic_lines(spark, source))
 
 
+def game_weekday_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Per site and weekday: how many games there are, how long and well attended, and how many lost or lopsided."""
+    weekday = calendar_features("starts_at")["weekday_name"].alias("weekday_name")
+    return (
+        game_features(spark, source)
+        .groupBy("site_id", weekday)
+        .agg(
+            F.count("*").alias("games"),
+            F.avg("length_hours").alias("mean_hours"),
+            F.avg("attendance").alias("mean_attendance"),
+            F.count_if(F.col("outcome") == "L").alias("losses"),
+            F.count_if("blowout").alias("blowouts"),
+        )
+    )
+
+
 def traffic_game_cohorts(spark: SparkSession, source: str) -> DataFrame:
     """Compare each site's traffic on days without games, on days with average or long games, and during play."""
     lines = load_traffic_lines(spark, source)

@@ -63,3 +63,10 @@ flagged AS (
     FROM readings)
 SELECT site_id, cohort, count(*) AS readings, avg(cars) AS mean_cars, count(*) FILTER (cars > 30) AS busy_readings
 FROM (SELECT *, unnest(cohorts) AS cohort FROM flagged) WHERE cohort IS NOT NULL GROUP BY ALL"""
+
+WEEKDAY_SUMMARY = f"""
+WITH {_GAMES}
+SELECT site_id, dayname(starts_at) AS weekday_name, count(*) AS games, avg(length_hours) AS mean_hours,
+       avg(attendance) AS mean_attendance, count(*) FILTER (outcome = 'L') AS losses,
+       count(*) FILTER (blowout) AS blowouts
+FROM games GROUP BY ALL"""

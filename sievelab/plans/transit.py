@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sievelab.functions.parsing import parse_decimal, parse_integer
 from sievelab.operators import graphs, paths
+from sievelab.operators.cleaning import duplicate_groups
 from sievelab.operators.joins import lookup_join, mark_join
 from sievelab.plans.networks import load_sections, section
 from sievelab.runtime import checkpoint, small_table
@@ -25,6 +26,7 @@ __all__ = [
     "transit_station_reachability",
     "transit_components",
     "transit_degree_ranking",
+    "transit_interchanges",
 ]
 
 DEFAULT_ORIGIN = "Ostrevane Central"
@@ -168,3 +170,8 @@ def transit_degree_ranking(spark: SparkSession, source: str, k: int = 10, encodi
     network = TransitMap(spark, source, encoding)
     leaders = network.stops.join(F.broadcast(graphs.degree_ranking(network.links, k)), "id")
     return leaders.selectExpr("place", "id AS stop_id", "name AS stop_name", "in_degree")
+
+
+def transit_interchanges(spark: SparkSession, source: str, encoding: str = UTF8) -> DataFrame:
+    """The stops that share their name with another, and so belong to a station where lines meet."""
+    return duplicate_groups(TransitMap(spark, source, encoding).stops, ["name"]).toDF("stop_id", "stop_name")

@@ -77,3 +77,7 @@ WITH {_MAP}
 SELECT (row_number() OVER (ORDER BY count(*) DESC, id))::INT AS place, id AS stop_id, name AS stop_name,
        count(*) AS in_degree
 FROM links JOIN stops ON id = dst GROUP BY id, name QUALIFY place <= 10"""
+
+INTERCHANGES = f"""
+WITH {_MAP}
+SELECT id AS stop_id, name AS stop_name FROM stops QUALIFY count(*) OVER (PARTITION BY name) > 1"""

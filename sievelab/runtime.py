@@ -28,6 +28,10 @@ SESSION_DEFAULTS = {
 }
 
 
+class NoDataError(ValueError):
+    """There is nothing to work on: no input at a path, or no rows to fit a model on."""
+
+
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("sievelab").config(map=SESSION_DEFAULTS | (settings or {}))

@@ -10,17 +10,13 @@ from pyspark.sql.types import StructType
 
 from sievelab.functions.expressions import sql_name
 from sievelab.operators.ordering import with_position
-from sievelab.runtime import small_table
+from sievelab.runtime import NoDataError, small_table
 from sievelab.sources import files
 
 UTF8 = "UTF-8"
 LATIN1 = "ISO-8859-1"
 
 
-class NoDataError(ValueError):
-    """A job was pointed at a place that holds nothing for it."""
-
-
 def read_table(
     spark: SparkSession, source: str, name: str, otherwise: Callable[[], DataFrame] | None = None
 ) -> DataFrame:

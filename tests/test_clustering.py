@@ -92,3 +92,9 @@ def test_the_fiedler_vector_nearly_minimises_its_quotient(spark, shape, block_si
     assert (values.min(), values.max()) == (0, 1)
     assert quotient == pytest.approx(spectrum.eigenvalues[1], abs=1e-8)
     assert quotient <= 1.05 * eigenvalues[1] + 1e-4
+
+
+def test_the_fiedler_vector_can_be_cut_evenly_or_at_chosen_values(spark):
+    fiedler = spark.range(4).selectExpr("id", "pow(id / 3, 2) AS fiedler")
+    assert frame(spectral.spectral_partition(fiedler, [2]), "id").cluster_no.tolist() == [1, 1, 2, 2]
+    assert frame(spectral.partition_at(fiedler, [0.1, 0.5]), "id").cluster_no.tolist() == [1, 2, 2, 3]

@@ -9,7 +9,8 @@ from sievelab.operators.blocks import Blocks
 from sievelab.operators.decomposition import pca, scree_table
 from sievelab.operators.kernels import Kernel, kernel_pca
 from sievelab.operators.logistic import Problem, fit_logistic, outside_fold, significant_predictors
-from sievelab.runtime import checkpoint
+from sievelab.operators.sparse_logistic import OneHotModel
+from sievelab.runtime import NoDataError, checkpoint
 from tests.support import frame, plain_logistic, point_table, rows
 
 NAMES = ["strong", "weak", "noise"]
@@ -60,6 +61,20 @@ def test_grid_search_prefers_the_model_that_can_bend(examples):
     assert rows(ranking.select("candidate", "is_best")) == [("line", False), ("trees", True)]
 
 
+def test_more_rows_narrow_the_gap_between_training_and_validation(examples):
+    curve = tuning.learning_curve(examples, "id", learners.forest_classifier(10), [0.05, 1.0], [0, 1], "f1")
+    quality = frame(curve).pivot(index="train_share", columns="part", values="mean_quality")
+    gap = quality.train - quality.validation
+    assert gap[0.05] > gap[1.0] and quality.validation[1.0] > 0.75
+
+
+def test_a_table_of_weights_reaches_the_same_fit_as_a_vector(spark, examples):
+    table = examples.selectExpr("id", "label", "array(string(sign(strong)), string(sign(weak))) AS fields")
+    as_vector, as_table = (OneHotModel.fit(table, 0.05, 30, broadcast_limit=limit) for limit in (100, 0))
+    scores = [frame(model.transform(table), "id").probability for model in (as_vector, as_table)]
+    np.testing.assert_allclose(*scores, atol=1e-3)
+
+
 def test_selectors_find_the_planted_features(examples):
     steps = list(selection.backward_elimination(examples, NAMES, learners.logistic_classifier(0.01)))
     assert [names for names, _ in steps] == [NAMES, ["strong", "weak"], ["strong"]]
@@ -70,6 +85,11 @@ def test_selectors_find_the_planted_features(examples):
     assert shuffled.feature_name[0] == "strong" and shuffled.importance[0] > 0.2 > shuffled.importance[1]
 
 
+def test_a_fit_needs_rows(examples):
+    with pytest.raises(NoDataError):
+        learners.forest_classifier(5).fit(examples.where("id < 0"))
+
+
 def test_components_of_points_on_a_line(spark):
     points = np.arange(20.0).reshape(5, 4)
     table = point_table(spark, points)

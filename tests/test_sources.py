@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from sievelab.runtime import checkpoint, collect_bounded, shared_folder, small_table
+from sievelab.runtime import NoDataError, checkpoint, collect_bounded, shared_folder, small_table
 from sievelab.sources import readers, records, sinks
 from sievelab.sources.stages import materialize
 from tests.support import read_report, rows, write_files
@@ -43,7 +43,7 @@ def test_a_file_tree_includes_empty_files_and_odd_names(spark, tmp_path):
 
 
 def test_a_missing_table_is_reported(spark, tmp_path):
-    with pytest.raises(readers.NoDataError, match="no orders data"):
+    with pytest.raises(NoDataError, match="no orders data"):
         readers.read_table(spark, str(tmp_path), "orders")
 
 

@@ -153,3 +153,8 @@ def test_the_search_scores_every_setting_on_unseen_students(spark, data):
     found = frame(retention.student_model_search(spark, data, component_counts=[10], trees=10, folds=2))
     assert len(found) == 4 and set(found.folds) == {2} and found.mean_auc.between(0.6, 0.9).all()
     assert found.mean_auc[found.is_best].tolist() == [found.mean_auc.max()]
+
+
+def test_every_kernel_beats_chance_on_held_out_students(spark, data):
+    found = frame(retention.student_kernel_search(spark, data))
+    assert len(found) == 4 and (found.roc_auc > 0.6).all() and found.is_best.sum() == 1

@@ -48,3 +48,8 @@ def test_words_are_counted_in_plain_text_files(spark, tmp_path, output):
     source = write_files(tmp_path / "in", {"a.txt": "Owl, elk!\n\nOWL", "b.txt": "y'ak  yak"})
     assert rows(words.word_count(spark, source, output, top=2)) == [("elk", 1, None), ("owl", 2, 1), ("yak", 2, 2)]
     assert read_report(f"{output}/vocabulary") == [{"distinct_words": "3", "mean_occurrences": str(5 / 3)}]
+
+
+def test_statuses_come_from_a_file_per_search(spark, tmp_path):
+    source = write_files(tmp_path, {"elks.json": json.dumps(MISTYPED), "owls.json": json.dumps(POST) + "\n{"})
+    assert rows(statuses.status_shared_hashtags(spark, source)) == [("elks", "owls", "a", 1, 1)]
