@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sievelab.functions.expressions import ColumnOrName
-from sievelab.runtime import checkpoint
+from sievelab.runtime import checkpoint, is_small
 
 Block = dict[str, np.ndarray]
 
@@ -99,7 +99,8 @@ class Blocks:
     def kept(self) -> Iterator["Blocks"]:
         """The same blocks, converted once and cached, for algorithms that pass over them many times."""
         read = self._read
-        packed = checkpoint(self._df.mapInArrow(lambda batches: map(_boxed, read(batches)), "box binary")).persist()
+        packed = self._df.mapInArrow(lambda batches: map(_boxed, read(batches)), "box binary")
+        packed = checkpoint(packed.hint("rebalance") if is_small(self._df) else packed).persist()
         try:
             yield Blocks(packed, _unboxed)
         finally:

@@ -7,13 +7,13 @@ Here each half-step is a join and a partial aggregation, so a hugely popular ite
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate, combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sievelab.functions.expressions import sql_array
 from sievelab.functions.hashing import DEFAULT_SEED
 from sievelab.functions.vectors import dot
 from sievelab.operators.blocks import Block, Blocks, map_vectors
@@ -24,8 +24,10 @@ from sievelab.operators.sparse import BROADCAST_BYTES, SparseMatrix
 from sievelab.runtime import checkpoint, collect_bounded, concurrently, small_table, task_count
 
 SUGGESTION_SCHEMA = "id bigint, suggested_id bigint, score double"
-_LENGTH_CLASSES = 160
-_SUBJECTS_PER_CELL = 50_000
+_SHORTEST_CLASS = -400
+_MOST_CLASSES = 4_096
+_SUBJECTS_PER_LOT = 50_000
+_SLACK = 1e-9
 
 
 @dataclass(frozen=True)
@@ -105,60 +107,64 @@ def implicit_als(
     return FactorModel(users, items)
 
 
-def _best_residents(k: int):
-    def search(residents: tuple[np.ndarray, np.ndarray], probes: Block) -> Iterator[dict]:
-        ids, factors = residents
-        scores = probes["point"] @ factors.T
-        floor = probes["floor"]
-        crowded = np.flatnonzero((scores >= floor[:, None]).sum(axis=1) > k)
-        if len(crowded):
-            floor = floor.copy()
-            floor[crowded] = np.partition(scores[crowded], -k, axis=1)[:, -k]
-        rows, columns = np.nonzero(scores >= floor[:, None])
-        yield {"id": probes["id"][rows], "suggested_id": ids[columns], "score": scores[rows, columns]}
+def _best_residents(residents: tuple[np.ndarray, np.ndarray], probes: Block, k: int) -> Iterator[dict]:
+    """For each probe, the residents that reach its `floor` and are among its `k` best here, ties included."""
+    ids, factors = residents
+    scores, floor = probes["point"] @ factors.T, probes["floor"].copy()
+    crowded = np.flatnonzero((scores >= floor[:, None]).sum(axis=1) > k)
+    if len(crowded):
+        floor[crowded] = np.partition(scores[crowded], -k, axis=1)[:, -k]
+    rows, columns = np.nonzero(scores >= floor[:, None])
+    yield {"id": probes["id"][rows], "suggested_id": ids[columns], "score": scores[rows, columns]}
 
-    return search
 
+def _on_shelves(candidates: DataFrame, shelf_size: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """Put the candidates on numbered shelves of about `shelf_size`, the longest vectors first, without a sort.
 
-def recommend(subjects: DataFrame, candidates: DataFrame, k: int, cell_size: int = 2_048) -> DataFrame:
+    Lengths are grouped in classes a quarter of an octave wide. Also gives each class's greatest possible length,
+    in falling order, and how many shelves the first 0, 1, 2, ... classes take up.
+    """
+    octaves = F.log2(dot("factors", "factors")) / 2
+    classed = candidates.withColumn("class", F.greatest(F.ceil(4 * octaves), F.lit(_SHORTEST_CLASS)))
+    sizes = sorted(collect_bounded(classed.groupBy("class").count(), _MOST_CLASSES, "length classes"), reverse=True)
+    starts = list(accumulate((size for _, size in sizes), initial=0))
+    ranges = [(number, size, start) for (number, size), start in zip(sizes, starts)]
+    classes = small_table(candidates.sparkSession, ranges, "class bigint, size bigint, start bigint")
+    shelved = classed.join(F.broadcast(classes), "class").selectExpr(
+        "id", "factors", f"(start + pmod(xxhash64(id), size)) div {shelf_size} AS shelf"
+    )
+    ceilings = np.array([2.0 ** (number / 4) * (1 + _SLACK) for number, _ in sizes])
+    return shelved, ceilings, -(-np.array(starts) // shelf_size)
+
+
+def recommend(subjects: DataFrame, candidates: DataFrame, k: int, shelf_size: int = 2_048) -> DataFrame:
     """Each subject's `k` best-scoring candidates, exactly: `id`, `place`, `suggested_id` and `score`.
 
     Both tables have `id` and `factors`. A score cannot exceed the product of the two vectors' lengths (Teflioudi et
-    al. 2015). So the longest few candidates give each subject a floor for its k-th score, and the subject then
-    probes only the classes of candidates that are long enough to reach that floor.
+    al. 2015). So the shelf of longest candidates gives each subject a floor for its k-th score, and the subject
+    then probes only the shelves whose candidates are long enough to reach that floor.
     """
-    spark = subjects.sparkSession
-    candidates = candidates.select("id", "factors", F.sqrt(dot("factors", "factors")).alias("length"))
-    longest = candidates.orderBy(F.desc("length"), "id").limit(max(cell_size, k)).collect()
-    if not longest:
-        return small_table(spark, [], "id bigint, place int, suggested_id bigint, score double")
-    leaders, top = np.array([row.factors for row in longest]), longest[0].length
-
-    # Class c holds the lengths up to top / 2^(c/4), in as many cells as it needs; cells are numbered across classes.
-    length_class = F.least(F.floor(-4 * F.log2(F.try_divide("length", F.lit(top)))), F.lit(_LENGTH_CLASSES - 1))
-    candidates = candidates.withColumn("class", length_class.cast("int"))
-    sizes = dict(collect_bounded(candidates.groupBy("class").count(), _LENGTH_CLASSES, "length classes"))
-    cells = [math.ceil(sizes.get(number, 0) / cell_size) for number in range(_LENGTH_CLASSES)]
-    first_cell = np.array(list(accumulate(cells, initial=0)))
-    ceilings = top * 2.0 ** (-np.arange(_LENGTH_CLASSES) / 4) * (1 + 1e-9)
-
-    def floor_and_reach(factors: np.ndarray) -> np.ndarray:
-        lengths, kth = np.linalg.norm(factors, axis=1), -min(k, len(leaders))
-        floor = np.partition(factors @ leaders.T, kth, axis=1)[:, kth] - 1e-9 * lengths * top
-        return np.column_stack([floor, first_cell[(np.outer(lengths, ceilings) >= floor[:, None]).sum(axis=1)]])
-
-    # Every subject probes the first cell, so each cell exists in one copy per lot of subjects.
-    lots = max(math.ceil(subjects.count() / _SUBJECTS_PER_CELL), 1)
+    shelved, ceilings, shelves_needed = _on_shelves(candidates, shelf_size)
+    first_shelf = collect_bounded(shelved.where("shelf = 0"), 2 * shelf_size + 100, "candidates on a shelf")
+    leaders = np.array([row.factors for row in first_shelf])
+
+    def floor_and_shelves(factors: np.ndarray) -> np.ndarray:
+        lengths, floor = np.linalg.norm(factors, axis=1), np.full(len(factors), -np.inf)
+        if len(leaders) >= k:
+            floor = np.partition(factors @ leaders.T, -k, axis=1)[:, -k] - _SLACK * lengths * ceilings[0]
+        return np.column_stack([floor, shelves_needed[(np.outer(lengths, ceilings) >= floor[:, None]).sum(axis=1)]])
+
+    # Every subject probes the first shelf, so each shelf is copied into one cell per lot of subjects.
+    lots = max(math.ceil(subjects.count() / _SUBJECTS_PER_LOT), 1)
     probes = (
-        subjects.select("id", "factors", map_vectors("factors", floor_and_reach).alias("plan"))
-        .withColumn("number", F.expr("explode(sequence(0L, bigint(plan[1]) - 1))"))
-        .withColumn("cell", F.col("number") * lots + F.pmod(F.xxhash64("id"), lots))
+        subjects.select("id", "factors", map_vectors("factors", floor_and_shelves).alias("plan"))
+        .withColumn("shelf", F.expr("explode(sequence(0L, greatest(bigint(plan[1]) - 1, 0)))"))
+        .withColumn("cell", F.col("shelf") * lots + F.pmod(F.xxhash64("id"), lots))
         .selectExpr("cell", "true AS is_probe", "id", "factors AS point", "plan[0] AS floor")
     )
-    number = F.get(sql_array(first_cell), "class") + F.pmod(F.xxhash64("id"), F.get(sql_array(cells), "class"))
-    copies = F.explode(F.sequence(number * lots, (number + 1) * lots - 1))
-    rows = probes.union(candidates.select(copies, F.lit(False), "id", "factors", F.lit(0.0)))
-    tasks = min(task_count(spark), int(first_cell[-1]) * lots)
+    copies = f"explode(sequence(shelf * {lots}, (shelf + 1) * {lots} - 1))"
+    rows = probes.union(shelved.selectExpr(copies, "false", "id", "factors", "0D"))
+    tasks = min(task_count(rows.sparkSession), max(int(shelves_needed[-1]), 1) * lots)
     rows = rows.repartitionById(tasks, (F.col("cell") % tasks).cast("int"))
-    scored = probe_cells(rows, lambda ids, factors: (ids, factors), _best_residents(k), SUGGESTION_SCHEMA)
+    scored = probe_cells(rows, lambda *residents: residents, partial(_best_residents, k=k), SUGGESTION_SCHEMA)
     return top_k(scored, [F.desc("score"), "suggested_id"], k, by=["id"]).select("id", "place", "suggested_id", "score")

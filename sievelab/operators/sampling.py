@@ -11,9 +11,10 @@ from sievelab.functions.hashing import DEFAULT_SEED, digest_share, seeded_digest
 from sievelab.operators.joins import lookup_join, with_overall
 from sievelab.operators.ordering import top_k, with_position
 from sievelab.operators.quantiles import quantiles
-from sievelab.runtime import task_count
+from sievelab.runtime import checkpoint, task_count
 
 TRAIN_VALIDATION_TEST = {"train": 8, "validation": 1, "test": 1}
+MOST_ROWS_MERGED = 500_000
 
 
 def random_split(key: str, weights: Mapping[str, int], seed: int = DEFAULT_SEED) -> Column:
@@ -29,15 +30,28 @@ def random_fold(key: str, folds: int, seed: int | str = DEFAULT_SEED) -> Column:
     return F.floor(folds * uniform_draw(key, seed=seed)).cast("int")
 
 
+def _shortlist(df: DataFrame, draw: Column, n: int) -> DataFrame:
+    """Rows that include the `n` with the lowest uniform `draw`.
+
+    A top-n sends n rows from every partition to one task. Where that would be many, a cut-off on the draw first
+    thins the table to about 2n rows.
+    """
+    if df.rdd.getNumPartitions() * n <= MOST_ROWS_MERGED:
+        return df
+    lowest = checkpoint(df.where(draw * df.count() < 2 * n + 100))
+    return lowest if lowest.count() >= n else df
+
+
 def sample_n(df: DataFrame, key: str, n: int, seed: int | str = DEFAULT_SEED) -> DataFrame:
     """Exactly `n` rows without replacement, or all if there are fewer, with their `place` in the draw."""
     drawn = df.withColumn("_digest", seeded_digest(key, seed=seed))
-    return top_k(drawn, ["_digest", key], n).drop("_digest")
+    return top_k(_shortlist(drawn, digest_share("_digest"), n), ["_digest", key], n).drop("_digest")
 
 
 def sample_vectors(df: DataFrame, vector: str, n: int, seed: int = DEFAULT_SEED) -> np.ndarray:
     """At most `n` random vectors as a matrix, to start a fit from. All columns of `df` feed the draw."""
-    drawn = df.orderBy(F.xxhash64(F.lit(seed), *df.columns)).limit(n).select(vector)
+    draw = F.xxhash64(F.lit(seed), *df.columns) / 2.0**64 + 0.5
+    drawn = _shortlist(df, draw, n).orderBy(draw).limit(n).select(vector)
     return np.array(drawn.toArrow().column(0).to_pylist(), dtype=float)
 
 

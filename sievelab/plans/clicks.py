@@ -14,7 +14,7 @@ from sievelab.operators.evaluation import log_loss, threshold_curves
 from sievelab.operators.joins import with_overall
 from sievelab.operators.sampling import TRAIN_VALIDATION_TEST, random_split, sample_n
 from sievelab.operators.sparse_logistic import HashedModel, OneHotModel
-from sievelab.runtime import checkpoint, concurrently, small_table, spread
+from sievelab.runtime import checkpoint, concurrently, small_table
 from sievelab.sources.readers import read_numbered_lines, read_table
 from sievelab.sources.records import line_tally, parse_categorical_points
 from sievelab.sources.sinks import write_reports
@@ -35,14 +35,13 @@ _TRAINING = "split_name = 'train'"
 
 
 def load_log(spark: SparkSession, source: str) -> DataFrame:
-    lines = read_table(spark, source, "ad_log", otherwise=lambda: read_numbered_lines(spark, source))
+    lines = read_table(spark, source, "ad_log", otherwise=lambda: read_numbered_lines(spark, source), costly_rows=True)
     return lines.select("line_id", "raw_line")
 
 
 def parse_impressions(log: DataFrame) -> DataFrame:
     """`line_id`, `label` and `fields` of the well-formed lines."""
-    parsed = parse_categorical_points(spread(log), FIELD_COUNT)
-    return parsed.where("label IS NOT NULL").select("line_id", "label", "fields")
+    return parse_categorical_points(log, FIELD_COUNT).where("label IS NOT NULL").select("line_id", "label", "fields")
 
 
 def split_impressions(log: DataFrame) -> DataFrame:

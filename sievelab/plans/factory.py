@@ -65,7 +65,7 @@ def load_rules(spark: SparkSession, source: str, rule_file: str | None = None) -
     return [Rule(entry["name"], entry.get("prefix", ()), entry.get("pattern", ())) for entry in entries]
 
 
-def load_run_files(spark: SparkSession, source: str) -> DataFrame:
+def load_run_files(spark: SparkSession, source: str, for_bodies: bool = False) -> DataFrame:
     def folder_tree() -> DataFrame:
         folder = files.qualified(spark, source)
         if files.exists(spark, f"{folder}/data"):
@@ -76,7 +76,7 @@ def load_run_files(spark: SparkSession, source: str) -> DataFrame:
             raise NoDataError(f"There is no data folder in {source} or its subfolders.")
         return tree.withColumnRenamed("body", "csv_body")
 
-    return read_table(spark, source, "run_files", otherwise=folder_tree)
+    return read_table(spark, source, "run_files", otherwise=folder_tree, costly_rows=for_bodies)
 
 
 def _with_run_time(run_files: DataFrame) -> DataFrame:
@@ -134,6 +134,10 @@ def parse_measurements(runs: DataFrame) -> DataFrame:
     return _body_lines(runs).where("size(fields) = 3").withColumns(columns).drop("fields", "raw_line")
 
 
+def load_measurements(spark: SparkSession, source: str) -> DataFrame:
+    return parse_measurements(parse_runs(load_run_files(spark, source, for_bodies=True)))
+
+
 def malformed_lines(runs: DataFrame) -> DataFrame:
     """The lines after the header that are neither measurements nor blank, with the `reason`."""
     reason = F.format_string("%d fields instead of 3", F.size("fields")).alias("reason")
@@ -293,7 +297,7 @@ def factory_measurement_ingest(spark: SparkSession, source: str, output: str | N
     With `output` it is stored by fixture and run date, beside quarantines of stray files and malformed lines.
     Loading the same files again adds nothing.
     """
-    run_files = load_run_files(spark, source)
+    run_files = load_run_files(spark, source, for_bodies=True)
     runs = parse_runs(run_files)
     measurements = (
         parse_measurements(runs)
@@ -319,14 +323,14 @@ def factory_hourly_throughput(spark: SparkSession, source: str, output: str | No
 
 def factory_failure_ranking(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
     """The tests that fail most often on each fixture."""
-    return failure_ranking(parse_measurements(parse_runs(load_run_files(spark, source))), k)
+    return failure_ranking(load_measurements(spark, source), k)
 
 
 def factory_measurement_stats(
     spark: SparkSession, source: str, output: str | None = None, rule_file: str | None = None
 ) -> DataFrame:
     """Statistics of the values of every test that a rule selects; writes one report per rule."""
-    measurements = parse_measurements(parse_runs(load_run_files(spark, source)))
+    measurements = load_measurements(spark, source)
     stats = measurement_stats(measurements, load_rules(spark, source, rule_file))
     if output:
         write_delimited(stats, f"{output}/measurement_stats", partition_by=["rule_name"])
@@ -335,7 +339,7 @@ def factory_measurement_stats(
 
 def factory_measurement_pivot(spark: SparkSession, source: str, tests: Sequence[str] = VOLTAGE_TESTS) -> DataFrame:
     """One row per run with a column per voltage test."""
-    return pivot_measurements(parse_runs(load_run_files(spark, source)), tests)
+    return pivot_measurements(parse_runs(load_run_files(spark, source, for_bodies=True)), tests)
 
 
 def factory_retest_history(spark: SparkSession, source: str) -> DataFrame:
@@ -359,6 +363,6 @@ def factory_retest_history(spark: SparkSession, source: str) -> DataFrame:
 
 def factory_quantiles_approx(spark: SparkSession, source: str) -> DataFrame:
     """Approximate quartiles and tails of every test's values, for volumes at which sorting them costs too much."""
-    measurements = parse_measurements(parse_runs(load_run_files(spark, source)))
+    measurements = load_measurements(spark, source)
     summary = approximate_quantiles(measurements, "value_number", TAILS_AND_QUARTILES, ["test_name"])
     return summary.where("value_count > 0").withColumnRenamed("value_count", "readings")

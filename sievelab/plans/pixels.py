@@ -15,7 +15,7 @@ from sievelab.functions.numeric import polar
 from sievelab.operators.blocks import map_vectors
 from sievelab.operators.decomposition import pca, principal_axes
 from sievelab.operators.moments import vector_moments
-from sievelab.runtime import checkpoint, small_table, spread
+from sievelab.runtime import checkpoint, small_table
 from sievelab.sources.readers import read_numbered_lines, read_table
 from sievelab.sources.records import line_tally, parse_keyed_series
 from sievelab.sources.sinks import write_reports
@@ -36,8 +36,8 @@ VIEWS = {
 
 def load_pixel_lines(spark: SparkSession, source: str) -> DataFrame:
     """Every line with `x`, `y`, its `series` and the series' fractional `changes`; null if there are none."""
-    lines = read_table(spark, source, "pixel_lines", otherwise=lambda: read_numbered_lines(spark, source))
-    parsed = parse_keyed_series(spread(lines.select("line_id", "raw_line")), ("x", "y"), SAMPLES)
+    lines = read_table(spark, source, "pixel_lines", lambda: read_numbered_lines(spark, source), costly_rows=True)
+    parsed = parse_keyed_series(lines.select("line_id", "raw_line"), ("x", "y"), SAMPLES)
     return parsed.drop("raw_line").withColumn("changes", evaluated_once(vectors.fractional_change("series")))
 
 

@@ -40,7 +40,7 @@ def load_fetches(spark: SparkSession, source: str) -> DataFrame:
         fetches = lines.select("line_id", search, F.lit(None).cast("timestamp_ntz"), "raw_line")
         return fetches.toDF("fetch_id", "search_tag", "fetched_at", "payload")
 
-    return read_table(spark, source, "statuses", otherwise=text_files)
+    return read_table(spark, source, "statuses", otherwise=text_files, costly_rows=True)
 
 
 def _text(value: Column) -> Column:

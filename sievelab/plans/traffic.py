@@ -47,7 +47,7 @@ def load_traffic_lines(spark: SparkSession, source: str) -> DataFrame:
         site = F.lit(0) if one_site else folder
         return lines.select(site.cast("bigint").alias("site_id"), kind.alias("file_kind"), "raw_line")
 
-    return read_table(spark, source, "traffic_lines", otherwise=csv_files)
+    return read_table(spark, source, "traffic_lines", otherwise=csv_files, costly_rows=True)
 
 
 def _count_lines(lines: DataFrame) -> DataFrame:
@@ -150,7 +150,7 @@ def traffic_event_impact(spark: SparkSession, source: str, output: str | None =
     lines = load_traffic_lines(spark, source)
     if output:
         write_reports(output, line_quality=count_line_quality(lines))
-    return event_impact(parse_readings(spread(lines)), checkpoint(parse_games(lines)))
+    return event_impact(parse_readings(lines), checkpoint(parse_games(lines)))
 
 
 def game_features(spark: SparkSession, source: str) -> DataFrame:
@@ -177,7 +177,7 @@ def game_weekday_summary(spark: SparkSession, source: str) -> DataFrame:
 def traffic_game_cohorts(spark: SparkSession, source: str) -> DataFrame:
     """Compare each site's traffic on days without games, on days with average or long games, and during play."""
     lines = load_traffic_lines(spark, source)
-    return game_cohorts(parse_readings(spread(lines)), checkpoint(parse_games(lines)))
+    return game_cohorts(parse_readings(lines), checkpoint(parse_games(lines)))
 
 
 def traffic_game_classifier(spark: SparkSession, source: str, output: str | None = None, trees: int = 200) -> DataFrame:

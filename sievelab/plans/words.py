@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sievelab.functions.text import normalize_text, tokenize
 from sievelab.operators.ordering import top_k
-from sievelab.runtime import checkpoint, spread
+from sievelab.runtime import checkpoint
 from sievelab.sources.readers import read_lines, read_table
 from sievelab.sources.sinks import write_reports
 
@@ -16,7 +16,7 @@ def load_texts(spark: SparkSession, source: str) -> DataFrame:
     def text_files() -> DataFrame:
         return read_lines(spark, source).withColumnRenamed("raw_line", "text")
 
-    return read_table(spark, source, "documents", otherwise=text_files).select("text")
+    return read_table(spark, source, "documents", otherwise=text_files, costly_rows=True).select("text")
 
 
 def count_words(df: DataFrame, text: str) -> DataFrame:
@@ -27,7 +27,7 @@ def count_words(df: DataFrame, text: str) -> DataFrame:
 
 def word_count(spark: SparkSession, source: str, output: str | None = None, top: int = 15) -> DataFrame:
     """Count every word and give the `top` most common their place; reports vocabulary size and mean occurrences."""
-    counts = checkpoint(count_words(spread(load_texts(spark, source)), "text"))
+    counts = checkpoint(count_words(load_texts(spark, source), "text"))
     if output:
         vocabulary = counts.selectExpr("count(*) AS distinct_words", "avg(occurrences) AS mean_occurrences")
         write_reports(output, vocabulary=vocabulary)

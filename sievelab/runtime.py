@@ -83,10 +83,14 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def is_small(df: DataFrame) -> bool:
+    """Whether a scan or checkpoint has no more partitions than there are cores."""
+    return df.rdd.getNumPartitions() <= df.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of a scan or checkpoint that has few partitions. Large inputs are left alone."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if 2 * df.rdd.getNumPartitions() <= cores else df
+    """Give every core a share of a small input, whose rows may all be in one partition. Large ones are left alone."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if is_small(df) else df
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from sievelab.functions.expressions import sql_name
 from sievelab.operators.ordering import with_position
-from sievelab.runtime import NoDataError, small_table
+from sievelab.runtime import NoDataError, small_table, spread
 from sievelab.sources import files
 
 UTF8 = "UTF-8"
@@ -18,12 +18,20 @@ LATIN1 = "ISO-8859-1"
 
 
 def read_table(
-    spark: SparkSession, source: str, name: str, otherwise: Callable[[], DataFrame] | None = None
+    spark: SparkSession,
+    source: str,
+    name: str,
+    otherwise: Callable[[], DataFrame] | None = None,
+    costly_rows: bool = False,
 ) -> DataFrame:
-    """The table `source/name.parquet`, or what `otherwise` reads from raw files where there is no such table."""
+    """The table `source/name.parquet`, or what `otherwise` reads from raw files where there is no such table.
+
+    Set `costly_rows` if each row will take much longer to parse than to move, to have a small table spread out.
+    """
     path = f"{source}/{name}.parquet"
     if files.exists(spark, path):
-        return spark.read.parquet(path)
+        table = spark.read.parquet(path)
+        return spread(table) if costly_rows else table
     if otherwise is None or not files.glob(spark, source) or files.glob(spark, f"{source}/*.parquet"):
         raise NoDataError(f"There is no {name} data in {source}.")
     return otherwise()

@@ -15,7 +15,7 @@ from sievelab.functions.parsing import parse_integer, parse_numbers, split_field
 from sievelab.functions.text import tokenize
 from sievelab.operators.ordering import running
 
-_LINES_PER_CHUNK = 250_000
+_LINES_PER_CHUNK = 10_000
 
 
 def parse_records(lines: DataFrame, schema: str, sep: str = "\t") -> DataFrame:

@@ -7,6 +7,9 @@ key, and gives the same table whatever the batch boundaries, the order of arriva
     unit_status_table(arrivals, "/plant/unit_status").start(processingTime="1 minute")
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +31,17 @@ def unit_status_table(run_files: DataFrame, folder: str) -> LiveTable:
     return LiveTable(unit_status(parse_runs(run_files)), ["fixture", "unit_name"], folder)
 
 
+def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
 def hashtag_count_table(fetches: DataFrame, folder: str) -> LiveTable:
     """The number of distinct statuses per UTC day of creation and hashtag."""
     created_on = from_epoch_seconds(F.unix_seconds("created_at")).cast("date").alias("created_on")
     uses = with_each_hashtag(flatten_statuses(fetches)).select("status_id", created_on, "hashtag")
-    first_sightings = uses.where("created_on IS NOT NULL").dropDuplicates()
+    # Dropping duplicates from a stream has no map-side stage, so a post fetched over and over is thinned out first.
+    first_sightings = uses.where("created_on IS NOT NULL").mapInArrow(_distinct_per_batch, uses.schema).dropDuplicates()
     key = ["created_on", "hashtag"]
     return LiveTable(first_sightings.groupBy(*key).agg(F.count("*").alias("status_count")), key, folder)
 

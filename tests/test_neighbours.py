@@ -76,7 +76,7 @@ def test_recommendations_equal_scoring_every_pair(spark, candidate_count):
     candidates[1] = 0
     subjects = np.vstack([random.normal(size=(30, 4)), -np.ones(4), np.zeros(4)])
     tables = [point_table(spark, factors).toDF("id", "factors") for factors in (subjects, candidates)]
-    lists = frame(recommend(*tables, k=5, cell_size=8), "id", "place")
+    lists = frame(recommend(*tables, k=5, shelf_size=8), "id", "place")
     scores = subjects @ candidates.T
     best = np.argsort(-scores, axis=1, kind="stable")[:, :5]
     assert lists.suggested_id.tolist() == best.ravel().tolist()

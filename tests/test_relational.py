@@ -133,3 +133,10 @@ def test_folds_strata_samples_and_weights(skewed):
     assert len(sample) == 25 and sample == rows(sampling.sample_n(skewed.repartition(2), "id", 25))
     labels = skewed.selectExpr("id < 100 AS label")
     assert rows(sampling.class_weights(labels, "label")) == [(False, 0.6), (True, 3.0)]
+
+
+def test_thinning_a_large_table_first_gives_the_same_sample(skewed, monkeypatch):
+    plain = rows(sampling.sample_n(skewed, "id", 25))
+    monkeypatch.setattr(sampling, "MOST_ROWS_MERGED", 0)
+    assert rows(sampling.sample_n(skewed, "id", 25)) == plain
+    assert sampling.sample_n(skewed, "id", 700).count() == 600
