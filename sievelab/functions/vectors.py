@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from sievelab.functions.expressions import ColumnOrName, as_column, bind, sql_name
 
+_LONGEST_WRITTEN_OUT = 64
+
 
 def vector_of(columns: Sequence[str]) -> Column:
     """The named columns as one vector."""
@@ -48,6 +50,13 @@ def dot(left: ColumnOrName, right: ColumnOrName) -> Column:
     return total(multiply(left, right))
 
 
+def sized_dot(left: str, right: str, width: int) -> Column:
+    """`dot` of two named vectors of known width. A short one is written out term by term, so that it is compiled."""
+    if not 0 < width <= _LONGEST_WRITTEN_OUT:
+        return dot(left, right)
+    return F.expr(" + ".join(f"{left}[{at}] * {right}[{at}]" for at in range(width)))
+
+
 def distance(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The Euclidean distance."""
     return F.sqrt(total(F.zip_with(left, right, lambda a, b: (a - b) * (a - b))))

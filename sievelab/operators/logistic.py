@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sievelab.functions.vectors import dot
+from sievelab.functions.vectors import sized_dot
 from sievelab.operators.blocks import Block, Blocks
 from sievelab.operators.regression import LinearModel
 from sievelab.runtime import small_table
@@ -115,7 +115,8 @@ def with_margins(df: DataFrame, models: Mapping[tuple, LinearModel], key_schema:
     """Each row once per model whose key agrees with it `on` some columns, with the key and the model's `margin`."""
     rows = [(*key, model.weights.tolist(), model.intercept) for key, model in models.items()]
     table = small_table(df.sparkSession, rows, f"{key_schema}, _weights array<double>, _intercept double")
-    margin = dot("features", "_weights") + F.col("_intercept")
+    width = max(len(model.weights) for model in models.values())
+    margin = sized_dot("features", "_weights", width) + F.col("_intercept")
     return df.join(F.broadcast(table), list(on)).withColumn("margin", margin).drop("_weights", "_intercept")
 
 

@@ -13,7 +13,7 @@ from sievelab.operators.evaluation import accuracy
 from sievelab.operators.learners import Learner, Predictor
 from sievelab.operators.profiling import binned, column_moments, melt
 from sievelab.operators.sampling import shuffled_positions
-from sievelab.runtime import checkpoint, small_table
+from sievelab.runtime import checkpoint, small_table, spread
 
 PRUNING_SCHEMA = (
     "feature_name string, population_variance double, low_variance boolean, redundant boolean, kept boolean"
@@ -127,7 +127,7 @@ def permutation_importance(
     untouched = len(names)
     swapped = F.transform("features", lambda own, at: F.when(at == F.col("at"), F.get("lent", at)).otherwise(own))
     variants = (
-        ring.join(lenders, "position")
+        spread(checkpoint(ring.join(lenders, "position")))
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.lit(untouched))))
         .select("at", "label", swapped.alias("features"))
     )

@@ -35,6 +35,7 @@ __all__ = [
 ]
 
 RUN_PATH = r"\A[^/]+/data/(?:PASS|FAIL)/[^/]+/[^/_]+(?:_[^/]*)?_([0-9]{8}_[0-9]{6})\.csv\z"
+# The line that repeats a run's verdict, and so is not a test of its own.
 SUMMARY_TEST = "OVERALL_TEST_RESULT"
 VOLTAGE_TESTS = ("VBAT", "VCC_3V3", "VDD_CORE", "PWR_5V0", "MAIN_PWR_12V", "IO_BOLT_RAIL")
 TAILS_AND_QUARTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
@@ -50,6 +51,7 @@ class Rule:
     patterns: Sequence[str] = ()
 
 
+# Without a rule file, the voltage rails are reported.
 DEFAULT_RULES = (Rule("voltage", prefixes=("V",), patterns=("BOLT", "PWR")),)
 
 

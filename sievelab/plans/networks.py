@@ -23,6 +23,7 @@ __all__ = ["network_sections", "water_isolation_valves", "plan_critical_path"]
 
 logger = logging.getLogger(__name__)
 
+# The sections that list a water network's nodes, and the id prefix of nodes that only help to model a valve.
 NODE_SECTIONS = ("[JUNCTIONS]", "[TANKS]", "[RESERVOIRS]")
 HELPER_NODE_PREFIX = "NV"
 

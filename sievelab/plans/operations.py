@@ -20,6 +20,7 @@ from sievelab.sources.sinks import write_reports
 
 __all__ = ["segment_balance_report", "case_resolution_times", "after_hours_audit"]
 
+# The local hour at which the doors close on each weekday.
 CLOSING_HOURS = dict.fromkeys(times.WEEKDAYS, 18) | {"Saturday": 21}
 
 

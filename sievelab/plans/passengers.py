@@ -44,10 +44,12 @@ PASSENGER_SCHEMA = (
     "sib_sp int, parch int, fare double, cabin string, embarked string"
 )
 ADULT_AGE = 16
+# What stands in for a missing cabin and a missing port.
 UNKNOWN_DECK = "U"
 USUAL_PORT = "S"
 BASIC_FEATURES = ["pclass", "sex", "age", "sib_sp", "parch", "fare"]
 LOG10_INVERSE_STRENGTHS = range(-3, 4)
+# Each prediction column with the probability from which it says "survived".
 THRESHOLDS = {"predicted_50": 0.5, "predicted_58": 0.58}
 _LABELLED = "survived IS NOT NULL"
 _TRAINING, _HOLDOUT, _UNLABELLED = (f"split_name = '{name}'" for name in ("train", "holdout", "unlabelled"))

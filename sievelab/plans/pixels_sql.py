@@ -1,11 +1,11 @@
 """The exact pixel jobs in DuckDB SQL."""
 
-from sievelab.plans.shared_sql import decimal, integer
+from sievelab.plans.shared_sql import integer, padded_decimal
 
 _CHANGES = f"""
 lines AS (
     SELECT line_id, regexp_extract_all(raw_line, '[^ ]+') AS field, {integer("field[1]", "INT")} AS x,
-           {integer("field[2]", "INT")} AS y, [{decimal("text")} FOR text IN field[3:]] AS series
+           {integer("field[2]", "INT")} AS y, [{padded_decimal("text")} FOR text IN field[3:]] AS series
     FROM pixel_lines),
 samples AS (
     SELECT line_id, x, y, list_sum(series) / 240 AS mean_level, unnest(range(240))::INT AS at_no,

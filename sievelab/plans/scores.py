@@ -16,6 +16,7 @@ from sievelab.plans.students import OUTCOME, load_students
 
 __all__ = ["score_threshold_curves", "score_quality_summary", "score_classification_report"]
 
+# The log odds of graduating that each unit of an input adds.
 SCORECARD = {"gpa": 2.0, "admission_test": 0.025, "classes_missed": -0.5}
 SCORECARD_OFFSET = -5.5
 

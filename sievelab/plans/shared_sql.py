@@ -10,6 +10,10 @@ def decimal(text: str) -> str:
     return f"CASE WHEN {shaped} AND isfinite(TRY_CAST({text} AS DOUBLE)) THEN TRY_CAST({text} AS DOUBLE) END"
 
 
+def padded_decimal(text: str) -> str:
+    return decimal(rf"regexp_replace({text}, '^\s+|\s+$', '', 'g')")
+
+
 def draw(key: str, seed: int = 42) -> str:
     return f"(('0x' || substr(md5('{seed}:' || {key}), 1, 8))::BIGINT / 4294967296.0)"
 

@@ -1,10 +1,10 @@
 """The song training table in DuckDB SQL."""
 
-from sievelab.plans.shared_sql import decimal, three_way_split
+from sievelab.plans.shared_sql import padded_decimal, three_way_split
 
 INTERACTION_FEATURES = f"""
 WITH lines AS (
-    SELECT line_id, [{decimal("trim(text)")} FOR text IN string_split(raw_line, ',')] AS numbers FROM song_lines),
+    SELECT line_id, [{padded_decimal("text")} FOR text IN string_split(raw_line, ',')] AS numbers FROM song_lines),
 songs AS (
     SELECT line_id, numbers[1] AS year, numbers[2:] AS x
     FROM lines WHERE len(numbers) = 13 AND list_count(numbers) = 13)

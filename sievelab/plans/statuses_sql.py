@@ -1,5 +1,7 @@
 """The status jobs in DuckDB SQL."""
 
+_AFTER_WEEKDAY = r"^\S+ (\w{3} \d\d \d\d:\d\d:\d\d [+-]\d{4} \d{4})$"
+
 
 def _typed(path: str, json_types: str, data_type: str) -> str:
     value = f"TRY_CAST(payload ->> '{path}' AS {data_type})"
@@ -22,7 +24,8 @@ FETCHES = rf"""
 readable AS (SELECT * REPLACE (CASE WHEN json_valid(payload) THEN payload END AS payload) FROM statuses),
 fetches AS (
     SELECT fetch_id, search_tag, fetched_at, {_count("$.id")} AS status_id,
-           try_strptime(substr({_text("$.created_at")}, 5), '%b %d %H:%M:%S %z %Y') AT TIME ZONE 'UTC' AS created_at,
+           try_strptime(regexp_extract({_text("$.created_at")}, '{_AFTER_WEEKDAY}', 1), '%b %d %H:%M:%S %z %Y')
+               AT TIME ZONE 'UTC' AS created_at,
            {_text("$.user.screen_name")} AS screen_name, {_count("$.user.friends_count")} AS friends_count,
            {_count("$.retweet_count")} AS retweet_count, {_count("$.favorite_count")} AS favorite_count,
            {_text("$.lang")} AS lang, {_text("$.text")} AS status_text,

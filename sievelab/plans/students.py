@@ -40,6 +40,7 @@ __all__ = [
 KEY, OUTCOME = "student_id", "graduated"
 FLAGS = (OUTCOME, "athlete", "greek", "illness")
 FLAG_CODES = {"Yes": 1, "No": 0, "1": 1, "0": 0}
+# Marks so low that they get a flag of their own.
 LOW_MARKS = {"gpa_low": "gpa < 2", "admtest_low": "admission_test < 80"}
 CATEGORIES = ("professor", "classes_missed")
 UNKNOWN_PROFESSOR = "prof_unknown"

@@ -33,6 +33,7 @@ __all__ = [
 ]
 
 SENSOR_DOWN = -1
+# How long before and after a game its crowd is on the road, and the bands that crowds are reported in.
 PADDING_MINUTES = 60
 ATTENDANCE_BREAKS = (30_000, 40_000, 50_000, 60_000)
 ATTENDANCE_BANDS = ("30-40k", "40-50k", "50-60k")
@@ -196,11 +197,10 @@ def traffic_game_classifier(spark: SparkSession, source: str, output: str | None
     names, parts = list(features), {"test": 30, "validation": 21, "train": 49}
     readings = checkpoint(traffic_event_impact(spark, source).withColumns(features))
     readings = checkpoint(stratified_split(readings, ["site_id", "read_at", "cars"], "near_play", parts))
-    situations = readings.where("split_name = 'train'").groupBy(*names, F.col("near_play").alias("label"))
-    training = with_features(situations.agg(F.count("*").alias("weight")), names)
-    forest = forest_classifier(trees).fit(spread(checkpoint(training)))
+    situations = readings.groupBy(*names, "near_play").agg(F.expr("count_if(split_name = 'train') AS weight"))
+    situations = spread(checkpoint(with_features(situations, names).withColumn("label", F.col("near_play"))))
+    forest = forest_classifier(trees).fit(situations.where("weight > 0"))
     if output:
         write_reports(output, top_features=importance_table(spark, forest, names).where("place <= 5"))
-    scores = forest.transform(with_features(readings.select(*names).distinct(), names)).select(*names, "score")
-    scored = lookup_join(readings, scores, names)
+    scored = lookup_join(readings, forest.transform(situations), [*names, "near_play"])
     return scored.selectExpr("site_id", "read_at", "cars", "near_play", "split_name", "score AS probability")

@@ -17,7 +17,8 @@ timed AS (
     SELECT *, try_strptime(field[1] || ' ' || field[2], '%m/%d/%y %H:%M:%S') AS starts_at,
            try_strptime(field[1] || ' ' || field[3], '%m/%d/%y %H:%M:%S') AS clock_end,
            regexp_extract(field[6], '^([WL]) ([0-9]+)-([0-9]+)', ['letter', 'won', 'lost']) AS score
-    FROM game_lines WHERE len(field) = 6 AND [len(text) FOR text IN field[:3]] = [8, 8, 8]),
+    FROM game_lines
+    WHERE len(field) = 6 AND list_bool_and([text SIMILAR TO '([0-9][0-9][/:]?){{3}}' FOR text IN field[:3]])),
 games AS (
     SELECT site_id, starts_at, clock_end + to_days((clock_end < starts_at)::INT) AS ends_at,
            starts_at - INTERVAL 1 HOUR AS padded_start, ends_at + INTERVAL 1 HOUR AS padded_end,

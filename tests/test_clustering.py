@@ -33,9 +33,9 @@ def test_density_clusters_are_exact(spark, dimensions, radii):
     assert rows(density_clusters(point_table(spark, points), dimensions, radii, 7)) == expected
 
 
-def test_all_points_can_be_noise(spark):
-    found = density_clusters(point_table(spark, np.eye(2)), 2, [0.1], 2)
-    assert rows(found) == [(0.1, 0, False, 0), (0.1, 1, False, 0)]
+def test_all_points_can_be_noise_however_remote(spark):
+    found = density_clusters(point_table(spark, np.array([[0, 0], [1e30, 0], [2e30, 0]])), 2, [0.1], 2)
+    assert rows(found) == [(0.1, own, False, 0) for own in range(3)]
 
 
 @pytest.mark.parametrize("largest_group", [1_000, 10_000])
