@@ -30,7 +30,8 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     if default is inspect.Parameter.empty:
         parser.add_argument(parameter.name, **settings)
     else:
-        parser.add_argument(f"--{parameter.name.replace('_', '-')}", default=default, help="(%(default)s)", **settings)
+        about = None if default in (None, ()) else "default: %(default)s"
+        parser.add_argument(f"--{parameter.name.replace('_', '-')}", default=default, help=about, **settings)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -82,14 +82,14 @@ def flatten_statuses(fetches: DataFrame) -> DataFrame:
         "mentions": _texts(F.col("status.entities.user_mentions"), "screen_name"),
     }
     flat = _with_status(fetches).where("status.id IS NOT NULL").withColumns(fields).drop("status", "payload")
-    words = F.coalesce(tokenize("status_text", UNICODE_SPACE), F.array())
-    return flat.withColumns({"created_at": _instant(F.col("created_at")), "words": words})
+    return flat.withColumn("created_at", _instant(F.col("created_at")))
 
 
 def latest_statuses(fetches: DataFrame) -> DataFrame:
-    """Each status once, as it was last fetched."""
+    """Each status once, as it was last fetched, with the `words` of its text."""
     latest = latest_per_key(flatten_statuses(fetches), ["status_id"], ["fetched_at", "fetch_id"])
-    return latest.drop("fetch_id", "search_tag", "fetched_at")
+    words = F.coalesce(tokenize("status_text", UNICODE_SPACE), F.array())
+    return latest.drop("fetch_id", "search_tag", "fetched_at").withColumn("words", words)
 
 
 def with_each_hashtag(statuses: DataFrame) -> DataFrame:

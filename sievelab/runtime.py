@@ -71,10 +71,10 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def save_step(df: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as a Parquet table, for the state of a loop that joins that state with itself.
+    """Like `checkpoint`, but as a Parquet table, whose true size the optimiser then knows.
 
-    A checkpoint keeps the optimiser's size estimate, which such a join squares on every pass until planning
-    stalls. A written table starts again from its true size.
+    A checkpoint keeps the estimate of the plan it came from. After a join that is too large for Spark to broadcast
+    the table, and a loop that joins its state with itself squares it on every pass until planning stalls.
     """
     path = scratch_folder(df.sparkSession, "step")
     df.write.parquet(path)

@@ -31,12 +31,14 @@ def parse_records(lines: DataFrame, schema: str, sep: str = "\t") -> DataFrame:
         kind = column.dataType
         is_integer = isinstance(kind, IntegralType)
         values[column.name] = parse_integer(text, kind.simpleString()) if is_integer else text.try_cast(kind)
-        accepted &= values[column.name].isNotNull()
+        accepted &= F.col("record")[column.name].isNotNull()
+    record = F.struct(*[value.alias(name) for name, value in values.items()])
     return (
         lines.withColumn("fields", evaluated_once(split_fields("raw_line", sep)))
+        .withColumn("record", evaluated_once(record))
         .withColumns({"field_count": F.size("fields"), "accepted": accepted})
-        .withColumns({name: F.when(F.col("accepted"), value) for name, value in values.items()})
-        .drop("fields")
+        .withColumns({name: F.when(F.col("accepted"), F.col("record")[name]) for name in values})
+        .drop("fields", "record")
     )
 
 
