@@ -43,6 +43,18 @@ def to_block(batch: pa.RecordBatch) -> Block:
     }
 
 
+def rebatched(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """A partition's rows in consecutive blocks of at most `size`, which bounds what a task holds at once."""
+    held, room = [], size
+    for batch in batches:
+        while batch.num_rows >= room:
+            yield pa.concat_batches([*held, batch[:room]])
+            held, batch, room = [], batch[room:], size
+        held, room = [*held, batch], room - batch.num_rows
+    if room < size:
+        yield pa.concat_batches(held)
+
+
 def map_vectors(vector: ColumnOrName, transform: Callable[[np.ndarray], np.ndarray]) -> Column:
     """Apply a matrix-to-matrix function, row for row, to a column of equally long non-null vectors."""
 

@@ -100,15 +100,25 @@ class Clustering:
     costs: np.ndarray
 
 
-def _tally(points: np.ndarray, centres: np.ndarray, power: int) -> tuple:
-    """Per centre: members, their summed distance to the given power, and the weighted sums that lower that cost.
+def _tallies(points: np.ndarray, clusterings: Sequence[np.ndarray], power: int) -> list[tuple]:
+    """Per clustering and centre: members, their summed distance to the `power`, and weighted sums that lower it.
 
-    For power 2 these give the mean. For power 1 they give a Weiszfeld step towards the geometric median.
+    For power 2 the sums give the mean. For power 1 they give a Weiszfeld step towards the geometric median.
     """
-    nearest, gaps = _assign(points, centres)
-    weights = 1.0 if power == 2 else 1 / np.maximum(gaps, 0.05 * gaps.mean() + 1e-100)
-    k = len(centres)
-    return np.bincount(nearest, minlength=k), np.bincount(nearest, gaps**power, k), *_sums(points, nearest, k, weights)
+    origin = clusterings[0].mean(axis=0)
+    columns = (points - origin).T.copy()
+    lengths = np.einsum("ij,ij->j", columns, columns)
+
+    def tally(centres: np.ndarray) -> tuple:
+        k, centres = len(centres), centres - origin
+        # Squared distances less the point's own squared length, which is the same for every centre.
+        excess = (centres * centres).sum(axis=1)[:, None] - 2 * centres @ columns
+        nearest, gaps = excess.argmin(axis=0), np.sqrt(np.maximum(excess.min(axis=0) + lengths, 0))
+        weights = 1.0 if power == 2 else 1 / np.maximum(gaps, 0.05 * gaps.mean() + 1e-100)
+        members, costs = np.bincount(nearest, minlength=k), np.bincount(nearest, gaps**power, k)
+        return members, costs, *_sums(points, nearest, k, weights)
+
+    return [tally(centres) for centres in clusterings]
 
 
 def _start(sample: np.ndarray, k: int, power: int, seed: int, tries: int) -> np.ndarray:
@@ -121,7 +131,7 @@ def _start(sample: np.ndarray, k: int, power: int, seed: int, tries: int) -> np.
             remaining = np.minimum(_distances(sample, options) ** power, costs).sum(axis=1)
             centres = np.vstack([centres, options[remaining.argmin()]])
         for _ in range(20):
-            _, costs, weights, sums = _tally(sample, centres, power)
+            _, costs, weights, sums = _tallies(sample, [centres], power)[0]
             centres = _moved(centres, weights, sums)
         outcomes.append((costs.sum(), centres))
     return min(outcomes, key=lambda outcome: outcome[0])[1]
@@ -132,7 +142,7 @@ def _settle(blocks: Blocks, starts: dict, power: int, most_passes: int, toleranc
     moving, settled = starts, {}
     for number in range(1, most_passes + 1):
         trials = list(moving.values())
-        tallies = blocks.summarise(lambda block, trials=trials: [_tally(block["point"], c, power) for c in trials])
+        tallies = blocks.summarise(lambda block, trials=trials: _tallies(block["point"], trials, power))
         current, moving = moving, {}
         for (key, centres), (members, costs, weights, sums) in zip(current.items(), tallies, strict=True):
             settled[key], moved = Clustering(centres, members, costs), _moved(centres, weights, sums)

@@ -166,5 +166,6 @@ def recommend(subjects: DataFrame, candidates: DataFrame, k: int, shelf_size: in
     rows = probes.union(shelved.selectExpr(copies, "false", "id", "factors", "0D"))
     tasks = min(task_count(rows.sparkSession), max(int(shelves_needed[-1]), 1) * lots)
     rows = rows.repartitionById(tasks, (F.col("cell") % tasks).cast("int"))
-    scored = probe_cells(rows, lambda *residents: residents, partial(_best_residents, k=k), SUGGESTION_SCHEMA)
+    search = partial(_best_residents, k=k)
+    scored = probe_cells(rows, lambda *residents: residents, search, SUGGESTION_SCHEMA, probes_held=shelf_size)
     return top_k(scored, [F.desc("score"), "suggested_id"], k, by=["id"]).select("id", "place", "suggested_id", "score")

@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sievelab.operators.blocks import rebatched
 from sievelab.operators.joins import lookup_join
 from sievelab.operators.ordering import top_k
 from sievelab.runtime import checkpoint
@@ -62,18 +63,6 @@ def in_blocks(edges: DataFrame, size: int) -> DataFrame:
     return checkpoint(ordered.sortWithinPartitions("src", "dst").withColumn("block", block))
 
 
-def edge_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """A partition's rows in consecutive blocks of at most `size`, which bounds what a task holds at once."""
-    held, room = [], size
-    for batch in batches:
-        while batch.num_rows >= room:
-            yield pa.concat_batches([*held, batch[:room]])
-            held, batch, room = [], batch[room:], size
-        held, room = [*held, batch], room - batch.num_rows
-    if room < size:
-        yield pa.concat_batches(held)
-
-
 def _block_roots(block: pa.RecordBatch) -> pa.RecordBatch:
     """Each vertex of a block with the `root` of its component within the block, the member of least hash."""
     ends = pa.concat_arrays([block["src"], block["dst"]]).dictionary_encode()
@@ -102,7 +91,7 @@ def component_roots(edges: DataFrame, block_size: int = EDGES_PER_BLOCK) -> Data
     """
 
     def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_block_roots, edge_blocks(batches, block_size))
+        return map(_block_roots, rebatched(batches, block_size))
 
     kind, levels = edges.schema["src"].dataType.simpleString(), []
     while not levels or not edges.isEmpty():

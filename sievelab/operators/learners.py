@@ -14,6 +14,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sievelab.functions.expressions import sql_name
 from sievelab.functions.hashing import DEFAULT_SEED
 from sievelab.operators.kernels import Kernel, KernelMap, landmark_features
 from sievelab.runtime import NoDataError
@@ -59,7 +60,7 @@ class Predictor:
             score = vector_to_array(F.col("rawPrediction"))[1]
             prediction = (score > 0.0).cast("int")
         scored = model.transform(_with_vector(df, self.kernel_map))
-        return scored.select(*[df[f"`{c}`"] for c in df.columns], score.alias("score"), prediction.alias("prediction"))
+        return scored.select(*map(sql_name, df.columns), score.alias("score"), prediction.alias("prediction"))
 
     def importances(self, names: Sequence[str], signed: bool = False) -> dict[str, float]:
         """Features by falling importance, then name.

@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sievelab.operators.graphs import EDGES_PER_BLOCK, edge_blocks, in_blocks
+from sievelab.operators.blocks import rebatched
+from sievelab.operators.graphs import EDGES_PER_BLOCK, in_blocks
 from sievelab.operators.joins import lookup_join
 from sievelab.runtime import checkpoint, save_step
 
@@ -119,11 +120,12 @@ def _finish_sources(block: pa.RecordBatch) -> pa.RecordBatch:
     graph, weight = _Subgraph(block), block["weight"].to_numpy()
     level, total, own, waiting = np.zeros((4, len(graph.ids)), dtype=np.int64)
     own[graph.dst], waiting[graph.dst] = block["own_cost"], block["in_degree"]
-    given = block.filter(block["level"].is_valid())
-    frontier = np.unique(at := np.searchsorted(graph.ids, given["src"].to_numpy()))
     total[:] = np.iinfo(np.int64).min
-    level[at], total[at] = given["level"], given["total"]
-    settled = np.zeros(len(graph.ids), dtype=bool)
+
+    given = block.filter(block["level"].is_valid())
+    starts = np.searchsorted(graph.ids, given["src"].to_numpy())
+    level[starts], total[starts] = given["level"], given["total"]
+    frontier, settled = np.unique(starts), np.zeros(len(graph.ids), dtype=bool)
     while len(frontier):
         settled[frontier] = True
         rows = graph.leaving(frontier)
@@ -145,7 +147,7 @@ def critical_path(vertices: DataFrame, edges: DataFrame, block_size: int = EDGES
     """
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_finish_sources, edge_blocks(batches, block_size))
+        return map(_finish_sources, rebatched(batches, block_size))
 
     degrees = edges.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("in_degree"))
     vertices = checkpoint(vertices.selectExpr("id", "bigint(cost) AS own_cost").join(degrees, "id", "left"))

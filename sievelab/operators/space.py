@@ -120,6 +120,9 @@ class CellIndex:
         sizes = np.array([len(members) for members in self._boxes.members])
         self._middles = sizes.cumsum() - sizes // 2
 
+    def spatial_order(self, queries: np.ndarray) -> np.ndarray:
+        return np.argsort(self._boxes.box_of(queries))
+
     def enclosing_radii(self, queries: np.ndarray, count: int, effort: float = 1.0) -> np.ndarray:
         """For each query a radius that surely holds `count` of the points; infinite if there are fewer.
 
