@@ -15,6 +15,10 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # With thousands of tiny stages, describing plans and writing checksum files would take much of the time.
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # A zone with daylight saving exposes any result that leans on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
