@@ -20,6 +20,7 @@ from sievelab.operators.blocks import Block, Blocks, map_vectors
 from sievelab.operators.joins import lookup_join
 from sievelab.operators.neighbours import probe_cells
 from sievelab.operators.ordering import top_k
+from sievelab.operators.space import first_per_row
 from sievelab.operators.sparse import BROADCAST_BYTES, SparseMatrix
 from sievelab.runtime import checkpoint, collect_bounded, concurrently, small_table, task_count
 
@@ -96,8 +97,11 @@ def implicit_als(
     user_count, item_count = pairs.agg(F.approx_count_distinct("user"), F.approx_count_distinct("item")).first()
     by_user, by_item = concurrently(
         ratings.sparkSession,
-        lambda side: SparseMatrix(pairs.toDF(*side[:2], "liked", "trust"), side[2], broadcast_bytes),
-        [("row", "col", item_count), ("col", "row", user_count)],
+        lambda side: SparseMatrix(*side, broadcast_bytes),
+        [
+            (pairs.withColumnsRenamed({"user": "row", "item": "col"}), item_count),
+            (pairs.withColumnsRenamed({"item": "row", "user": "col"}), user_count),
+        ],
     )
     noise = f"transform(sequence(1, {rank}), at -> xxhash64({seed}, at, id) / 1e19) AS factors"
     users = items = checkpoint(pairs.selectExpr("item AS id").distinct().selectExpr("id", noise))
@@ -108,13 +112,15 @@ def implicit_als(
 
 
 def _best_residents(residents: tuple[np.ndarray, np.ndarray], probes: Block, k: int) -> Iterator[dict]:
-    """For each probe, the residents that reach its `floor` and are among its `k` best here, ties included."""
+    """For each probe, the residents that reach its `floor` and are among its `k` best here; smaller ids win ties."""
     ids, factors = residents
     scores, floor = probes["point"] @ factors.T, probes["floor"].copy()
     crowded = np.flatnonzero((scores >= floor[:, None]).sum(axis=1) > k)
     if len(crowded):
         floor[crowded] = np.partition(scores[crowded], -k, axis=1)[:, -k]
     rows, columns = np.nonzero(scores >= floor[:, None])
+    best = first_per_row(rows, k, -scores[rows, columns], ids[columns])
+    rows, columns = rows[best], columns[best]
     yield {"id": probes["id"][rows], "suggested_id": ids[columns], "score": scores[rows, columns]}
 
 

@@ -56,17 +56,29 @@ def sample_vectors(df: DataFrame, vector: str, n: int, seed: int = DEFAULT_SEED)
 
 
 def shuffled_positions(
-    df: DataFrame, key: Sequence[str], *, by: Sequence[str] = (), seed: int | str = DEFAULT_SEED
+    df: DataFrame, key: Sequence[str], *, by: Sequence[str] = (), seed: int | str = DEFAULT_SEED, unique: bool = True
 ) -> DataFrame:
-    """Add each row's `position` in a random order of its group, and the `group_size`."""
+    """Add each row's `position` in a random order of its group, and the `group_size`.
+
+    Unless the key is `unique`, rows that share it must be copies of each other; they get adjacent positions.
+    """
+    drawn = df.withColumn("_digest", seeded_digest(*key, seed=seed))
+    if not unique:
+        # Copies share a digest, so they are told apart by their partition to let them span several chunks.
+        drawn = drawn.withColumn("_origin", F.spark_partition_id())
+        return with_position(drawn, ["_digest", "_origin"], by=by).drop("_digest", "_origin")
     # Digests are uniform, so equal ranges of them are equal shares of even the largest group.
     chunk = F.floor(digest_share("_digest") * 8 * task_count(df.sparkSession))
-    drawn = df.withColumn("_digest", seeded_digest(*key, seed=seed))
     return with_position(drawn, ["_digest", *key], by=by, chunk=chunk).drop("_digest")
 
 
 def stratified_split(
-    df: DataFrame, key: Sequence[str], stratum: str, weights: Mapping[str, int], seed: int | str = DEFAULT_SEED
+    df: DataFrame,
+    key: Sequence[str],
+    stratum: str,
+    weights: Mapping[str, int],
+    seed: int | str = DEFAULT_SEED,
+    unique: bool = True,
 ) -> DataFrame:
     """Add `split_name` so that every stratum is divided by `weights`, and `split_position` within stratum and part.
 
@@ -79,8 +91,8 @@ def stratified_split(
         F.when(position < end, F.struct(F.lit(name).alias("split_name"), (position - start).alias("split_position")))
         for name, start, end in zip(weights, ends, ends[1:])
     ]
-    placed = shuffled_positions(df, key, by=[stratum], seed=seed).withColumn("_part", F.coalesce(*parts))
-    return placed.select(*df.columns, "_part.*")
+    placed = shuffled_positions(df, key, by=[stratum], seed=seed, unique=unique)
+    return placed.withColumn("_part", F.coalesce(*parts)).select(*df.columns, "_part.*")
 
 
 def stratified_folds(

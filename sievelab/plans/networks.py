@@ -59,16 +59,19 @@ def water_links(lines: DataFrame, name: str) -> DataFrame:
 
 
 def isolation_valves(pipes: DataFrame, valves: DataFrame, queries: DataFrame) -> DataFrame:
-    """For each queried `link_id` that is a pipe, the sorted `valves` that touch the nodes it reaches through pipes."""
+    """For each queried `link_id` that is a pipe, the sorted `valves` that touch the nodes it reaches through pipes.
+
+    Those nodes are one segment, or several if the id repeats. A list is built once per set of segments, however many
+    of the queried pipes share it.
+    """
     segments = component_roots(pipes).toDF("src", "segment")
-    queried = lookup_join(pipes, queries.distinct(), ["link_id"], "left_semi")
-    queried = checkpoint(lookup_join(queried, segments, ["src"], "inner").select("link_id", "segment").distinct())
-    ends = valves.select("link_id", F.explode(F.array("src", "dst")).alias("src"))
-    touching = lookup_join(ends, segments, ["src"], "inner").select("segment", "link_id").distinct()
-    wanted = lookup_join(touching, queried.select("segment").distinct(), ["segment"], "left_semi")
-    boundaries = wanted.groupBy("segment").agg(F.collect_list("link_id").alias("valves"))
-    pooled = F.sort_array(F.array_distinct(F.flatten(F.collect_list("valves"))))
-    return lookup_join(queried, boundaries, ["segment"]).groupBy("link_id").agg(pooled.alias("valves"))
+    queried = lookup_join(lookup_join(pipes, queries.distinct(), ["link_id"], "left_semi"), segments, ["src"], "inner")
+    areas = checkpoint(queried.groupBy("link_id").agg(F.sort_array(F.collect_set("segment")).alias("area")))
+    parts = areas.select("area").distinct().withColumn("segment", F.explode("area"))
+    ends = lookup_join(valves.selectExpr("link_id", "explode(array(src, dst)) AS src"), segments, ["src"], "inner")
+    touching = lookup_join(ends, parts, ["segment"], "inner")
+    boundaries = touching.groupBy("area").agg(F.sort_array(F.collect_set("link_id")).alias("valves"))
+    return lookup_join(areas, boundaries, ["area"]).selectExpr("link_id", "coalesce(valves, array()) AS valves")
 
 
 def water_isolation_valves(

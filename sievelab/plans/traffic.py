@@ -195,8 +195,8 @@ def traffic_game_classifier(spark: SparkSession, source: str, output: str | None
         "attendance": F.coalesce("attendance", F.lit(-1)),
     }
     names, parts = list(features), {"test": 30, "validation": 21, "train": 49}
-    readings = checkpoint(traffic_event_impact(spark, source).withColumns(features))
-    readings = checkpoint(stratified_split(readings, ["site_id", "read_at", "cars"], "near_play", parts))
+    readings = traffic_event_impact(spark, source).withColumns(features)
+    readings = checkpoint(stratified_split(readings, ["site_id", "read_at", "cars"], "near_play", parts, unique=False))
     situations = readings.groupBy(*names, "near_play").agg(F.expr("count_if(split_name = 'train') AS weight"))
     situations = spread(checkpoint(with_features(situations, names).withColumn("label", F.col("near_play"))))
     forest = forest_classifier(trees).fit(situations.where("weight > 0"))

@@ -20,6 +20,8 @@ WATER = """[JUNCTIONS]
  p2 NV1 b
  p3 c d
  p4 y z
+ twice d e
+ twice t u
  short a
 [VALVES]
  v2 b c
@@ -29,6 +31,7 @@ WATER = """[JUNCTIONS]
 p1
 p1 again
 p4
+twice
 short
 """
 PLAN = "[Tasks]\n1 5\n2 1\n2 3\n3 2\n4 1\n5 1\n6 x\n[Links]\n1 3 1\n2 3 3\n4 4 0\n4 5 1\n3 6 1\n"
@@ -69,8 +72,8 @@ def test_reachability_reports_a_one_way_station(spark, maps, output):
 
 def test_valves_bound_the_whole_segment(spark, tmp_path, output):
     answers = networks.water_isolation_valves(spark, write_files(tmp_path / "in", {"town.inp": WATER}), output)
-    assert rows(answers) == [("p1", 3, "v10, v2, v3"), ("p4", 0, "")]
-    assert len(read_report(f"{output}/isolation_valves")) == 2
+    assert rows(answers) == [("p1", 3, "v10, v2, v3"), ("p4", 0, ""), ("twice", 2, "v10, v2")]
+    assert len(read_report(f"{output}/isolation_valves")) == 3
     assert read_report(f"{output}/unknown_pipes") == [{"link_id": "short"}]
     assert {row["node_id"] for row in read_report(f"{output}/nodes")} == {"a", "t"}
 

@@ -140,3 +140,12 @@ def test_thinning_a_large_table_first_gives_the_same_sample(skewed, monkeypatch)
     monkeypatch.setattr(sampling, "MOST_ROWS_MERGED", 0)
     assert rows(sampling.sample_n(skewed, "id", 25)) == plain
     assert sampling.sample_n(skewed, "id", 700).count() == 600
+
+
+def test_copies_are_split_alike_in_any_layout(skewed):
+    def split(table):
+        return rows(sampling.stratified_split(table, ["value"], "key", {"test": 1, "train": 1}, unique=False))
+
+    parts = split(skewed.drop("id"))
+    assert parts == split(skewed.drop("id").repartition(7))
+    assert sum(key == "hot" and name == "test" for key, _, name, _ in parts) == 200
