@@ -1,6 +1,6 @@
 """Choosing features: by their spread and overlap, by their bearing on the label, and by what a model makes of them."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,14 +10,17 @@ from sievelab.functions.expressions import sql_array
 from sievelab.functions.hashing import DEFAULT_SEED
 from sievelab.functions.vectors import vector_of
 from sievelab.operators.evaluation import accuracy
-from sievelab.operators.learners import Learner, Predictor
+from sievelab.operators.learners import Learner, Predictor, forest_classifier
 from sievelab.operators.profiling import binned, column_moments, melt
 from sievelab.operators.sampling import shuffled_positions
-from sievelab.runtime import checkpoint, small_table, spread
+from sievelab.runtime import checkpoint, concurrently, is_small, small_table, spread
 
 PRUNING_SCHEMA = (
     "feature_name string, population_variance double, low_variance boolean, redundant boolean, kept boolean"
 )
+_TREES_PER_GROVE = 125
+# MLlib adds the partition number to the seed, so nearby seeds would repeat each other's bootstrap draws.
+_SEED_SPACING = 10_000_019
 
 
 def prune_features(
@@ -90,10 +93,32 @@ def keep_features(df: DataFrame, names: Sequence[str], kept: Sequence[str]) -> D
     return df.withColumn("features", F.expr(f"array({', '.join(f'features[{names.index(name)}]' for name in kept)})"))
 
 
+def _ranking(spark: SparkSession, importances: Mapping[str, float]) -> DataFrame:
+    ranked = sorted(importances.items(), key=lambda entry: (-entry[1], entry[0]))
+    rows = [(place, *entry) for place, entry in enumerate(ranked, 1)]
+    return small_table(spark, rows, "place int, feature_name string, importance double")
+
+
 def importance_table(spark: SparkSession, predictor: Predictor, names: Sequence[str]) -> DataFrame:
     """Every `feature_name` with its `importance` to a fitted model and its `place` from 1."""
-    rows = [(place, *entry) for place, entry in enumerate(predictor.importances(names).items(), 1)]
-    return small_table(spark, rows, "place int, feature_name string, importance double")
+    return _ranking(spark, predictor.importances(names))
+
+
+def forest_importances(examples: DataFrame, names: Sequence[str], trees: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The `importance_table` of a very large random forest on checkpointed examples.
+
+    The trees are independent, so they are grown in groves, each on all the rows. MLlib keeps a count per row and
+    tree, so a large table gets one grove at a time; on a small one the groves grow side by side.
+    """
+    sizes = [min(_TREES_PER_GROVE, trees - grown) for grown in range(0, trees, _TREES_PER_GROVE)]
+
+    def grove(number: int) -> dict[str, float]:
+        return forest_classifier(sizes[number], seed=seed + number * _SEED_SPACING).fit(examples).importances(names)
+
+    groves = concurrently(examples.sparkSession, grove, range(len(sizes)), at_once=8 if is_small(examples) else 1)
+    totals = {name: sum(size * shares[name] for size, shares in zip(sizes, groves, strict=True)) for name in names}
+    whole = sum(totals.values()) or 1.0
+    return _ranking(examples.sparkSession, {name: total / whole for name, total in totals.items()})
 
 
 def select_from_model(predictor: Predictor, names: Sequence[str], threshold: float) -> list[str]:

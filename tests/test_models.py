@@ -85,6 +85,12 @@ def test_selectors_find_the_planted_features(examples):
     assert shuffled.feature_name[0] == "strong" and shuffled.importance[0] > 0.2 > shuffled.importance[1]
 
 
+def test_a_forest_grown_in_groves_ranks_features_like_a_single_one(examples):
+    shares = dict(rows(selection.forest_importances(examples, NAMES, trees=200).drop("place")))
+    assert sum(shares.values()) == pytest.approx(1)
+    assert shares == pytest.approx(learners.forest_classifier(200).fit(examples).importances(NAMES), abs=0.02)
+
+
 def test_a_fit_needs_rows(examples):
     with pytest.raises(NoDataError):
         learners.forest_classifier(5).fit(examples.where("id < 0"))
