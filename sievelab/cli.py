@@ -34,10 +34,10 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(f"--{parameter.name.replace('_', '-')}", default=default, help=about, **settings)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: dict[str, Callable] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sievelab", description="Run one of the library's Spark jobs.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -52,8 +52,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Callable] | None = None) -> int:
+    options = vars(build_parser(jobs).parse_args(argv))
     job, result_path = options.pop("job"), options.pop("result")
     try:
         result = job(SparkSession.getActiveSession() or build_session(), **options)

@@ -3,8 +3,9 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 from sievelab.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -30,6 +32,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Marks a table with the folder that `save_step` made for it, the only kind of folder that `release` will remove.
+_STEP_FOLDER = "_sievelab_step_folder"
+
 
 class NoDataError(ValueError):
     """There is nothing to work on: no input at a path, or no rows to fit a model on."""
@@ -70,15 +75,35 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def save_step(df: DataFrame) -> DataFrame:
+def save_step(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Like `checkpoint`, but as a Parquet table, whose true size the optimiser then knows.
 
     A checkpoint keeps the estimate of the plan it came from. After a join that is too large for Spark to broadcast
     the table, and a loop that joins its state with itself squares it on every pass until planning stalls.
     """
     path = scratch_folder(df.sparkSession, "step")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.parquet(path, compression=compression)
+    step = df.sparkSession.read.schema(df.schema).parquet(path)
+    vars(step)[_STEP_FOLDER] = path
+    return step
+
+
+def release(*steps: DataFrame) -> None:
+    """Remove the files of tables from `save_step` that nothing will read again. Any other table is left alone."""
+    for step in steps:
+        if path := vars(step).pop(_STEP_FOLDER, None):
+            files.remove(step.sparkSession, path)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop an action's shuffle files as soon as it ends, rather than at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 def task_count(spark: SparkSession) -> int:

@@ -23,3 +23,9 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, sorted."""
     file_system, location = _locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself has made."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
