@@ -70,8 +70,14 @@ def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def from_binary(cells: Iterable[bytes] | pa.Array | pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds that `to_binary` was given."""
-    cells = cells.to_numpy(zero_copy_only=False) if isinstance(cells, pa.Array | pa.ChunkedArray) else list(cells)
-    return np.frombuffer(b"".join(cells), dtype), bounds_of(sizes_of(cells) // np.dtype(dtype).itemsize)
+    width = np.dtype(dtype).itemsize
+    if isinstance(cells, pa.Array | pa.ChunkedArray) and len(cells):
+        cells = (cells if isinstance(cells, pa.Array) else cells.combine_chunks()).cast(pa.large_binary())
+        _, offsets, data = cells.buffers()
+        offsets = np.frombuffer(offsets, np.int64, len(cells) + 1, 8 * cells.offset)
+        return np.frombuffer(data[int(offsets[0]) : int(offsets[-1])], dtype), (offsets - offsets[0]) // width
+    cells = list(cells)
+    return np.frombuffer(b"".join(cells), dtype), bounds_of(sizes_of(cells) // width)
 
 
 def to_list(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:

@@ -52,9 +52,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._type = id_type(self._tokenizer.get_vocab_size())
-        self._cache = WordCache(self._encoded, self._type)
+        self._cache = WordCache(self._encoded, np.uint8, self._type)
 
-    def _encoded(self, words: list[str]) -> list[bytes]:
+    def _encoded(self, words: pa.Array) -> list[bytes]:
         tokenize, id_of, code = self._tokenizer.model.tokenize, attrgetter("id"), self._type.char
         plain = not any(map(_LATIN_WORD.fullmatch, self._added))
 
@@ -64,17 +64,17 @@ class Encoder:
                 return array(code, map(id_of, tokenize(word.encode().decode("latin-1").translate(_SYMBOLS))))
             return array(code, self._tokenizer.encode(word, add_special_tokens=False).ids)
 
-        return [ids(word).tobytes() for word in words]
+        return [ids(word).tobytes() for word in words.view(pa.string()).to_numpy(zero_copy_only=False)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts, and their bounds."""
-        data, bounds = from_binary(texts.cast(pa.binary()), np.uint8)
+        data, bounds = from_binary(texts, np.uint8)
         special = np.zeros(len(texts), dtype=bool)
         if self._added:
             pattern = "|".join(map(re.escape, self._added))
             special = pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
         cuts = _word_bounds(data, bounds, np.flatnonzero(special))
-        return self._cache.ids(to_binary(data, cuts).view(pa.string()), np.searchsorted(cuts, bounds))
+        return self._cache.ids(to_binary(data, cuts), np.searchsorted(cuts, bounds))
 
 
 @dataclass(frozen=True)

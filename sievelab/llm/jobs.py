@@ -18,9 +18,8 @@ from sievelab.llm.packing import pack_documents
 from sievelab.llm.permutation_index import PermutationIndex
 from sievelab.llm.quality_classifier import QualityClassifier
 from sievelab.llm.quality_rules import QualityRules
-from sievelab.llm.sentence_pieces import decode_pieces, encode_pieces
+from sievelab.llm.sentence_pieces import encode_pieces
 from sievelab.llm.supervision import MAX_EXAMPLES
-from sievelab.llm.tasks import whole_text
 from sievelab.llm.toxicity import ToxicityModel
 from sievelab.sources.readers import read_table
 
@@ -86,13 +85,8 @@ def toxicity_scores(
 def sentence_piece_ids(spark: SparkSession, source: str, model_file: str | None = None) -> DataFrame:
     """Encode every document with a SentencePiece model, and say whether decoding its ids gives the text back."""
     model_file = _tokenizer_file(model_file, "piece_bpe_32k.model")
-    docs = read_documents(spark, source).select("doc_id", "text")
-    return decode_pieces(encode_pieces(docs, model_file), model_file).select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == whole_text("text")).alias("round_trip"),
-    )
+    encoded = encode_pieces(read_documents(spark, source), model_file)
+    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "round_trip")
 
 
 def duplicate_classes(spark: SparkSession, source: str, threshold: float = 0.8) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from sievelab.llm.arrays import bounds_of, from_binary, portions, sizes_of, to_binary, to_list, to_struct
+from sievelab.llm.arrays import bounds_of, from_binary, portions, to_binary, to_list, to_struct
 from sievelab.llm.tasks import per_worker, whole_text, with_computed
 from sievelab.llm.viterbi import Segmenter, equal_lengths
 from sievelab.llm.words import WordCache
@@ -24,7 +24,7 @@ SPACE_MARK = "▁"
 # A word this long has no others to advance with, so the model's own routine segments it, with the same result.
 LONGEST_BATCHED_WORD = 1024
 
-_CHARACTERS_AT_ONCE = 2**22
+_BYTES_AT_ONCE = 2**21
 # Appended to a model, this protocol-buffer field turns off the dummy prefix and the removal of extra spaces.
 _KEEP_SPACES = b"\x1a\x04\x18\x00\x20\x00"
 
@@ -48,7 +48,7 @@ class PieceEncoder:
         self._byte_ids = {int(texts[number][1:-1], 16): number for number in np.flatnonzero(is_byte).tolist()}
         self._unknown = processor.unk_id()
         self._segmenter = Segmenter(self._pieces, processor.get_score(ids), self._unknown, _is_bpe(processor))
-        self._cache = WordCache(self._segmented, np.int32, capacity=690_000)
+        self._cache = WordCache(self._segmented, np.uint32, np.int32, capacity=2**25)
 
     def _spelled_out(self, ids: np.ndarray, last_points: np.ndarray) -> bytes:
         """A word's ids with each unknown character replaced by the pieces of its bytes."""
@@ -58,8 +58,8 @@ class PieceEncoder:
         ]
         return np.concatenate(parts).astype(np.int32).tobytes()
 
-    def _segmented(self, words: list[bytes]) -> list[bytes]:
-        found = np.empty(len(words), dtype=object)
+    def _segmented(self, cells: pa.Array) -> list[bytes]:
+        words, found = cells.to_numpy(zero_copy_only=False), np.empty(len(cells), dtype=object)
         for places, points in equal_lengths(words):
             if points.shape[1] > LONGEST_BATCHED_WORD:
                 for place in places:
@@ -74,7 +74,7 @@ class PieceEncoder:
                     found[places[row]] = self._spelled_out(ids[own], last_points[own])
         return found.tolist()
 
-    def _encoded(self, texts: list[str]) -> pa.ListArray:
+    def encode(self, texts: list[str]) -> pa.ListArray:
         points, bounds = from_binary((self._processor.normalize(text).encode("utf-32-le") for text in texts), np.uint32)
         cuts = np.zeros(len(points) + 1, dtype=bool)
         cuts[1:-1] = self._segmenter.separable(points)
@@ -89,10 +89,6 @@ class PieceEncoder:
             ids, bounds = ids[kept[:-1]], bounds_of(kept)[bounds]
         return to_list(ids, bounds)
 
-    def encode(self, texts: list[str]) -> pa.ListArray:
-        parts = portions(sizes_of(texts) + 1, _CHARACTERS_AT_ONCE)
-        return pa.concat_arrays([self._encoded(texts[part]) for part in parts])
-
     def check(self) -> None:
         """Fail if a piece's own text is not cut as the model would cut it, as happens with user-defined symbols."""
         texts = [piece.replace(SPACE_MARK, " ") for piece in self._pieces.values()]
@@ -132,17 +128,23 @@ class PieceDecoder:
 def encode_pieces(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
     """Add `ids`, the pieces of each whole text under a unigram or BPE model, without start or end markers.
 
-    A null or empty text has no ids. Every row is encoded on its own, repeated ones too; a column named `ids` is
-    replaced.
+    The ids are decoded on the spot, and `round_trip` says whether that gives the text back. A null or empty text
+    has no ids. Every row is encoded on its own, repeated ones too; columns named like the added ones are replaced.
     """
     model = Path(model_file).read_bytes()
     PieceEncoder(model).check()
-    encoder = per_worker(docs.sparkSession, PieceEncoder, model)
+    codec = per_worker(docs.sparkSession, lambda shipped: (PieceEncoder(shipped), PieceDecoder(shipped)), model)
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        encoder, decoder = codec()
+        ids = encoder.encode(texts.to_pylist())
+        return to_struct(ids=ids, round_trip=pc.equal(decoder.decode(ids), texts))
 
     def encoded(texts: pa.Array) -> pa.StructArray:
-        return to_struct(ids=encoder().encode(texts.to_pylist()))
+        parts = portions(pc.binary_length(texts).to_numpy() + 1, _BYTES_AT_ONCE)
+        return pa.concat_arrays([there_and_back(texts[part]) for part in parts])
 
-    return with_computed(docs, encoded, "ids array<int>", whole_text(text))
+    return with_computed(docs, encoded, "ids array<int>, round_trip boolean", whole_text(text))
 
 
 def decode_pieces(encoded: DataFrame, model_file: str, ids: str = "ids") -> DataFrame:

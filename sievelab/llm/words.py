@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from sievelab.llm.arrays import (
     HASH_BASE,
@@ -16,7 +17,6 @@ from sievelab.llm.arrays import (
     rows_of,
     scrambled,
     sizes_of,
-    to_binary,
 )
 
 CHARACTERS_AT_ONCE = 2**19
@@ -105,29 +105,38 @@ def ngrams(tokens: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray,
 class WordCache:
     """Remembers the token ids of words, so that a tokenizer sees each distinct word about once.
 
-    `encode` maps words to their ids as bytes of `dtype`. Memory is bounded: long words are not remembered, and a
-    full cache starts afresh.
+    Words are binary cells of `unit` values, and `encode` maps them to cells of `dtype` ids. A word is found by its
+    hash and then compared in full. Once the cache holds `capacity` bytes it starts afresh.
     """
 
-    LONGEST_WORD = 128
-
-    def __init__(self, encode: Callable[[list], list[bytes]], dtype, capacity: int = 1_300_000):
-        self._encode, self._dtype, self._capacity = encode, np.dtype(dtype), capacity
-        self._known = {}
+    def __init__(self, encode: Callable[[pa.Array], Sequence[bytes]], unit, dtype, capacity: int = 3 * 2**24):
+        self._encode, self._unit, self._dtype, self._capacity = encode, unit, dtype, capacity
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words = self._ids = pa.array([b""], pa.binary())
+        self._sorted_hashes, self._places = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+
+    def _looked_up(self, words: pa.Array) -> pa.Array:
+        if self._words.nbytes + self._ids.nbytes > self._capacity:
+            self._forget()
+        units, bounds = from_binary(words, self._unit)
+        hashes = span_hasher(np.pad(units, (0, 1)))(bounds[:-1], bounds[1:])
+        order = hashes.argsort()
+        slots = np.searchsorted(self._sorted_hashes, hashes[order], side="right")
+        places = np.empty(len(words), np.int32)
+        places[order] = self._places[slots - 1]
+        is_new = pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False)[order]
+        new, slots = order[is_new], slots[is_new]
+        places[new], new_words = len(self._words) + np.arange(len(new)), words.take(new)
+        new_ids = pa.array(self._encode(new_words), pa.binary())
+        self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, new_ids])
+        self._sorted_hashes = np.insert(self._sorted_hashes, slots, hashes[new])
+        self._places = np.insert(self._places, slots, places[new])
+        return self._ids.take(places)
 
     def ids(self, words: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of consecutive `words`, with the bounds among them that match `bounds` among the words."""
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        found = list(map(self._known.get, distinct))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        if len(self._known) + len(missing) > self._capacity:
-            self._known.clear()
-        new_words = distinct[missing].tolist()
-        for index, word, ids in zip(missing, new_words, self._encode(new_words), strict=True):
-            found[index] = ids
-            if len(word) <= self.LONGEST_WORD:
-                self._known[word] = ids
-        _, offsets, data = to_binary(*from_binary(found, self._dtype)).take(coded.indices).buffers()
-        id_bounds = np.frombuffer(offsets, np.int32)[bounds].astype(np.int64) // self._dtype.itemsize
-        return np.frombuffer(data, self._dtype, id_bounds[-1]), id_bounds
+        ids, id_bounds = from_binary(self._looked_up(coded.dictionary).take(coded.indices), self._dtype)
+        return ids, id_bounds[bounds]

@@ -74,7 +74,8 @@ def test_any_list_of_ids_decodes(codec):
 
 def test_odd_rows(odd_docs, model_file, codec):
     found = decode_pieces(encode_pieces(odd_docs, model_file), model_file)
-    assert len(set(found.columns)) == len(found.columns) and found.where("doc_id = 99").isEmpty()
+    assert len(set(found.columns)) == len(found.columns) and found.where("NOT round_trip").isEmpty()
+    assert decode_pieces(encode_pieces(odd_docs.limit(0), model_file), model_file).isEmpty()
     checked = [(row.ids, row.decoded) == (codec[2].encode(row.text or ""), row.text or "") for row in found.collect()]
     assert checked == [True] * len(ODD_ROWS)
 

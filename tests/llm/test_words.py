@@ -28,11 +28,11 @@ def test_a_cache_that_overflows_still_answers_right():
     asked = []
 
     def encode(words):
-        asked.extend(words)
-        return [word.encode() for word in words]
+        asked.append(sorted(words.cast(pa.string()).to_pylist()))
+        return words.to_pylist()
 
-    cache = WordCache(encode, np.uint8, capacity=3)
-    for words in (["ab", "c", "ab"], ["c", "ab"], ["d", "e", "c"], []):
-        ids, bounds = cache.ids(pa.array(words, pa.string()), np.array([0, len(words)]))
+    cache, long = WordCache(encode, np.uint8, np.uint8, capacity=100), "d" * 100
+    for words in (["ab", "c", "ab"], ["c", "ab"], [long, "c\0", "c"], ["c"], []):
+        ids, bounds = cache.ids(pa.array(words, pa.binary()), np.array([0, len(words)]))
         assert (ids.tobytes().decode(), bounds.tolist()) == ("".join(words), [0, len(ids)])
-    assert asked == ["ab", "c", "d", "e"]
+    assert asked == [["ab", "c"], [], ["c\0", long], ["c"], []]
