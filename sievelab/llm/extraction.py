@@ -19,7 +19,7 @@ from sievelab.llm.tasks import whole_text, with_computed
 LEVEL_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 SHORTEST_PARAGRAPH = 25
 ARTICLE_BONUS = 2.0
-HEADLINE_BONUS = 1.5
+HEADLINE_BONUS = 2.0
 SIBLING_SHARE = 0.2
 MAX_SIBLING_LINK_DENSITY = 0.25
 MAX_LINK_DENSITY = 0.5
@@ -87,10 +87,12 @@ def _score(elements: list[Element], blocks: list[Block]) -> None:
         for element in islice(_lineage(block.element), _MOST_ANCESTORS):
             if level < len(LEVEL_SHARES) and (element.tag in CONTAINERS or not element.parent):
                 element.points += points * LEVEL_SHARES[level]
+                element.own_points += 0 if level else points
                 # A plain container around one paragraph is only its wrapping, not a level.
                 level += element.blocks > 1 or element.role == "article"
     headline = next((block.element for block in blocks if block.element.tag == "h1"), None)
-    around_headline = set(islice(_lineage(headline), 3)) - {elements[0]}
+    # The headline favours what wraps it and its byline, and the first element that holds more than those.
+    around_headline = {element.parent for element in _lineage(headline) if element.blocks <= 2} - {elements[0]}
     for element in elements:
         element.points *= 1 - element.link_density
         element.points *= ARTICLE_BONUS if element.role == "article" else 1
@@ -100,13 +102,14 @@ def _score(elements: list[Element], blocks: list[Block]) -> None:
 def _continues(sibling: Element, best: Element) -> bool:
     if sibling.link_density > MAX_SIBLING_LINK_DENSITY and sibling.tag != "p":
         return False
-    strong = sibling.points >= SIBLING_SHARE * best.points
+    # Only its own paragraphs speak for a sibling. Those of a thread of comments each lie a level further down.
+    strong = sibling.own_points >= SIBLING_SHARE * max(best.own_points, best.points / ARTICLE_BONUS / HEADLINE_BONUS)
     alike = (sibling.tag, sibling.classes) == (best.tag, best.classes)
     if best.tag in ("article", "main"):
         return strong and alike
     if sibling.tag not in CONTAINERS:
         return sibling.link_density <= MAX_LINK_DENSITY
-    return strong or (alike and bool(best.classes or best.tag == "section"))
+    return (strong and best.role in ("", sibling.role)) or (alike and bool(best.classes or best.tag == "section"))
 
 
 def main_text(html: str) -> str:

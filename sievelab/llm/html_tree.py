@@ -62,6 +62,7 @@ class Element:
     characters: int = 0
     linked: int = 0
     points: float = 0.0
+    own_points: float = 0.0
 
     @property
     def link_density(self) -> float:

@@ -50,6 +50,10 @@ def test_short_blocks_links_and_references_inside_the_article_stay():
     assert main_text(page).split("\n") == expected
 
 
+def test_a_headline_marks_the_article_beside_a_longer_nameless_thread():
+    assert main_text(f"<div><div><h1>Title</h1>{BODY}</div><div>{CHATTER}</div></div>").split("\n") == ["Title", *TEXTS]
+
+
 def test_a_page_of_links_has_no_article():
     assert main_text(f"<div><ul>{LINKS}</ul></div><footer>{NOTE}</footer>") == ""
 
