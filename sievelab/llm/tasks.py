@@ -14,12 +14,14 @@ from pyspark.sql.types import StructType
 
 from sievelab.functions.expressions import ColumnOrName, as_column, evaluated_once
 from sievelab.llm.arrays import to_binary
+from sievelab.runtime import task_count
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 2**23
 VECTOR_ROWS = "start long, values binary"
 
 _VALUES_PER_ROW = 2**15
+_TASKS_PER_LANE = 128
 
 
 def whole_text(column: ColumnOrName) -> Column:
@@ -74,12 +76,18 @@ def vector_rows(vector: np.ndarray) -> pa.RecordBatch:
 
 
 def vector_sum(rows: DataFrame, size: int) -> np.ndarray:
-    """The sum of the vectors that tasks gave to `vector_rows`. Executors add them, so only one is fetched."""
+    """The sum of the vectors that tasks gave to `vector_rows`. Executors add them, so only one is fetched.
+
+    On a large cluster they do so in two stages, to keep the number of parts that one task adds small.
+    """
 
     def added(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(np.frombuffer(cell.as_buffer()) for batch in batches for cell in batch["values"])
         yield pa.record_batch({"start": [key[0].as_py()], "values": [total.tobytes()]})
 
+    if (lanes := task_count(rows.sparkSession) // _TASKS_PER_LANE) > 1:
+        rows = rows.withColumn("lane", F.pmod(F.xxhash64("values"), F.lit(lanes)))
+        rows = rows.groupBy("start", "lane").applyInArrow(added, VECTOR_ROWS)
     vector = np.zeros(size)
     for start, values in rows.groupBy("start").applyInArrow(added, VECTOR_ROWS).collect():
         vector[start : start + _VALUES_PER_ROW] = np.frombuffer(values)
