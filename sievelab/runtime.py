@@ -5,7 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -40,6 +40,10 @@ class NoDataError(ValueError):
     """There is nothing to work on: no input at a path, or no rows to fit a model on."""
 
 
+class ConvergenceError(RuntimeError):
+    """An iterative method used up the passes that it was allowed without reaching its tolerance."""
+
+
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("sievelab").config(map=SESSION_DEFAULTS | (settings or {}))
@@ -96,14 +100,32 @@ def release(*steps: DataFrame) -> None:
 
 
 @contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop an action's shuffle files as soon as it ends, rather than at some later garbage collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+def using_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Run the actions inside the block with one session setting changed."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        spark.conf.set(name, before)
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Have Spark drop an action's shuffle files as soon as it ends, rather than at some later garbage collection."""
+    return using_setting(spark, SHUFFLE_CLEANUP_SETTING, "true")
+
+
+@contextmanager
+def pinned(saved: DataFrame, key: str) -> Iterator[DataFrame]:
+    """A saved table, partitioned by `key` and cached, so that a loop can join or group it by that without a shuffle."""
+    partitions = max(task_count(saved.sparkSession), saved.rdd.getNumPartitions())
+    placed = saved.repartition(partitions, key).sortWithinPartitions(key).persist()
+    try:
+        # The planner learns how a cache is partitioned only once it is filled.
+        placed.count()
+        yield placed
+    finally:
+        placed.unpersist()
 
 
 def task_count(spark: SparkSession) -> int:

@@ -1,6 +1,8 @@
 """Questions about paths, answered by whichever Hadoop file system holds them."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_NAMES_PER_TASK = 5_000
 
 
 def _locate(spark: SparkSession, path: str):
@@ -25,6 +27,15 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def scanned_files(scan: DataFrame) -> DataFrame:
+    """The `uri` of every file that Spark has listed for a scan, empty ones too. The names never pass through Python."""
+    spark = scan.sparkSession
+    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    dealt = spark._jsc.sc().parallelize(names, names.length() // _NAMES_PER_TASK + 1, as_text.clsTag())
+    return DataFrame(spark._jsparkSession.createDataset(dealt, as_text).toDF(), spark).toDF("uri")
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller itself has made."""
     file_system, location = _locate(spark, path)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from sievelab.functions.expressions import sql_name
 from sievelab.operators.ordering import with_position
-from sievelab.runtime import NoDataError, small_table, spread
+from sievelab.runtime import NoDataError, spread
 from sievelab.sources import files
 
 UTF8 = "UTF-8"
@@ -102,6 +102,6 @@ def read_file_tree(spark: SparkSession, pattern: str, root: str) -> DataFrame:
     def relative(uri: Column) -> Column:
         return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), prefix, "").alias("file_path")
 
-    listed = small_table(spark, [(uri,) for uri in scan.inputFiles()], "uri string").select(relative(F.col("uri")))
+    listed = files.scanned_files(scan).select(relative(F.col("uri")))
     bodies = scan.select(relative(F.col("_metadata.file_path")), F.col("value").alias("body"))
     return listed.join(bodies, "file_path", "left").fillna({"body": ""})

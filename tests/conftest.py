@@ -51,6 +51,8 @@ def like_a_cluster(settings):
 @pytest.fixture(scope="session")
 def data(request) -> str:
     """A folder of Parquet tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--scale", "sf0.01"))
 
 
