@@ -1,6 +1,5 @@
 """L2 logistic regression on categorical `fields` with a 0/1 `label`, through a dictionary or through hashing."""
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,14 +11,13 @@ from pyspark.sql import functions as F
 from sievelab.functions.expressions import ColumnOrName
 from sievelab.functions.numeric import logistic
 from sievelab.operators import encoding
-from sievelab.operators.joins import lookup_join
-from sievelab.runtime import checkpoint, save_step
+from sievelab.operators.indicator_fit import fit_indicators
+from sievelab.runtime import checkpoint
 from sievelab.sources.stages import load_document, save_document
 
 # MLlib sends the whole weight vector to every executor on each step; this many weights make 128 MiB.
 MOST_BROADCAST_WEIGHTS = 2**24
 _TICKS = 2.0**40
-_SETTLED = 1e-10
 
 
 def _fit_vector(
@@ -36,63 +34,6 @@ def _fit_vector(
     return model.coefficients.toArray(), model.intercept
 
 
-def _best_step(examples: DataFrame, penalty_slope: float, penalty_curvature: float) -> float:
-    """How far along the rows' `slope` their margins should move: Newton's method, kept inside a bracket."""
-    step, low, high, first_slope = 0.0, 0.0, math.inf, None
-    for _ in range(30):
-        fitted = logistic(F.col("margin") + step * F.col("slope"))
-        terms = (fitted - F.col("label")) * F.col("slope"), fitted * (1 - fitted) * F.col("slope") ** 2
-        slope, curvature = examples.agg(*map(F.avg, terms)).first()
-        slope, curvature = slope + penalty_slope + step * penalty_curvature, curvature + penalty_curvature
-        first_slope = first_slope or slope
-        if abs(slope) <= 0.01 * abs(first_slope):
-            break
-        low, high = (step, high) if slope < 0 else (low, step)
-        step -= slope / curvature
-        step = step if low < step < high else (low + high) / 2
-    return step
-
-
-def _fit_table(encoded: DataFrame, width: int, strength: float, iterations: int) -> tuple[DataFrame, float]:
-    """The fit of `_fit_vector` for 0/1 features, with the weights in a table of `feature_index` and `weight`.
-
-    Conjugate gradients, scaled by the Hessian's diagonal. A step is one aggregation by feature and one join back to
-    the rows, so neither the rows nor the weights ever have to fit on one machine. The intercept has index `width`.
-    """
-    rows = encoded.selectExpr("monotonically_increasing_id()", "label", f"array_append(indices, {width}L)")
-    examples = checkpoint(rows.toDF("row_id", "label", "indices").withColumn("margin", F.lit(0.0)))
-    cells, count = examples.select("row_id", F.explode("indices").alias("feature_index")), examples.count()
-    penalty, fitted = F.when(F.col("feature_index") < width, strength).otherwise(0.0), logistic("margin")
-    table = encoded.sparkSession.range(width + 1).toDF("feature_index")
-    table = table.withColumns(dict.fromkeys(["weight", "direction", "descent"], F.lit(0.0)))
-    earlier_norm = math.inf
-    for _ in range(iterations):
-        sums = (
-            examples.select(F.explode("indices").alias("feature_index"), "label", fitted.alias("p"))
-            .groupBy("feature_index")
-            .agg(F.expr(f"sum(p - label) / {count} AS pull"), F.expr(f"sum(p * (1 - p)) / {count} AS stiffness"))
-        )
-        table = save_step(
-            table.withColumnRenamed("descent", "earlier_descent")
-            .join(sums, "feature_index")
-            .withColumn("gradient", F.col("pull") + penalty * F.col("weight"))
-            .withColumn("descent", -F.col("gradient") / (F.col("stiffness") + penalty))
-        )
-        norm, overlap = table.selectExpr("-sum(gradient * descent)", "-sum(gradient * earlier_descent)").first()
-        if norm < _SETTLED:
-            break
-        momentum, earlier_norm = max((norm - overlap) / earlier_norm, 0.0), norm
-        table = table.withColumn("direction", F.col("descent") + momentum * F.col("direction"))
-        slopes = lookup_join(cells, table, ["feature_index"]).groupBy("row_id").agg(F.sum("direction").alias("slope"))
-        examples = save_step(examples.join(slopes, "row_id"))
-        penalty_terms = [F.sum(penalty * F.col("direction") * F.col(other)) for other in ("weight", "direction")]
-        step = _best_step(examples, *table.agg(*penalty_terms).first())
-        examples = examples.withColumn("margin", F.col("margin") + step * F.col("slope")).drop("slope")
-        table = table.withColumn("weight", F.col("weight") + step * F.col("direction"))
-        table = table.select("feature_index", "weight", "direction", "descent")
-    return table.select("feature_index", "weight"), table.where(F.col("feature_index") == width).first().weight
-
-
 @dataclass(frozen=True)
 class HashedModel:
     """A weight per bucket, for rows with the `buckets` and `bucket_counts` that `hash_features` gives."""
@@ -125,20 +66,15 @@ class OneHotModel:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, strength: float, iterations: int, broadcast_limit: int = MOST_BROADCAST_WEIGHTS
+        cls, rows: DataFrame, strength: float, iterations: int, vector_limit: int = 2**19, shard_size: int = 2**15
     ) -> "OneHotModel":
-        """Fit on rows of `label`, `fields` and columns that identify a row.
+        """Fit by at most `iterations` steps of L-BFGS on rows of `label`, `fields` and columns that identify a row.
 
-        MLlib does the fit if there are at most `broadcast_limit` features; beyond that the weights stay in a table.
+        Beyond `vector_limit` features the weights are kept in shards of `shard_size`; the steps stay the same.
         """
         dictionary = checkpoint(encoding.one_hot_dictionary(rows))
         encoded, width = encoding.one_hot_encode(rows, dictionary), dictionary.count()
-        if width > broadcast_limit:
-            weights, intercept = _fit_table(encoded, width, strength, iterations)
-        else:
-            ones = F.array_repeat(F.lit(1.0), F.size("indices"))
-            vector, intercept = _fit_vector(encoded, "indices", ones, width, strength, iterations)
-            weights = rows.sparkSession.createDataFrame(pa.table({"feature_index": np.arange(width), "weight": vector}))
+        weights, intercept = fit_indicators(encoded, width, strength, iterations, vector_limit, shard_size)
         return cls(dictionary.join(weights, "feature_index"), intercept)
 
     def transform(self, rows: DataFrame) -> DataFrame:

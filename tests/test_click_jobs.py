@@ -3,6 +3,7 @@ import pytest
 
 from sievelab.operators.sparse_logistic import OneHotModel
 from sievelab.plans import clicks
+from sievelab.runtime import checkpoint
 from tests.support import frame, mean_log_loss, read_report, roc_area, stored, write_files
 
 
@@ -41,3 +42,10 @@ def test_encoders_write_their_dictionary_and_density(spark, tmp_path, output):
     assert float(read_report(f"{output}/one_hot")[0]["density"]) == 39 / 40
     clicks.click_hash_encode(spark, source, f"{output}/hashed")
     assert float(read_report(f"{output}/hashed")[0]["density"]) == pytest.approx(39 / 32_768, rel=0.03)
+
+
+def test_where_the_weights_are_kept_does_not_change_the_click_model(spark, data):
+    impressions = checkpoint(clicks.split_impressions(clicks.load_log(spark, data)))
+    training = impressions.where("split_name = 'train'")
+    models = (OneHotModel.fit(training, 1e-6, 50, limit, shard_size=4_096) for limit in (2**19, 0))
+    np.testing.assert_allclose(*(frame(one.transform(impressions), "line_id").probability for one in models), atol=1e-3)
