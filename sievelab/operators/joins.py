@@ -3,11 +3,10 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sievelab.functions.numeric import holds
-from sievelab.functions.times import exact_seconds, hour_start
 
 
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:
@@ -53,13 +52,28 @@ def remap_aliases(df: DataFrame, aliases: DataFrame, column: str, into: str | No
     return remapped.drop("_right_id")
 
 
-def _minute_mask(start: str, end: str) -> Column:
-    """Bit m is set if minute m of the hour starting at `_hour` lies between `start` and `end`."""
-    first = F.greatest(F.ceil(exact_seconds("_hour", start) / 60), F.lit(0)).cast("int")
-    last = F.least(F.floor(exact_seconds("_hour", end) / 60), F.lit(59)).cast("int")
-    one = F.lit(1).cast("bigint")
-    mask = F.call_function("shiftleft", one, last + 1) - F.call_function("shiftleft", one, first)
-    return F.when((F.col(start) <= F.col(end)) & (first <= last), mask).otherwise(0)
+def _merged_spans(intervals: DataFrame, on: Sequence[str], spans: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Per key and `_date`, the `_spans` that touch that day, with overlapping ones of the same `_flag` made one."""
+    kinds = [
+        F.struct(F.lit(number).alias("_flag"), F.col(start).alias("_start"), F.col(end).alias("_end"))
+        for number, (start, end) in enumerate(spans.values())
+    ]
+    key = [*on, "_date"]
+    order = Window.partitionBy(*key, "_flag").orderBy("_start", "_end")
+    reach = F.max("_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        intervals.select(*on, F.inline(F.array(*kinds)))
+        .where("_start <= _end")
+        .withColumn("_date", F.expr("explode(sequence(date(_start), date(_end)))"))
+        .distinct()
+        .repartition(*key)
+        .withColumn("_opens", holds(F.col("_start") > reach).cast("int"))
+        .withColumn("_run", F.sum("_opens").over(order))
+        .groupBy(*key, "_flag", "_run")
+        .agg(F.min("_start").alias("_start"), F.max("_end").alias("_end"))
+        .groupBy(*key)
+        .agg(F.collect_list(F.struct("_flag", "_start", "_end")).alias("_spans"))
+    )
 
 
 def interval_join(
@@ -70,29 +84,22 @@ def interval_join(
     spans: Mapping[str, tuple[str, str]],
     daily: DataFrame | None = None,
 ) -> DataFrame:
-    """Flag the readings, taken on whole minutes, that lie within any interval of their key, bounds included.
+    """Flag the readings that lie within any interval of their key, bounds included.
 
-    `spans` maps each new flag to the start and end columns of `intervals`. The intervals are first merged into a
-    bit per minute, in one row per key and day, so the join is an equi-join that matches each reading once,
-    however many intervals overlap. Facts about whole days (`daily`, keyed by `on` and `date`) share that join.
+    `spans` maps each new flag to the start and end columns of `intervals`. The intervals are first merged, in one
+    row per key and day, so the join is an equi-join that matches each reading once, however many intervals
+    overlap. Facts about whole days (`daily`, keyed by `on` and `date`) share that join.
     """
-    starts, ends = zip(*spans.values(), strict=True)
-    first, last = F.array_min(F.array(*starts)), F.array_max(F.array(*ends))
-    hours = (
-        intervals.where(first <= last)
-        .withColumn("_hour", F.explode(F.sequence(hour_start(first), last, F.expr("INTERVAL 1 HOUR"))))
-        .groupBy(*on, "_hour")
-        .agg(F.struct(*[F.bit_or(_minute_mask(*span)).alias(name) for name, span in spans.items()]).alias("_masks"))
-    )
-    days = hours.groupBy(*on, F.col("_hour").cast("date").alias("_date")).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.hour("_hour"), "_masks"))).alias("_masks")
-    )
-    key = [*on, "_date"]
+
+    def inside(number: int) -> Column:
+        moment = F.col(time)
+        return F.exists("_spans", lambda span: (span["_flag"] == number) & moment.between(span["_start"], span["_end"]))
+
+    key, days = [*on, "_date"], _merged_spans(intervals, on, spans)
     if daily is not None:
         days = days.join(daily.withColumnRenamed("date", "_date"), key, "full")
-    masks = F.try_element_at("_masks", F.hour(time))
     return (
         lookup_join(readings.withColumn("_date", F.col(time).cast("date")), days, key)
-        .withColumns({name: holds(F.bit_get(masks[name], F.minute(time)) == 1) for name in spans})
-        .drop("_date", "_masks")
+        .withColumns({name: holds(inside(number)) for number, name in enumerate(spans)})
+        .drop("_date", "_spans")
     )

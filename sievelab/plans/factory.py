@@ -271,12 +271,12 @@ def factory_report(
     list of files that are not runs to `output/set_aside/`. A report with no runs to describe is an error.
     """
     run_files = load_run_files(spark, source)
-    if output is None:
-        return unit_yield(parse_runs(run_files), any_pass)
-
-    runs = checkpoint(parse_runs(run_files))
+    runs = checkpoint(parse_runs(run_files)) if output else parse_runs(run_files)
     if runs.isEmpty():
         raise NoDataError(f"None of the files in {source} is a test run, so there is nothing to report.")
+    if not output:
+        return unit_yield(runs, any_pass)
+
     status, measurements, stamp = unit_yield(runs, any_pass), parse_measurements(runs), time_stamp()
     reports = {
         "status": status,

@@ -13,6 +13,7 @@ from sievelab.functions.numeric import all_finite, logistic
 from sievelab.operators import evaluation
 from sievelab.operators.joins import with_overall
 from sievelab.plans.students import OUTCOME, load_students
+from sievelab.runtime import small_table
 
 __all__ = ["score_threshold_curves", "score_quality_summary", "score_classification_report"]
 
@@ -51,4 +52,7 @@ def score_classification_report(
     """Confusion counts, precision, recall, F1 and accuracy per class at each threshold."""
     judged = evaluation.at_thresholds(load_scored(spark, source), "score", thresholds)
     confusion = evaluation.confusion_matrix(judged, "label", "prediction", ["threshold"])
+    # A cell of no rows keeps each threshold in the report even if no student can be scored.
+    schema = "threshold double, actual int, predicted int, row_count bigint"
+    confusion = confusion.union(small_table(spark, [(float(cut), 0, 0, 0) for cut in thresholds], schema))
     return evaluation.classification_report(confusion, by=["threshold"])

@@ -39,7 +39,8 @@ CLASSIFICATION_REPORT = f"""
 WITH {_SCORED},
 judged AS (
     SELECT *, (score >= threshold)::INT AS prediction
-    FROM scores, (SELECT unnest([0.5, 0.58]::DOUBLE[]) AS threshold), (SELECT unnest([0, 1]) AS class_label))
+    FROM (SELECT unnest([0.5, 0.58]::DOUBLE[]) AS threshold) CROSS JOIN (SELECT unnest([0, 1]) AS class_label)
+    LEFT JOIN scores ON true)
 SELECT threshold, class_label, count(*) FILTER (label = class_label) AS support,
        count(*) FILTER (prediction = class_label) AS predicted,
        count(*) FILTER (label = class_label AND prediction = class_label) AS correct,

@@ -48,6 +48,7 @@ def test_the_report_runs_from_a_fixture_folder(spark, bench_folder, output):
 def test_the_report_stops_with_a_message_without_data(spark, tmp_path, output, capsys, contents):
     assert main(["factory_report", write_files(tmp_path / "idle", contents), "--output", output]) == 1
     assert "idle" in capsys.readouterr().err
+    assert main(["factory_report", str(tmp_path / "idle")]) == 1
 
 
 def test_every_job_has_a_help_text(capsys):

@@ -94,6 +94,9 @@ def test_interval_flags_equal_a_search_of_all_intervals(spark):
     spans = [(at % 2, start, start + timedelta(seconds=lengths[at])) for at, start in enumerate(starts)]
     spans.append((0, origin + timedelta(minutes=59), origin + timedelta(minutes=60)))
     readings = [(site, origin + timedelta(minutes=minute)) for site in range(3) for minute in range(5_000)]
+    nudges = [timedelta(microseconds=step) for step in (-15_000_000, -1, 0, 1, 15_000_000)]
+    readings += [(site, bound + nudge) for site, *bounds in spans for bound in bounds for nudge in nudges]
+    readings.sort()
     flagged = joins.interval_join(
         small_table(spark, readings, "site int, read_at timestamp_ntz"),
         small_table(spark, spans, "site int, starts timestamp_ntz, ends timestamp_ntz"),
