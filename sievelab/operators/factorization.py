@@ -8,7 +8,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, combinations_with_replacement
+from itertools import accumulate, combinations_with_replacement, permutations
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +19,10 @@ from sievelab.functions.vectors import dot
 from sievelab.operators.blocks import Block, Blocks, map_vectors
 from sievelab.operators.joins import lookup_join
 from sievelab.operators.neighbours import probe_cells
-from sievelab.operators.ordering import top_k
+from sievelab.operators.ordering import range_chunks, top_k
 from sievelab.operators.space import first_per_row
-from sievelab.operators.sparse import BROADCAST_BYTES, SparseMatrix
-from sievelab.runtime import checkpoint, collect_bounded, concurrently, small_table, task_count
+from sievelab.operators.sparse import BROADCAST_BYTES, SparseMatrix, laid_out
+from sievelab.runtime import collect_bounded, concurrently, release, save_step, small_table, task_count
 
 SUGGESTION_SCHEMA = "id bigint, suggested_id bigint, score double"
 _SHORTEST_CLASS = -400
@@ -72,7 +72,7 @@ def _solve_side(matrix: SparseMatrix, fixed: DataFrame, rank: int, regularisatio
 
     entries = matrix.with_vectors(fixed.selectExpr("id", *[f"factors[{i}] AS y{i}" for i in range(rank)]))
     sums = entries.groupBy(F.col("row").alias("id")).agg(F.expr(f"array({', '.join(terms)}) AS sums"))
-    return checkpoint(sums.select("id", map_vectors("sums", solve).alias("factors")))
+    return save_step(sums.select("id", map_vectors("sums", solve).alias("factors")))
 
 
 def implicit_als(
@@ -89,25 +89,26 @@ def implicit_als(
     A pair of positive strength is a preference of 1, held with confidence 1 + `alpha` * strength. The penalty on a
     user's or item's factors grows with its number of preferences.
     """
-    pairs = checkpoint(
+    pairs = save_step(
         ratings.groupBy("user", "item")
         .agg(F.sum("strength").cast("double").alias("strength"))
         .select("user", "item", F.expr("double(strength > 0) AS liked"), (alpha * F.abs("strength")).alias("trust"))
     )
     user_count, item_count = pairs.agg(F.approx_count_distinct("user"), F.approx_count_distinct("item")).first()
-    by_user, by_item = concurrently(
-        ratings.sparkSession,
-        lambda side: SparseMatrix(*side, broadcast_bytes),
-        [
-            (pairs.withColumnsRenamed({"user": "row", "item": "col"}), item_count),
-            (pairs.withColumnsRenamed({"item": "row", "user": "col"}), user_count),
-        ],
-    )
+    sides = [pairs.withColumnsRenamed(dict(zip(("user", "item"), roles))) for roles in permutations(("row", "col"))]
+    by_user, by_item = concurrently(ratings.sparkSession, lambda side: range_chunks(side, ["row", "col"]), sides)
     noise = f"transform(sequence(1, {rank}), at -> xxhash64({seed}, at, id) / 1e19) AS factors"
-    users = items = checkpoint(pairs.selectExpr("item AS id").distinct().selectExpr("id", noise))
-    for _ in range(iterations if item_count else 0):
-        users = _solve_side(by_user, items, rank, regularisation)
-        items = _solve_side(by_item, users, rank, regularisation)
+    users = items = save_step(pairs.selectExpr("item AS id").distinct().selectExpr("id", noise))
+    release(pairs)
+    with (
+        laid_out(by_user, item_count * 8 * (rank + 2), broadcast_bytes) as user_rows,
+        laid_out(by_item, user_count * 8 * (rank + 2), broadcast_bytes) as item_rows,
+    ):
+        for _ in range(iterations if item_count else 0):
+            superseded = users, items
+            users = _solve_side(user_rows, items, rank, regularisation)
+            items = _solve_side(item_rows, users, rank, regularisation)
+            release(*superseded)
     return FactorModel(users, items)
 
 

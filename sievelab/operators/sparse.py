@@ -1,29 +1,51 @@
 """A sparse matrix, laid out once for the many products with a table of vectors that an iterative solver takes."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sievelab.operators.joins import lookup_join
-from sievelab.operators.ordering import range_chunks
+from sievelab.runtime import pinned, release, save_step, using_setting
 
 BROADCAST_BYTES = 64 * 2**20
 
 
+@dataclass(frozen=True)
 class SparseMatrix:
-    """Entries with a `row` and a `col`, stored in equal chunks of consecutive rows. A hot row spans several."""
+    """`entries` with a `row` and a `col`, in equal chunks of consecutive rows. A hot row spans several.
+
+    `needs` lists the columns that each chunk uses, unless the vectors are small enough to broadcast.
+    """
 
-    def __init__(self, entries: DataFrame, column_count: int, broadcast_bytes: int = BROADCAST_BYTES):
-        self.entries = range_chunks(entries, ["row", "col"])
-        self._column_count, self._broadcast_bytes = column_count, broadcast_bytes
+    entries: DataFrame
+    needs: DataFrame | None
 
     def with_vectors(self, vectors: DataFrame) -> DataFrame:
         """Every entry with the numbers that `vectors` (`id`, then doubles) holds for its column.
 
-        The result is grouped by chunk, so summing it by `row` is nearly complete before the shuffle. Vectors that
-        fit in `broadcast_bytes` are broadcast; larger ones are joined, and the entries then put back in chunks.
+        The entries never move: a vector is sent once to each chunk that needs it. The result is thus grouped by
+        chunk, and summing it by `row` is nearly complete before the shuffle.
         """
         vectors = vectors.withColumnRenamed("id", "col")
-        if self._column_count * 8 * (len(vectors.columns) + 1) <= self._broadcast_bytes:
+        if self.needs is None:
             return self.entries.join(F.broadcast(vectors), "col")
-        joined = lookup_join(self.entries, vectors, ["col"], "inner")
-        return joined.repartitionById(max(self.entries.rdd.getNumPartitions(), 1), "_chunk")
+        sent = lookup_join(self.needs, vectors, ["col"], "inner")
+        sent = sent.repartition(self.entries.rdd.getNumPartitions(), "_chunk")
+        return self.entries.join(sent.hint("merge"), ["_chunk", "col"])
+
+
+@contextmanager
+def laid_out(chunks: DataFrame, vector_bytes: int, broadcast_bytes: int = BROADCAST_BYTES) -> Iterator[SparseMatrix]:
+    """The matrix of entries from `range_chunks`, ready to meet tables of vectors of `vector_bytes` in all."""
+    if vector_bytes <= broadcast_bytes:
+        yield SparseMatrix(chunks, None)
+        return
+    needs = save_step(chunks.select("_chunk", "col").distinct())
+    # Spark otherwise shuffles both sides of a join anew unless they are partitioned by all of its keys.
+    with using_setting(chunks.sparkSession, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
+        with pinned(chunks, "_chunk") as entries:
+            yield SparseMatrix(entries, needs)
+    release(needs)
