@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from sievelab.operators.blocks import rebatched
 from sievelab.operators.graphs import EDGES_PER_BLOCK, in_blocks
-from sievelab.operators.joins import lookup_join
-from sievelab.runtime import checkpoint, save_step
+from sievelab.operators.joins import lookup_join, union_all
+from sievelab.runtime import checkpoint, pinned, release, save_step
+
+_BLOCK_COSTS = "block bigint, id bigint, cost double, fresh boolean"
+_MOST_STEPS_KEPT = 32
 
 
 class _Subgraph:
@@ -34,11 +37,14 @@ class _Subgraph:
 
 
 def _relax_block(key: tuple, edges: pa.Table, known: pa.Table) -> pa.Table:
-    """The vertices that the block's edges make cheaper than they are known to be."""
+    """The least costs that the block knows of after following its `fresh` ones; those that it lowered are fresh."""
     graph, weight = _Subgraph(edges), edges["weight"].to_numpy()
-    before = np.full(len(graph.ids), np.inf)
-    frontier = np.searchsorted(graph.ids, known["id"].to_numpy())
-    before[frontier] = known["cost"].to_numpy()
+    vertex, offer = np.searchsorted(graph.ids, known["id"].to_numpy()), known["cost"].to_numpy()
+    standing, before = ~known["fresh"].to_numpy(), np.full(len(graph.ids), np.inf)
+    before[vertex[standing]] = offer[standing]
+    cheaper = offer < before[vertex]
+    frontier = vertex[cheaper]
+    before[frontier] = offer[cheaper]
     cost = before.copy()
     while len(frontier):
         rows = graph.leaving(frontier)
@@ -46,8 +52,8 @@ def _relax_block(key: tuple, edges: pa.Table, known: pa.Table) -> pa.Table:
         cheaper = offer < cost[target]
         np.minimum.at(cost, target[cheaper], offer[cheaper])
         frontier = np.unique(target[cheaper])
-    improved = np.flatnonzero(cost < before)
-    return pa.table({"id": graph.ids[improved], "cost": cost[improved], "finder": pa.repeat(key[0], len(improved))})
+    found = pa.table({"block": pa.repeat(key[0], len(cost)), "id": graph.ids, "cost": cost, "fresh": cost < before})
+    return found.filter(np.isfinite(cost))
 
 
 def _cheapest(offers: DataFrame, tiebreak: str) -> DataFrame:
@@ -56,24 +62,38 @@ def _cheapest(offers: DataFrame, tiebreak: str) -> DataFrame:
 
 
 def shortest_costs(edges: DataFrame, sources: DataFrame, block_size: int = EDGES_PER_BLOCK) -> DataFrame:
-    """Each reachable `id` with its least total `cost` from any `id` in `sources`. Weights must not be negative."""
-    blocks = in_blocks(edges, block_size)
-    holders = checkpoint(blocks.select(F.col("src").alias("id"), F.col("block").alias("holder")).distinct())
+    """Each reachable `id` with its least total `cost` from any `id` in `sources`. Weights must not be negative.
+
+    The edges are partitioned once. Each block keeps the costs that it knows of, and a pass sends it only those that
+    another block has just lowered. Blocks without such news are neither read nor written.
+    """
+    starts = sources.select("id").distinct().selectExpr("bigint(id)", "0D AS cost")
     # `finder` is the block that has just lowered a cost: every other block with edges out of that vertex is due.
-    best = checkpoint(sources.select("id").distinct().selectExpr("id", "0D AS cost", "-1L AS finder"))
-    while True:
-        news = holders.join(best.where("finder IS NOT NULL"), "id").where("holder != finder")
-        due = news.select(F.col("holder").alias("due")).distinct()
-        if due.isEmpty():
-            return best.select("id", "cost")
-        # There is one row per block of millions of edges, so the list stays small for any graph.
-        due_edges = blocks.join(F.broadcast(due), F.col("block") == F.col("due"), "left_semi")
-        known = holders.join(F.broadcast(due), F.col("holder") == F.col("due"), "left_semi").join(best, "id")
-        groups = due_edges.groupBy("block").cogroup(known.select("holder", "id", "cost").groupBy("holder"))
-        offers = groups.applyInArrow(_relax_block, "id bigint, cost double, finder bigint")
-        # Null sorts first, so a standing cost beats an equal offer and raises no news.
-        rivals = best.withColumn("finder", F.lit(None)).union(offers)
-        best = save_step(_cheapest(rivals, "finder"))
+    frontier, saved_edges = starts.withColumn("finder", F.lit(-1)), in_blocks(edges, block_size)
+    saved_holders = save_step(saved_edges.select(F.col("src").alias("id"), "block").distinct())
+    # Each saved step with the blocks whose latest costs it holds. A block has millions of edges, so they are few.
+    steps: list[tuple[DataFrame, set[int]]] = []
+
+    def of_blocks(rows: DataFrame, numbers: set[int]) -> DataFrame:
+        return rows.where(f"block IN ({', '.join(map(str, numbers))})")
+
+    with pinned(saved_edges, "block") as blocks, pinned(saved_holders, "id") as holders:
+        while True:
+            news = holders.join(frontier, "id").where("block != finder")
+            news = save_step(news.selectExpr("block", "id", "cost", "true AS fresh"))
+            due = {row.block for row in news.select("block").distinct().collect()}
+            if not due:
+                break
+            known = union_all([news, *(of_blocks(step, own & due) for step, own in steps if own & due)])
+            groups = of_blocks(blocks, due).groupBy("block").cogroup(known.groupBy("block"))
+            latest = save_step(groups.applyInArrow(_relax_block, _BLOCK_COSTS))
+            release(news, *(step for step, own in steps if own <= due))
+            steps = [*((step, own - due) for step, own in steps if own - due), (latest, due)]
+            frontier = _cheapest(latest.where("fresh").withColumnRenamed("block", "finder"), "finder")
+    offers = union_all([starts, *(step.select("id", "cost") for step, _ in steps)])
+    costs = save_step(offers.groupBy("id").agg(F.min("cost").alias("cost")))
+    release(news, saved_holders, *(step for step, _ in steps))
+    return costs
 
 
 def hop_counts(edges: DataFrame, sources: DataFrame, block_size: int = EDGES_PER_BLOCK) -> DataFrame:
@@ -109,7 +129,9 @@ def trace_routes(paths: DataFrame, targets: DataFrame) -> DataFrame:
         ancestors = table.where("target IS NULL").selectExpr("origin AS id", "id AS ancestor")
         moved = lookup_join(table, ancestors, ["id"], "inner")
         moved = moved.select("target", "origin", "ancestor", F.col("back") + stride)
-        table, stride, jumps_before = save_step(table.where("target IS NOT NULL").union(moved)), 2 * stride, jump_count
+        superseded, table = table, save_step(table.where("target IS NOT NULL").union(moved))
+        release(superseded)
+        stride, jumps_before = 2 * stride, jump_count
     stops = table.where("target IS NOT NULL")
     lengths = stops.groupBy("target").agg(F.max("back").alias("length"))
     return lookup_join(stops, lengths, ["target"], "inner").selectExpr("target", "int(length - back) AS step_no", "id")
@@ -151,14 +173,21 @@ def critical_path(vertices: DataFrame, edges: DataFrame, block_size: int = EDGES
 
     degrees = edges.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("in_degree"))
     vertices = checkpoint(vertices.selectExpr("id", "bigint(cost) AS own_cost").join(degrees, "id", "left"))
-    settled = vertices.where("in_degree IS NULL").selectExpr(
-        "id", "0L AS level", "own_cost AS total", "bigint(NULL) AS predecessor", "true AS fresh"
-    )
-    while not settled.where("fresh").isEmpty():
-        open_targets = vertices.join(settled, "id", "left_anti").withColumnRenamed("id", "dst")
-        pending = lookup_join(edges.selectExpr("src", "dst", "bigint(weight)"), open_targets, ["dst"], "inner")
-        pending = lookup_join(pending, settled.select(F.col("id").alias("src"), "level", "total"), ["src"])
-        newly = (
+    newly = vertices.where("in_degree IS NULL")
+    newly = newly.selectExpr("id", "0L AS level", "own_cost AS total", "bigint(NULL) AS predecessor")
+    targets = vertices.withColumnRenamed("id", "dst")
+    pending = lookup_join(edges.selectExpr("src", "dst", "bigint(weight)"), targets, ["dst"], "inner")
+    pending, settled = pending.selectExpr("*", "bigint(NULL) AS level", "bigint(NULL) AS total"), [newly]
+    # A pass carries forward only the edges into open vertices, and tells them only of the vertices just settled.
+    while not newly.isEmpty():
+        still_open = lookup_join(pending, newly.selectExpr("id AS dst"), ["dst"], "left_anti")
+        told = lookup_join(still_open, newly.selectExpr("id AS src", "struct(level, total) AS news"), ["src"])
+        told = told.withColumns({name: F.coalesce(name, f"news.{name}") for name in ("level", "total")}).drop("news")
+        superseded, pending = pending, save_step(told)
+        release(superseded)
+        if pending.isEmpty():
+            break
+        newly = save_step(
             pending.repartitionByRange("dst", "src")
             .sortWithinPartitions("dst")
             .mapInArrow(finish, pending.schema)
@@ -169,7 +198,11 @@ def critical_path(vertices: DataFrame, edges: DataFrame, block_size: int = EDGES
                 F.expr("min(struct(-(total + weight) AS lead, src)) AS way"),
             )
             .where("arrived = in_degree")
-            .selectExpr("dst", "level + 1", "own_cost - way.lead", "way.src", "true")
+            .selectExpr("dst AS id", "level + 1 AS level", "own_cost - way.lead AS total", "way.src AS predecessor")
         )
-        settled = save_step(settled.withColumn("fresh", F.lit(False)).union(newly))
-    return vertices.select("id").join(settled.drop("fresh"), "id", "left")
+        if len(settled) == _MOST_STEPS_KEPT:
+            parts, settled = settled, [save_step(union_all(settled))]
+            release(*parts)
+        settled.append(newly)
+    release(pending)
+    return vertices.select("id").join(union_all(settled), "id", "left")
