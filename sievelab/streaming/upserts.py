@@ -1,7 +1,7 @@
 """A stored table that a streaming aggregation keeps current, on plain Parquet."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +26,17 @@ class LiveTable:
     Each batch appends the new totals of the keys it changed, marked with its number, and a reader takes each key's
     latest. A batch that is replayed after a crash appends the same totals again, which changes nothing. After every
     `snapshot_every` batches the whole table is written out, and readers skip the changes from before that.
+
+    A running table also removes what the snapshot before the newest has superseded, which leaves readers that long
+    to finish. It removes only folders that it made itself, so those of earlier runs stay, unread.
     """
 
     totals: DataFrame
     key: Sequence[str]
     folder: str
     snapshot_every: int = 100
+    # Each folder that this object has made, with the first batch whose snapshot supersedes it.
+    _own_folders: dict[str, int] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the stream; `trigger` is as for `DataStreamWriter.trigger`."""
@@ -44,21 +49,35 @@ class LiveTable:
         return self.read()
 
     def upsert(self, changed: DataFrame, batch_no: int) -> None:
-        versioned = changed.withColumn(_VERSION, F.lit(batch_no).cast("bigint"))
-        versioned.write.partitionBy(_VERSION).parquet(f"{self.folder}/changes", mode="append")
-        if (batch_no + 1) % self.snapshot_every == 0 and self._last_snapshot() < batch_no:
-            self.read().write.parquet(f"{self.folder}/snapshots/{_VERSION}={batch_no}", mode="append")
+        self._append(changed, f"changes/{_VERSION}={batch_no}", superseded_by=batch_no)
+        if (batch_no + 1) % self.snapshot_every == 0 and (previous := self._last_snapshot()) < batch_no:
+            self._append(self.read(), f"snapshots/{_VERSION}={batch_no}", superseded_by=batch_no + 1)
+            for path in [path for path, batch in self._own_folders.items() if batch <= previous]:
+                files.remove(self.totals.sparkSession, path)
+                del self._own_folders[path]
+
+    def _append(self, rows: DataFrame, subfolder: str, superseded_by: int) -> None:
+        path = f"{self.folder}/{subfolder}"
+        if not files.exists(self.totals.sparkSession, path):
+            self._own_folders[path] = superseded_by
+        rows.write.parquet(path, mode="append")
+
+    def _batches(self, pattern: str) -> list[int]:
+        paths = files.glob(self.totals.sparkSession, f"{self.folder}/{pattern}")
+        return [int(path.removesuffix("/_SUCCESS").rpartition("=")[2]) for path in paths]
 
     def _last_snapshot(self) -> int:
-        marks = files.glob(self.totals.sparkSession, f"{self.folder}/snapshots/*/_SUCCESS")
-        return max((int(mark.split("/")[-2].partition("=")[2]) for mark in marks), default=-1)
+        return max(self._batches("snapshots/*/_SUCCESS"), default=-1)
 
     def read(self) -> DataFrame:
         spark, snapshot = self.totals.sparkSession, self._last_snapshot()
-        if not files.exists(spark, f"{self.folder}/changes"):
-            return spark.createDataFrame([], self.totals.schema)
-        reader = spark.read.schema(self.totals.withColumn(_VERSION, F.lit(None).cast("bigint")).schema)
-        versions = reader.parquet(f"{self.folder}/changes").where(F.col(_VERSION) > snapshot)
-        if snapshot >= 0:
-            versions = versions.union(reader.parquet(f"{self.folder}/snapshots").where(F.col(_VERSION) == snapshot))
+        schema = self.totals.withColumn(_VERSION, F.lit(None).cast("bigint")).schema
+        current = {
+            f"{self.folder}/changes": [batch for batch in self._batches(f"changes/{_VERSION}=*") if batch > snapshot],
+            f"{self.folder}/snapshots": [snapshot] if snapshot >= 0 else [],
+        }
+        versions = spark.createDataFrame([], schema)
+        for root, batches in current.items():
+            if paths := [f"{root}/{_VERSION}={batch}" for batch in batches]:
+                versions = versions.union(spark.read.schema(schema).option("basePath", root).parquet(*paths))
         return latest_per_key(versions, self.key, [_VERSION]).drop(_VERSION)

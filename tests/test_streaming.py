@@ -70,3 +70,16 @@ def test_a_crash_after_the_write_neither_loses_nor_doubles_a_reading(spark, tmp_
 def test_a_table_is_empty_until_something_arrives(spark, tmp_path, output):
     (tmp_path / "in").mkdir()
     assert tables.refresh_hourly_traffic(spark, str(tmp_path / "in"), output).isEmpty()
+
+
+def test_a_running_table_removes_only_its_own_superseded_files(spark, tmp_path, output):
+    def totals(batch: int):
+        return spark.range(1).selectExpr(f"{batch % 3} AS key", f"{batch} AS total")
+
+    LiveTable(totals(0), ["key"], output).upsert(totals(0), 0)
+    table = LiveTable(totals(0), ["key"], output, snapshot_every=2)
+    for batch in range(1, 7):
+        table.upsert(totals(batch), batch)
+    assert rows(table.read()) == [(0, 6), (1, 4), (2, 5)]
+    left = [sorted(path.name[-1] for path in Path(output, kind).glob("batch*")) for kind in ("changes", "snapshots")]
+    assert left == [list("0456"), list("35")]
