@@ -1,4 +1,4 @@
-"""Clusters around centres, for rows with a `point`: k-means from given or sampled starts, and k-medoids.
+"""Clusters around centres, for rows with a `point`: k-means from given or drawn starts, and k-medoids.
 
 MLlib's k-means cannot start from given centres and reads the data anew for each k. Here one pass moves the centres
 of any number of clusterings, and only per-centre sums leave the tasks.
@@ -7,10 +7,9 @@ of any number of clusterings, and only per-centre sums leave the tasks.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import count, islice
 
 import numpy as np
-from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +17,13 @@ from sievelab.functions.expressions import bind, sql_array
 from sievelab.functions.hashing import DEFAULT_SEED
 from sievelab.functions.vectors import distance
 from sievelab.operators.blocks import Block, Blocks
+from sievelab.operators.kernels import squared_distances
 from sievelab.operators.ordering import top_k
-from sievelab.operators.sampling import sample_vectors
 from sievelab.runtime import collect_bounded
 
 MOST_CENTRES = 2_000
-START_SAMPLE = 2_048
+SEEDING_ROUNDS = 4
+SEEDS_PER_ROUND = 128
 
 
 def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -100,10 +100,13 @@ class Clustering:
     costs: np.ndarray
 
 
-def _tallies(points: np.ndarray, clusterings: Sequence[np.ndarray], power: int) -> list[tuple]:
+def _tallies(
+    points: np.ndarray, clusterings: Sequence[np.ndarray], power: int, masses: np.ndarray | float = 1.0
+) -> list[tuple]:
     """Per clustering and centre: members, their summed distance to the `power`, and weighted sums that lower it.
 
-    For power 2 the sums give the mean. For power 1 they give a Weiszfeld step towards the geometric median.
+    For power 2 the sums give the mean. For power 1 they give a Weiszfeld step towards the geometric median. Each
+    point stands for `masses` of them.
     """
     origin = clusterings[0].mean(axis=0)
     columns = (points - origin).T.copy()
@@ -114,37 +117,89 @@ def _tallies(points: np.ndarray, clusterings: Sequence[np.ndarray], power: int)
         # Squared distances less the point's own squared length, which is the same for every centre.
         excess = (centres * centres).sum(axis=1)[:, None] - 2 * centres @ columns
         nearest, gaps = excess.argmin(axis=0), np.sqrt(np.maximum(excess.min(axis=0) + lengths, 0))
-        weights = 1.0 if power == 2 else 1 / np.maximum(gaps, 0.05 * gaps.mean() + 1e-100)
-        members, costs = np.bincount(nearest, minlength=k), np.bincount(nearest, gaps**power, k)
-        return members, costs, *_sums(points, nearest, k, weights)
+        costs = np.bincount(nearest, masses * gaps**power, k)
+        typical_gap = np.average(gaps, weights=np.broadcast_to(masses, gaps.shape))
+        weights = masses if power == 2 else masses / np.maximum(gaps, 0.05 * typical_gap + 1e-100)
+        return np.bincount(nearest, minlength=k), costs, *_sums(points, nearest, k, weights)
 
     return [tally(centres) for centres in clusterings]
 
 
-def _start(sample: np.ndarray, k: int, power: int, seed: int, tries: int) -> np.ndarray:
-    """The best of several spread-out starts (Arthur and Vassilvitskii 2007), each settled on the sample."""
-    random, outcomes = np.random.default_rng([seed, k]), []
-    for _ in range(tries):
-        centres = sample[[random.integers(len(sample))]]
-        while len(centres) < k and (costs := _assign(sample, centres)[1] ** power).any():
+def _with_draws(points: DataFrame, seed: int, *keep: str) -> Blocks:
+    draws = [F.xxhash64(F.lit(seed), F.lit(number), "point") / 2.0**64 + 0.5 for number in range(SEEDING_ROUNDS)]
+    return Blocks(points.select("point", F.array(*draws).alias("draws"), *keep))
+
+
+def _representatives(blocks: Blocks, power: int, per_round: int) -> np.ndarray | None:
+    """Points that cover all the others, drawn from the whole table as in scalable k-means++ (Bahmani et al. 2012).
+
+    Each round draws points in proportion to their distance, to the `power`, from those drawn before, so even a tiny
+    remote cluster gets one. None if there are no points.
+    """
+
+    def winners(*entries: np.ndarray) -> np.ndarray:
+        entries = np.vstack(entries)
+        return entries[np.unique(entries[:, 0], return_index=True)[1][:per_round]]
+
+    def race(block: Block, number: int, drawn: np.ndarray | None) -> np.ndarray:
+        points = block["point"]
+        costs = np.ones(len(points)) if drawn is None else squared_distances(points, drawn).min(axis=1) ** (power / 2)
+        waits = -np.log(block["draws"][costs > 0, number] + 2.0**-64) / costs[costs > 0]
+        return winners(np.column_stack([waits, points[costs > 0]]))
+
+    drawn = None
+    for number in range(SEEDING_ROUNDS):
+        found = blocks.summarise(partial(race, number=number, drawn=drawn), winners)
+        if found is None:
+            return None
+        drawn = np.unique(found[:, 1:] if drawn is None else np.vstack([drawn, found[:, 1:]]), axis=0)
+    return drawn
+
+
+def _starts(blocks: Blocks, ks: Sequence[int], power: int, seed: int, tries: int) -> dict[int, np.ndarray]:
+    """For each k, the best of several spread-out starts (Arthur and Vassilvitskii 2007).
+
+    They are settled on representatives, each weighing as much as the points nearest to it. Empty without points.
+    """
+    sample = _representatives(blocks, power, max(SEEDS_PER_ROUND, 2 * max(ks)))
+    if sample is None:
+        return {}
+    masses = blocks.summarise(
+        lambda block: np.bincount(squared_distances(block["point"], sample).argmin(axis=1), minlength=len(sample))
+    )
+    masses = np.maximum(masses, 1).astype(float)
+
+    def attempt(k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
+        centres = sample[[random.choice(len(sample), p=masses / masses.sum())]]
+        while len(centres) < k and (costs := masses * _assign(sample, centres)[1] ** power).any():
             options = sample[random.choice(len(sample), 4, p=costs / costs.sum())]
-            remaining = np.minimum(_distances(sample, options) ** power, costs).sum(axis=1)
+            remaining = np.minimum(masses * _distances(sample, options) ** power, costs).sum(axis=1)
             centres = np.vstack([centres, options[remaining.argmin()]])
         for _ in range(20):
-            _, costs, weights, sums = _tallies(sample, [centres], power)[0]
+            _, costs, weights, sums = _tallies(sample, [centres], power, masses)[0]
             centres = _moved(centres, weights, sums)
-        outcomes.append((costs.sum(), centres))
-    return min(outcomes, key=lambda outcome: outcome[0])[1]
+        return costs.sum(), centres
+
+    def best(k: int) -> np.ndarray:
+        random = np.random.default_rng([seed, k])
+        return min((attempt(k, random) for _ in range(tries)), key=lambda outcome: outcome[0])[1]
 
+    return {k: best(k) for k in ks}
 
-def _settle(blocks: Blocks, starts: dict, power: int, most_passes: int, tolerance: float) -> dict:
-    """Move all the clusterings together until no centre moves by `tolerance` times its clustering's radius."""
+
+def _settle(blocks: Blocks, starts: dict, power: int, most_passes: int | None, tolerance: float) -> dict:
+    """Move all the clusterings together until no centre moves by `tolerance` times its clustering's radius.
+
+    A clustering also stops when a pass has not lowered its cost, or after `most_passes` if that is given.
+    """
     moving, settled = starts, {}
-    for number in range(1, most_passes + 1):
+    for number in islice(count(1), most_passes if starts else 0):
         trials = list(moving.values())
         tallies = blocks.summarise(lambda block, trials=trials: _tallies(block["point"], trials, power))
         current, moving = moving, {}
         for (key, centres), (members, costs, weights, sums) in zip(current.items(), tallies, strict=True):
+            if key in settled and not costs.sum() < settled[key].costs.sum():
+                continue
             settled[key], moved = Clustering(centres, members, costs), _moved(centres, weights, sums)
             radius = (costs.sum() / members.sum()) ** (1 / power)
             if number == 1 or np.linalg.norm(moved - centres, axis=1).max() > tolerance * radius:
@@ -157,13 +212,14 @@ def _settle(blocks: Blocks, starts: dict, power: int, most_passes: int, toleranc
 def kmeans(
     points: DataFrame, ks: Sequence[int], most_passes: int = 100, tolerance: float = 0.01, seed: int = DEFAULT_SEED
 ) -> dict[int, Clustering]:
-    """A k-means clustering for each k, with the within-cluster sums of squares as `costs`. Empty without points."""
-    sample = sample_vectors(points, "point", START_SAMPLE, seed)
-    if not len(sample) or not ks:
+    """A k-means clustering for each k, with the within-cluster sums of squares as `costs`. Empty without points.
+
+    Every pass reads all points and lowers the costs; `most_passes` is the budget for them.
+    """
+    if not ks:
         return {}
-    starts = {k: _start(sample, k, 2, seed, tries=2) for k in ks}
-    with Blocks(points.select("point")).kept() as blocks:
-        return _settle(blocks, starts, 2, most_passes, tolerance)
+    with _with_draws(points, seed).kept() as blocks:
+        return _settle(blocks, _starts(blocks, ks, 2, seed, tries=4), 2, most_passes, tolerance)
 
 
 def _nearest_positions(positions: DataFrame, centres: np.ndarray) -> dict[int, list[float]]:
@@ -181,30 +237,55 @@ def _nearest_positions(positions: DataFrame, centres: np.ndarray) -> dict[int, l
     return dict(sorted(chosen.items()))
 
 
-def k_medoids(points: DataFrame, k: int, most_passes: int = 30, seed: int = DEFAULT_SEED) -> DataFrame:
+def k_medoids(points: DataFrame, k: int, tolerance: float = 0.01, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add the `medoid_id` of the nearest of `k` actual points at different positions, and the `distance` to it.
 
     Centres are first moved to geometric medians, which aim at the least total distance and ignore far-off points,
     and then each is replaced by the point nearest to it.
     """
     positions = points.groupBy("point").agg(F.min("id").alias("id"))
-    sample = sample_vectors(points, "point", START_SAMPLE, seed)
-    if not len(sample):
+    with _with_draws(points, seed).kept() as blocks:
+        found = _settle(blocks, _starts(blocks, [k], 1, seed, tries=8), 1, None, tolerance)
+    if not found:
         return points.withColumns({"medoid_id": F.col("id"), "distance": F.lit(0.0)})
-    if len(np.unique(sample, axis=0)) < k:
-        sample = np.vstack([sample, sample_vectors(positions, "point", k, seed)])
-    with Blocks(points.select("point")).kept() as blocks:
-        centres = _settle(blocks, {k: _start(sample, k, 1, seed, tries=8)}, 1, most_passes, 0.01)[k].centres
-    medoids = _nearest_positions(positions, centres)
+    medoids = _nearest_positions(positions, found[k].centres)
     assigned = points.withColumn("_nearest", nearest_centre(np.array(list(medoids.values()))))
     medoid_id = F.get(sql_array(medoids), F.col("_nearest.number")).cast("bigint")
     return assigned.withColumns({"medoid_id": medoid_id, "distance": F.col("_nearest.distance")}).drop("_nearest")
 
 
-def silhouette(points: DataFrame, cluster: str) -> float | None:
-    """The average silhouette under squared Euclidean distance, which needs no pairs; None below two clusters."""
+def silhouette(points: DataFrame, cluster: str, cells: int = 1_024, seed: int = DEFAULT_SEED) -> float | None:
+    """The average Euclidean silhouette of all points; None below two clusters. A point alone in its cluster has 0.
+
+    No pairs are formed. Each cluster is summarised in up to `cells` small cells, and every point is measured against
+    those. Its mean distance to a cell's points lies between its distance to their mean and the root of its mean
+    squared distance to them. The middle of the two is taken, which errs by at most half the cell's radius.
+    """
     names = [name for (name,) in collect_bounded(points.select(cluster).distinct(), MOST_CENTRES, "clusters")]
     if len(names) < 2:
         return None
-    number = F.array_position(sql_array(names), F.col(cluster)).alias("prediction")
-    return ClusteringEvaluator().evaluate(points.select(array_to_vector(F.col("point")).alias("features"), number))
+    numbered = points.withColumn("number", F.array_position(sql_array(names), F.col(cluster)) - 1)
+    with _with_draws(numbered, seed, "number").kept() as blocks:
+        anchors = _representatives(blocks, 2, cells // SEEDING_ROUNDS)
+
+        def moments(block: Block) -> np.ndarray:
+            nearest = squared_distances(block["point"], anchors).argmin(axis=1)
+            offsets, cell = block["point"] - anchors[nearest], block["number"] * len(anchors) + nearest
+            terms = np.ones(len(cell)), (offsets * offsets).sum(axis=1), *offsets.T
+            return np.array([np.bincount(cell, term, len(names) * len(anchors)) for term in terms])
+
+        sums = blocks.summarise(moments)
+        used = np.flatnonzero(sums[0])
+        sizes, shifts = sums[0, used], (sums[2:, used] / sums[0, used]).T
+        means = anchors[used % len(anchors)] + shifts
+        spreads = np.maximum(sums[1, used] / sizes - (shifts * shifts).sum(axis=1), 0)
+        members = (used[:, None] // len(anchors) == np.arange(len(names))) * sizes[:, None]
+
+        def widths(block: Block) -> float:
+            squares, own = squared_distances(block["point"], means), block["number"][:, None] == np.arange(len(names))
+            others = members.sum(axis=0) - own
+            distances = (np.sqrt(squares) + np.sqrt(squares + spreads)) / 2 @ members / np.maximum(others, 1)
+            inner, outer = distances[own], np.where(own, np.inf, distances).min(axis=1)
+            return ((outer - inner) / np.maximum(np.maximum(inner, outer), 1e-300))[others[own] > 0].sum()
+
+        return float(blocks.summarise(widths) / sizes.sum())

@@ -3,9 +3,10 @@
 import numpy as np
 import pytest
 
-from sievelab.operators import clustering, spectral
+from sievelab.operators import clustering, density, spectral
 from sievelab.operators.density import density_clusters
 from sievelab.operators.trimming import trim_to_centroid
+from sievelab.runtime import save_step
 from tests.support import all_distances, frame, point_table, rows
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -24,7 +25,9 @@ def plain_dbscan(points: np.ndarray, radius: float, min_points: int) -> list[tup
 
 
 @pytest.mark.parametrize(("dimensions", "radii"), [(2, [0.2, 0.3]), (3, [0.6]), (4, [0.9])])
-def test_density_clusters_are_exact(spark, dimensions, radii):
+def test_density_clusters_are_exact(spark, monkeypatch, dimensions, radii):
+    if dimensions == 2:
+        monkeypatch.setattr(density, "POINTS_PER_PART", 2)
     random = np.random.default_rng(dimensions)
     clumps = np.repeat(random.uniform(-2, 2, (70, dimensions)), 8, axis=0) + random.normal(0, 0.05, (560, dimensions))
     copies, scatter = np.full((300, dimensions), 2.2), random.uniform(-3, 3, (200, dimensions))
@@ -98,3 +101,15 @@ def test_the_fiedler_vector_can_be_cut_evenly_or_at_chosen_values(spark):
     fiedler = spark.range(4).selectExpr("id", "pow(id / 3, 2) AS fiedler")
     assert frame(spectral.spectral_partition(fiedler, [2]), "id").cluster_no.tolist() == [1, 1, 2, 2]
     assert frame(spectral.partition_at(fiedler, [0.1, 0.5]), "id").cluster_no.tolist() == [1, 2, 2, 3]
+
+
+def test_a_tiny_remote_cluster_gets_a_centre(spark):
+    points = np.vstack([np.random.default_rng(3).normal(size=(60_000, 2)), [[900.0, 0], [901, 0], [0, -900]]])
+    found = clustering.kmeans(save_step(point_table(spark, points)), [3])[3]
+    assert sorted(found.members) == [1, 2, 60_000]
+
+
+def test_the_silhouette_worked_by_hand(spark):
+    table = point_table(spark, np.array([[0.0], [2], [10]])).selectExpr("point", "id div 2 AS part")
+    assert clustering.silhouette(table, "part") == pytest.approx((8 / 10 + 6 / 8 + 0) / 3, abs=1e-6)
+    assert clustering.silhouette(table.where("part = 0"), "part") is None
