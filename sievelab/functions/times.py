@@ -10,6 +10,7 @@ from sievelab.functions.numeric import holds
 
 SECONDS_PER = {"second": 1, "minute": 60, "hour": 3_600, "day": 86_400}
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+MONTHS = tuple("January February March April May June July August September October November December".split())
 
 
 def calendar_features(time: ColumnOrName) -> dict[str, Column]:

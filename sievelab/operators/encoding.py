@@ -28,6 +28,11 @@ def one_hot_dictionary(df: DataFrame) -> DataFrame:
     return numbered.select(*FEATURE, F.col("position").alias("feature_index"), "frequency")
 
 
+def level_codes(df: DataFrame, column: str, code: str) -> DataFrame:
+    """A table of each distinct value of `column` with its `code`: its position from 0 in sorted order, null first."""
+    return with_position(df.select(column).distinct(), [column]).select(column, F.col("position").alias(code))
+
+
 def with_feature_values(df: DataFrame, table: DataFrame, *aggregates: Column) -> DataFrame:
     """Look up each row's features in a table keyed by feature, and replace `fields` by aggregates of the matches.
 

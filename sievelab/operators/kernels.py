@@ -64,7 +64,11 @@ class KernelMap:
 
 
 def landmark_features(df: DataFrame, vector: str, kernel: Kernel, landmarks: int = 256) -> KernelMap | None:
-    """A map to features whose dot products approximate the kernel. None if there are no rows."""
+    """A map to features whose dot products approximate the kernel. None if there are no rows.
+
+    The sigmoid kernel is no dot product in any space. For it the features approximate the nearest kernel that is,
+    the one without its negative eigenvalues.
+    """
     chosen = sample_vectors(df, vector, landmarks)
     if not len(chosen):
         return None

@@ -4,7 +4,7 @@ A `Learner` is fitted on rows of `label`, `features` (an array of doubles) and,
 `Predictor` adds a `score` and a `prediction` to any rows that have `features`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,33 +14,42 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sievelab.functions.expressions import sql_name
+from sievelab.functions.expressions import sql_array, sql_name
 from sievelab.functions.hashing import DEFAULT_SEED
 from sievelab.operators.kernels import Kernel, KernelMap, landmark_features
 from sievelab.runtime import NoDataError
 
-_VECTOR = "_vector"
-
+# The metadata key for how many unordered levels a column has; on `features`, a list with 0 for each plain number.
+LEVEL_COUNT = "level_count"
 
-def _with_lazy_trees(estimator: type[Estimator], model: type[Model]) -> type[Estimator]:
-    """The same estimator, whose model wraps its trees for Python only when asked.
+_VECTOR = "_vector"
 
-    PySpark 4.1 otherwise wraps them all while it lists a new model's parameters, at about 8 ms a tree.
-    """
-    trees = property(model.trees.func) if isinstance(model.trees, cached_property) else model.trees
-    lazy_model = type(model.__name__, (model,), {"trees": trees})
-    return type(estimator.__name__, (estimator,), {"_create_model": lambda _, fitted: lazy_model(fitted)})
+# PySpark 4.1 mistakes the cached `trees` for a parameter, and so wraps every tree of each new model for Python, at
+# about 8 ms a tree. As an ordinary property it is read only when asked for.
+for _ensemble in (
+    classification.RandomForestClassificationModel,
+    classification.GBTClassificationModel,
+    regression.RandomForestRegressionModel,
+):
+    if isinstance(_ensemble.trees, cached_property):
+        _ensemble.trees = property(_ensemble.trees.func)
 
 
-_ForestClassifier = _with_lazy_trees(
-    classification.RandomForestClassifier, classification.RandomForestClassificationModel
-)
-_ForestRegressor = _with_lazy_trees(regression.RandomForestRegressor, regression.RandomForestRegressionModel)
-_BoostedClassifier = _with_lazy_trees(classification.GBTClassifier, classification.GBTClassificationModel)
+def with_categories(df: DataFrame, levels: Mapping[str, Sequence]) -> DataFrame:
+    """Replace columns by codes that trees treat as unordered. Null and unlisted values share a level of their own."""
+    for name, listed in levels.items():
+        code = F.zeroifnull(F.array_position(sql_array(listed), F.col(name)))
+        df = df.withColumn(name, code).withMetadata(name, {LEVEL_COUNT: len(listed) + 1})
+    return df
 
 
 def _with_vector(df: DataFrame, kernel_map: KernelMap | None) -> DataFrame:
-    return df.withColumn(_VECTOR, array_to_vector(kernel_map("features") if kernel_map else F.col("features")))
+    vectors = df.withColumn(_VECTOR, array_to_vector(kernel_map("features") if kernel_map else F.col("features")))
+    counts = df.schema["features"].metadata.get(LEVEL_COUNT, [])
+    if kernel_map or not any(counts):
+        return vectors
+    nominal = [{"idx": at, "num_vals": count} for at, count in enumerate(counts) if count]
+    return vectors.withMetadata(_VECTOR, {"ml_attr": {"attrs": {"nominal": nominal}, "num_attrs": len(counts)}})
 
 
 @dataclass(frozen=True)
@@ -55,13 +64,18 @@ class Predictor:
             score = prediction = F.col("prediction")
         elif model.hasParam("probabilityCol"):
             score = vector_to_array(F.col("probability"))[1]
-            prediction = (score > 0.5).cast("int")
+            prediction = (score > 0.5 if model.numClasses == 2 else F.col("prediction")).cast("int")
         else:
             score = vector_to_array(F.col("rawPrediction"))[1]
             prediction = (score > 0.0).cast("int")
         scored = model.transform(_with_vector(df, self.kernel_map))
         return scored.select(*map(sql_name, df.columns), score.alias("score"), prediction.alias("prediction"))
 
+    def with_probabilities(self, df: DataFrame) -> DataFrame:
+        """Add `probabilities`, one for each class."""
+        scored = self.model.transform(_with_vector(df, self.kernel_map))
+        return scored.select(*map(sql_name, df.columns), vector_to_array(F.col("probability")).alias("probabilities"))
+
     def importances(self, names: Sequence[str], signed: bool = False) -> dict[str, float]:
         """Features by falling importance, then name.
 
@@ -80,6 +94,7 @@ class Learner:
     estimator: Estimator
     kernel: Kernel | None = None
     landmarks: int = 200
+    classes: int = 2
 
     def fit(self, rows: DataFrame) -> Predictor:
         if rows.isEmpty():
@@ -88,23 +103,25 @@ class Learner:
         if "weight" in rows.columns:
             estimator.setWeightCol("weight")
         kernel_map = self.kernel and landmark_features(rows, "features", self.kernel, self.landmarks)
-        # Declaring two classes spares MLlib a pass to count them, and keeps both where only one was seen.
-        classes = {"ml_attr": {"type": "nominal", "num_vals": 2}} if estimator.hasParam("rawPredictionCol") else {}
+        # Declaring the classes spares MLlib a pass to count them, and keeps them all where only some were seen.
+        nominal = {"type": "nominal", "num_vals": max(self.classes, 2)}
+        classes = {"ml_attr": nominal} if estimator.hasParam("rawPredictionCol") else {}
         labelled = rows.withColumn("label", F.col("label").cast("double")).withMetadata("label", classes)
         return Predictor(estimator.fit(_with_vector(labelled, kernel_map)), kernel_map)
 
 
-def forest_classifier(trees: int, depth: int = 5, seed: int = DEFAULT_SEED, **settings) -> Learner:
-    """A random forest for a 0/1 label. `settings` go to MLlib's `RandomForestClassifier`."""
-    return Learner(_ForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, **settings))
+def forest_classifier(trees: int, depth: int = 5, seed: int = DEFAULT_SEED, classes: int = 2, **settings) -> Learner:
+    """A random forest for labels from 0 to `classes` - 1. `settings` go to MLlib's `RandomForestClassifier`."""
+    forest = classification.RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, **settings)
+    return Learner(forest, classes=classes)
 
 
 def forest_regressor(trees: int, depth: int = 6, seed: int = DEFAULT_SEED, **settings) -> Learner:
-    return Learner(_ForestRegressor(numTrees=trees, maxDepth=depth, seed=seed, **settings))
+    return Learner(regression.RandomForestRegressor(numTrees=trees, maxDepth=depth, seed=seed, **settings))
 
 
 def boosted_classifier(trees: int, depth: int = 3, rate: float = 0.1, seed: int = DEFAULT_SEED, **settings) -> Learner:
-    return Learner(_BoostedClassifier(maxIter=trees, maxDepth=depth, stepSize=rate, seed=seed, **settings))
+    return Learner(classification.GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=rate, seed=seed, **settings))
 
 
 def logistic_classifier(strength: float, l1_share: float = 0.0, **settings) -> Learner:

@@ -3,11 +3,14 @@
 A grid search, a cross-validation or a learning curve needs dozens of fits that differ only in their penalty,
 features or rows. Fitted one by one they read the data thousands of times. Here each pass takes a Newton step for
 all of them, so the whole family costs about ten passes.
+
+Rows may also have a `level`: the code of a category with too many values for dense indicators, or -1 for none. A row
+has only one, so their part of the Hessian is diagonal, and the cost grows with their number rather than its square.
 """
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
@@ -17,9 +20,10 @@ from pyspark.sql import functions as F
 from sievelab.functions.vectors import sized_dot
 from sievelab.operators.blocks import Block, Blocks
 from sievelab.operators.regression import LinearModel
-from sievelab.runtime import small_table
+from sievelab.runtime import ConvergenceError, small_table
 
-_MOST_PASSES = 60
+_MOST_PASSES = 1_000
+_VALUES_PER_PASS = 2**20
 _GAIN_TOLERANCE = 1e-10
 WALD_SCHEMA = "term string, coefficient double, std_error double, z double, p_value double, significant boolean"
 
@@ -28,6 +32,7 @@ WALD_SCHEMA = "term string, coefficient double, std_error double, z double, p_va
 class Problem:
     """Minimise the summed log loss of the chosen `rows` plus `penalty` / 2 times the squared weights.
 
+    `rows` may also give each row a weight instead of choosing it or not.
     Only the features at the ascending positions `columns` get a weight. The intercept is never penalised.
     """
 
@@ -41,27 +46,41 @@ def outside_fold(fold: int) -> Callable[[Block], np.ndarray]:
     return lambda block: block["fold_no"] != fold
 
 
+@dataclass(frozen=True)
+class LogisticModel(LinearModel):
+    """A linear model whose margin also holds the `effects` entry of the row's level."""
+
+    effects: np.ndarray = field(default_factory=lambda: np.zeros(0))
+
+
 def _derivatives(block: Block, trials: Sequence[tuple[Problem, np.ndarray]]) -> list[tuple]:
-    """The block's row count, loss, gradient and Hessian for each problem, at its trial intercept and weights."""
+    """For each problem, at its trial intercept, weights and effects: the block's weight, loss and gradient, the
+    Hessian's border between dense terms and levels, and its dense part."""
     label = block["label"]
     terms = np.vstack([np.ones(len(label)), block["features"].T]).copy(order="C")
 
     def at_point(problem: Problem, point: np.ndarray) -> tuple:
         counted = problem.rows(block).astype(float) if problem.rows else terms[0]
-        design = terms if len(point) == len(terms) else terms[[0, *(column + 1 for column in problem.columns)]]
-        margin = point @ design
+        dense, effects = np.split(point, [len(problem.columns) + 1])
+        design = terms if len(dense) == len(terms) else terms[[0, *(column + 1 for column in problem.columns)]]
+        margin = dense @ design + (np.append(effects, 0.0)[block["level"]] if len(effects) else 0.0)
         tail = np.exp(-np.abs(margin))
-        probability = np.where(margin >= 0, 1.0, tail) / (1 + tail)
+        residual = counted * (np.where(margin >= 0, 1.0, tail) / (1 + tail) - label)
         loss = counted @ (np.maximum(margin, 0) - label * margin + np.log1p(tail))
-        weighted = design * (counted * np.sqrt(tail) / (1 + tail))
-        return counted.sum(), loss, design @ (counted * (probability - label)), weighted @ weighted.T
+        weighted = design * (counted * tail / (1 + tail) ** 2)
+
+        def by_level(values: np.ndarray) -> np.ndarray:
+            return np.bincount(block["level"] + 1, values, len(effects) + 1)[1:] if len(effects) else effects
+
+        gradient = np.append(design @ residual, by_level(residual))
+        return counted.sum(), loss, gradient, np.array([by_level(row) for row in weighted]), weighted @ design.T
 
     return [at_point(*trial) for trial in trials]
 
 
 def _solve(hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:
     """The Newton direction, computed on a unit diagonal so that unscaled or repeated features do no harm."""
-    unit = np.sqrt(np.diag(hessian))
+    unit = np.sqrt(np.maximum(np.diag(hessian), 0))
     unit[unit == 0] = 1.0
     return np.linalg.lstsq(hessian / np.outer(unit, unit), gradient / unit, rcond=1e-13)[0] / unit
 
@@ -69,39 +88,49 @@ def _solve(hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:
 class _Search:
     """One problem's progress: Newton steps, each halved until it lowers the objective."""
 
-    def __init__(self, problem: Problem):
+    def __init__(self, problem: Problem, levels: int):
         start, columns = problem.start, list(problem.columns)
         self.problem = problem
-        self.penalties = np.array([0.0] + [problem.penalty] * len(columns))
-        self.point = np.append(start.intercept, start.weights[columns]) if start else np.zeros(len(columns) + 1)
+        self.penalties = np.array([0.0] + [problem.penalty] * (len(columns) + levels))
+        self.point = np.zeros(len(self.penalties))
+        if start:
+            self.point[: len(columns) + 1] = start.intercept, *start.weights[columns]
         self.best_point, self.best_objective = self.point, math.inf
-        self.finished = False
+        self.passes, self.finished = 0, False
 
-    def advance(self, count: int, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
+    def advance(self, count: int, loss: float, gradient: np.ndarray, border: np.ndarray, hessian: np.ndarray) -> None:
+        self.passes += 1
+        if self.passes > _MOST_PASSES:
+            raise ConvergenceError(f"A logistic fit has not settled after {_MOST_PASSES:,} Newton steps.")
         objective = loss + self.penalties @ self.point**2 / 2
-        if objective > self.best_objective:
+        if objective > self.best_objective * (1 + 1e-13):
             self.point = (self.point + self.best_point) / 2
             return
-        gradient = gradient + self.penalties * self.point
-        step = _solve(hessian + np.diag(self.penalties), gradient)
+        gradient, dense = gradient + self.penalties * self.point, len(hessian)
+        # The levels are eliminated first, which leaves a system only as large as the dense part.
+        diagonal = np.maximum(border[0] + self.penalties[dense:], 1e-300)
+        reduced = hessian + np.diag(self.penalties[:dense]) - border / diagonal @ border.T
+        step = _solve(reduced, gradient[:dense] - border @ (gradient[dense:] / diagonal))
+        step = np.append(step, (gradient[dense:] - step @ border) / diagonal)
         self.best_point, self.best_objective = self.point, objective
         self.point = self.point - step
         self.finished = gradient @ step <= _GAIN_TOLERANCE * count
 
-    def model(self, width: int) -> LinearModel:
-        point = self.point if self.finished else self.best_point
+    def model(self, width: int) -> LogisticModel:
+        (intercept, *fitted), effects = np.split(self.point, [len(self.problem.columns) + 1])
         weights = np.zeros(width)
-        weights[list(self.problem.columns)] = point[1:]
-        return LinearModel(weights, point[0])
+        weights[list(self.problem.columns)] = fitted
+        return LogisticModel(weights, intercept, effects)
 
 
-def fit_logistic(blocks: Blocks, width: int, problems: Mapping) -> dict:
-    """Solve every problem on blocks with a 0/1 `label` and `width` `features`; the models keep the problems' keys."""
-    searches = {key: _Search(problem) for key, problem in problems.items()}
-    for _ in range(_MOST_PASSES):
-        active = [search for search in searches.values() if not search.finished]
-        if not active:
-            break
+def fit_logistic(blocks: Blocks, width: int, problems: Mapping, levels: int = 0) -> dict:
+    """Solve every problem on blocks with a 0/1 `label` and `width` `features`; the models keep the problems' keys.
+
+    With many `levels`, only as many problems share a pass as keep a task's sums near 8 MiB.
+    """
+    searches = {key: _Search(problem, levels) for key, problem in problems.items()}
+    at_once = max(_VALUES_PER_PASS // ((width + 2) * (width + 1 + levels)), 1)
+    while active := [search for search in searches.values() if not search.finished][:at_once]:
         trials = [(search.problem, search.point) for search in active]
         results = blocks.summarise(partial(_derivatives, trials=trials))
         if results is None:
@@ -111,13 +140,16 @@ def fit_logistic(blocks: Blocks, width: int, problems: Mapping) -> dict:
     return {key: search.model(width) for key, search in searches.items()}
 
 
-def with_margins(df: DataFrame, models: Mapping[tuple, LinearModel], key_schema: str, on: Sequence[str]) -> DataFrame:
+def with_margins(df: DataFrame, models: Mapping[tuple, LogisticModel], key_schema: str, on: Sequence[str]) -> DataFrame:
     """Each row once per model whose key agrees with it `on` some columns, with the key and the model's `margin`."""
-    rows = [(*key, model.weights.tolist(), model.intercept) for key, model in models.items()]
-    table = small_table(df.sparkSession, rows, f"{key_schema}, _weights array<double>, _intercept double")
+    rows = [(*key, model.weights, model.intercept, model.effects) for key, model in models.items()]
+    schema = f"{key_schema}, _weights array<double>, _intercept double, _effects array<double>"
     width = max(len(model.weights) for model in models.values())
     margin = sized_dot("features", "_weights", width) + F.col("_intercept")
-    return df.join(F.broadcast(table), list(on)).withColumn("margin", margin).drop("_weights", "_intercept")
+    if "level" in df.columns:
+        margin += F.zeroifnull(F.get("_effects", F.col("level").cast("int")))
+    joined = df.join(F.broadcast(small_table(df.sparkSession, rows, schema)), list(on))
+    return joined.withColumn("margin", margin).drop("_weights", "_intercept", "_effects")
 
 
 def _standard_errors(information: np.ndarray | None) -> np.ndarray | float:

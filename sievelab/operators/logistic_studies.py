@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from sievelab.operators.blocks import Block, Blocks
 from sievelab.operators.evaluation import accuracy, apply_threshold, mark_best, roc_summary
-from sievelab.operators.logistic import Problem, fit_logistic, outside_fold, with_margins
-from sievelab.operators.regression import LinearModel
+from sievelab.operators.logistic import LogisticModel, Problem, fit_logistic, outside_fold, with_margins
 from sievelab.runtime import small_table
 
 # A fold that no row is in: the model that holds it out is fitted on all rows.
@@ -20,9 +19,9 @@ NO_FOLD = -1
 
 
 def penalty_search(
-    rows: DataFrame, width: int, folds: int, log10_cs: Sequence[int]
-) -> tuple[DataFrame, dict[int, LinearModel]]:
-    """Cross-validate the inverse L2 strengths 10^`log10_cs`.
+    rows: DataFrame, width: int, folds: int, log10_cs: Sequence[int], levels: int = 0
+) -> tuple[DataFrame, dict[int, LogisticModel]]:
+    """Cross-validate the inverse L2 strengths 10^`log10_cs`. With `levels`, the rows also have a `level`.
 
     Returns `mean_accuracy`, `mean_log_loss` and `is_best` (by accuracy, then the stronger penalty) per `log10_c`,
     and each strength's model fitted on all rows.
@@ -32,8 +31,8 @@ def penalty_search(
         for log10_c in log10_cs
         for fold in (NO_FOLD, *range(folds))
     }
-    with Blocks(rows.select("label", "features", "fold_no")).kept() as blocks:
-        models = fit_logistic(blocks, width, problems)
+    with Blocks(rows.select("label", "features", "fold_no", *(["level"] if levels else []))).kept() as blocks:
+        models = fit_logistic(blocks, width, problems, levels)
     loss = F.expr("greatest(margin, 0) - label * margin + log1p(exp(-abs(margin)))")
     scores = (
         with_margins(rows, models, "log10_c int, fold_no int", ["fold_no"])
@@ -97,7 +96,7 @@ def learning_curve(
         for fold in range(folds)
     }
 
-    def f1_terms(block: Block, key: tuple[int, int], model: LinearModel) -> np.ndarray:
+    def f1_terms(block: Block, key: tuple[int, int], model: LogisticModel) -> np.ndarray:
         predicted = block["features"] @ model.weights + model.intercept >= 0
         terms = np.column_stack([2 * predicted * block["label"], predicted + block["label"]])
         return np.array([terms[part].sum(axis=0) for part in (problems[key].rows(block), block["fold_no"] == key[1])])

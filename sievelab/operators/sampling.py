@@ -96,10 +96,10 @@ def stratified_split(
 
 
 def stratified_folds(
-    df: DataFrame, key: Sequence[str], stratum: str, folds: int, seed: int | str = DEFAULT_SEED
+    df: DataFrame, key: Sequence[str], stratum: str, folds: int, seed: int | str = DEFAULT_SEED, unique: bool = True
 ) -> DataFrame:
     """Deal each stratum's rows out to `fold_no` 0, 1, ... in random order; `position` and `group_size` stay."""
-    placed = shuffled_positions(df, key, by=[stratum], seed=seed)
+    placed = shuffled_positions(df, key, by=[stratum], seed=seed, unique=unique)
     return placed.withColumn("fold_no", (F.col("position") % folds).cast("int"))
 
 
@@ -110,13 +110,19 @@ def with_quantile_stratum(df: DataFrame, value: str, strata: int = 4) -> DataFra
     return with_overall(df, quantiles(df, value, cuts)).withColumn("stratum", stratum).drop(*cuts)
 
 
-def class_weights(df: DataFrame, label: str) -> DataFrame:
-    """Each label's `class_weight`, which makes all classes weigh the same and the average row weigh 1."""
+def class_weights(df: DataFrame, label: str, given: Mapping | None = None) -> DataFrame:
+    """Each label's `class_weight`: its entry in `given`, and 1 if it has none.
+
+    Without `given`, the weights make all classes weigh the same and the average row weigh 1.
+    """
     sizes = df.groupBy(label).count()
+    if given is not None:
+        listed = [F.when(F.col(label) == value, float(weight)) for value, weight in given.items()]
+        return sizes.select(label, F.coalesce(*listed, F.lit(1.0)).alias("class_weight"))
     even_share = sizes.agg(F.avg("count").alias("even_share"))
     return with_overall(sizes, even_share).select(label, F.expr("even_share / count AS class_weight"))
 
 
-def with_class_weights(df: DataFrame, label: str) -> DataFrame:
-    """Add each row's balanced class weight as `weight`."""
-    return lookup_join(df, class_weights(df, label).toDF(label, "weight"), [label])
+def with_class_weights(df: DataFrame, label: str, training: DataFrame | None = None) -> DataFrame:
+    """Add each row's `weight`, which balances the classes of `training`, or of `df` itself."""
+    return lookup_join(df, class_weights(df if training is None else training, label).toDF(label, "weight"), [label])

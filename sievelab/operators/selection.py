@@ -1,6 +1,7 @@
 """Choosing features: by their spread and overlap, by their bearing on the label, and by what a model makes of them."""
 
 from collections.abc import Iterator, Mapping, Sequence
+from typing import Literal
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,7 +11,7 @@ from sievelab.functions.expressions import sql_array
 from sievelab.functions.hashing import DEFAULT_SEED
 from sievelab.functions.vectors import vector_of
 from sievelab.operators.evaluation import accuracy
-from sievelab.operators.learners import Learner, Predictor, forest_classifier
+from sievelab.operators.learners import LEVEL_COUNT, Learner, Predictor, forest_classifier
 from sievelab.operators.profiling import binned, column_moments, melt
 from sievelab.operators.sampling import shuffled_positions
 from sievelab.runtime import checkpoint, concurrently, is_small, small_table, spread
@@ -85,7 +86,9 @@ def mutual_information(df: DataFrame, columns: Sequence[str], label: str, bins:
 
 def with_features(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add `features`, the named columns as the vector that a `Learner` reads."""
-    return df.withColumn("features", vector_of(names))
+    counts = {field.name: field.metadata.get(LEVEL_COUNT, 0) for field in df.schema}
+    extended, listed = df.withColumn("features", vector_of(names)), [counts[name] for name in names]
+    return extended.withMetadata("features", {LEVEL_COUNT: listed}) if any(listed) else extended
 
 
 def keep_features(df: DataFrame, names: Sequence[str], kept: Sequence[str]) -> DataFrame:
@@ -104,7 +107,9 @@ def importance_table(spark: SparkSession, predictor: Predictor, names: Sequence[
     return _ranking(spark, predictor.importances(names))
 
 
-def forest_importances(examples: DataFrame, names: Sequence[str], trees: int, seed: int = DEFAULT_SEED) -> DataFrame:
+def forest_importances(
+    examples: DataFrame, names: Sequence[str], trees: int, depth: int, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The `importance_table` of a very large random forest on checkpointed examples.
 
     The trees are independent, so they are grown in groves, each on all the rows. MLlib keeps a count per row and
@@ -113,7 +118,7 @@ def forest_importances(examples: DataFrame, names: Sequence[str], trees: int, se
     sizes = [min(_TREES_PER_GROVE, trees - grown) for grown in range(0, trees, _TREES_PER_GROVE)]
 
     def grove(number: int) -> dict[str, float]:
-        return forest_classifier(sizes[number], seed=seed + number * _SEED_SPACING).fit(examples).importances(names)
+        return forest_classifier(sizes[number], depth, seed + number * _SEED_SPACING).fit(examples).importances(names)
 
     groves = concurrently(examples.sparkSession, grove, range(len(sizes)), at_once=8 if is_small(examples) else 1)
     totals = {name: sum(size * shares[name] for size, shares in zip(sizes, groves, strict=True)) for name in names}
@@ -140,9 +145,14 @@ def backward_elimination(
 
 
 def permutation_importance(
-    holdout: DataFrame, key: str, names: Sequence[str], predictor: Predictor, seed: int = DEFAULT_SEED
+    holdout: DataFrame,
+    key: str,
+    names: Sequence[str],
+    predictor: Predictor,
+    metric: Literal["accuracy", "mse"] = "accuracy",
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Per `feature_name`: `base_accuracy`, `shuffled_accuracy`, their difference as `importance`, and its `place`.
+    """Per `feature_name`: `base_<metric>`, `shuffled_<metric>`, the worsening as `importance`, and its `place`.
 
     The rows are put on a ring in random order and each borrows the feature from the next. That is a random
     permutation across the whole table, and one join and one scoring pass serve all features.
@@ -156,13 +166,15 @@ def permutation_importance(
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.lit(untouched))))
         .select("at", "label", swapped.alias("features"))
     )
-    base = F.max(F.when(F.col("at") == untouched, F.col("shuffled_accuracy"))).over(Window.partitionBy())
+    figure = accuracy("label", "prediction") if metric == "accuracy" else F.expr("avg(pow(prediction - label, 2))")
+    base, shuffled = f"base_{metric}", f"shuffled_{metric}"
+    unshuffled = F.max(F.when(F.col("at") == untouched, F.col(shuffled))).over(Window.partitionBy())
     return (
         predictor.transform(variants)
         .groupBy("at")
-        .agg(accuracy("label", "prediction").alias("shuffled_accuracy"))
-        .select(F.get(sql_array(names), "at").alias("feature_name"), base.alias("base_accuracy"), "shuffled_accuracy")
+        .agg(figure.alias(shuffled))
+        .select(F.get(sql_array(names), "at").alias("feature_name"), unshuffled.alias(base), shuffled)
         .where("feature_name IS NOT NULL")
-        .withColumn("importance", F.col("base_accuracy") - F.col("shuffled_accuracy"))
+        .withColumn("importance", F.expr(f"{base} - {shuffled}" if metric == "accuracy" else f"{shuffled} - {base}"))
         .withColumn("place", F.row_number().over(Window.orderBy(F.desc("importance"), "feature_name")))
     )

@@ -68,11 +68,36 @@ def test_more_rows_narrow_the_gap_between_training_and_validation(examples):
     assert gap[0.05] > gap[1.0] and quality.validation[1.0] > 0.75
 
 
-def test_a_table_of_weights_reaches_the_same_fit_as_a_vector(spark, examples):
+def test_indicator_weights_reach_the_optimum_as_a_vector_and_as_a_table(examples, planted):
     table = examples.selectExpr("id", "label", "array(string(sign(strong)), string(sign(weak))) AS fields")
-    as_vector, as_table = (OneHotModel.fit(table, 0.05, 30, broadcast_limit=limit) for limit in (100, 0))
-    scores = [frame(model.transform(table), "id").probability for model in (as_vector, as_table)]
-    np.testing.assert_allclose(*scores, atol=1e-3)
+    design = np.column_stack([planted[name] * sign > 0 for name in ("strong", "weak") for sign in (1, -1)])
+    (intercept, *weights), _ = plain_logistic(design, planted.label.to_numpy(), 0.05 * len(planted))
+    for limit in (100, 0):
+        scores = frame(OneHotModel.fit(table, 0.05, 30, limit, shard_size=2).transform(table), "id").probability
+        np.testing.assert_allclose(scores, 1 / (1 + np.exp(-intercept - design @ weights)), atol=1e-4)
+
+
+def test_levels_and_row_weights_act_like_indicators_and_copies(examples, planted):
+    problem = Problem(range(3), 2.0, lambda block: 1 + 2 * block["label"])
+    model = fit_logistic(Blocks(examples.withColumn("level", examples.id % 6 - 1)), 3, {0: problem}, levels=5)[0]
+    copies = planted.loc[planted.index.repeat(1 + 2 * planted.label)]
+    design = np.column_stack([copies[NAMES], np.eye(6)[copies.index % 6, 1:]])
+    expected, _ = plain_logistic(design, copies.label.to_numpy(), 2.0)
+    np.testing.assert_allclose([model.intercept, *model.weights, *model.effects], expected, atol=1e-7)
+
+
+def test_one_split_separates_unordered_categories(examples):
+    table = examples.selectExpr("string(id % 6) AS kind", "int(id % 2) AS label")
+    table = selection.with_features(checkpoint(learners.with_categories(table, {"kind": list("012345")})), ["kind"])
+    assert learners.forest_classifier(1, depth=1).fit(table).transform(table).where("prediction != label").isEmpty()
+
+
+def test_a_fold_has_no_say_in_the_features_that_it_is_scored_with(spark):
+    # `local` tells the label in fold 0 only, which is so large that it decides the elimination on all rows.
+    columns = ["int(id >= 900) AS fold_no", "id % 2 AS label", "if(id < 900, id % 2, 0) AS local"]
+    table = checkpoint(spark.range(1_000).selectExpr(*columns, "if(id < 360, 0, id % 2) AS other"))
+    sizes = tuning.recursive_elimination(table, ["local", "other"], learners.forest_classifier(1), [0, 7], "accuracy")
+    assert rows(sizes) == [(1, ["local"], 0.8, True), (2, ["local", "other"], 0.8, False)]
 
 
 def test_selectors_find_the_planted_features(examples):
@@ -86,7 +111,7 @@ def test_selectors_find_the_planted_features(examples):
 
 
 def test_a_forest_grown_in_groves_ranks_features_like_a_single_one(examples):
-    shares = dict(rows(selection.forest_importances(examples, NAMES, trees=200).drop("place")))
+    shares = dict(rows(selection.forest_importances(examples, NAMES, trees=200, depth=5).drop("place")))
     assert sum(shares.values()) == pytest.approx(1)
     assert shares == pytest.approx(learners.forest_classifier(200).fit(examples).importances(NAMES), abs=0.02)
 
