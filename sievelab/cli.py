@@ -4,7 +4,8 @@ import argparse
 import inspect
 import pkgutil
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from importlib import import_module
 from typing import get_args, get_origin
 
@@ -20,10 +21,16 @@ def all_jobs() -> dict[str, Callable]:
     return {name: getattr(module, name) for module in [*modules, tables] for name in getattr(module, "__all__", ())}
 
 
+def _parsed_map(key_type: type, value_type: type, text: str) -> dict:
+    return {key_type(key): value_type(value) for key, value in (entry.split("=") for entry in text.split(","))}
+
+
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     annotation, default = parameter.annotation, parameter.default
     if annotation is bool:
         settings = {"action": argparse.BooleanOptionalAction}
+    elif get_origin(annotation) is Mapping:
+        settings = {"type": partial(_parsed_map, *get_args(annotation)), "metavar": "KEY=VALUE,..."}
     else:
         kind = next(iter(get_args(annotation)), annotation)
         settings = {"type": kind, "nargs": "+" if get_origin(annotation) is Sequence else None}

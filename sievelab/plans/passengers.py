@@ -5,23 +5,27 @@ columns of `PASSENGER_SCHEMA`; only the first kind has `survived`. Passengers wi
 """
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sievelab.functions.numeric import finite, percentage, without_nan
+from sievelab.functions.expressions import sql_value
+from sievelab.functions.numeric import all_finite, finite, logistic, percentage, without_nan
 from sievelab.functions.text import extract_title, token_initials
 from sievelab.operators.cleaning import filter_missing, nullify_sentinels
+from sievelab.operators.encoding import level_codes
 from sievelab.operators.evaluation import accuracy, apply_threshold, at_thresholds, confusion_matrix, roc_summary
+from sievelab.operators.joins import lookup_join
 from sievelab.operators.learners import forest_classifier
 from sievelab.operators.logistic_studies import penalty_search
-from sievelab.operators.preparation import Imputation, Indicators, with_group_medians
+from sievelab.operators.preparation import Flags, Imputation, Indicators, align_columns, with_group_medians
 from sievelab.operators.profiling import kernel_density, melt, value_counts
 from sievelab.operators.quantiles import box_stats
 from sievelab.operators.sampling import random_fold, random_split
 from sievelab.operators.selection import backward_elimination, permutation_importance, with_features
-from sievelab.operators.tuning import cross_validate, measure
-from sievelab.runtime import NoDataError, checkpoint, concurrently, small_table, spread
+from sievelab.operators.tuning import cross_validate, learning_curve, measure
+from sievelab.runtime import NoDataError, checkpoint, concurrently, save_step, small_table, spread
 from sievelab.sources import files
 from sievelab.sources.readers import read_delimited, read_table
 from sievelab.sources.sinks import write_delimited, write_reports
@@ -36,6 +40,8 @@ __all__ = [
     "passenger_survival_crosstab",
     "passenger_cross_validation",
     "passenger_permutation_importance",
+    "passenger_coefficient_ranking",
+    "passenger_learning_curve",
     "passenger_incomplete_records",
 ]
 
@@ -48,6 +54,9 @@ ADULT_AGE = 16
 UNKNOWN_DECK = "U"
 USUAL_PORT = "S"
 BASIC_FEATURES = ["pclass", "sex", "age", "sib_sp", "parch", "fare"]
+MEASURES = ("pclass", "age_filled", "fare_filled")
+# The levels that get an indicator when features are ranked.
+TELLING_LEVELS = {"title": ["mrs.", "ms."], "person": ["female", "child"], "family_size": ["WithFamily"]}
 LOG10_INVERSE_STRENGTHS = range(-3, 4)
 # Each prediction column with the probability from which it says "survived".
 THRESHOLDS = {"predicted_50": 0.5, "predicted_58": 0.58}
@@ -105,33 +114,43 @@ def _write_predictions(scored: DataFrame, prediction: str, path: str) -> None:
     write_delimited(predictions, path, sep=",")
 
 
-def passenger_survival_model(spark: SparkSession, source: str, output: str | None = None, folds: int = 5) -> DataFrame:
+def passenger_survival_model(
+    spark: SparkSession, source: str, output: str | None = None, folds: int = 5, max_titles: int = 250_000
+) -> DataFrame:
     """Every passenger's probability of survival under a logistic model with a cross-validated penalty.
 
     Reports the weights and the holdout quality, and writes the unlabelled passengers' predictions per threshold.
+    Titles are free text, so they are coded through a table; each has a weight, and over `max_titles` are an error.
     """
     passengers = checkpoint(_with_split(derive_features(load_passengers(spark, source), ["pclass", "survived"]), folds))
-    training, measures = passengers.where(_TRAINING), ["pclass", "age_filled", "fare_filled"]
-    indicators = Indicators.fit(training, ["title", "person", "family_size", "deck", "port_filled"])
+    training, measures = passengers.where(_TRAINING), list(MEASURES)
+    titles = save_step(level_codes(training.where("title IS NOT NULL"), "title", "level"))
+    if (title_count := titles.count()) > max_titles:
+        raise ValueError(f"More than {max_titles:,} titles.")
+    passengers = lookup_join(passengers, titles, ["title"], defaults={"level": -1})
+    indicators = Indicators.fit(training, ["person", "family_size", "deck", "port_filled"])
     names = measures + indicators.names
     # A class with no labelled ages or fares has no median to fill from; the training mean stands in.
     means = training.agg(*[F.zeroifnull(F.avg(finite(name))).alias(name) for name in measures]).first()
     rows = with_features(indicators.transform(Imputation(means.asDict()).transform(passengers)), names)
 
-    candidates, models = penalty_search(rows.where(_TRAINING), len(names), folds, LOG10_INVERSE_STRENGTHS)
+    candidates, models = penalty_search(rows.where(_TRAINING), len(names), folds, LOG10_INVERSE_STRENGTHS, title_count)
     best = candidates.where("is_best").first()
     if best is None:
         raise NoDataError(f"There are no labelled passengers in {source} to train on.")
     model = models[best.log10_c]
-    scored = rows.select("passenger_id", "split_name", "survived", model.probability("features").alias("probability"))
+    effects = small_table(spark, enumerate(model.effects.tolist()), "level bigint, effect double")
+    probability = logistic(model.margin("features") + F.zeroifnull("effect")).alias("probability")
+    scored = lookup_join(rows, effects, ["level"]).select("passenger_id", "split_name", "survived", probability)
     scored = scored.withColumns({name: apply_threshold("probability", cut) for name, cut in THRESHOLDS.items()})
     if output:
         weights = [("intercept", model.intercept), *zip(names, model.weights, strict=True)]
+        by_title = titles.join(effects, "level").selectExpr("concat('title=', title)", "effect")
         judged = at_thresholds(scored.where(_HOLDOUT), "probability", list(THRESHOLDS.values()))
         write_reports(
             output,
             penalties=candidates,
-            weights=small_table(spark, weights, "feature_name string, weight double"),
+            weights=small_table(spark, weights, "feature_name string, weight double").union(by_title),
             holdout_accuracy=judged.groupBy("threshold").agg(accuracy("survived", "prediction").alias("accuracy")),
             holdout_roc=roc_summary(scored.where(_HOLDOUT), "survived", "probability"),
             holdout_confusion=confusion_matrix(judged, "survived", "prediction", ["threshold"]),
@@ -142,7 +161,7 @@ def passenger_survival_model(spark: SparkSession, source: str, output: str | Non
 
 
 def passenger_backward_selection(
-    spark: SparkSession, source: str, output: str | None = None, trees: int = 200, depth: int = 4, folds: int = 5
+    spark: SparkSession, source: str, output: str | None = None, trees: int = 200, depth: int = 6, folds: int = 5
 ) -> DataFrame:
     """Drop a forest's least important feature again and again, and mark the set that is most accurate on a holdout.
 
@@ -215,13 +234,68 @@ def passenger_cross_validation(spark: SparkSession, source: str, folds: int = 10
     return penalty_search(rows, len(BASIC_FEATURES), folds, LOG10_INVERSE_STRENGTHS)[0]
 
 
-def passenger_permutation_importance(spark: SparkSession, source: str, trees: int = 200) -> DataFrame:
+def passenger_permutation_importance(spark: SparkSession, source: str, trees: int = 200, depth: int = 6) -> DataFrame:
     """How much a forest's holdout accuracy falls when each feature is shuffled."""
     passengers = _with_basic_features(_with_split(load_passengers(spark, source)), _TRAINING, "split_name")
-    forest = forest_classifier(trees).fit(spread(passengers.where(_TRAINING)))
+    forest = forest_classifier(trees, depth).fit(spread(passengers.where(_TRAINING)))
     return permutation_importance(passengers.where(_HOLDOUT), "passenger_id", BASIC_FEATURES, forest)
 
 
+def _coded(passengers: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Each category as its value's position in sorted order, with the names of those features."""
+    names = ["person", "title", "family_size", "deck", "port_filled"]
+    tables = concurrently(passengers.sparkSession, lambda name: level_codes(passengers, name, "code"), names)
+    for name, codes in zip(names, tables, strict=True):
+        passengers = lookup_join(passengers, codes, [name]).withColumn(name, F.col("code")).drop("code")
+    return passengers, names
+
+
+def _indicated(passengers: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Indicators of the telling levels, of every port and of every deck, with the names of those features."""
+    letters = passengers.select(F.explode(F.split("decks", "")).alias("decks")).where("decks != ''")
+    found = Indicators.fit(letters, ["decks"]).levels["decks"]
+    decks = Flags({f"decks={letter}": f"contains(decks, {sql_value(letter)})" for letter in found})
+    indicators = Indicators(TELLING_LEVELS | Indicators.fit(passengers, ["port_filled"]).levels)
+    return decks.transform(indicators.transform(passengers)), [*indicators.names, *decks.conditions]
+
+
+def passenger_coefficient_ranking(spark: SparkSession, source: str, folds: int = 10) -> DataFrame:
+    """Features by their signed weight in a logistic survival model, once as `codes` and once as `indicators`.
+
+    Each encoding also gets its cross-validated accuracy, to show which suits the model better.
+    """
+    passengers = derive_features(load_passengers(spark, source), ["pclass", "survived"])
+    passengers = passengers.where(F.expr(_LABELLED) & all_finite(MEASURES)).withColumnRenamed("survived", "label")
+    passengers = checkpoint(passengers.withColumn("fold_no", random_fold("passenger_id", folds)))
+    encoders = {"codes": _coded, "indicators": _indicated}
+
+    def ranking(encoding: str) -> list[tuple]:
+        encoded, added = encoders[encoding](passengers)
+        names = [*MEASURES, *added]
+        rows = checkpoint(with_features(align_columns(encoded, names, keep=["label", "fold_no"]), names))
+        quality, models = penalty_search(rows, len(names), folds, [0])
+        mean_accuracy = quality.agg(F.max("mean_accuracy")).first()[0]
+        weights = sorted(zip(names, models[0].weights.tolist(), strict=True), key=lambda entry: (-entry[1], entry[0]))
+        return [(encoding, *entry, place, mean_accuracy) for place, entry in enumerate(weights, 1)]
+
+    schema = "encoding_name string, feature_name string, coefficient double, place int, cv_accuracy double"
+    return small_table(spark, chain.from_iterable(concurrently(spark, ranking, encoders)), schema)
+
+
+def passenger_learning_curve(
+    spark: SparkSession,
+    source: str,
+    shares: Sequence[float] = (0.25, 0.5, 1.0),
+    trees: int = 50,
+    depth: int = 6,
+    folds: int = 5,
+) -> DataFrame:
+    """A survival forest's training and validation accuracy at several training sizes: would more passengers help?"""
+    rows = _with_basic_features(_with_split(load_passengers(spark, source).where(_LABELLED), folds), _LABELLED)
+    curve = learning_curve(rows, "passenger_id", forest_classifier(trees, depth), shares, range(folds), "accuracy")
+    return curve.toDF("train_share", "part", "mean_accuracy", "std_accuracy")
+
+
 def passenger_incomplete_records(spark: SparkSession, source: str) -> DataFrame:
     """The passengers whose age, fare or port has to be filled in, counting a zero fare as missing."""
     needed = ["age", "fare", "embarked"]

@@ -53,3 +53,16 @@ WITH areas AS (
 SELECT material, column_name, count(value) AS shots, avg(value) AS mean_value, stddev_pop(value) AS population_std,
        min(value) AS min_value, max(value) AS max_value
 FROM areas GROUP BY ALL"""
+
+RANGE_SCALED_AREAS = """
+WITH cells AS (
+    SELECT * FROM (SELECT shot_id, unnest([1, 2, 3]) AS peak, unnest([arch1, arch2, arch3]) AS area FROM shots)
+    WHERE isfinite(area)),
+scaled AS (
+    SELECT scope_name, shot_id, peak,
+           (area - min(area) OVER scope) / nullif(max(area) OVER scope - min(area) OVER scope, 0) AS share
+    FROM cells, (SELECT unnest(['matrix', 'column']) AS scope_name)
+    WINDOW scope AS (PARTITION BY scope_name, if(scope_name = 'column', peak, 0)))
+SELECT scope_name, shot_id, max(share) FILTER (peak = 1) AS scaled1, max(share) FILTER (peak = 2) AS scaled2,
+       max(share) FILTER (peak = 3) AS scaled3
+FROM scaled GROUP BY scope_name, shot_id"""

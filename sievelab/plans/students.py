@@ -95,6 +95,14 @@ def fit_encoding(training: DataFrame, columns: Sequence[str]) -> tuple[Preparati
     return Preparation((Dropping(["hs_code"]), flags, imputation, indicators)), names
 
 
+def fit_feature_matrix(students: DataFrame) -> tuple[DataFrame, Preparation, list[str]]:
+    """The students with a `split_name`, the encoding and scaling learned on the 70% who train, and their features."""
+    split = students.withColumn("split_name", random_split(KEY, {"train": 7, "test": 3}))
+    preparation, names = fit_encoding(split.where(TRAINING), measures(students))
+    scaling = Scaling.fit(preparation.transform(split.where(TRAINING)), names, skip_binary=True)
+    return split, preparation.then(scaling), names
+
+
 def student_profile(spark: SparkSession, source: str) -> DataFrame:
     """Every column's kind, gaps, distinct values, summary statistics and skew, overall and per outcome."""
     students = load_students(spark, source)
@@ -129,10 +137,7 @@ def student_feature_matrix(spark: SparkSession, source: str, output: str | None
 
     Reports the filled and dropped columns, and saves the fitted steps for `Preparation.load`.
     """
-    students = load_students(spark, source)
-    training = students.where(random_split(KEY, {"train": 7, "test": 3}) == "train")
-    preparation, names = fit_encoding(training, measures(students))
-    preparation = preparation.then(Scaling.fit(preparation.transform(training), names, skip_binary=True))
+    students, preparation, names = fit_feature_matrix(load_students(spark, source))
     if output:
         preparation.save(spark, f"{output}/preparation")
         imputation = next(step for step in preparation.steps if isinstance(step, Imputation))

@@ -14,11 +14,12 @@ from sievelab.functions.expressions import evaluated_once
 from sievelab.functions.numeric import bin_values
 from sievelab.functions.parsing import parse_integer, parse_time
 from sievelab.functions.text import score_features
-from sievelab.functions.times import calendar_features, duration, shift_minutes
-from sievelab.operators.joins import interval_join, lookup_join
-from sievelab.operators.learners import forest_classifier
-from sievelab.operators.sampling import stratified_split
+from sievelab.functions.times import MONTHS, WEEKDAYS, calendar_features, duration, shift_minutes
+from sievelab.operators.joins import interval_join, lookup_join, with_overall
+from sievelab.operators.learners import forest_classifier, with_categories
+from sievelab.operators.sampling import stratified_folds, stratified_split
 from sievelab.operators.selection import importance_table, with_features
+from sievelab.operators.tuning import recursive_elimination
 from sievelab.runtime import checkpoint, spread
 from sievelab.sources import files
 from sievelab.sources.readers import read_lines, read_table
@@ -30,6 +31,7 @@ __all__ = [
     "game_weekday_summary",
     "traffic_game_cohorts",
     "traffic_game_classifier",
+    "traffic_feature_elimination",
 ]
 
 SENSOR_DOWN = -1
@@ -37,6 +39,7 @@ SENSOR_DOWN = -1
 PADDING_MINUTES = 60
 ATTENDANCE_BREAKS = (30_000, 40_000, 50_000, 60_000)
 ATTENDANCE_BANDS = ("30-40k", "40-50k", "50-60k")
+READING_FEATURES = ("cars", "weekday_name", "month_name", "game_day", "in_play", "loss", "blowout", "attendance")
 _PLAY_SPANS = {"in_play": ("starts_at", "ends_at"), "near_play": ("padded_start", "padded_end")}
 
 
@@ -181,26 +184,44 @@ def traffic_game_cohorts(spark: SparkSession, source: str) -> DataFrame:
     return game_cohorts(parse_readings(lines), checkpoint(parse_games(lines)))
 
 
-def traffic_game_classifier(spark: SparkSession, source: str, output: str | None = None, trees: int = 200) -> DataFrame:
-    """A forest's probability that each reading lies within an hour of a game; reports the five most telling features.
+def _with_model_inputs(readings: DataFrame) -> DataFrame:
+    """Enriched readings with `near_play` as their `label`, calendar names and crowd band as unordered categories."""
+    band = bin_values("attendance", ATTENDANCE_BREAKS, ATTENDANCE_BANDS, closed="left")
+    inputs = {"label": F.expr("int(near_play)"), "attendance_band": band, "attendance": F.expr("nvl(attendance, -1)")}
+    levels = {"weekday_name": WEEKDAYS, "month_name": MONTHS, "attendance_band": ATTENDANCE_BANDS}
+    return with_categories(readings.withColumns(inputs), levels)
 
-    Readings with the same features and label are trained on as one weighted row and scored once, so the forest's
-    work grows with the number of distinct situations rather than with the number of readings.
+
+def traffic_game_classifier(
+    spark: SparkSession, source: str, output: str | None = None, trees: int = 200, depth: int = 8
+) -> DataFrame:
+    """A forest's probability that each reading lies within an hour of a game.
+
+    Reports the five most telling features.
     """
-    features = {
-        "cars": F.col("cars"),
-        "weekday_name": F.weekday(F.col("read_at").cast("date")),
-        "month_name": F.month(F.col("read_at").cast("date")),
-        **{name: F.col(name) for name in ("game_day", "in_play", "loss", "blowout")},
-        "attendance": F.coalesce("attendance", F.lit(-1)),
-    }
-    names, parts = list(features), {"test": 30, "validation": 21, "train": 49}
-    readings = traffic_event_impact(spark, source).withColumns(features)
-    readings = checkpoint(stratified_split(readings, ["site_id", "read_at", "cars"], "near_play", parts, unique=False))
-    situations = readings.groupBy(*names, "near_play").agg(F.expr("count_if(split_name = 'train') AS weight"))
-    situations = spread(checkpoint(with_features(situations, names).withColumn("label", F.col("near_play"))))
-    forest = forest_classifier(trees).fit(situations.where("weight > 0"))
+    parts = {"test": 30, "validation": 21, "train": 49}
+    readings = traffic_event_impact(spark, source)
+    readings = stratified_split(readings, ["site_id", "read_at", "cars"], "near_play", parts, unique=False)
+    readings = with_features(_with_model_inputs(spread(checkpoint(readings))), READING_FEATURES)
+    forest = forest_classifier(trees, depth).fit(readings.where("split_name = 'train'"))
     if output:
-        write_reports(output, top_features=importance_table(spark, forest, names).where("place <= 5"))
-    scored = lookup_join(readings, forest.transform(situations), [*names, "near_play"])
+        write_reports(output, top_features=importance_table(spark, forest, READING_FEATURES).where("place <= 5"))
+    scored = forest.transform(readings)
     return scored.selectExpr("site_id", "read_at", "cars", "near_play", "split_name", "score AS probability")
+
+
+def traffic_feature_elimination(
+    spark: SparkSession, source: str, trees: int = 20, depth: int = 8, folds: int = 10
+) -> DataFrame:
+    """Which sensor, calendar and game features a forest needs to tell game time, for every subset size.
+
+    Each size has its cross-validated accuracy beside the share of the commoner class, which a constant guess reaches.
+    """
+    names = [*READING_FEATURES, "attendance_band"]
+    readings = traffic_event_impact(spark, source)
+    readings = stratified_folds(readings, ["site_id", "read_at", "cars"], "near_play", folds, unique=False)
+    rows = checkpoint(_with_model_inputs(readings).select("label", "fold_no", *names))
+    sizes = recursive_elimination(rows, names, forest_classifier(trees, depth), range(folds), "accuracy")
+    return with_overall(sizes, rows.selectExpr("greatest(avg(label), avg(1 - label)) AS majority_share")).selectExpr(
+        "feature_count", "array_sort(features) AS features", "mean_quality AS cv_accuracy", "majority_share", "chosen"
+    )

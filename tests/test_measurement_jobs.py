@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from sievelab.plans import pixels, shots
-from tests.support import frame, leading_axes, number_lines, read_report, rows, stored, write_files
+from tests.support import frame, leading_axes, number_lines, read_report, rows, stored, write_files, write_table
 
 
 @pytest.fixture(scope="module")
@@ -64,7 +64,35 @@ def test_medoids_do_as_well_as_the_known_materials(spark, data, points, output):
     np.testing.assert_allclose(assigned.distance, distances(assigned.medoid_id.unique()))
     assert assigned.distance.sum() <= 1.02 * distances(typical).sum()
     assert len(read_report(f"{output}/medoids")) == 5
-    assert 0 < float(read_report(f"{output}/silhouette")[0]["average_silhouette"]) < 1
+
+    def width(own: int) -> float:
+        gaps = np.linalg.norm(ratios.to_numpy() - ratios.to_numpy()[own], axis=1)
+        means = np.bincount(numbers, gaps) / (np.bincount(numbers) - (np.arange(5) == numbers[own]))
+        inner, outer = means[numbers[own]], np.delete(means, numbers[own]).min()
+        return (outer - inner) / max(inner, outer)
+
+    numbers = assigned.medoid_id.factorize()[0]
+    reported = float(read_report(f"{output}/silhouette")[0]["average_silhouette"])
+    assert reported == pytest.approx(np.mean([width(own) for own in range(len(ratios))]), abs=0.002)
+
+
+def test_the_forest_names_every_material(spark, data, output):
+    named = frame(shots.shot_material_forest(spark, data, output))
+    materials, probabilities = np.sort(named.material.unique()), np.stack(named.probabilities)
+    np.testing.assert_allclose(probabilities.sum(axis=1), 1)
+    assert (materials[probabilities.argmax(axis=1)] == named.predicted).all()
+    test = named.assign(right=named.material == named.predicted).query("split_name == 'test'")
+    assert 0.8 < test.right.mean() < 0.96 and test.groupby("material").right.mean().min() > 0.55
+    assert float(read_report(f"{output}/test_accuracy")[0]["accuracy"]) == pytest.approx(test.right.mean())
+    assert sum(int(row["row_count"]) for row in read_report(f"{output}/test_confusion")) == len(test)
+    assert len(read_report(f"{output}/importances")) == 5
+
+
+@pytest.mark.parametrize("material, expected", [(None, []), ("chalk", [("chalk", [1.0])])])
+def test_a_forest_of_no_or_one_material(spark, tmp_path, material, expected):
+    records = [(key, 1, material, key, 1, 1, 1, 1) for key in range(12)]
+    named = shots.shot_material_forest(spark, write_table(tmp_path, "shots", shots.SHOT_SCHEMA, records), trees=5)
+    assert rows(named.select("predicted", "probabilities").distinct()) == expected
 
 
 def test_core_shots_are_those_with_enough_neighbours(spark, data, points):

@@ -2,7 +2,18 @@ import numpy as np
 import pytest
 
 from sievelab.plans import passengers
-from tests.support import draw, frame, mean_log_loss, plain_logistic, read_report, roc_area, rows, stored, write_files
+from tests.support import (
+    draw,
+    frame,
+    mean_log_loss,
+    plain_logistic,
+    read_report,
+    roc_area,
+    rows,
+    stored,
+    write_files,
+    write_table,
+)
 
 
 @pytest.fixture(scope="module")
@@ -69,3 +80,36 @@ def test_shuffling_sex_costs_the_most_accuracy(spark, data):
     found = frame(passengers.passenger_permutation_importance(spark, data), "place")
     assert sorted(found.feature_name) == sorted(passengers.BASIC_FEATURES) and found.base_accuracy.nunique() == 1
     assert found.feature_name[0] == "sex" and found.importance[0] > 0.05 and found.base_accuracy[0] > 0.65
+
+
+def test_the_survival_model_weighs_each_of_many_thousand_titles(spark, tmp_path, output):
+    # The people are made up for the test.
+    people = [(key, 1, f"A, T{key}. B", "male", 30, 0, 0, 9, None, "S", key % 2) for key in range(26_000)]
+    source = write_table(tmp_path / "in", "passengers", f"{passengers.PASSENGER_SCHEMA}, survived int", people)
+    training = frame(passengers.passenger_survival_model(spark, source, output, folds=2)).query("split_name == 'train'")
+    titles = [row for row in read_report(f"{output}/weights") if row["feature_name"].startswith("title=")]
+    assert len(titles) == len(training) > 20_000
+    assert training.query("survived == 1").probability.min() > training.query("survived == 0").probability.max()
+
+
+def test_coefficients_equal_plain_fits_under_both_encodings(spark, data, table):
+    people = frame(passengers.passenger_features(spark, data)).merge(table).dropna(subset="survived")
+    measures = {name: people[name] for name in passengers.MEASURES}
+    categories = ("person", "title", "family_size", "deck", "port_filled")
+    codes = {name: people[name].fillna("").factorize(sort=True)[0] for name in categories}
+    levels = passengers.TELLING_LEVELS | {"port_filled": people.port_filled.unique()}
+    indicators = {f"{name}={level}": people[name] == level for name in levels for level in levels[name]}
+    indicators |= {f"decks={deck}": people.decks.str.contains(deck, regex=False) for deck in set("".join(people.decks))}
+    found = frame(passengers.passenger_coefficient_ranking(spark, data), "place")
+    for encoding, columns in {"codes": measures | codes, "indicators": measures | indicators}.items():
+        own = found[found.encoding_name == encoding]
+        design = np.column_stack(list(columns.values())).astype(float)
+        expected = dict(zip(columns, plain_logistic(design, people.survived.to_numpy(), 1.0)[0][1:]))
+        assert dict(zip(own.feature_name, own.coefficient)) == pytest.approx(expected, abs=1e-6)
+        assert own.coefficient.is_monotonic_decreasing and own.cv_accuracy.between(0.65, 0.9).all()
+
+
+def test_more_passengers_narrow_the_gap_to_validation(spark, data):
+    curve = frame(passengers.passenger_learning_curve(spark, data)).pivot(index="train_share", columns="part")
+    gap = curve.mean_accuracy.train - curve.mean_accuracy.validation
+    assert gap[0.25] > gap[1.0] > 0 and curve.mean_accuracy.validation[1.0] > 0.65

@@ -150,11 +150,31 @@ def test_flags_in_a_file_are_recoded_or_refused(spark, tmp_path):
 
 
 def test_the_search_scores_every_setting_on_unseen_students(spark, data):
-    found = frame(retention.student_model_search(spark, data, component_counts=[10], trees=10, folds=2))
-    assert len(found) == 4 and set(found.folds) == {2} and found.mean_auc.between(0.6, 0.9).all()
+    found = frame(retention.student_model_search(spark, data))
+    assert len(found) == 16 and set(found.folds) == {5} and found.mean_auc.between(0.6, 0.9).all()
     assert found.mean_auc[found.is_best].tolist() == [found.mean_auc.max()]
 
 
 def test_every_kernel_beats_chance_on_held_out_students(spark, data):
     found = frame(retention.student_kernel_search(spark, data))
     assert len(found) == 4 and (found.roc_auc > 0.6).all() and found.is_best.sum() == 1
+
+
+def test_every_kind_of_classifier_goes_through_the_search(spark, data):
+    found = frame(retention.student_family_search(spark, data))
+    assert {name.split()[0] for name in found.classifier} == {"logistic", "svm", "boosted", "forest"}
+    assert found.mean_auc.between(0.6, 0.9).all() and found.mean_auc[found.is_best].tolist() == [found.mean_auc.max()]
+
+
+def test_a_class_weight_acts_like_copies_of_the_rows(spark, data, table, output):
+    scored = frame(retention.student_cost_weighted_model(spark, data, output), "student_id")
+    given, balanced = (scored[scored.weighting == name].set_index("student_id") for name in ("given", "balanced"))
+    matrix = frame(students.student_feature_matrix(spark, data)).pivot(index="student_id", columns="feature_name")
+    training = given.query("split_name == 'train'")
+    copies = training.index.repeat(1 + 9 * training.graduated)
+    (intercept, *weights), _ = plain_logistic(matrix.loc[copies].to_numpy(), table.graduated[copies].to_numpy(), 1.0)
+    np.testing.assert_allclose(given.probability, 1 / (1 + np.exp(-intercept - matrix.to_numpy() @ weights)), atol=1e-6)
+    assert balanced.groupby("graduated").class_weight.sum().tolist() == pytest.approx([len(training) / 2] * 2)
+    assert (scored.class_weight.isna() == (scored.split_name == "test")).all()
+    assert all(float(row["roc_auc"]) > 0.7 for row in read_report(f"{output}/test_roc"))
+    assert {row["weighting"] for row in read_report(f"{output}/test_confusion")} == {"given", "balanced"}
