@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from sievelab.functions.expressions import sql_array, sql_name
 from sievelab.functions.hashing import DEFAULT_SEED
 from sievelab.operators.kernels import Kernel, KernelMap, landmark_features
-from sievelab.runtime import NoDataError
+from sievelab.runtime import NoDataError, task_count
 
 # The metadata key for how many unordered levels a column has; on `features`, a list with 0 for each plain number.
 LEVEL_COUNT = "level_count"
 
 _VECTOR = "_vector"
+_FEWEST_ROWS_PER_TASK = 4_096
 
 # PySpark 4.1 mistakes the cached `trees` for a parameter, and so wraps every tree of each new model for Python, at
 # about 8 ms a tree. As an ordinary property it is read only when asked for.
@@ -97,8 +98,11 @@ class Learner:
     classes: int = 2
 
     def fit(self, rows: DataFrame) -> Predictor:
-        if rows.isEmpty():
+        if not (count := rows.count()):
             raise NoDataError("There are no rows to train on.")
+        # Every task keeps sums for every node or weight, which on a few rows costs far more than reading them.
+        if (tasks := 2 ** (count // _FEWEST_ROWS_PER_TASK).bit_length()) < task_count(rows.sparkSession):
+            rows = rows.coalesce(tasks)
         estimator = self.estimator.copy().setFeaturesCol(_VECTOR)
         if "weight" in rows.columns:
             estimator.setWeightCol("weight")

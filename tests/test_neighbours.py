@@ -6,7 +6,7 @@ import pytest
 from sievelab.operators import neighbours
 from sievelab.operators.factorization import implicit_als, recommend
 from sievelab.operators.resampling import synthetic_minority
-from sievelab.runtime import small_table
+from sievelab.runtime import save_step, small_table
 from tests.support import all_distances, frame, point_table, rows
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -96,3 +96,10 @@ def test_item_factors_solve_the_weighted_least_squares_problem(spark, broadcast_
     for item, counts in enumerate(strength.T):
         system = users.T * (1 + counts) @ users + 0.1 * np.count_nonzero(counts) * np.eye(3)
         np.testing.assert_allclose(items[item], np.linalg.solve(system, users.T @ ((1 + counts) * (counts > 0))))
+
+
+def test_a_short_reach_finds_nearly_all_neighbours_in_many_dimensions(spark):
+    points = np.random.default_rng(21).normal(size=(6_000, 24))
+    found = frame(neighbours.knn_join(save_step(point_table(spark, points)), 5, 0.4, cell_size=400), "id", "place")
+    fifth = np.array([np.sort(np.linalg.norm(points - point, axis=1))[5] for point in points[::20]])
+    assert (found.distance.to_numpy().reshape(-1, 5)[::20] <= fifth[:, None] + 1e-12).mean() > 0.9
