@@ -4,6 +4,7 @@ import json
 import re
 from array import array
 from dataclasses import dataclass
+from itertools import pairwise
 from operator import attrgetter
 
 import numpy as np
@@ -17,22 +18,26 @@ from sievelab.llm.words import WordCache
 # Byte-level vocabularies write a printable byte as itself, and the others as the code points from 256 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _SYMBOL_OF_BYTE = {byte: 256 + place for place, byte in enumerate(sorted(set(range(256)) - _PRINTABLE))}
-_SYMBOLS = "".join(chr(_SYMBOL_OF_BYTE.get(byte, byte)) for byte in range(256))
-_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+_SYMBOLS = np.array([_SYMBOL_OF_BYTE.get(byte, byte) for byte in range(256)], "<u4")
+_LATIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
 
 
 def _word_bounds(data: np.ndarray, bounds: np.ndarray, uncut: np.ndarray) -> np.ndarray:
     """Offsets in UTF-8 texts at which a byte-level tokenizer always starts a new token, whatever surrounds them.
 
-    They lie between an ASCII letter and any other ASCII character, and before a space or line feed that follows
-    something visible. Wide white space begins with the byte C2 or E1 to E3, so nothing is cut after those.
+    They lie between a Latin letter and an ASCII character that is none, before a space or line feed that follows
+    something visible, and between such a line feed and a letter. Wide white space begins with the byte C2 or E1 to
+    E3, so nothing is cut after those. The characters that begin with C3 are all letters, except × and ÷.
     """
     letter = (data | 32) - 97 < 26
+    ends_letter = letter.copy()
+    ends_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 32 != 0xB7)
     after_visible = (data[:-1] > 32) & ((data[1:] == 32) | (data[1:] == 10))
     after_visible[1:] &= data[:-2] != 0xC2
     after_visible[2:] &= data[:-3] - 0xE1 > 2
     cuts = np.zeros(len(data) + 1, dtype=bool)
-    cuts[1:-1] = after_visible | (letter[:-1] & ~letter[1:] & (data[1:] < 128))
+    cuts[1:-1] = after_visible | (ends_letter[:-1] & ~letter[1:] & (data[1:] < 128))
+    cuts[2:-1] |= after_visible[:-1] & (data[1:-1] == 10) & (letter[2:] | (data[2:] == 0xC3))
     for row in uncut:
         cuts[bounds[row] : bounds[row + 1]] = False
     cuts[bounds] = True
@@ -56,15 +61,19 @@ class Encoder:
 
     def _encoded(self, words: pa.Array) -> list[bytes]:
         tokenize, id_of, code = self._tokenizer.model.tokenize, attrgetter("id"), self._type.char
-        plain = not any(map(_LATIN_WORD.fullmatch, self._added))
-
-        def ids(word: str) -> array:
-            # A Latin word is never split further, so it can go straight to the merges.
-            if plain and _LATIN_WORD.fullmatch(word):
-                return array(code, map(id_of, tokenize(word.encode().decode("latin-1").translate(_SYMBOLS))))
-            return array(code, self._tokenizer.encode(word, add_special_tokens=False).ids)
-
-        return [ids(word).tobytes() for word in words.view(pa.string()).to_numpy(zero_copy_only=False)]
+        (data, bounds), words = from_binary(words, np.uint8), words.view(pa.string())
+        symbols = _SYMBOLS[data].tobytes().decode("utf-32-le")
+        # A Latin word is never split further, so it can go straight to the merges, unless it may hold an added token.
+        plain = pc.match_substring_regex(words, _LATIN_WORD).to_numpy(zero_copy_only=False)
+        plain = plain & (not any(re.match(_LATIN_WORD, token) for token in self._added))
+
+        def in_full(place: int) -> list[int]:
+            return self._tokenizer.encode(words[place].as_py(), add_special_tokens=False).ids
+
+        return [
+            array(code, map(id_of, tokenize(symbols[start:end])) if direct else in_full(place)).tobytes()
+            for place, (direct, (start, end)) in enumerate(zip(plain.tolist(), pairwise(bounds.tolist())))
+        ]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts, and their bounds."""

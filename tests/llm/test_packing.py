@@ -18,7 +18,7 @@ from sievelab.llm.packing import InvertedIndex, Retrieval, assemble_sequences, p
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import frame, rows, stored
 
-FRAGMENTS = [*"as'Zé1. \n\t\x1c\x85  　 —中😀", "'ll", "  ", " the", "<|endoftext|>"]
+FRAGMENTS = [*"as'ZéÉ×÷1. \n\t\x1c\x85  　 —中😀", "'ll", "  ", " the", ".\n", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
