@@ -7,10 +7,12 @@ class is a connected group of links. Weighting keeps passages that many texts sh
 2. Consistent weighted samples of each text are cut into bands, and texts that agree on a band share a bucket.
 3. Links within a bucket are verified exactly, in tiles of bounded size that give only a spanning forest.
 4. A bucket too large for one tile is cut into slices, each tiled with the bucket's most typical text. Members that
-   link to that text need no further comparison with each other; the others are then tiled with every slice.
+   link to that text need no further comparison with each other. The others are then tiled with the members that
+   they could still link to, judged by the weight that both have in shingles which no other text holds.
 
-No bucket is capped. A group of near copies costs time in proportion to its size. Only texts that share a large
-bucket without linking to its typical text cost more, and that work is spread over tiles as well.
+No bucket is capped. A group of near copies costs time in proportion to its size, and so do pages that fill one
+template with too much of their own to link. Only texts that share a large bucket, do not link to its typical text
+and cannot be ruled out in that way cost more, and that work is spread over tiles as well.
 """
 
 from collections.abc import Iterator
@@ -31,6 +33,8 @@ from sievelab.runtime import release, save_step, short_lived_shuffles
 
 # A text counts as at least this many shingles, which bounds the number of texts in a slice as well as their bytes.
 _LEAST_LOAD = 2**11
+_GRADES = 32
+_SLICE = "pmod(xxhash64(id), slices) AS slice"
 
 
 def _digest(text: Column) -> Column:
@@ -48,19 +52,41 @@ def _exact_copies(texts: DataFrame) -> DataFrame:
     return members
 
 
-def _sliced(seats: DataFrame, slice_load: int, least: int) -> DataFrame:
-    """The `members` of each bucket that has `least` or more, in `slices` of about `slice_load` shingles.
+def _grade(threshold: float) -> Column:
+    """How much of a profile is its own, on a scale where two can only link if they add up to less than `_GRADES`.
 
-    The `pivot` is the bucket's member with the commonest shingles.
+    With private weights of `a` and `b` times their shared ones, two texts are at most 1 / (1 + a + b) similar.
+    """
+    allowance = 1 / threshold - 1 + 1e-6 / threshold**2
+    return F.floor(_GRADES * F.expr("private / (total - private)") / allowance).alias("grade")
+
+
+def _bucket_slices(seats: DataFrame, slice_load: int) -> DataFrame:
+    """The `members` of each bucket that could link to another there, in `slices` of up to about `slice_load` shingles.
+
+    The `pivot` is the bucket's text with the commonest shingles.
     """
     buckets = seats.groupBy("bucket").agg(
         F.count("*").alias("count"),
         F.ceil(F.sum("load") / slice_load).alias("slices"),
         F.min(F.struct("rarity", "id"))["id"].alias("pivot"),
+        F.min("grade").alias("least_grade"),
     )
-    seated = lookup_join(seats, buckets.where(F.col("count") >= least), ["bucket"], "inner")
-    slices = seated.groupBy("bucket", "slices", "pivot", F.pmod(F.xxhash64("id"), F.col("slices")).alias("slice"))
-    return slices.agg(F.collect_list(F.struct("id", "rarity", "load")).alias("members"))
+    seated = lookup_join(seats, buckets.where("count > 1"), ["bucket"], "inner")
+    slices = seated.where(f"grade + least_grade < {_GRADES}").groupBy("bucket", "slices", "pivot", F.expr(_SLICE))
+    return slices.agg(F.collect_list(F.struct("id", "grade", "load")).alias("members"))
+
+
+def _stray_tiles(seats: DataFrame, strays: DataFrame, slice_load: int) -> DataFrame:
+    """Tiles in which each stray, on the `left`, faces all the seats of its bucket that its grade allows."""
+
+    def sliced(rows: DataFrame, side: str) -> DataFrame:
+        groups = rows.groupBy("bucket", "grade").agg(F.ceil(F.sum("load") / slice_load).alias("slices"))
+        slices = lookup_join(rows, groups, ["bucket", "grade"], "inner").groupBy("bucket", "grade", F.expr(_SLICE))
+        return slices.agg(F.collect_list("id").alias(side)).drop("slice")
+
+    visits = strays.withColumn("grade", F.explode(F.expr(f"sequence(0, {_GRADES - 1} - grade)")))
+    return lookup_join(sliced(seats, "right"), sliced(visits, "left"), ["bucket", "grade"], "inner")
 
 
 def _verified(tiles: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
@@ -91,18 +117,17 @@ def _verified(tiles: DataFrame, profiles: DataFrame, threshold: float) -> DataFr
 def _links(profiles: DataFrame, threshold: float, slice_load: int) -> list[DataFrame]:
     """Saved tables of edges that connect exactly the texts that verified links within buckets connect."""
     load = F.greatest("size", F.lit(_LEAST_LOAD)).alias("load")
-    seats = profiles.select("id", "rarity", load, F.explode("buckets").alias("bucket"))
-    slices = save_step(_sliced(seats, slice_load, least=2))
+    seats = profiles.select("id", "rarity", _grade(threshold), load, F.explode("buckets").alias("bucket"))
+    slices = save_step(_bucket_slices(seats, slice_load))
     with_pivot = F.array_union("members.id", F.array("pivot"))
-    edges = [_verified(slices.select(with_pivot.alias("left"), with_pivot.alias("right")), profiles, threshold)]
+    tiles = slices.select(with_pivot.alias("left"), with_pivot.alias("right")).where(F.size("left") > 1)
+    edges = [_verified(tiles, profiles, threshold)]
 
     crowded = slices.where("slices > 1")
     if not crowded.isEmpty():
         seats = crowded.select("bucket", "pivot", F.inline("members")).where("id != pivot")
-        strays = seats.join(edges[0].toDF("id", "pivot"), ["id", "pivot"], "left_anti").drop("pivot")
-        lefts = _sliced(strays, slice_load, least=1).select("bucket", F.col("members.id").alias("left"))
-        rights = crowded.select("bucket", F.col("members.id").alias("right"))
-        edges.append(_verified(lookup_join(rights, lefts, ["bucket"], "inner"), profiles, threshold))
+        strays = seats.join(edges[0].toDF("id", "pivot"), ["id", "pivot"], "left_anti")
+        edges.append(_verified(_stray_tiles(seats, strays, slice_load), profiles, threshold))
     release(slices)
     return edges
 
@@ -126,6 +151,8 @@ def near_duplicate_classes(
     A null text is empty, and a text without words is in a class with its exact copies only. Rows that repeat an id
     are one document, with the text of least SHA-256. Rows without an id and all other columns are ignored.
     """
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1.")
     bound_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), whole_text("text").alias("text"))
     texts = texts.where("id IS NOT NULL")

@@ -21,7 +21,10 @@ from sievelab.llm.words import Words, in_portions, ngrams
 from sievelab.operators.blocks import to_lists
 from sievelab.runtime import task_count
 
-PROFILE = "id long, total double, rarity double, size long, shingles binary, weights binary, buckets array<long>"
+PROFILE = (
+    "id long, total double, private double, rarity double, size long, "
+    "shingles binary, weights binary, buckets array<long>"
+)
 
 
 class _Block:
@@ -69,8 +72,8 @@ def weighted_profiles(
 
     `texts` has `id` and `text`; `members` has each `id`, its `bytes` and the `original` that stands for its text.
     A shingle weighs `occurrences * (1 + ln(distinct texts / distinct texts that hold it))`. Only shingles that
-    another text holds are listed, but `total` includes the rest, and `rarity` is the weight per occurrence. A text
-    whose listed share is below `threshold` cannot reach that similarity with any other, and gets no profile.
+    another text holds are listed. `total` includes the `private` rest, and `rarity` is the weight per occurrence.
+    A text whose listed share is below `threshold` cannot reach that similarity with any other, and gets no profile.
     """
     distinct, size = members.agg(F.count_if(F.expr("id = original")), F.sum(F.col("bytes") + 64)).first()
     block_count = max(math.ceil((size or 0) / block_bytes), min(task_count(texts.sparkSession), distinct), 1)
@@ -115,6 +118,7 @@ def weighted_profiles(
             {
                 "id": block.ids[wanted],
                 "total": total[wanted],
+                "private": private[wanted],
                 "rarity": total[wanted] / length[wanted],
                 "size": np.diff(bounds),
                 "shingles": to_binary(shingles, bounds),

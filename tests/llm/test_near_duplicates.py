@@ -5,14 +5,14 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from sievelab.llm import jobs
+from sievelab.llm import jobs, near_duplicates
 from sievelab.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from sievelab.llm.weighted_minhash import Sampler
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose
 from tests.support import rows, stored
 
 
-def classes_by_all_pairs(texts: dict[int, str]) -> dict[int, int]:
+def classes_by_all_pairs(texts: dict[int, str], threshold: float = 0.8) -> dict[int, int]:
     first_id = {text: key for key, text in sorted(texts.items(), reverse=True)}
     shingles = {}
     for text, key in first_id.items():
@@ -25,7 +25,7 @@ def classes_by_all_pairs(texts: dict[int, str]) -> dict[int, int]:
     classes = {key: key for key in shingles}
     for a, b in combinations(shingles, 2):
         common = sum(min(shingles[a][both], shingles[b][both]) * idf[both] for both in shared[a] & shared[b])
-        if common and common / (totals[a] + totals[b] - common) >= 0.8:
+        if common and common / (totals[a] + totals[b] - common) >= threshold:
             low, high = sorted([classes[a], classes[b]])
             classes = {key: low if value == high else value for key, value in classes.items()}
     return {key: classes[first_id[text]] for key, text in texts.items()}
@@ -55,6 +55,30 @@ def test_crowded_buckets_and_tiny_blocks_lose_no_link(spark, like_a_cluster):
     assert expected[151] == 151 and expected[192] == 180
 
 
+@pytest.mark.parametrize("threshold", [0.8, 0.9])
+def test_templates_filled_to_every_degree_lose_no_link(spark, threshold):
+    templates = [prose(0, 300), edited(prose(0, 300), 0, 6)]
+    texts = {key: f"{templates[key % 2]} {prose(key + 1, 2 + key // 8)}" for key in range(120)}
+    expected = classes_by_all_pairs(texts, threshold)
+    found = near_duplicate_classes(documents(spark, texts.items()), threshold=threshold, slice_load=2**13)
+    assert dict(rows(found.select("doc_id", "class_id"))) == expected
+    assert 10 < len(set(expected.values())) < 110
+
+
+def test_pages_with_too_much_of_their_own_are_never_compared(spark, monkeypatch):
+    verified, tile_counts = near_duplicates._verified, []
+
+    def counting(tiles, *arguments):
+        tile_counts.append(tiles.count())
+        return verified(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    # Any two are about 0.73 similar, so a third of them meet in each band's largest bucket.
+    pages = [(key, f"{prose(0, 200)} k{key} {prose(key + 1, 5)}") for key in range(200)]
+    found = near_duplicate_classes(documents(spark, pages), slice_load=2**13)
+    assert found.where("doc_id != class_id").isEmpty() and tile_counts == [0]
+
+
 def test_the_corpus_gets_the_classes_of_a_comparison_of_all_pairs(spark, data):
     texts = stored(data, "documents").set_index("doc_id").text.fillna("").to_dict()
     assert dict(rows(jobs.duplicate_classes(spark, data).drop("kept"))) == classes_by_all_pairs(texts)
