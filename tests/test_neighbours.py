@@ -36,20 +36,32 @@ def test_nearest_neighbours_are_exact(spark, dimensions, cell_size):
     assert rows(found) == nearest_by_brute_force(points, ids, 5)
 
 
-def test_neighbours_stay_exact_when_boxes_are_sharded(spark, monkeypatch):
+@pytest.mark.parametrize("dimensions", [2, 7])
+def test_neighbours_stay_exact_when_boxes_are_cut_into_parts(spark, monkeypatch, dimensions):
     monkeypatch.setattr(neighbours, "MOST_BOXES", 2)
-    points = awkward_points(2)
+    points = awkward_points(dimensions)
     found = neighbours.knn_join(point_table(spark, points), 3, cell_size=40)
     assert rows(found) == nearest_by_brute_force(points, np.arange(len(points)), 3)
 
 
+def test_parts_of_boxes_stay_small_and_get_only_nearby_probes(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MOST_BOXES", 4)
+    points = save_step(point_table(spark, np.random.default_rng(3).uniform(size=(25_600, 2))))
+    sent = neighbours._Layout(points, 25_600, cell_size=200).dispatch(points, 0.005, 1.0)
+    cells = frame(sent.groupBy("cell", "is_probe").count(), "cell")
+    residents, probes = cells[~cells.is_probe]["count"], cells[cells.is_probe]["count"]
+    assert residents.sum() == 25_600 and residents.max() < 450
+    assert probes.sum() < 1.3 * 25_600
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_few_points_get_all_the_others(spark, count):
     assert neighbours.knn_join(point_table(spark, np.eye(3)[:count]), 5).count() == count * (count - 1)
 
 
-@pytest.mark.parametrize(("dimensions", "radius"), [(2, 0.0), (3, 1.0)])
-def test_distance_join_misses_no_pair(spark, dimensions, radius):
+@pytest.mark.parametrize(("dimensions", "radius", "most_boxes"), [(2, 0.0, 64), (3, 1.0, 64), (3, 1.0, 2)])
+def test_distance_join_misses_no_pair(spark, monkeypatch, dimensions, radius, most_boxes):
+    monkeypatch.setattr(neighbours, "MOST_BOXES", most_boxes)
     points = awkward_points(dimensions)[:400]
     distances = all_distances(points)
     expected = [(a, b, distances[a, b]) for a, b in np.argwhere(np.triu(distances <= radius, 1))]
