@@ -8,18 +8,20 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, combinations_with_replacement, permutations
+from itertools import accumulate, combinations_with_replacement, groupby, permutations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sievelab.functions.hashing import DEFAULT_SEED
 from sievelab.functions.vectors import dot
-from sievelab.operators.blocks import Block, Blocks, map_vectors
+from sievelab.operators.blocks import Block, Blocks, map_vectors, rebatched, to_matrix
 from sievelab.operators.joins import lookup_join
 from sievelab.operators.neighbours import probe_cells
 from sievelab.operators.ordering import range_chunks, top_k
+from sievelab.operators.sampling import sample_vectors
 from sievelab.operators.space import first_per_row
 from sievelab.operators.sparse import BROADCAST_BYTES, SparseMatrix, laid_out
 from sievelab.runtime import collect_bounded, concurrently, release, save_step, small_table, task_count
@@ -27,8 +29,11 @@ from sievelab.runtime import collect_bounded, concurrently, release, save_step,
 SUGGESTION_SCHEMA = "id bigint, suggested_id bigint, score double"
 _SHORTEST_CLASS = -400
 _MOST_CLASSES = 4_096
+_MOST_CONES = 256
 _SUBJECTS_PER_LOT = 50_000
+_SUBJECTS_AT_ONCE = 2_048
 _SLACK = 1e-9
+_ANGLE_SLACK = 1e-6
 
 
 @dataclass(frozen=True)
@@ -125,53 +130,120 @@ def _best_residents(residents: tuple[np.ndarray, np.ndarray], probes: Block, k:
     yield {"id": probes["id"][rows], "suggested_id": ids[columns], "score": scores[rows, columns]}
 
 
-def _on_shelves(candidates: DataFrame, shelf_size: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:
-    """Put the candidates on numbered shelves of about `shelf_size`, the longest vectors first, without a sort.
+def _directions(factors: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(factors, axis=1, keepdims=True)
+    return factors / np.where(lengths > 0, lengths, 1)
 
-    Lengths are grouped in classes a quarter of an octave wide. Also gives each class's greatest possible length,
-    in falling order, and how many shelves the first 0, 1, 2, ... classes take up.
+
+@dataclass(frozen=True)
+class _Cone:
+    """The candidates around one `axis`, in classes of falling length, on the shelves from `first_shelf` on.
+
+    Per class there are its greatest possible length, its widest angle from the axis, and its last shelf. An axis of
+    zeros is at right angles to everything, which rules no direction out.
     """
-    octaves = F.log2(dot("factors", "factors")) / 2
-    classed = candidates.withColumn("class", F.greatest(F.ceil(4 * octaves), F.lit(_SHORTEST_CLASS)))
-    sizes = sorted(collect_bounded(classed.groupBy("class").count(), _MOST_CLASSES, "length classes"), reverse=True)
-    starts = list(accumulate((size for _, size in sizes), initial=0))
-    ranges = [(number, size, start) for (number, size), start in zip(sizes, starts)]
-    classes = small_table(candidates.sparkSession, ranges, "class bigint, size bigint, start bigint")
-    shelved = classed.join(F.broadcast(classes), "class").selectExpr(
-        "id", "factors", f"(start + pmod(xxhash64(id), size)) div {shelf_size} AS shelf"
-    )
-    ceilings = np.array([2.0 ** (number / 4) * (1 + _SLACK) for number, _ in sizes])
-    return shelved, ceilings, -(-np.array(starts) // shelf_size)
+
+    axis: np.ndarray
+    first_shelf: int
+    ceilings: np.ndarray
+    angles: np.ndarray
+    last_shelves: np.ndarray
+
+    def last_needed(self, factors: np.ndarray, floors: np.ndarray) -> np.ndarray:
+        """Per subject, the last shelf on which a candidate could reach its floor; -1 if there is none."""
+        apart = np.arccos(np.clip(_directions(factors) @ self.axis, -1, 1))
+        cosines = np.cos(np.clip(apart[:, None] - self.angles - _ANGLE_SLACK, 0, np.pi / 2))
+        best = np.outer(np.linalg.norm(factors, axis=1), self.ceilings) * cosines
+        return np.where(best >= floors[:, None], self.last_shelves, -1).max(axis=1)
+
+
+def _in_cones(candidates: DataFrame, count: int, bar: float) -> tuple[DataFrame, np.ndarray]:
+    """Add each candidate's `cone` and its `cosine` to that cone's axis, and give the axes, which are a sample.
+
+    Cone 0 has no axis. It takes the candidates whose `square` length reaches the bar, which most subjects need.
+    """
+    axes = _directions(sample_vectors(candidates, "factors", count))
+
+    def nearest_axis(factors: np.ndarray) -> np.ndarray:
+        cosines = _directions(factors) @ axes.T
+        return np.column_stack([cosines.argmax(axis=1) + 1, cosines.max(axis=1)])
+
+    found = F.when(F.col("square") < bar, map_vectors("factors", nearest_axis)).otherwise(F.expr("array(0D, 0D)"))
+    placed = candidates.withColumn("found", found).selectExpr("*", "int(found[0]) AS cone", "found[1] AS cosine")
+    return save_step(placed.drop("found")), np.vstack([np.zeros_like(axes[0]), axes])
+
+
+def _on_shelves(candidates: DataFrame, axes: np.ndarray, shelf_size: int) -> tuple[DataFrame, list[_Cone]]:
+    """Put each cone's candidates on numbered shelves of about `shelf_size`, the longest first, without a sort.
+
+    Lengths are grouped in classes a quarter of an octave wide.
+    """
+    classed = candidates.withColumn("class", F.greatest(F.ceil(2 * F.log2("square")), F.lit(_SHORTEST_CLASS)))
+    groups = classed.groupBy("cone", "class").agg(F.count("*"), F.min("cosine"))
+    groups = sorted(collect_bounded(groups, _MOST_CLASSES * len(axes), "length classes"), reverse=True)
+    cones, spans, shelf = [], [], 0
+    for cone, rows in groupby(groups, lambda row: row.cone):
+        _, numbers, sizes, cosines = zip(*rows)
+        starts = list(accumulate(sizes, initial=shelf * shelf_size))
+        spans += [(cone, *span) for span in zip(numbers, sizes, starts)]
+        ceilings, angles = 2.0 ** (np.array(numbers) / 4) * (1 + _SLACK), np.arccos(np.clip(cosines, -1, 1))
+        cones.append(_Cone(axes[cone], shelf, ceilings, angles, (np.array(starts[1:]) - 1) // shelf_size))
+        shelf = math.ceil(starts[-1] / shelf_size)
+    spans = small_table(candidates.sparkSession, spans, "cone int, class bigint, size bigint, start bigint")
+    shelved = classed.join(F.broadcast(spans), ["cone", "class"])
+    return shelved.selectExpr("id", "factors", f"(start + pmod(xxhash64(id), size)) div {shelf_size} AS shelf"), cones
+
+
+def _shelf_probes(subjects: DataFrame, leaders: np.ndarray, cones: list[_Cone], k: int) -> DataFrame:
+    """Each subject with its `floor`, its k-th score among the `leaders`, once per `shelf` that could match that."""
+    longest = np.linalg.norm(leaders, axis=1).max()
+
+    def planned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rebatched(batches, _SUBJECTS_AT_ONCE):
+            factors, floors = to_matrix(batch["factors"]), np.full(len(batch), -np.inf)
+            if len(leaders) >= k:
+                floors = np.partition(factors @ leaders.T, -k, axis=1)[:, -k]
+                floors = floors - _SLACK * np.linalg.norm(factors, axis=1) * longest
+            for cone in cones:
+                last = cone.last_needed(factors, floors)
+                plan = {"floor": floors, "first": np.full(len(batch), cone.first_shelf), "last": last}
+                yield pa.record_batch({"id": batch["id"], "factors": batch["factors"]} | plan).filter(last >= 0)
+
+    schema = "id bigint, factors array<double>, floor double, first bigint, last bigint"
+    plans = subjects.select(F.col("id").cast("bigint"), "factors").mapInArrow(planned, schema)
+    return plans.select("id", "factors", "floor", F.explode(F.sequence("first", "last")).alias("shelf"))
 
 
 def recommend(subjects: DataFrame, candidates: DataFrame, k: int, shelf_size: int = 2_048) -> DataFrame:
     """Each subject's `k` best-scoring candidates, exactly: `id`, `place`, `suggested_id` and `score`.
 
-    Both tables have `id` and `factors`. A score cannot exceed the product of the two vectors' lengths (Teflioudi et
-    al. 2015). So the shelf of longest candidates gives each subject a floor for its k-th score, and the subject
-    then probes only the shelves whose candidates are long enough to reach that floor.
+    Both tables have `id` and `factors`. A score is the product of two lengths and a cosine, so candidates are shelved
+    by direction and length, which bounds both (Teflioudi et al. 2015; Ram and Gray 2012). The longest candidates,
+    overall and in each direction, give a subject a floor for its k-th score, and the subject then probes only the
+    shelves that could reach that floor.
     """
-    shelved, ceilings, shelves_needed = _on_shelves(candidates, shelf_size)
-    first_shelf = collect_bounded(shelved.where("shelf = 0"), 2 * shelf_size + 100, "candidates on a shelf")
-    leaders = np.array([row.factors for row in first_shelf])
-
-    def floor_and_shelves(factors: np.ndarray) -> np.ndarray:
-        lengths, floor = np.linalg.norm(factors, axis=1), np.full(len(factors), -np.inf)
-        if len(leaders) >= k:
-            floor = np.partition(factors @ leaders.T, -k, axis=1)[:, -k] - _SLACK * lengths * ceilings[0]
-        return np.column_stack([floor, shelves_needed[(np.outer(lengths, ceilings) >= floor[:, None]).sum(axis=1)]])
-
-    # Every subject probes the first shelf, so each shelf is copied into one cell per lot of subjects.
-    lots = max(math.ceil(subjects.count() / _SUBJECTS_PER_LOT), 1)
-    probes = (
-        subjects.select("id", "factors", map_vectors("factors", floor_and_shelves).alias("plan"))
-        .withColumn("shelf", F.expr("explode(sequence(0L, greatest(bigint(plan[1]) - 1, 0)))"))
-        .withColumn("cell", F.col("shelf") * lots + F.pmod(F.xxhash64("id"), lots))
-        .selectExpr("cell", "true AS is_probe", "id", "factors AS point", "plan[0] AS floor")
+    candidates = candidates.select("id", "factors", dot("factors", "factors").alias("square"))
+    longest_first = [F.desc("square"), "id"]
+    leaders = candidates.orderBy(*longest_first).limit(shelf_size).collect()
+    if not leaders:
+        return small_table(subjects.sparkSession, [], "id bigint, place int, suggested_id bigint, score double")
+    # Sorting by direction pays once every cone fills several shelves and serves many subjects.
+    subject_count = subjects.count()
+    if cone_count := min(candidates.count() // (8 * shelf_size), subject_count // 8, _MOST_CONES):
+        candidates, axes = _in_cones(candidates, cone_count, leaders[-1].square)
+        leaders += top_k(candidates.where("cone > 0"), longest_first, k, by=["cone"]).collect()
+    else:
+        candidates, axes = candidates.selectExpr("*", "0 AS cone", "0D AS cosine"), np.zeros_like([leaders[0].factors])
+    shelved, cones = _on_shelves(candidates, axes, shelf_size)
+
+    # Nearly every subject probes the longest candidates, so each shelf is copied into one cell per lot of subjects.
+    lots = max(math.ceil(subject_count / _SUBJECTS_PER_LOT), 1)
+    probes = _shelf_probes(subjects, np.array([row.factors for row in leaders]), cones, k).selectExpr(
+        f"shelf * {lots} + pmod(xxhash64(id), {lots}) AS cell", "true AS is_probe", "id", "factors AS point", "floor"
     )
     copies = f"explode(sequence(shelf * {lots}, (shelf + 1) * {lots} - 1))"
     rows = probes.union(shelved.selectExpr(copies, "false", "id", "factors", "0D"))
-    tasks = min(task_count(rows.sparkSession), max(int(shelves_needed[-1]), 1) * lots)
+    tasks = min(task_count(rows.sparkSession), int(cones[-1].last_shelves[-1] + 1) * lots)
     rows = rows.repartitionById(tasks, (F.col("cell") % tasks).cast("int"))
     search = partial(_best_residents, k=k)
     scored = probe_cells(rows, lambda *residents: residents, search, SUGGESTION_SCHEMA, probes_held=shelf_size)

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from sievelab.operators import neighbours
+from sievelab.operators import factorization, neighbours
 from sievelab.operators.factorization import implicit_als, recommend
 from sievelab.operators.resampling import synthetic_minority
 from sievelab.runtime import save_step, small_table
@@ -95,6 +95,30 @@ def test_recommendations_equal_scoring_every_pair(spark, candidate_count):
     np.testing.assert_allclose(lists.score, np.take_along_axis(scores, best, axis=1).ravel())
 
 
+def test_niche_tastes_probe_only_the_shelves_of_their_direction(spark, monkeypatch):
+    shelf_probes, probe_counts = factorization._shelf_probes, []
+
+    def counting(*arguments):
+        probe_counts.append((probes := shelf_probes(*arguments)).count())
+        return probes
+
+    monkeypatch.setattr(factorization, "_shelf_probes", counting)
+    # The long candidates all share one taste, and no subject has it, so lengths alone rule out none of 400 shelves.
+    random = np.random.default_rng(8)
+    candidates = np.eye(8)[np.arange(4_000) % 8] + random.normal(0, 0.01, (4_000, 8))
+    candidates *= random.uniform(1, 2, (4_000, 1)) * np.where(np.arange(4_000) % 8, 1, 3)[:, None]
+    subjects = np.eye(8)[1 + np.arange(400) % 7] + random.normal(0, 0.01, (400, 8))
+    tables = [point_table(spark, factors).toDF("id", "factors") for factors in (subjects, candidates)]
+    lists = frame(recommend(*tables, k=3, shelf_size=10), "id", "place")
+    assert lists.suggested_id.tolist() == np.argsort(-subjects @ candidates.T, axis=1)[:, :3].ravel().tolist()
+    assert probe_counts[0] < 20 * len(subjects)
+
+
+def test_nothing_is_recommended_without_subjects_or_candidates(spark):
+    some = point_table(spark, np.eye(3)).toDF("id", "factors")
+    assert recommend(some, some.limit(0), k=2).isEmpty() and recommend(some.limit(0), some, k=2).isEmpty()
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
 def test_item_factors_solve_the_weighted_least_squares_problem(spark, broadcast_bytes):
     random = np.random.default_rng(7)
