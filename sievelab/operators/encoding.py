@@ -3,6 +3,8 @@
 The input is an array column `fields`. A feature is a field's number together with its exact text.
 """
 
+from collections.abc import Sequence
+
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from sievelab.functions.expressions import ColumnOrName, as_column, evaluated_on
 from sievelab.functions.hashing import md5_bucket
 from sievelab.operators.joins import lookup_join
 from sievelab.operators.ordering import with_position
+from sievelab.runtime import concurrently, save_step
 
 FEATURE = ("field_no", "field_text")
 
@@ -33,6 +36,24 @@ def level_codes(df: DataFrame, column: str, code: str) -> DataFrame:
     return with_position(df.select(column).distinct(), [column]).select(column, F.col("position").alias(code))
 
 
+def with_codes_and_indicators(df: DataFrame, training: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add each value's `<column>_code` among the sorted levels of `training`, and `indicators` for all the levels.
+
+    A null or unseen value has a null code and no indicator set. The levels stay in tables, so any number will do.
+    """
+
+    def levels_of(name: str) -> tuple[DataFrame, int]:
+        levels = save_step(level_codes(training.where(F.isnotnull(name)), name, f"{name}_code"))
+        return levels.withColumn(f"{name}_code", F.col(f"{name}_code").cast("int")), levels.count()
+
+    parts = []
+    for name, (levels, size) in zip(columns, concurrently(df.sparkSession, levels_of, columns), strict=True):
+        df = lookup_join(df, levels, [name])
+        marked = F.array_insert(F.array_repeat(F.lit(0), size - 1), F.col(f"{name}_code") + 1, 1)
+        parts.append(F.coalesce(marked, F.array_repeat(F.lit(0), size)))
+    return df.withColumn("indicators", F.concat(*parts))
+
+
 def with_feature_values(df: DataFrame, table: DataFrame, *aggregates: Column) -> DataFrame:
     """Look up each row's features in a table keyed by feature, and replace `fields` by aggregates of the matches.
 

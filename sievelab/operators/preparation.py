@@ -9,11 +9,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
-from sievelab.functions.expressions import sql_array, sql_name, sql_value
+from sievelab.functions.expressions import sql_name, sql_value
 from sievelab.functions.numeric import without_nan
 from sievelab.operators.cleaning import columns_of_type
 from sievelab.operators.joins import lookup_join
@@ -123,21 +123,6 @@ class Indicators:
     def names(self) -> list[str]:
         return [f"{name}={level}" for name, levels in self.levels.items() for level in levels]
 
-    def code(self, column: str) -> Column:
-        """The value's position among its column's levels, from 0; null if it is null or unseen."""
-        if not self.levels[column]:
-            return F.lit(None).cast("int")
-        return (F.nullifzero(F.array_position(sql_array(self.levels[column]), F.col(column))) - 1).cast("int")
-
-    def vector(self) -> Column:
-        """All the indicators as one array."""
-
-        def one_hot(code: Column, size: int) -> Column:
-            marked = F.array_insert(F.array_repeat(F.lit(0), size - 1), code + 1, 1)
-            return F.coalesce(marked, F.array_repeat(F.lit(0), size))
-
-        return F.concat(*[one_hot(self.code(name), len(levels)) for name, levels in self.levels.items()])
-
     def transform(self, df: DataFrame) -> DataFrame:
         tests = [f"int({sql_name(name)} <=> {sql_value(v)})" for name, levels in self.levels.items() for v in levels]
         return _project(df, dict(zip(self.names, tests, strict=True)), list(self.levels))

@@ -14,7 +14,7 @@ from sievelab.functions.expressions import sql_value
 from sievelab.functions.numeric import all_finite, finite, logistic, percentage, without_nan
 from sievelab.functions.text import extract_title, token_initials
 from sievelab.operators.cleaning import filter_missing, nullify_sentinels
-from sievelab.operators.encoding import level_codes
+from sievelab.operators.encoding import level_codes, with_codes_and_indicators
 from sievelab.operators.evaluation import accuracy, apply_threshold, at_thresholds, confusion_matrix, roc_summary
 from sievelab.operators.joins import lookup_join
 from sievelab.operators.learners import forest_classifier
@@ -196,9 +196,8 @@ def passenger_features(spark: SparkSession, source: str) -> DataFrame:
 def passenger_encoding(spark: SparkSession, source: str) -> DataFrame:
     """Codes and indicators of sex, port and title, learned on labelled rows so that all rows get the same columns."""
     passengers = load_passengers(spark, source).withColumn("title", extract_title("full_name"))
-    indicators = Indicators.fit(passengers.where(_LABELLED), ["sex", "embarked", "title"])
-    codes = [indicators.code(name).alias(f"{name}_code") for name in indicators.levels]
-    return passengers.select("passenger_id", *codes, indicators.vector().alias("indicators"))
+    coded = with_codes_and_indicators(passengers, passengers.where(_LABELLED), ["sex", "embarked", "title"])
+    return coded.select("passenger_id", "sex_code", "embarked_code", "title_code", "indicators")
 
 
 def passenger_group_statistics(spark: SparkSession, source: str) -> DataFrame:

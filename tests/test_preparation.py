@@ -58,9 +58,15 @@ def test_scalings(spark, method, jointly, expected):
 
 
 def test_codes_of_a_column_without_levels(training):
-    indicators = Indicators.fit(training.where("id = 3"), ["colour", "size"])
-    coded = training.where("id IN (1, 3)").select(*map(indicators.code, indicators.levels), indicators.vector())
-    assert rows(coded) == [(None, None, [0]), (None, 0, [1])]
+    known = training.where("id = 3")
+    coded = encoding.with_codes_and_indicators(training.where("id IN (1, 3)"), known, ["colour", "size"])
+    assert rows(coded.select("colour_code", "size_code", "indicators")) == [(None, None, [0]), (None, 0, [1])]
+
+
+def test_codes_of_more_levels_than_fit_in_columns(spark):
+    names = spark.range(60_000).selectExpr("id", "format_string('%05d', id) AS name")
+    coded = encoding.with_codes_and_indicators(names.where("id = 59990"), names, ["name"]).first()
+    assert coded.name_code == 59_990 and coded.indicators == [0] * 59_990 + [1] + [0] * 9
 
 
 def test_alignment_is_by_name(spark):
