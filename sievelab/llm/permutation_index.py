@@ -4,8 +4,8 @@ Vectors that lie close together see a set of pivots in much the same order. So a
 pivots, nearest first, and is posted under each of them with the pivot's place in that order. A query reads the lists
 of its own nearest pivots, ranks what it finds by Spearman's footrule, and computes true cosines for the best only.
 
-The index is sharded by a hash of the id, so copies of one vector cannot crowd a task. Queries go to every shard in
-blocks, and only each shard's few best answers are shuffled.
+The index is sharded by a hash of the id, so copies of one vector cannot crowd a task. A task takes a block of queries
+through a rack of shards, so a query travels once per rack, and only its few best answers there travel back.
 """
 
 import math
@@ -21,9 +21,12 @@ from sievelab.llm.arrays import bounds_of, from_binary, ranges, run_bounds, to_b
 from sievelab.operators.blocks import to_matrix
 from sievelab.operators.ordering import top_k
 from sievelab.operators.sampling import sample_vectors
-from sievelab.runtime import save_step
+from sievelab.operators.space import first_per_row
+from sievelab.runtime import save_step, task_count
 
 _CELLS_AT_ONCE = 2**17
+_BLOCK_BYTES = 2**25
+_ANSWER = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float64()})
 
 
 def _usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
@@ -106,8 +109,8 @@ def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows["id"].to_numpy(), vectors.reshape(len(rows), -1), permutations.reshape(len(rows), -1)
 
 
-def _answers(queries: pa.Table, shard: pa.Table, pivots: int, k: int, candidates: int) -> Iterator[pa.RecordBatch]:
-    (ids, vectors, permutations), (query_ids, query_vectors, query_permutations) = map(_unpacked, (shard, queries))
+def _answers(queries: tuple, shard: pa.Table, pivots: int, k: int, candidates: int) -> Iterator[pa.RecordBatch]:
+    (ids, vectors, permutations), (query_ids, query_vectors, query_permutations) = _unpacked(shard), queries
     lists, norms = PivotLists(permutations, pivots), _norms(vectors)
     step = max(_CELLS_AT_ONCE // max(len(ids), min(candidates, len(ids)) * vectors.shape[1]), 1)
     for some in (slice(start, start + step) for start in range(0, len(query_ids), step)):
@@ -123,6 +126,19 @@ def _answers(queries: pa.Table, shard: pa.Table, pivots: int, k: int, candidates
         yield pa.record_batch({"query_id": askers, "id": found[real], "score": scores[real]})
 
 
+def _rack_answers(block: pa.Table, rack: pa.Table, pivots: int, k: int, candidates: int) -> pa.Table:
+    """The `k` best answers to each query of a block among those of a rack's shards."""
+    best = _ANSWER.empty_table()
+    if len(block) and len(rack):
+        queries, shards = _unpacked(block), rack["shard"].to_numpy()
+        for shard in np.unique(shards):
+            found = _answers(queries, rack.filter(shards == shard), pivots, k, candidates)
+            best = pa.concat_tables([best, pa.Table.from_batches(found, _ANSWER)])
+            askers, ids, scores = (column.to_numpy() for column in best.columns)
+            best = best.take(first_per_row(askers, k, -scores, ids))
+    return best
+
+
 @dataclass(frozen=True)
 class PermutationIndex:
     """The `pivots` and the saved `entries` of every indexed vector.
@@ -161,28 +177,29 @@ class PermutationIndex:
         depth: int = 128,
         candidates: int = 256,
         shard_size: int = 4096,
-        block_size: int = 16384,
+        block_size: int | None = None,
     ) -> DataFrame:
         """Each query's `k` nearest found: `query_id`, `rank` from 1, `id` and the exact cosine `score`.
 
         A query never finds its own id, and ties go to the smaller id. It reads the lists of its `depth` nearest
         pivots in every shard of about `shard_size` vectors, and the `candidates` best of each are reranked; raise
-        either for more recall. A task holds one shard and about `block_size` queries.
+        either for more recall. A task holds about `block_size` queries, by default 32 MiB of them, and whole shards
+        of up to about as many vectors. Neither that nor the size of the cluster changes the result.
         """
         queries, pivots = _represented(_usable(queries, key, vector), self.pivots, depth), len(self.pivots)
-        counts = {"shard": self.size // shard_size + 1, "block": queries.count() // block_size + 1}
-
-        def tiled(rows: DataFrame, own: str, other: str):
-            rows = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(counts[own])).cast("int"))
-            rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1))))
-            return rows.groupBy("shard", "block")
-
-        def answered(block: pa.Table, shard: pa.Table) -> pa.Table:
-            schema = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float64()})
-            found = _answers(block, shard, pivots, k, candidates) if len(block) and len(shard) else []
-            return pa.Table.from_batches(found, schema).combine_chunks()
-
-        tiles = tiled(queries, "block", "shard").cogroup(tiled(self.entries, "shard", "block"))
+        block_size = block_size or _BLOCK_BYTES // (8 * self.pivots.shape[1] + 2 * depth) + 1
+        shards, blocks = self.size // shard_size + 1, queries.count() // block_size + 1
+        racks = min(max(self.size // block_size + 1, task_count(queries.sparkSession) // blocks), shards)
+
+        def answered(block: pa.Table, rack: pa.Table) -> pa.Table:
+            return _rack_answers(block, rack, pivots, k, candidates)
+
+        asking = queries.selectExpr("*", f"int(pmod(xxhash64(id), {blocks})) AS block")
+        asking = asking.selectExpr("*", f"explode(sequence(0, {racks - 1})) AS rack")
+        indexed = self.entries.selectExpr("*", f"pmod(xxhash64(id), {shards}) AS shard")
+        indexed = indexed.selectExpr("*", f"int(shard % {racks}) AS rack")
+        indexed = indexed.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block")
+        tiles = asking.groupBy("rack", "block").cogroup(indexed.groupBy("rack", "block"))
         answers = tiles.applyInArrow(answered, "query_id long, id long, score double")
         nearest = top_k(answers, [F.desc("score"), "id"], k, by=["query_id"])
         return nearest.select("query_id", F.col("place").alias("rank"), "id", "score")

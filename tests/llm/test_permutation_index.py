@@ -40,6 +40,14 @@ def test_recall_over_many_shards_and_blocks_without_structure_to_help(spark):
     assert len(found) == 600 and measured >= 0.9 and index.recall(queries, "id", "point", 5) == pytest.approx(measured)
 
 
+def test_the_result_does_not_depend_on_how_shards_share_tasks(spark):
+    table = save_step(point_table(spark, np.random.default_rng(3).normal(size=(2_000, 16))))
+    index, queries = PermutationIndex.build(table, "id", "point", pivots=64, depth=4), table.where("id % 20 = 0")
+    options = {"depth": 4, "candidates": 5, "shard_size": 50}
+    together, apart = (index.search(queries, "id", "point", 5, block_size=size, **options) for size in (None, 40))
+    assert rows(together) == rows(apart)
+
+
 def test_among_many_copies_the_smallest_ids_win(spark):
     vectors = np.random.default_rng(2).normal(size=(900, 8))
     vectors[::3] = vectors[0]
