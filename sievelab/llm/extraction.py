@@ -1,13 +1,15 @@
 """The main text of web pages, by scoring the tree of each page.
 
-Page furniture is set aside by tag and name. Every remaining paragraph earns points for its length and its commas
-and passes them up to the containers around it, fewer at each level. A container's points are discounted by the
-share of its text that lies in links. The best container is kept, with those of its siblings that continue it.
+Page furniture is set aside by tag and name, and threads of comments by their shape too. Every remaining paragraph
+earns points for its length and its commas and passes them up to the containers around it, fewer at each level. A
+container's points are discounted by the share of its text that lies in links. The best container is kept, with its
+headline and those of its siblings that continue it.
 """
 
+import re
 from collections import Counter
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Iterable, Iterator
+from itertools import islice, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,6 +20,7 @@ from sievelab.llm.tasks import whole_text, with_computed
 
 LEVEL_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 SHORTEST_PARAGRAPH = 25
+SHORTEST_BODY = 80
 ARTICLE_BONUS = 2.0
 HEADLINE_BONUS = 2.0
 SIBLING_SHARE = 0.2
@@ -25,6 +28,8 @@ MAX_SIBLING_LINK_DENSITY = 0.25
 MAX_LINK_DENSITY = 0.5
 
 _MOST_ANCESTORS = 32
+_MOST_WRAPPERS = 3
+_COMMENTS_HEADING = re.compile(r"(?:\d+ )?(?:reader |user )?(?:comments?|replies|responses)(?: \(\d+\))?:?", re.I)
 
 
 def _lineage(element: Element | None) -> Iterator[Element]:
@@ -33,6 +38,14 @@ def _lineage(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
+def _holders(elements: Iterable[Element]) -> set[Element]:
+    """The elements with all their ancestors, each visited once."""
+    found = set()
+    for element in elements:
+        found.update(list(takewhile(lambda holder: holder not in found, _lineage(element))))
+    return found
+
+
 def _first(elements: list[Element], tag: str) -> Element | None:
     return next((element for element in elements if element.tag == tag), None)
 
@@ -51,6 +64,48 @@ def _clear_wrappers(elements: list[Element], blocks: list[Block]) -> None:
                 is_wrapper = 2 * plain[element] > plain[elements[0]] and (tag == "main" or element.tag not in LANDMARKS)
                 if is_wrapper and element.role in ("furniture", "header"):
                     element.role = ""
+    child_roles = {(element.parent, element.role) for element in elements}
+    for element in elements:
+        if "sidebar" in element.classes and 2 * plain[element] > plain[elements[0]] and element.role == "furniture":
+            if element.tag not in LANDMARKS and {(element, "article"), (element, "furniture")} <= child_roles:
+                element.role = ""
+
+
+def _mark_headed_threads(elements: list[Element], blocks: list[Block]) -> None:
+    """A container that opens with a heading such as "Comments" is furniture if that counts them, or entries follow.
+
+    A section of an article that is about comments has neither a count nor a container for each paragraph.
+    """
+    headings = [block for block in blocks if block.element.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(block.text)]
+    if not headings:
+        return
+    first_blocks = {}
+    for block in blocks:
+        for element in takewhile(lambda element: element not in first_blocks, _lineage(block.element)):
+            first_blocks[element] = block
+    with_prose = {element.parent for element in elements if element.tag == "p"}
+    with_headline = _holders(block.element for block in blocks if block.element.tag == "h1")
+    for heading in headings:
+        thread, counted = heading.element.parent, any(map(str.isdigit, heading.text))
+        if first_blocks[thread] is heading and thread.parent and thread not in with_headline:
+            if counted or thread not in with_prose:
+                thread.role = "furniture"
+
+
+def _mark_other_articles(elements: list[Element], blocks: list[Block]) -> None:
+    """Where one `article` has the headline and a body, all others but its siblings are comments or teasers."""
+    owners = {None: None}
+    for element in elements:
+        owners[element] = element if element.tag == "article" else owners[element.parent]
+    main = next(filter(None, (owners[block.element] for block in blocks if block.element.tag == "h1")), None)
+    body = (block.text for block in blocks if owners[block.element] is main and block.element.tag not in HEADINGS)
+    if main and sum(map(len, body)) >= SHORTEST_BODY:
+        around = set(_lineage(main))
+        others = [element for element in elements if element.tag == "article" and element not in around]
+        for element in others:
+            # A single article directly inside the main one is more likely its body than a comment.
+            if element.parent is not main.parent and (len(others) > 1 or element.parent is not main):
+                element.role = "furniture"
 
 
 def _outside_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
@@ -73,6 +128,16 @@ def paragraph_points(text: str) -> float:
     return (1 + commas + min(len(text) / 100, 3)) * min(len(text) / SHORTEST_PARAGRAPH, 1) ** 2
 
 
+def _headline(blocks: list[Block]) -> Element | None:
+    return next((block.element for block in blocks if block.element.tag == "h1"), None)
+
+
+def _around(headline: Element | None) -> set[Element]:
+    """What wraps a headline and its byline, and the first element that holds more than those, short of the page."""
+    holders = (element.parent for element in _lineage(headline) if element.blocks <= 2)
+    return {holder for holder in holders if holder and holder.parent}
+
+
 def _score(elements: list[Element], blocks: list[Block]) -> None:
     for block in blocks:
         block.element.blocks += 1
@@ -90,9 +155,7 @@ def _score(elements: list[Element], blocks: list[Block]) -> None:
                 element.own_points += 0 if level else points
                 # A plain container around one paragraph is only its wrapping, not a level.
                 level += element.blocks > 1 or element.role == "article"
-    headline = next((block.element for block in blocks if block.element.tag == "h1"), None)
-    # The headline favours what wraps it and its byline, and the first element that holds more than those.
-    around_headline = {element.parent for element in _lineage(headline) if element.blocks <= 2} - {elements[0]}
+    around_headline = _around(_headline(blocks))
     for element in elements:
         element.points *= 1 - element.link_density
         element.points *= ARTICLE_BONUS if element.role == "article" else 1
@@ -112,22 +175,47 @@ def _continues(sibling: Element, best: Element) -> bool:
     return (strong and best.role in ("", sibling.role)) or (alike and bool(best.classes or best.tag == "section"))
 
 
+def _wrapped_alike(elements: list[Element], best: Element) -> Iterator[Element]:
+    """Strong containers that would be the best one's like-named siblings if each did not have the same wrappers."""
+
+    def wrapping(element: Element) -> tuple:
+        names = [(element.tag, element.classes)]
+        while len(names) <= _MOST_WRAPPERS and element.parent and element.parent.blocks == element.blocks:
+            element = element.parent
+            names.append((element.tag, element.classes))
+        return element.parent, names
+
+    if best.classes and best.tag not in ("article", "main"):
+        wanted = wrapping(best)
+        for element in elements:
+            if element.classes == best.classes and element.own_points >= SIBLING_SHARE * best.own_points:
+                if element.link_density <= MAX_SIBLING_LINK_DENSITY and wrapping(element) == wanted:
+                    yield element
+
+
 def main_text(html: str) -> str:
     """The blocks of a page's article in page order, one per line, with references decoded and spaces collapsed."""
     elements, blocks = read_page(html)
     _clear_wrappers(elements, blocks)
+    _mark_headed_threads(elements, blocks)
+    _mark_other_articles(elements, _outside_furniture(elements, blocks))
     blocks = _outside_furniture(elements, blocks)
     _score(elements, blocks)
     best = max(elements, key=lambda element: element.points)
     best = next((element for element in _lineage(best) if element.tag == "article"), best)
-    if best.link_density > MAX_LINK_DENSITY and best.role != "article" and best.characters - best.linked < 80:
+    if best.link_density > MAX_LINK_DENSITY and best.role != "article" and best.characters - best.linked < SHORTEST_BODY:
         return ""
 
     kept = {best} | {element for element in elements if element.parent is best.parent and _continues(element, best)}
+    kept.update(_wrapped_alike(elements, best))
     for element in elements:
         is_group = element.tag in ("div", "ol", "section", "ul")
         if element.parent in kept and not (is_group and element.link_density > MAX_LINK_DENSITY):
             kept.add(element)
+    headline = _headline(blocks)
+    if not _around(headline).isdisjoint(_lineage(best)) and not any(element.tag == "h1" for element in kept):
+        if headline.link_density <= MAX_LINK_DENSITY:
+            kept.add(headline)
     return "\n".join(block.text for block in blocks if block.element in kept)
 
 

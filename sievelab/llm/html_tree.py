@@ -88,6 +88,9 @@ def _described(tag: str, attributes: str) -> tuple[str, str]:
     # A heading's id is usually made from its words, which say nothing about its role.
     own_id = "" if tag in HEADINGS else values.get("id", "")
     names = [classes, own_id, values.get("role", ""), values.get("itemprop", "")]
+    # A short label names a region, whereas a longer one is a title.
+    if tag in ("div", "section") and len(values.get("aria-label", "").split()) in (1, 2):
+        names.append(values["aria-label"])
     words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTION.sub("", " ".join(names)))}
     if words & _FURNITURE_WORDS or tag == "form" or tag in LANDMARKS - {"header"}:
         return classes, "furniture"

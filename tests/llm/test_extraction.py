@@ -19,7 +19,10 @@ BODY = "".join(f"<p>{text}</p>" for text in TEXTS)
 LINKS = "".join(f'<li><a href="/{seed}">{prose(seed, 8)}</a>' for seed in range(10, 20))
 CHATTER = "".join(f"<div><b>Reader</b><p>{prose(seed, 40)}, well, yes, no.</p></div>" for seed in range(20, 32))
 NOTE = f"<p>{prose(40, 15)}</p>"
+ENTRIES = CHATTER.replace("div>", "article>")
+HALVES = f"<p>{A}<p>{B}<p>{C}", f"<p>{D}"
 FRAGMENTS = [*"<>/='\"&# x", "<p>", "</p>", "<td>", "<a href>", "</a>", "<div", "</div>", "<svg>"]
+FRAGMENTS += ["<h1>", "</h1>", "<h2>Comments</h2>", "<article>", "</article>", "<div class=sidebar>", "<div class=x>"]
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1>{NOTE}</header><nav>{LINKS}</nav><article>{BODY}</article><aside>{CHATTER}",
@@ -31,9 +34,24 @@ LAYOUTS = {
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{'<br><br>'.join(TEXTS)}<tr><td>Small print</table>",
     "divs as paragraphs": f"<div>{''.join(f'<div><div>{text}</div></div>' for text in TEXTS)}</div><div>Print</div>",
     "wrapped": f'<form><div class="sidebar-layout"><article class="tag-social">{BODY}</article></div></form>',
+    "wrapped with a sidebar": f'<div class="sidebar-left"><div id="content">{BODY}</div><aside>{NOTE}</aside></div>',
+    "split and wrapped": "".join(f'<div class="row"><div class="text">{half}</div></div>' for half in HALVES),
+    "labelled regions": f'<main>{BODY}<section aria-label="Comments">{NOTE}</section><div aria-label=Advert>{NOTE}',
+    "labelled by its title": f'<section aria-label="How to share a menu">{BODY}</section>',
+    "counted comments": f"<div>{BODY}<div><h3>12 comments</h3>{NOTE * 12}</div></div>",
+    "headed comments": f"<div>{BODY}<section><h2>Comments</h2>{CHATTER}</section></div>",
     "unclosed": f'<head><title>No</title><DIV title="a > b"><P><b>{A}<P>{B}</b><p><i>{C}<p>{D}<a href="cut',
     "scripts": f'<script>x="<p>{A}</p>"</script><!-- {NOTE} --><div>{BODY}<style>p{{}}</style></div><script>{NOTE}',
 }
+HEADED_LAYOUTS = {
+    "beside a longer thread": f"<div><div><h1>Title</h1>{BODY}</div><div>{CHATTER}</div></div>",
+    "comments as articles": f"<main><article><h1>Title</h1>{BODY}</article><section>{ENTRIES}</section></main>",
+    "comments as inner articles": f"<article><h1>Title</h1>{BODY}<section>{ENTRIES}</section></article>",
+    "body as an inner article": f"<article><h1>Title</h1><p>{A}<article><p>{B}<p>{C}<p>{D}</article></article>",
+    "above a wrapped body": f"<div><h1>Title</h1><div><div>{BODY}</div></div></div>",
+    "above the article": f"<main><h1>Title</h1><div><div><article>{BODY}</article></div></div></main>",
+    "below the name of the site": f"<div><h1>Site</h1><div><div><article><h1>Title</h1>{BODY}</article></div></div>",
+}
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -50,15 +68,24 @@ def test_short_blocks_links_and_references_inside_the_article_stay():
     assert main_text(page).split("\n") == expected
 
 
-def test_a_headline_marks_the_article_beside_a_longer_nameless_thread():
-    assert main_text(f"<div><div><h1>Title</h1>{BODY}</div><div>{CHATTER}</div></div>").split("\n") == ["Title", *TEXTS]
+@pytest.mark.parametrize("layout", HEADED_LAYOUTS)
+def test_the_headline_stays_with_its_article(layout):
+    assert main_text(HEADED_LAYOUTS[layout]).split("\n") == ["Title", *TEXTS]
+
+
+def test_a_section_about_comments_is_part_of_the_article():
+    page = f"<article><p>{A}<p>{B}<section><h2>Comments</h2><p>{C}<p>{D}</section></article>"
+    assert main_text(page).split("\n") == [A, B, "Comments", C, D]
 
 
 def test_a_page_of_links_has_no_article():
     assert main_text(f"<div><ul>{LINKS}</ul></div><footer>{NOTE}</footer>") == ""
 
 
-@pytest.mark.parametrize("unit", ["<div>x ", "<b>", "<a href=x>", "<", "<x a='", "<!--", "</p>", "<p><b>y", "&#1", "9"])
+@pytest.mark.parametrize(
+    "unit",
+    ["<div>x ", "<b>", "<a href=x>", "<", "<x a='", "<!--", "</p>", "<p><b>y", "&#1", "9", "<article><h1>2 replies"],
+)
 def test_hostile_markup_takes_linear_time(unit):
     assert main_text(f"<article><p>{A}</p></article><aside>&#{unit * 50_000}") == A
 
