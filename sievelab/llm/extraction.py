@@ -203,7 +203,8 @@ def main_text(html: str) -> str:
     _score(elements, blocks)
     best = max(elements, key=lambda element: element.points)
     best = next((element for element in _lineage(best) if element.tag == "article"), best)
-    if best.link_density > MAX_LINK_DENSITY and best.role != "article" and best.characters - best.linked < SHORTEST_BODY:
+    only_links = best.link_density > MAX_LINK_DENSITY and best.characters - best.linked < SHORTEST_BODY
+    if only_links and best.role != "article":
         return ""
 
     kept = {best} | {element for element in elements if element.parent is best.parent and _continues(element, best)}
