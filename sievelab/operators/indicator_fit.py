@@ -1,4 +1,4 @@
-"""Fitting L2 logistic regression on rows of a 0/1 `label` and the `indices` of the indicators that are set.
+"""L2 logistic regression on rows of a 0/1 `label` and the `indices` of the indicators that are set.
 
 The rows are packed into blocks once and then stay where they are. One optimiser runs at every size. Only the weights'
 home differs: one vector that is sent to all blocks, or a table of shards from which each block gets just the weights
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sievelab.operators.blocks import Block, Blocks, rebatched
+from sievelab.operators.joins import lookup_join
 from sievelab.operators.quasi_newton import minimise
 from sievelab.runtime import checkpoint, pinned, release, save_step
 
@@ -160,3 +161,40 @@ def fit_indicators(
         fitted = _fit_as_table(examples, width + 1, _Objective(count, strength), iterations, shard_size)
     fitted = save_step(fitted.selectExpr("feature - 1 AS feature_index", "weight"))
     return fitted.where("feature_index >= 0"), fitted.where("feature_index < 0").first().weight
+
+
+def in_row_blocks(encoded: DataFrame) -> DataFrame:
+    """A checkpoint of the rows, each with a `_block` that it shares with a bounded run of its partition."""
+    return checkpoint(encoded.withColumn("_block", F.expr(f"monotonically_increasing_id() div {_ROWS_PER_BLOCK}")))
+
+
+def _row_sums(indices: pa.Array, terms: np.ndarray) -> pa.Array:
+    ends = indices.value_lengths().to_numpy().cumsum()
+    return pa.array(np.diff(np.append(0, terms.cumsum())[ends], prepend=0), pa.int64())
+
+
+def with_tick_sums(blocks: DataFrame, ticks: DataFrame, width: int, vector_limit: int) -> DataFrame:
+    """Replace the `indices` of rows from `in_row_blocks` by the sum of their features' whole-number `ticks`.
+
+    `ticks` has a row for every `feature_index` below `width`. Up to `vector_limit` of them go to all tasks as one
+    vector. Beyond that a block gets each feature that it uses once, however many of its rows hold it.
+    """
+    if width <= vector_limit:
+        vector = ticks.toArrow().sort_by("feature_index")["ticks"].to_numpy()
+
+        @F.arrow_udf("bigint")
+        def looked_up(indices: pa.Array) -> pa.Array:
+            return _row_sums(indices, vector[indices.flatten().to_numpy()])
+
+        return blocks.withColumn("ticks", looked_up("indices")).drop("indices", "_block")
+
+    def summed(rows: pa.Table, sent: pa.Table) -> pa.Table:
+        indices, sent = rows["indices"].combine_chunks(), sent.sort_by("feature_index")
+        places = np.searchsorted(sent["feature_index"].to_numpy(), indices.flatten().to_numpy())
+        sums = _row_sums(indices, sent["ticks"].to_numpy()[places])
+        return rows.drop_columns(["indices", "_block"]).append_column("ticks", sums)
+
+    needs = blocks.select("_block", F.explode("indices").alias("feature_index")).distinct()
+    sent = lookup_join(needs, ticks, ["feature_index"], "inner").withColumnRenamed("_block", "asker")
+    schema = blocks.drop("indices", "_block").withColumn("ticks", F.lit(None).cast("bigint")).schema
+    return blocks.groupBy("_block").cogroup(sent.groupBy("asker")).applyInArrow(summed, schema)

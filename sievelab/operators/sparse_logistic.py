@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from sievelab.functions.expressions import ColumnOrName
 from sievelab.functions.numeric import logistic
 from sievelab.operators import encoding
-from sievelab.operators.indicator_fit import fit_indicators
+from sievelab.operators.indicator_fit import fit_indicators, in_row_blocks, with_tick_sums
 from sievelab.runtime import checkpoint
 from sievelab.sources.stages import load_document, save_document
 
 # MLlib sends the whole weight vector to every executor on each step; this many weights make 128 MiB.
 MOST_BROADCAST_WEIGHTS = 2**24
+VECTOR_LIMIT = 2**19
+SHARD_SIZE = 2**15
 _TICKS = 2.0**40
 
 
@@ -24,8 +26,6 @@ def _fit_vector(
     rows: DataFrame, indices: ColumnOrName, values: ColumnOrName, width: int, strength: float, iterations: int
 ) -> tuple[np.ndarray, float]:
     """Weights and intercept that minimise mean log loss plus `strength` / 2 times the squared, unscaled weights."""
-    if width > MOST_BROADCAST_WEIGHTS:
-        raise ValueError(f"A weight vector holds at most {MOST_BROADCAST_WEIGHTS:,} features.")
     vectors = checkpoint(encoding.with_sparse_vector(rows, indices, values, width, keep=["label"]).hint("rebalance"))
     if vectors.isEmpty():
         return np.zeros(width), 0.0
@@ -42,7 +42,12 @@ class HashedModel:
     intercept: float
 
     @classmethod
-    def fit(cls, hashed: DataFrame, width: int, strength: float, iterations: int) -> "HashedModel":
+    def fit(
+        cls, hashed: DataFrame, width: int, strength: float, iterations: int, max_width: int = MOST_BROADCAST_WEIGHTS
+    ) -> "HashedModel":
+        """Fit by at most `iterations` steps of L-BFGS. A `width` above `max_width` is an error."""
+        if width > max_width:
+            raise ValueError(f"A weight vector holds at most {max_width:,} features.")
         return cls(*_fit_vector(hashed, "buckets", "bucket_counts", width, strength, iterations))
 
     def probability(self) -> Column:
@@ -57,6 +62,11 @@ class HashedModel:
         return logistic(weighted_sum("buckets", "bucket_counts") + self.intercept)
 
 
+def _ticks() -> Column:
+    """`weight` as a whole number. Those add up alike in any order, so equal rows get exactly equal probabilities."""
+    return F.rint(F.col("weight") * _TICKS).cast("bigint").alias("ticks")
+
+
 @dataclass(frozen=True)
 class OneHotModel:
     """A table with a `weight` per training feature. Scoring is a join, and unseen features count for nothing."""
@@ -66,7 +76,12 @@ class OneHotModel:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, strength: float, iterations: int, vector_limit: int = 2**19, shard_size: int = 2**15
+        cls,
+        rows: DataFrame,
+        strength: float,
+        iterations: int,
+        vector_limit: int = VECTOR_LIMIT,
+        shard_size: int = SHARD_SIZE,
     ) -> "OneHotModel":
         """Fit by at most `iterations` steps of L-BFGS on rows of `label`, `fields` and columns that identify a row.
 
@@ -77,10 +92,28 @@ class OneHotModel:
         weights, intercept = fit_indicators(encoded, width, strength, iterations, vector_limit, shard_size)
         return cls(dictionary.join(weights, "feature_index"), intercept)
 
+    @classmethod
+    def fit_transform(
+        cls,
+        rows: DataFrame,
+        training: Column | str,
+        strength: float,
+        iterations: int,
+        vector_limit: int = VECTOR_LIMIT,
+        shard_size: int = SHARD_SIZE,
+    ) -> tuple["OneHotModel", DataFrame]:
+        """`fit` on the rows that meet the condition `training` and `transform` all, joining their fields only once."""
+        dictionary = checkpoint(encoding.one_hot_dictionary(rows.where(training)))
+        blocks, width = in_row_blocks(encoding.one_hot_encode(rows, dictionary).drop("unseen")), dictionary.count()
+        examples = blocks.where(training)
+        weights, intercept = fit_indicators(examples, width, strength, iterations, vector_limit, shard_size)
+        sums = with_tick_sums(blocks, weights.select("feature_index", _ticks()), width, vector_limit)
+        scored = sums.withColumn("probability", logistic(F.col("ticks") / _TICKS + intercept)).drop("ticks")
+        return cls(dictionary.join(weights, "feature_index"), intercept), scored
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Replace `fields` by the `probability` of label 1. The other columns must identify a row."""
-        # Whole numbers add up to the same in any order, so equal rows get exactly equal probabilities.
-        ticks = self.weights.select(*encoding.FEATURE, F.rint(F.col("weight") * _TICKS).cast("bigint").alias("ticks"))
+        ticks = self.weights.select(*encoding.FEATURE, _ticks())
         margin = F.zeroifnull(F.sum("ticks")) / _TICKS + self.intercept
         return encoding.with_feature_values(rows, ticks, logistic(margin).alias("probability"))
 

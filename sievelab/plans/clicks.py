@@ -71,8 +71,8 @@ def click_model_onehot(
     """
     log = load_log(spark, source)
     impressions = checkpoint(split_impressions(log))
-    model = OneHotModel.fit(impressions.where(_TRAINING), strength, iterations)
-    scored = _with_baseline(model.transform(impressions), impressions)
+    model, scored = OneHotModel.fit_transform(impressions, _TRAINING, strength, iterations)
+    scored = _with_baseline(scored, impressions)
     if output:
         scored = checkpoint(scored)
         model.save(f"{output}/model")

@@ -77,6 +77,15 @@ def test_indicator_weights_reach_the_optimum_as_a_vector_and_as_a_table(examples
         np.testing.assert_allclose(scores, 1 / (1 + np.exp(-intercept - design @ weights)), atol=1e-4)
 
 
+@pytest.mark.parametrize(("limit", "training"), [(1_000, "fold_no > 0"), (0, "fold_no > 0"), (1_000, "false")])
+def test_rows_scored_with_the_fit_equal_rows_scored_afterwards(examples, like_a_cluster, limit, training):
+    fields = "CASE id WHEN 0 THEN null WHEN 3 THEN array('new') ELSE array(string(sign(weak)), string(id % 30)) END"
+    table = examples.selectExpr("id", "fold_no", "label", f"{fields} AS fields")
+    model, scored = OneHotModel.fit_transform(table, training, 0.05, 2, limit, shard_size=8)
+    assert scored.columns == ["id", "fold_no", "label", "probability"]
+    assert rows(scored) == rows(model.transform(table))
+
+
 def test_levels_and_row_weights_act_like_indicators_and_copies(examples, planted):
     problem = Problem(range(3), 2.0, lambda block: 1 + 2 * block["label"])
     model = fit_logistic(Blocks(examples.withColumn("level", examples.id % 6 - 1)), 3, {0: problem}, levels=5)[0]
