@@ -22,10 +22,15 @@ class NaiveBayes:
     log_weights: np.ndarray
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str], label: str, smoothing: float = 1.0) -> "NaiveBayes":
-        """Learn from non-negative `columns`, adding `smoothing` to every class count and every column sum."""
+    def fit(
+        cls, df: DataFrame, columns: Sequence[str], label: str, smoothing: float = 1.0, max_classes: int = MOST_CLASSES
+    ) -> "NaiveBayes":
+        """Learn from non-negative `columns`, adding `smoothing` to every class count and every column sum.
+
+        More than `max_classes` labels are an error.
+        """
         totals = df.groupBy(label).agg(F.count("*"), *map(F.sum, columns))
-        rows = sorted(collect_bounded(totals, MOST_CLASSES, "classes"))
+        rows = sorted(collect_bounded(totals, max_classes, "classes"))
         smoothed = np.array([row[1:] for row in rows], dtype=float).reshape(len(rows), 1 + len(columns)) + smoothing
         counts, sums = smoothed[:, 0], smoothed[:, 1:]
         log_weights = np.log(sums / sums.sum(axis=1, keepdims=True))

@@ -60,14 +60,17 @@ def nearest_centre(centres: np.ndarray) -> Column:
     )
 
 
-def seeded_kmeans(points: DataFrame, seed_class: str, dimensions: int, most_passes: int = 100) -> DataFrame:
+def seeded_kmeans(
+    points: DataFrame, seed_class: str, dimensions: int, most_passes: int = 100, max_classes: int = MOST_CENTRES
+) -> DataFrame:
     """k-means started from the mean of each known class, until no point changes cluster.
 
     Adds `cluster_name`, the class that the cluster grew from (the smallest on a tie), and its final `centre`.
+    More than `max_classes` classes are an error.
     """
     means = F.array(*[F.avg(F.col("point")[axis]) for axis in range(dimensions)])
     classes = points.where(F.isnotnull(seed_class)).groupBy(seed_class).agg(means)
-    seeds = sorted(collect_bounded(classes, MOST_CENTRES, "classes to start clusters from"))
+    seeds = sorted(collect_bounded(classes, max_classes, "classes to start clusters from"))
     if not seeds:
         return points.where(F.lit(False)).withColumns({"cluster_name": F.col(seed_class), "centre": F.col("point")})
 

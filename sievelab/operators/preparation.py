@@ -110,12 +110,14 @@ class Indicators:
     levels: dict[str, list]
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str], drop_first: bool = False) -> "Indicators":
-        """Learn each column's sorted levels, without the smallest if `drop_first`."""
+    def fit(
+        cls, df: DataFrame, columns: Sequence[str], drop_first: bool = False, max_levels: int = MOST_DENSE_LEVELS
+    ) -> "Indicators":
+        """Learn each column's sorted levels, without the smallest if `drop_first`. Over `max_levels` are an error."""
         if not columns:
             return cls({})
         distinct = df.groupingSets([[name] for name in columns], *columns).agg(F.count("*"))
-        rows = collect_bounded(distinct, MOST_DENSE_LEVELS, "levels; use the sparse encoders for such columns")
+        rows = collect_bounded(distinct, max_levels, "levels; use the sparse encoders for such columns")
         levels = {name: sorted({row[name] for row in rows} - {None}) for name in columns}
         return cls({name: found[1:] if drop_first else found for name, found in levels.items()})
 
