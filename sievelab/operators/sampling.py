@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sievelab.functions.hashing import DEFAULT_SEED, digest_share, seeded_digest, uniform_draw
+from sievelab.operators.blocks import to_matrix
 from sievelab.operators.joins import lookup_join, with_overall
 from sievelab.operators.ordering import top_k, with_position
 from sievelab.operators.quantiles import quantiles
@@ -51,8 +52,8 @@ def sample_n(df: DataFrame, key: str, n: int, seed: int | str = DEFAULT_SEED) ->
 def sample_vectors(df: DataFrame, vector: str, n: int, seed: int = DEFAULT_SEED) -> np.ndarray:
     """At most `n` random vectors as a matrix, to start a fit from. All columns of `df` feed the draw."""
     draw = F.xxhash64(F.lit(seed), *df.columns) / 2.0**64 + 0.5
-    drawn = _shortlist(df, draw, n).orderBy(draw).limit(n).select(vector)
-    return np.array(drawn.toArrow().column(0).to_pylist(), dtype=float)
+    drawn = _shortlist(df, draw, n).orderBy(draw).limit(n).select(vector).toArrow().column(0)
+    return to_matrix(drawn.combine_chunks()).astype(float) if len(drawn) else np.empty(0)
 
 
 def shuffled_positions(
