@@ -5,13 +5,15 @@ spellings. With those gone they are equal, so a hash join of digests finds them,
 word of the terms is not mistaken for the licence.
 """
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sievelab.functions.expressions import ColumnOrName, bind, evaluated_once, sql_array
 from sievelab.llm import licence_catalogue
 from sievelab.llm.tasks import whole_text
-from sievelab.runtime import small_table
 
 # Spellings that mean the same in a licence, each with the form that is kept.
 EQUIVALENT_SPELLINGS = {
@@ -79,10 +81,16 @@ def licence_digests(texts: DataFrame) -> DataFrame:
     return forms.select(F.sha2("form", 256).alias("digest"), "licence")
 
 
+def _listed(spark: SparkSession, entries: Iterable[tuple[str, str]], value: str) -> DataFrame:
+    pairs = F.from_json(F.lit(json.dumps(list(entries))), "array<array<string>>")
+    rows = spark.range(1, numPartitions=1).select(F.explode(pairs).alias("pair"))
+    return rows.select(F.col("pair")[0].alias("licence"), F.col("pair")[1].alias(value))
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
     """The built-in catalogue: common licences, their standard headers, and one-line notices that name them."""
-    texts = small_table(spark, licence_catalogue.wordings(), "licence string, text string")
-    digests = small_table(spark, licence_catalogue.LONG_TEXT_DIGESTS, "licence string, digest string")
+    texts = _listed(spark, licence_catalogue.wordings(), "text")
+    digests = _listed(spark, licence_catalogue.LONG_TEXT_DIGESTS, "digest")
     return licence_digests(texts).unionByName(digests)
 
 
