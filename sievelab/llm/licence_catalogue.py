@@ -70,6 +70,21 @@ _BSD_CLAUSES = [
     products derived from this software without specific prior written permission.""",
 ]
 
+_ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be
+held liable for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it
+and redistribute it freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the original software. If
+you use this software in a product, an acknowledgment in the product documentation would be appreciated but is not
+required.
+
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original
+software.
+
+3. This notice may not be removed or altered from any source distribution."""
+
 _APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at
 
@@ -111,6 +126,7 @@ def _short_texts() -> Iterator[tuple[str, str]]:
     yield "MIT", MIT
     yield "ISC", _ISC.format(condition=_ISC_CONDITION)
     yield "0BSD", _ISC.format(condition="")
+    yield "Zlib", _ZLIB
     for count in (2, 3):
         for bullet in ("{}.", "*"):
             clauses = [f"{bullet.format(number)} {clause}" for number, clause in enumerate(_BSD_CLAUSES[:count], 1)]

@@ -1,8 +1,8 @@
 """Recognising licences by the digest of their canonical form, in Spark SQL alone.
 
-Two copies of a licence differ in case, line breaks, punctuation, comment markers, copyright lines and a few
-spellings. With those gone they are equal, so a hash join of digests finds them, and a text that changes a single
-word of the terms is not mistaken for the licence.
+Two copies of a licence differ in case, line breaks, punctuation, comment markers, copyright lines, the holder's
+name and a few spellings. With those gone they are equal, so a hash join of digests finds them, and a text that
+changes any other word is not mistaken for the licence.
 """
 
 import json
@@ -51,9 +51,16 @@ COPYRIGHT_LINE = (
     r".*+(?:[^\p{L}\p{N}]*+all rights reserved)?"
 )
 
+# Without spaces: the three places where BSD-style licences name their holder, each after the words that are kept.
+HOLDER_NAME = (
+    "(neitherthename).{1,100}?(?=contributorsmaybeusedtoendorse)"
+    "|(softwareisprovidedby).{1,80}?(?=asisandany)"
+    "|(innoeventshall).{1,80}?(?=beliableforany)"
+)
+
 
 def canonical_form(text: ColumnOrName) -> Column:
-    """The letters and digits of a text in lower case, without copyright lines and with one spelling of each word.
+    """The letters and digits of a text in lower case, without copyright lines or holders, in one spelling.
 
     Spaces go too, so that "non-commercial", "non commercial" and a word broken across lines all come out the same.
     """
@@ -67,7 +74,7 @@ def canonical_form(text: ColumnOrName) -> Column:
         uniform = F.transform(found, lambda word: F.coalesce(F.try_element_at(spellings, word), word))
         return F.array_join(F.when(F.arrays_overlap(found, variants), uniform).otherwise(found), "")
 
-    return bind(words, respelled)
+    return F.regexp_replace(bind(words, respelled), HOLDER_NAME, "$1$2$3")
 
 
 def canonical_digest(text: ColumnOrName) -> Column:

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from sievelab.llm import jobs
-from sievelab.llm.licence_catalogue import MIT
+from sievelab.llm.licence_catalogue import MIT, wordings
 from sievelab.llm.licences import canonical_form, licence_digests, scan_licences
 from sievelab.runtime import small_table
 from tests.llm.corpus import documents, prose
@@ -39,6 +39,16 @@ def test_reformatted_licences_match_and_altered_ones_do_not(spark):
     assert [row[2:] for row in rows(found)] == expected
 
 
+def test_a_named_holder_does_not_hide_a_licence_but_changed_terms_do(spark):
+    # The holder is made up.
+    named = next(text for licence, text in wordings() if licence == "BSD-3-Clause")
+    for holder in ("the copyright holder", "THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "THE COPYRIGHT HOLDER"):
+        named = named.replace(holder, "Made-Up\nWorks, Inc.")
+    assert named.count("Made-Up") == 3
+    texts = [named, named.replace("IN NO EVENT", "IN ANY EVENT"), named.replace("Inc.", f"Inc. {prose(1, 30)}", 1)]
+    assert [row[2] for row in rows(scan_licences(documents(spark, enumerate(texts))))] == ["BSD-3-Clause", None, None]
+
+
 def test_no_python_runs_on_the_executors(odd_docs, capsys):
     scan_licences(odd_docs).explain()
     plan = capsys.readouterr().out
