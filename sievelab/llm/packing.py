@@ -8,6 +8,7 @@ only a shard's last window needs padding. Shards own their documents, so no two
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -35,50 +36,90 @@ SEQUENCES_PER_SHARD = 2**32
 PIECE = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 _IDS_AT_ONCE = 2**17
+_COMMON_SHARE = 1 / 8
+_STALE_SHARE = 1 / 3
+_SORTED_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
 class Retrieval:
-    """BM25's `k1` and `b`, and how many of a seed's strongest terms make its query; None means all."""
+    """BM25's `k1` and `b`. A query is all of a seed's terms, unless `query_terms` asks for its strongest only."""
 
     k1: float = 1.2
     b: float = 0.75
-    query_terms: int | None = 32
+    query_terms: int | None = None
 
 
 class InvertedIndex:
     """BM25 over one shard, whose documents drop out as they are used. They are rows of `terms`, cut by `bounds`."""
 
     def __init__(self, terms: np.ndarray, bounds: np.ndarray, idf: np.ndarray, mean_length: float, how: Retrieval):
-        terms, self._holders, counts = counted_pairs(terms, rows_of(bounds))
+        terms, holders, counts = counted_pairs(terms, rows_of(bounds))
         damping = how.k1 * (1 - how.b + how.b * np.diff(bounds) / mean_length)
-        self._impacts = idf[terms] * counts * (how.k1 + 1) / (counts + damping[self._holders])
+        impacts = idf[terms] * counts * (how.k1 + 1) / (counts + damping[holders])
         lists = run_bounds(terms)
-        self._list_starts, self._list_sizes = lists[:-1], np.diff(lists)
-        self._unused_holders = self._list_sizes.copy()
+        terms, self._unused_holders = rows_of(lists), np.diff(lists)
+        self._postings = terms, holders, impacts
 
-        by_document = np.sort(self._holders << 32 | np.arange(len(terms))) & 0xFFFFFFFF
-        self._terms, self._strengths = rows_of(lists)[by_document], self._impacts[by_document]
-        self._bounds = bounds_of(np.bincount(self._holders, minlength=len(damping))).tolist()
+        by_document = np.sort(holders << 32 | np.arange(len(terms))) & 0xFFFFFFFF
+        self._terms, self._strengths = terms[by_document], impacts[by_document]
+        self._bounds = bounds_of(np.bincount(holders, minlength=len(damping))).tolist()
         self._query_terms = how.query_terms
         self.unused = np.ones(len(damping), dtype=bool)
+        self._lay_out()
+
+    def _lay_out(self) -> None:
+        """Give each unused document a column. A common term gets a full row, which adds up faster than a list."""
+        terms, holders, impacts = self._postings
+        self._documents, self._stale = np.flatnonzero(self.unused), 0
+        columns = (self.unused.cumsum() - 1)[holders]
+        self._common = self._unused_holders > _COMMON_SHARE * len(self._documents)
+        self._row_numbers, in_row = self._common.cumsum() - 1, self._common[terms]
+        self._rows = np.zeros((self._common.sum(), len(self._documents)))
+        self._rows[self._row_numbers[terms[in_row]], columns[in_row]] = impacts[in_row]
+        self._list_sizes = np.where(self._common, 0, self._unused_holders)
+        self._list_starts = bounds_of(self._list_sizes)
+        self._columns, self._impacts = columns[~in_row], impacts[~in_row]
 
     def use(self, document: int) -> None:
         self.unused[document] = False
+        self._stale += 1
         self._unused_holders[self._terms[self._bounds[document] : self._bounds[document + 1]]] -= 1
 
-    def neighbours(self, seed: int) -> np.ndarray:
-        """The unused documents that match a used one's query, best first and ties in order.
-
-        The query is chosen among terms that an unused document still has, so it finds one whenever any would.
-        """
+    def _scores(self, seed: int) -> tuple[np.ndarray, np.ndarray]:
+        """The documents that have a column, and their scores for a seed's query; used ones score 0."""
+        if self._stale > _STALE_SHARE * len(self._documents):
+            kept = np.flatnonzero(self.unused[self._postings[1]])
+            self._postings = tuple(values[kept] for values in self._postings)
+            self._lay_out()
         own = slice(self._bounds[seed], self._bounds[seed + 1])
         live = self._unused_holders[self._terms[own]] > 0
-        query = self._terms[own][live][(-self._strengths[own][live]).argsort(kind="stable")[: self._query_terms]]
+        query = self._terms[own][live]
+        if self._query_terms is not None:
+            query = query[(-self._strengths[own][live]).argsort(kind="stable")[: self._query_terms]]
         postings = ranges(self._list_starts[query], self._list_sizes[query])
-        scores = np.bincount(self._holders[postings], self._impacts[postings], len(self.unused))
-        found = ((scores > 0) & self.unused).nonzero()[0]
-        return found[(-scores[found]).argsort(kind="stable")]
+        scores = np.zeros(len(self._documents))
+        np.add.at(scores, self._columns[postings], self._impacts[postings])
+        for row in self._row_numbers[query[self._common[query]]].tolist():
+            scores += self._rows[row]
+        return self._documents, scores * self.unused[self._documents]
+
+    def ranked(self, seed: int) -> Iterator[int]:
+        """The unused documents that match a used one's query, best first and ties in order.
+
+        Nearly all match and few are needed, so they are sorted only as far as they are read.
+        """
+        documents, scores = self._scores(seed)
+        count = _SORTED_AT_ONCE
+        while scores.max(initial=0) > 0:
+            floor = np.partition(scores, -count)[-count] if count < len(scores) else 0
+            best = np.flatnonzero((scores >= floor) & (scores > 0))
+            yield from map(int, documents[best[(-scores[best]).argsort(kind="stable")]])
+            scores[best], count = 0, count * _SORTED_AT_ONCE
+
+    def neighbours(self, seed: int) -> np.ndarray:
+        """The whole ranking for a seed."""
+        return np.fromiter(self.ranked(seed), np.int64)
 
 
 def filling_order(index: InvertedIndex, lengths: list[int], window: int) -> np.ndarray:
@@ -86,8 +127,9 @@ def filling_order(index: InvertedIndex, lengths: list[int], window: int) -> np.n
     order, filled = [], 0
     spare = (document for document in range(len(lengths)) if index.unused[document])
     while len(order) < len(lengths):
-        found = index.neighbours(order[-1]) if order else ()
-        for document in map(int, found) if len(found) else [next(spare)]:
+        found = index.ranked(order[-1]) if order else ()
+        first = next(chain(found, spare))
+        for document in chain([first], found):
             index.use(document)
             order.append(document)
             filled += lengths[document]

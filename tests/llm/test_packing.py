@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from sievelab.llm import jobs
 from sievelab.llm.arrays import bounds_of, sizes_of
 from sievelab.llm.byte_bpe import Encoder, Spelling
-from sievelab.llm.packing import InvertedIndex, Retrieval, assemble_sequences, pack_documents
+from sievelab.llm.packing import InvertedIndex, Retrieval, assemble_sequences, filling_order, pack_documents
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import frame, rows, stored
 
@@ -65,6 +65,33 @@ def test_neighbours_come_in_the_order_of_textbook_bm25():
     assert index.neighbours(0).tolist() == sorted(filter(score, range(2, 40)), key=lambda other: -score(other))
 
 
+def test_a_seeds_weak_terms_count_however_many_stronger_ones_it_has():
+    texts = [np.arange(100), *np.arange(40)[:, None], np.arange(40, 100)]
+    idf = np.where(np.arange(100) < 40, 2.0, 1.0)
+    index = InvertedIndex(np.concatenate(texts), bounds_of(sizes_of(texts)), idf, 30, Retrieval())
+    index.use(0)
+    assert index.neighbours(0).tolist() == [41, *range(1, 41)]
+
+
+@pytest.mark.parametrize("window", [300, 5000])
+def test_windows_are_filled_as_by_scoring_every_unused_document_with_the_whole_seed(window):
+    draw = np.random.default_rng(1)
+    texts = [draw.zipf(1.2, size=draw.integers(1, 200)) % 900 for _ in range(130)]
+    texts += [texts[5]] * 20 + [texts[0][:0]]
+    idf, counts = draw.uniform(0.1, 5, 900), np.array([np.bincount(text, minlength=900) for text in texts])
+    impacts = idf * counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * sizes_of(texts)[:, None] / 100))
+    lengths, order = (sizes_of(texts) + 1).tolist(), [0]
+    while unused := sorted(set(range(len(texts))) - set(order)):
+        scores = [math.fsum(row) for row in impacts[:, counts[order[-1]] > 0]]
+        room = window - sum(lengths[used] for used in order) % window
+        for other in sorted(filter(scores.__getitem__, unused), key=lambda other: -scores[other]) or unused[:1]:
+            order.append(other)
+            if (room := room - lengths[other]) <= 0:
+                break
+    index = InvertedIndex(np.concatenate(texts), bounds_of(sizes_of(texts)), idf, 100, Retrieval())
+    assert filling_order(index, lengths, window).tolist() == order
+
+
 def test_every_id_of_the_corpus_lies_in_one_piece_of_a_full_sequence(spark, data, plain_ids):
     pieces = frame(jobs.packing_plan(spark, data), "doc_id", "start")
     ids = {key: [*plain_ids(text), 1] for key, text in stored(data, "documents").set_index("doc_id").text.items()}
