@@ -168,13 +168,12 @@ class QualityRules:
         limits: Limits = Limits(),
         common_words: int = 24,
         min_texts: int = 10,
-        max_languages: int = 1_000,
     ) -> "QualityRules":
         """Count the references over all texts that pass the base rules and have a language.
 
-        The `max_languages` largest languages with at least `min_texts` such texts get one. Equally common words
-        are taken in alphabetical order. Class shares are averaged as square roots, which a minority of junk
-        hardly moves. Without a `language` column the corpus is taken to have one language.
+        Every language with at least `min_texts` such texts gets one. Equally common words are taken in alphabetical
+        order. Class shares are averaged as square roots, which a minority of junk hardly moves. Without a `language`
+        column the corpus is taken to have one language.
         """
 
         def tallied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,9 +188,9 @@ class QualityRules:
         with short_lived_shuffles(docs.sparkSession):
             leading = save_step(leading)
         sizes = leading.where(F.expr("kind = 'total' AND key = 'texts'") & (F.col("amount") >= min_texts))
-        largest = sizes.orderBy(F.desc("amount"), "language").limit(max_languages).select("language")
+        counted = leading.join(sizes.select("language"), "language")
         tallies = defaultdict(lambda: defaultdict(dict))
-        for row in sorted(leading.join(largest, "language").collect(), key=lambda row: (row.language, row.place)):
+        for row in sorted(counted.collect(), key=lambda row: (row.language, row.place)):
             tallies[row.language][row.kind][row.key] = row.amount
         release(leading)
 
@@ -214,7 +213,8 @@ class QualityRules:
         limits, names = self.limits, pa.array(list(self.references), languages.type)
         measured = _Measured(texts, limits)
         own = pc.index_in(languages, names).fill_null(-1).to_numpy()
-        chosen, strain = np.full(len(texts), -1), np.zeros(len(texts))
+        foreign = (own < 0) & (pc.binary_length(languages).fill_null(0).to_numpy() > 0)
+        chosen, strain, least = np.full(len(texts), -1), np.zeros(len(texts)), np.full(len(texts), np.inf)
         distances = np.full((2, len(texts)), np.inf)
         for number, reference in enumerate(self.references.values()):
             rows = np.flatnonzero((own == number) | (own < 0))
@@ -224,8 +224,12 @@ class QualityRules:
             by_class = self._strain(classes, reference.class_shares, limits.max_class_distance, limits.class_guard)
             by_word = self._strain(words, reference.word_shares, limits.max_word_distance, limits.word_guard)
             found, strains = np.stack([by_class, by_word], axis=1)
-            nearer = found.sum(axis=0) < distances[:, rows].sum(axis=0)
+            # Another language's words must not reject a text, not even by choosing a reference whose classes do.
+            strains[1, foreign[rows]] = 0
+            remoteness = found.sum(axis=0) + len(found) * (foreign[rows] & (strains[0] > 1))
+            nearer = remoteness < least[rows]
             rows = rows[nearer]
+            least[rows] = remoteness[nearer]
             chosen[rows], strain[rows], distances[:, rows] = number, strains.max(axis=0)[nearer], found[:, nearer]
         return to_struct(
             n_words=measured.n_words,
@@ -244,9 +248,11 @@ class QualityRules:
         """Add each row's counts, its two distances from the language it was `compared_with`, and the verdict `kept`.
 
         The counts are `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` (non-blank lines equal to an earlier one)
-        and `n_repeat_words` (words in a run of three that occurs twice). A text whose language is null or has no
-        reference is compared with the nearest one, the first by name if several tie; with no reference at all, the
-        base rules decide alone. A null or blank text has no words or distances and fails the base rules. Every row
-        is judged on its own, repeated ones too; columns named like the added ones are replaced.
+        and `n_repeat_words` (words in a run of three that occurs twice). A text whose language is null or empty is
+        compared with the nearest reference, the first by name if several tie. One in a named language without a
+        reference is compared with the nearest whose character classes it meets, if any, and its word distance does
+        not count. With no reference at all, the base rules decide alone. A null or blank text has no words or
+        distances and fails the base rules. Every row is judged on its own, repeated ones too; columns named like the
+        added ones are replaced.
         """
         return with_computed(docs, self._judged, FIELDS, whole_text(text), _language(language))

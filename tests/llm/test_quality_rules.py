@@ -48,6 +48,22 @@ def test_texts_unlike_their_language_go_unless_too_short_to_judge(spark, rules):
     assert [row[1:] for row in found] == [case[2:] for case in cases]
 
 
+def test_a_language_without_a_reference_is_not_held_to_the_words_of_another(spark, rules):
+    # Made-up prose, and a deliberately corrupted copy of it.
+    clean = prose(110, 300, common="og er til på som av med har om vi".split())
+    cases = [(clean, "rare", True), (clean.replace(" ", "### "), "rare", False), (clean, "en", False)]
+    cases += [(clean, None, False), (clean, "", False)]
+    docs = documents(spark, [(key, *case[:2]) for key, case in enumerate(cases)])
+    assert [kept for _, kept in rows(rules.judge(docs).select("doc_id", "kept"))] == [case[2] for case in cases]
+
+
+def test_every_language_with_enough_texts_gets_a_reference_however_many_there_are(spark):
+    # Made-up languages that share ten texts.
+    texts = documents(spark, [(seed, prose(seed, 50)) for seed in range(10)]).drop("lang")
+    docs = texts.crossJoin(spark.range(1005).selectExpr("concat('l', id) AS lang"))
+    assert set(QualityRules.fit(docs).references) == {f"l{number}" for number in range(1005)}
+
+
 def test_odd_rows(rules, odd_docs):
     found = frame(rules.judge(odd_docs))
     assert len(found) == len(ODD_ROWS) and found.columns.is_unique
