@@ -108,6 +108,7 @@ def format_conversations(
     template: Template = tagged,
     *,
     loss_roles: Collection[str] = ("assistant",),
+    turn_local: bool = False,
     window: int = 64,
     look_back: int = 8,
 ) -> DataFrame:
@@ -116,10 +117,14 @@ def format_conversations(
     A span runs from `start` to `end` in code points of its part, and the turn's own text from `text_start` to
     `text_end`. The loss mask covers the texts of spans marked `loss`. `first_turn` counts the turns before a part.
 
-    Most conversations are one part. A longer one is rendered `window` turns at a time, by as many tasks, each
-    showing the template `look_back` earlier turns. Its parts, joined in order, are the whole rendering for any
-    template that looks no further back. Where the template rewrites history, a part marked `rewrites_history`
-    starts a new example: it holds the rewritten history, but spans only for the new turns.
+    The template is shown every beginning of a conversation from its first turn on, by one task, in time that grows
+    with the square of its length. A conversation is one part unless the template rewrites history. There a part
+    marked `rewrites_history` starts a new example: it holds the rewritten history, but spans only for the new turns.
+
+    `turn_local` declares what is known of the built-in template: it never rewrites history, and what it adds for a
+    turn depends only on that turn and the `look_back` before it, not on their numbers. A conversation is then
+    rendered `window` turns at a time, by as many tasks, and its parts, joined in order, are the whole rendering.
+    A rewrite seen after the first window is an error, since its example would lack the earlier turns.
 
     Null roles and texts are empty, and rows without a `conv_id` form one conversation. Turns without a number come
     last, and ties go by role and then by the MD5 of the text. Repeated rows are all rendered; other columns are
@@ -134,6 +139,8 @@ def format_conversations(
         for (conv_id, number), rows in sorted_groups(batches, "conv_id", "window"):
             known = look_back if number else 0
             for part in render_parts(template, [(row["role"], row["text"]) for row in rows], loss_roles, known):
+                if known and part["rewrites_history"]:
+                    raise ValueError(f"The template rewrites conversation {conv_id}, so it is not turn_local.")
                 yield part | {"conv_id": conv_id, "first_turn": part["first_turn"] - known + number * window}
 
     rows = turns.select(
@@ -146,7 +153,8 @@ def format_conversations(
     )
     rows = with_position(rows, ["unnumbered", "turn", "role", "digest"], by=["conv_id"])
     windows = F.expr(f"sequence(position div {window}, least(position + {look_back}, group_size - 1) div {window})")
-    rows = rows.select("conv_id", F.explode(windows).alias("window"), "position", "role", "text")
+    numbers = F.explode(windows) if turn_local or template is tagged else F.lit(0)
+    rows = rows.select("conv_id", numbers.alias("window"), "position", "role", "text")
     rows = rows.repartition("conv_id", "window").sortWithinPartitions("conv_id", "window", "position")
     return rows.mapInArrow(lambda batches: _batched(parts(batches), schema), PART)
 

@@ -2,8 +2,10 @@
 
 import hashlib
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from sievelab.llm.chat import format_conversations, read_back_digests, read_tagged, render_parts, tagged, unescape
@@ -54,6 +56,34 @@ def test_a_template_that_drops_earlier_reasoning_starts_a_new_example(spark):
     ]
 
 
+def test_a_template_that_numbers_turns_and_reuses_the_first_sees_all_of_a_long_conversation(spark):
+    def numbering(messages):
+        return "".join(f"[{n} {messages[0][1]}] {role}: {text}\n" for n, (role, text) in enumerate(messages))
+
+    messages = [(["user", "assistant"][turn % 2], f"line {turn}") for turn in range(150)]
+    turns = small_table(spark, [(1, turn, *message) for turn, message in enumerate(messages)], TURNS)
+    parts = format_conversations(turns, numbering).toArrow().sort_by("first_turn").to_pylist()
+    assert "".join(part["text"] for part in parts) == numbering(messages)
+    assert [text for part in parts for text in masked(part)] == [text for _, text in messages[1::2]]
+
+
+def test_a_late_rewrite_of_an_early_turn_gives_an_example_with_the_whole_history(spark):
+    def retracting(messages):
+        dropped = {text for role, text in messages if role == "retract"}
+        return "".join(f"{role}:{text};" for role, text in messages if role == "retract" or text not in dropped)
+
+    messages = [("user", f"line {turn}") for turn in range(100)] + [("retract", "line 3"), ("retract", "line 99")]
+    turns = small_table(spark, [(1, turn, *message) for turn, message in enumerate(messages)], TURNS)
+    found = rows(format_conversations(turns, retracting).select("first_turn", "rewrites_history", "text"))
+    assert found == [
+        (0, False, retracting(messages[:100])),
+        (100, True, retracting(messages[:101])),
+        (101, True, retracting(messages)),
+    ]
+    with pytest.raises(PythonException, match="not turn_local"):
+        format_conversations(turns, retracting, turn_local=True).collect()
+
+
 def test_a_huge_conversation_is_rendered_by_many_tasks_to_the_same_text(spark, like_a_cluster):
     messages = [(["user", "assistant"][turn % 2], f"line {turn}\\") for turn in range(1000)]
     turns = small_table(spark, [(7, turn, *message) for turn, message in enumerate(messages)][::-1], TURNS)
