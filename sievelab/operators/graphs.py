@@ -63,6 +63,18 @@ def in_blocks(edges: DataFrame, size: int) -> DataFrame:
     return checkpoint(ordered.sortWithinPartitions("src", "dst").withColumn("block", block))
 
 
+def merged_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Inside a task: every vertex's `root`, the least of its component, once edges join `left` and `right`."""
+    root, left, right = root.copy(), root[left], root[right]
+    while len(left):
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(jumped := root[root], root):
+            root = jumped
+        left, right = root[left], root[right]
+        left, right = left[left != right], right[left != right]
+    return root
+
+
 def _block_roots(block: pa.RecordBatch) -> pa.RecordBatch:
     """Each vertex of a block with the `root` of its component within the block, the member of least hash."""
     ends = pa.concat_arrays([block["src"], block["dst"]]).dictionary_encode()
@@ -70,14 +82,7 @@ def _block_roots(block: pa.RecordBatch) -> pa.RecordBatch:
     hashes[codes] = np.concatenate([block["src_hash"], block["dst_hash"]])
     by_hash = [("hash", "ascending"), ("id", "ascending")]
     order = pc.sort_indices(pa.table({"hash": hashes, "id": ends.dictionary}), by_hash).to_numpy()
-    left, right = np.split(np.argsort(order)[codes], 2)
-    root = np.arange(len(order))
-    while len(left):
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(jumped := root[root], root):
-            root = jumped
-        left, right = root[left], root[right]
-        left, right = left[left != right], right[left != right]
+    root = merged_roots(np.arange(len(order)), *np.split(np.argsort(order)[codes], 2))
     ids = ends.dictionary.take(order)
     return pa.record_batch({"id": ids, "root": ids.take(root)})
 
