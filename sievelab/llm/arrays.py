@@ -68,6 +68,10 @@ def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, data])
 
 
+def rows_to_binary(matrix: np.ndarray) -> pa.Array:
+    return to_binary(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
 def from_binary(cells: Iterable[bytes] | pa.Array | pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds that `to_binary` was given."""
     width = np.dtype(dtype).itemsize

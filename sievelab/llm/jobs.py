@@ -1,8 +1,8 @@
 """Training-data jobs over a folder of Parquet tables.
 
 They read `documents` (doc_id, text, lang), `labels` (doc_id, quality, toxic), `pages` (page_id, url, html),
-`conversations` (conv_id, turn, role, text) and `embeddings` (vec_id, embedding). Tokenizer files are looked for in
-the folder that the environment variable TOKENIZER_DIR names, unless a path is given.
+`conversations` (conv_id, turn, role, text) and `embeddings` (vec_id, embedding, label). Tokenizer files are looked
+for in the folder that the environment variable TOKENIZER_DIR names, unless a path is given.
 """
 
 import os
@@ -10,7 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sievelab.llm.centroids import cluster_vectors
 from sievelab.llm.chat import format_conversations
+from sievelab.llm.embedding_duplicates import Search, embedding_components
 from sievelab.llm.extraction import extract_main_text
 from sievelab.llm.licences import scan_licences
 from sievelab.llm.near_duplicates import near_duplicate_classes
@@ -19,8 +21,10 @@ from sievelab.llm.permutation_index import PermutationIndex
 from sievelab.llm.quality_classifier import QualityClassifier
 from sievelab.llm.quality_rules import QualityRules
 from sievelab.llm.sentence_pieces import encode_pieces
+from sievelab.llm.spelling import group_variants, latin_words
 from sievelab.llm.supervision import MAX_EXAMPLES
 from sievelab.llm.toxicity import ToxicityModel
+from sievelab.operators.joins import with_overall
 from sievelab.sources.readers import read_table
 
 __all__ = [
@@ -34,6 +38,9 @@ __all__ = [
     "quality_scores",
     "licence_report",
     "embedding_neighbours",
+    "spelling_variants",
+    "embedding_duplicates",
+    "embedding_clusters",
 ]
 
 END_OF_DOCUMENT = 1
@@ -151,3 +158,29 @@ def embedding_neighbours(spark: SparkSession, source: str, k: int = 5, query_eve
     queries = vectors.where(F.col("vec_id") % query_every == 0)
     nearest = PermutationIndex.build(vectors, "vec_id", "embedding").search(queries, "vec_id", "embedding", k)
     return nearest.withColumnRenamed("id", "vec_id")
+
+
+def spelling_variants(spark: SparkSession, source: str, min_length: int = 5, min_count: int = 3) -> DataFrame:
+    """Trace every word of the documents to a spelling that is one edit away and at least twice as common."""
+    return group_variants(latin_words(read_documents(spark, source)), min_length=min_length, min_count=min_count)
+
+
+def embedding_duplicates(spark: SparkSession, source: str, threshold: float = 0.93) -> DataFrame:
+    """Link the embeddings of a label whose cosine reaches `threshold`; the least id of each component is `kept`."""
+    vectors = read_table(spark, source, "embeddings")
+    linked = embedding_components(vectors, "vec_id", "embedding", "label", Search(threshold))
+    return linked.selectExpr("id AS vec_id", "n_links", "component_id", "id <=> component_id AS kept")
+
+
+def embedding_clusters(
+    spark: SparkSession, source: str, k: int = 16, rounds: int = 3, dimensions: int = 64, scale: float = 64
+) -> DataFrame:
+    """Assign every embedding to one of `k` centroids, with the clusters' inertia and a digest of its centroid."""
+    vectors = read_table(spark, source, "embeddings")
+    found = cluster_vectors(vectors, "vec_id", "embedding", dimensions, k=k, rounds=rounds, scale=scale)
+    clusters = with_overall(found.clusters, found.clusters.selectExpr("sum(cluster_inertia) AS inertia"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    # One row per centroid, so the broadcast cannot grow with the table.
+    described = F.broadcast(clusters.select("cluster", "cluster_inertia", "inertia", digest))
+    assigned = found.assignments.withColumnRenamed("id", "vec_id").join(described, "cluster")
+    return assigned.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")

@@ -26,3 +26,35 @@ SELECT doc_id, len(words) AS n_words,
     len(words) < 50 OR 100 * coalesce(covered.n_repeat_words, 0) > 50 * len(words) AS base_failed
 FROM lined LEFT JOIN covered USING (doc_id)
 """
+
+LATIN_WORDS = r"""
+SELECT doc_id, translate(run, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS word
+FROM (SELECT doc_id, unnest(regexp_extract_all(text, '[A-Za-z\x{C0}-\x{FF}]+')) AS run FROM documents)
+"""
+
+# Reads `occurrences`. Neighbours are found without a trie: by what is left of a word when one letter is taken out.
+VARIANTS_OF_OCCURRENCES = """
+WITH RECURSIVE words AS (
+    SELECT word, count(*) AS n FROM occurrences WHERE length(word) >= 5 GROUP BY word HAVING count(*) >= 3
+), gapped AS (
+    SELECT word, place, left(word, place) || substr(word, place + 2) AS remains
+    FROM (SELECT word, unnest(range(length(word))) AS place FROM words)
+), pairs AS (
+    SELECT a.word, b.word AS other FROM gapped a JOIN gapped b USING (place, remains) WHERE a.word != b.word
+    UNION SELECT word, remains FROM gapped WHERE remains IN (SELECT word FROM words)
+    UNION SELECT remains, word FROM gapped WHERE remains IN (SELECT word FROM words)
+), near AS (
+    SELECT pairs.word, count(*) AS n_near, first(other ORDER BY n DESC, other) AS commonest, max(n) AS most
+    FROM pairs JOIN words ON words.word = other GROUP BY pairs.word
+), forms AS MATERIALIZED (
+    SELECT word, if(most >= 2 * n, commonest, NULL) AS form, n, coalesce(n_near, 0) AS n_near,
+        if(most >= 2 * n, most, NULL) AS form_n
+    FROM words LEFT JOIN near USING (word)
+), chains AS (
+    SELECT word, word AS root, form AS next FROM forms
+    UNION ALL SELECT chains.word, forms.word, forms.form FROM chains JOIN forms ON forms.word = chains.next
+)
+SELECT word, form, root, n, n_near, form_n FROM forms JOIN chains USING (word) WHERE next IS NULL
+"""
+
+SPELLING_VARIANTS = f"WITH occurrences AS ({LATIN_WORDS}) SELECT * FROM ({VARIANTS_OF_OCCURRENCES})"

@@ -19,6 +19,7 @@ from sievelab.runtime import task_count
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 2**23
 VECTOR_ROWS = "start long, values binary"
+FINITE_VECTOR = "forall(vector, x -> coalesce(abs(x) < double('inf'), false))"
 
 _VALUES_PER_ROW = 2**15
 _TASKS_PER_LANE = 128
