@@ -56,11 +56,16 @@ def merge_vertices(vertices: DataFrame, edges: DataFrame, key: str) -> tuple[Dat
     return merged, edges.where("src != dst").distinct()
 
 
-def in_blocks(edges: DataFrame, size: int) -> DataFrame:
-    """The weighted edges, checkpointed, with the number of their `block`: at most `size` edges in order of `src`."""
-    ordered = edges.selectExpr("src", "dst", "double(weight)").repartitionByRange("src", "dst")
-    block = F.expr(f"monotonically_increasing_id() div {size}")
-    return checkpoint(ordered.sortWithinPartitions("src", "dst").withColumn("block", block))
+def in_blocks(edges: DataFrame, size: int, order: DataFrame | None = None) -> DataFrame:
+    """The weighted edges, checkpointed, with the number of their `block`: at most `size` edges in order of `src`.
+
+    Given the `position` of every `id` in an `order`, the sources follow that instead.
+    """
+    edges, keys = edges.selectExpr("src", "dst", "double(weight)"), ["src", "dst"]
+    if order is not None:
+        edges, keys = lookup_join(edges, order.selectExpr("id AS src", "position"), ["src"]), ["position", *keys]
+    ordered = edges.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return checkpoint(ordered.withColumn("block", F.expr(f"monotonically_increasing_id() div {size}")).drop("position"))
 
 
 def merged_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

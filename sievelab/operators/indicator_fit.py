@@ -1,4 +1,4 @@
-"""L2 logistic regression on rows of a 0/1 `label` and the `indices` of the indicators that are set.
+"""Penalised logistic regression on rows of a 0/1 `label` and the `indices` of the indicators that are set.
 
 The rows are packed into blocks once and then stay where they are. One optimiser runs at every size. Only the weights'
 home differs: one vector that is sent to all blocks, or a table of shards from which each block gets just the weights
@@ -8,7 +8,6 @@ that it uses.
 import math
 import pickle
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sievelab.operators.blocks import Block, Blocks, rebatched
+from sievelab.operators.indicator_solvers import Solver, Sweep
 from sievelab.operators.joins import lookup_join
-from sievelab.operators.quasi_newton import minimise
 from sievelab.runtime import checkpoint, pinned, release, save_step
 
 _ROWS_PER_BLOCK = 2**15
@@ -41,52 +40,34 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"box": [pickle.dumps(block)]})
 
 
-def _loss_and_pull(block: Block, weights: np.ndarray) -> tuple[float, np.ndarray]:
-    """A block's summed log loss and its gradient, given the weights of the block's features."""
-    labels, sizes, codes = block["labels"], block["sizes"], block["codes"]
-    margins = np.add.reduceat(weights[codes], sizes.cumsum() - sizes)
-    residuals = np.exp(-np.logaddexp(0, -margins)) - labels
-    return (np.logaddexp(0, margins) - labels * margins).sum(), np.bincount(codes, residuals.repeat(sizes))
-
-
-@dataclass(frozen=True)
-class _Objective:
-    """The mean log loss of `count` rows plus `strength` / 2 times the squared weights; feature 0 is the intercept."""
-
-    count: int
-    strength: float
-
-    def advanced(self, basis: np.ndarray, mix: np.ndarray, first: int, loss: float, pull: np.ndarray) -> tuple:
-        """The new basis of the features from `first` on, with their shares of the objective and the dot products."""
-        basis = mix @ basis
-        penalised = (basis[0] + basis[-1]) * (np.arange(len(pull)) + first > 0)
-        basis = np.vstack([basis, pull / self.count + self.strength * penalised - basis[1]])
-        return basis, (loss / self.count + self.strength * (penalised @ penalised) / 2, basis @ basis.T)
-
-
-def _fit_as_vector(examples: DataFrame, size: int, objective: _Objective, iterations: int) -> DataFrame:
+def _fit_as_vector(examples: DataFrame, size: int, count: int, solver: Solver) -> DataFrame:
     basis = np.zeros((1, size))
 
-    def advance(mix: np.ndarray) -> tuple[float, np.ndarray]:
+    def advance(sweep: Sweep) -> tuple:
         nonlocal basis
-        trial = (mix[0] + mix[-1]) @ basis
-
-        def derivatives(block: Block) -> tuple[float, np.ndarray]:
-            loss, pull = _loss_and_pull(block, trial[block["features"]])
-            return loss, np.bincount(block["features"], pull, size)
-
-        basis, summary = objective.advanced(basis, mix, 0, *Blocks(examples, _all_opened).summarise(derivatives))
+        trial = sweep.trial(basis, 0)
+
+        def derivatives(blocks: Iterator[Block]) -> tuple[float, np.ndarray]:
+            total, pulls = 0.0, np.zeros(size)
+            for block in blocks:
+                loss, pull = sweep.measure(block, trial[block["features"]])
+                total += loss
+                pulls[block["features"]] += pull
+            return total, pulls
+
+        by_task = Blocks(examples, lambda batches: [_all_opened(batches)])
+        basis, summary = sweep.update(basis, 0, *by_task.summarise(derivatives))
         return summary
 
     examples.persist()
     try:
-        coefficients = minimise(advance, iterations)
+        coefficients = solver.solve(advance, count)
     finally:
         examples.unpersist()
     return examples.sparkSession.createDataFrame(pa.table({"feature": np.arange(size), "weight": coefficients @ basis}))
 
 
-def _fit_as_table(examples: DataFrame, size: int, objective: _Objective, iterations: int, shard_size: int) -> DataFrame:
+def _fit_as_table(examples: DataFrame, size: int, count: int, solver: Solver, shard_size: int) -> DataFrame:
     def by_shard(features: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
         shards, starts = np.unique(features // shard_size, return_index=True)
         return shards, list(zip(np.split(features % shard_size, starts[1:]), np.split(values, starts[1:])))
@@ -101,25 +82,25 @@ def _fit_as_table(examples: DataFrame, size: int, objective: _Objective, iterati
         boxes = [pickle.dumps(places) for places, _ in parts]
         return pa.table({"block": pa.repeat(rows["block"][0], len(shards)), "shard": shards, "box": boxes})
 
-    def differentiated(rows: pa.Table, sent: pa.Table) -> pa.Table:
-        (block,) = _opened(rows)
-        loss, pull = _loss_and_pull(block, np.concatenate(_opened(sent.sort_by("shard"))))
-        shards, parts = by_shard(block["features"], pull)
-        boxes = [pickle.dumps((0.0 if at else loss, *part)) for at, part in enumerate(parts)]
-        return pa.table({"block": sent["block"], "shard": shards, "box": boxes})
-
-    def advance(mix: np.ndarray) -> tuple[float, np.ndarray]:
+    def advance(sweep: Sweep) -> tuple:
         nonlocal state
 
+        def differentiated(rows: pa.Table, sent: pa.Table) -> pa.Table:
+            (block,) = _opened(rows)
+            loss, pull = sweep.measure(block, np.concatenate(_opened(sent.sort_by("shard"))))
+            shards, parts = by_shard(block["features"], pull)
+            boxes = [pickle.dumps((0.0 if at else loss, *part)) for at, part in enumerate(parts)]
+            return pa.table({"block": sent["block"], "shard": shards, "box": boxes})
+
         def routed(shard: pa.Table, requests: pa.Table) -> pa.Table:
-            trial = (mix[0] + mix[-1]) @ basis_of(shard)
+            trial = sweep.trial(basis_of(shard), shard["shard"][0].as_py() * shard_size)
             boxes = pa.array([pickle.dumps(trial[places]) for places in _opened(requests)], pa.binary())
             return requests.select(["block", "shard"]).append_column("box", boxes)
 
         def updated(shard: pa.Table, replies: pa.Table) -> pa.Table:
             basis, (losses, places, pulls) = basis_of(shard), zip(*_opened(replies.sort_by("block")))
             pull = np.bincount(np.concatenate(places), np.concatenate(pulls), basis.shape[1])
-            basis, summary = objective.advanced(basis, mix, shard["shard"][0].as_py() * shard_size, sum(losses), pull)
+            basis, summary = sweep.update(basis, shard["shard"][0].as_py() * shard_size, sum(losses), pull)
             return pa.table({"shard": shard["shard"], "basis": [basis.tobytes()], "box": [pickle.dumps(summary)]})
 
         shards = state.select("shard", "basis")
@@ -138,12 +119,12 @@ def _fit_as_table(examples: DataFrame, size: int, objective: _Objective, iterati
     state = examples.sparkSession.range(math.ceil(size / shard_size)).selectExpr("id AS shard", "X'' AS basis")
     with pinned(examples, "block") as blocks:
         with pinned(checkpoint(blocks.groupBy("block").applyInArrow(requested, _MESSAGE)), "shard") as needs:
-            coefficients = minimise(advance, iterations)
+            coefficients = solver.solve(advance, count)
     return state.groupBy("shard").applyInArrow(weights_of, "feature bigint, weight double")
 
 
 def fit_indicators(
-    encoded: DataFrame, width: int, strength: float, iterations: int, vector_limit: int, shard_size: int
+    encoded: DataFrame, width: int, solver: Solver, vector_limit: int, shard_size: int
 ) -> tuple[DataFrame, float]:
     """A table of `feature_index` and `weight`, and the intercept. Every index below `width` must occur.
 
@@ -156,9 +137,9 @@ def fit_indicators(
     if not count:
         return spark.range(0).selectExpr("id AS feature_index", "0D AS weight"), 0.0
     if width <= vector_limit:
-        fitted = _fit_as_vector(examples, width + 1, _Objective(count, strength), iterations)
+        fitted = _fit_as_vector(examples, width + 1, count, solver)
     else:
-        fitted = _fit_as_table(examples, width + 1, _Objective(count, strength), iterations, shard_size)
+        fitted = _fit_as_table(examples, width + 1, count, solver, shard_size)
     fitted = save_step(fitted.selectExpr("feature - 1 AS feature_index", "weight"))
     return fitted.where("feature_index >= 0"), fitted.where("feature_index < 0").first().weight
 

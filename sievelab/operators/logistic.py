@@ -34,12 +34,14 @@ class Problem:
 
     `rows` may also give each row a weight instead of choosing it or not.
     Only the features at the ascending positions `columns` get a weight. The intercept is never penalised.
+    `l1_penalty` times the absolute weights is added too, which leaves some at exactly 0; it does not go with levels.
     """
 
     columns: Sequence[int]
     penalty: float = 0.0
     rows: Callable[[Block], np.ndarray] | None = None
     start: LinearModel | None = None
+    l1_penalty: float = 0.0
 
 
 def outside_fold(fold: int) -> Callable[[Block], np.ndarray]:
@@ -85,6 +87,32 @@ def _solve(hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:
     return np.linalg.lstsq(hessian / np.outer(unit, unit), gradient / unit, rcond=1e-13)[0] / unit
 
 
+def _shrunk_point(hessian: np.ndarray, gradient: np.ndarray, start: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """Where the quadratic model around `start`, plus `costs` times the absolute values, is least.
+
+    A sweep of soft thresholds proposes which values are zero. The others are then solved for together, as far as their
+    signs hold, so strongly correlated features take no more sweeps than any others.
+    """
+    point, diagonal, pull = start.copy(), np.diag(hessian), hessian @ start - gradient
+    for _ in range(_MOST_PASSES):
+        for at in range(len(point)):
+            alone = pull[at] - hessian[at] @ point + diagonal[at] * point[at]
+            point[at] = math.copysign(max(abs(alone) - costs[at], 0.0), alone) / diagonal[at] if diagonal[at] else 0.0
+        free, step = point != 0, np.zeros(len(point))
+        if free.any():
+            step[free] = _solve(hessian[np.ix_(free, free)], (pull - hessian @ point - costs * np.sign(point))[free])
+        crossing = np.flatnonzero((point * (point + step) < 0) & (costs > 0))
+        if len(crossing):
+            first = crossing[(-point[crossing] / step[crossing]).argmin()]
+            point -= point[first] / step[first] * step
+            point[first] = 0.0
+            continue
+        point += step
+        if (np.abs(pull - hessian @ point) <= costs * (1 + 1e-9))[~free].all():
+            break
+    return point + 0.0
+
+
 class _Search:
     """One problem's progress: Newton steps, each halved until it lowers the objective."""
 
@@ -92,6 +120,9 @@ class _Search:
         start, columns = problem.start, list(problem.columns)
         self.problem = problem
         self.penalties = np.array([0.0] + [problem.penalty] * (len(columns) + levels))
+        if problem.l1_penalty and levels:
+            raise ValueError("An L1 penalty needs dense features; use the sparse models for many levels.")
+        self.costs = np.array([0.0] + [problem.l1_penalty] * (len(columns) + levels))
         self.point = np.zeros(len(self.penalties))
         if start:
             self.point[: len(columns) + 1] = start.intercept, *start.weights[columns]
@@ -102,7 +133,7 @@ class _Search:
         self.passes += 1
         if self.passes > _MOST_PASSES:
             raise ConvergenceError(f"A logistic fit has not settled after {_MOST_PASSES:,} Newton steps.")
-        objective = loss + self.penalties @ self.point**2 / 2
+        objective = loss + self.penalties @ self.point**2 / 2 + self.costs @ np.abs(self.point)
         if objective > self.best_objective * (1 + 1e-13):
             self.point = (self.point + self.best_point) / 2
             return
@@ -110,11 +141,15 @@ class _Search:
         # The levels are eliminated first, which leaves a system only as large as the dense part.
         diagonal = np.maximum(border[0] + self.penalties[dense:], 1e-300)
         reduced = hessian + np.diag(self.penalties[:dense]) - border / diagonal @ border.T
-        step = _solve(reduced, gradient[:dense] - border @ (gradient[dense:] / diagonal))
-        step = np.append(step, (gradient[dense:] - step @ border) / diagonal)
+        if self.problem.l1_penalty:
+            step = self.point - _shrunk_point(reduced, gradient, self.point, self.costs)
+        else:
+            step = _solve(reduced, gradient[:dense] - border @ (gradient[dense:] / diagonal))
+            step = np.append(step, (gradient[dense:] - step @ border) / diagonal)
         self.best_point, self.best_objective = self.point, objective
         self.point = self.point - step
-        self.finished = gradient @ step <= _GAIN_TOLERANCE * count
+        gain = gradient @ step + self.costs @ (np.abs(self.best_point) - np.abs(self.point))
+        self.finished = gain <= _GAIN_TOLERANCE * count
 
     def model(self, width: int) -> LogisticModel:
         (intercept, *fitted), effects = np.split(self.point, [len(self.problem.columns) + 1])

@@ -2,7 +2,8 @@
 
 Advancing one edge per shuffle would take as many shuffles as the longest path has edges. Instead the edges are cut
 into bounded blocks of neighbouring ids, and each task follows paths as far as its block allows (the block-centric
-model of Yan et al. 2014). A shuffle is spent only where a path crosses from one block to another.
+model of Yan et al. 2014). A shuffle is spent only where a path crosses from one block to another. Where ids say
+nothing about who is linked, pass an `order` from `partitioning.locality_order`; one serves any number of searches.
 """
 
 from collections.abc import Iterator
@@ -61,7 +62,9 @@ def _cheapest(offers: DataFrame, tiebreak: str) -> DataFrame:
     return offers.groupBy("id").agg(F.min(F.struct("cost", tiebreak)).alias("best")).select("id", "best.*")
 
 
-def shortest_costs(edges: DataFrame, sources: DataFrame, block_size: int = EDGES_PER_BLOCK) -> DataFrame:
+def shortest_costs(
+    edges: DataFrame, sources: DataFrame, block_size: int = EDGES_PER_BLOCK, order: DataFrame | None = None
+) -> DataFrame:
     """Each reachable `id` with its least total `cost` from any `id` in `sources`. Weights must not be negative.
 
     The edges are partitioned once. Each block keeps the costs that it knows of, and a pass sends it only those that
@@ -69,7 +72,7 @@ def shortest_costs(edges: DataFrame, sources: DataFrame, block_size: int = EDGES
     """
     starts = sources.select("id").distinct().selectExpr("bigint(id)", "0D AS cost")
     # `finder` is the block that has just lowered a cost: every other block with edges out of that vertex is due.
-    frontier, saved_edges = starts.withColumn("finder", F.lit(-1)), in_blocks(edges, block_size)
+    frontier, saved_edges = starts.withColumn("finder", F.lit(-1)), in_blocks(edges, block_size, order)
     saved_holders = save_step(saved_edges.select(F.col("src").alias("id"), "block").distinct())
     # Each saved step with the blocks whose latest costs it holds. A block has millions of edges, so they are few.
     steps: list[tuple[DataFrame, set[int]]] = []
@@ -96,15 +99,19 @@ def shortest_costs(edges: DataFrame, sources: DataFrame, block_size: int = EDGES
     return costs
 
 
-def hop_counts(edges: DataFrame, sources: DataFrame, block_size: int = EDGES_PER_BLOCK) -> DataFrame:
+def hop_counts(
+    edges: DataFrame, sources: DataFrame, block_size: int = EDGES_PER_BLOCK, order: DataFrame | None = None
+) -> DataFrame:
     """Each reachable `id` with the fewest `hops` along directed edges from any source."""
-    costs = shortest_costs(edges.withColumn("weight", F.lit(1.0)), sources, block_size)
+    costs = shortest_costs(edges.withColumn("weight", F.lit(1.0)), sources, block_size, order)
     return costs.select("id", F.col("cost").cast("int").alias("hops"))
 
 
-def shortest_paths(edges: DataFrame, sources: DataFrame, block_size: int = EDGES_PER_BLOCK) -> DataFrame:
+def shortest_paths(
+    edges: DataFrame, sources: DataFrame, block_size: int = EDGES_PER_BLOCK, order: DataFrame | None = None
+) -> DataFrame:
     """`shortest_costs` for positive weights, with the smallest `predecessor` on a least-cost path; null at a source."""
-    costs = shortest_costs(edges, sources, block_size)
+    costs = shortest_costs(edges, sources, block_size, order)
     arrivals = lookup_join(edges, costs.toDF("src", "cost"), ["src"], "inner")
     ways_in = arrivals.selectExpr("dst AS id", "cost + weight AS cost", "src AS predecessor")
     starts = costs.where("cost = 0").withColumn("predecessor", F.lit(None))

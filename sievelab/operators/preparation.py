@@ -185,7 +185,7 @@ class Dropping:
 
 
 Step = Flags | Imputation | Indicators | Scaling | Dropping
-_STEP_TYPES = {kind.__name__: kind for kind in Step.__args__}
+STEP_TYPES = {kind.__name__: kind for kind in Step.__args__}
 
 
 @dataclass(frozen=True)
@@ -207,7 +207,7 @@ class Preparation:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Preparation":
-        return cls(tuple(_STEP_TYPES[kind](**values) for kind, values in load_document(spark, path)))
+        return cls(tuple(STEP_TYPES[kind](**values) for kind, values in load_document(spark, path)))
 
 
 def align_columns(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -17,7 +17,7 @@ Advance = Callable[[np.ndarray], tuple[float, np.ndarray]]
 _SUFFICIENT_DECREASE = 1e-4
 
 
-def _direction(gradient: np.ndarray, history: list[np.ndarray], products: np.ndarray) -> np.ndarray:
+def search_direction(gradient: np.ndarray, history: list[np.ndarray], products: np.ndarray) -> np.ndarray:
     """The two-loop recursion over `history`, in which steps and changes of gradient alternate."""
     if not history:
         return -gradient / max(np.sqrt(gradient @ products @ gradient), 1.0)
@@ -41,7 +41,7 @@ def minimise(advance: Advance, iterations: int, memory: int = 10, tolerance: flo
     objective, products = advance(np.zeros((3, 1)))
     (point, _, _, gradient), history = np.eye(4), []
     for _ in range(iterations):
-        step = _direction(gradient, history, products)
+        step = search_direction(gradient, history, products)
         while True:
             slope = gradient @ products @ step
             if -slope <= tolerance:

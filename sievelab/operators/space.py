@@ -1,17 +1,41 @@
 """Cutting a vector space into boxes: coarsely, to decide which task gets a point, and finely, inside a task."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
 _LEAF = -1
 _POINTS_PER_BOX = 192
 _SLACK = 1e-9
+_LONGS = np.iinfo(np.int64)
+MOST_UNROTATED_DIMENSIONS = 3
 
 # Equally long arrays of the query's row, the point's id, and their distance.
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+class Spans(NamedTuple):
+    """The least and the greatest label in each box. For an empty box the least is above the greatest."""
+
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def of(cls, boxes: np.ndarray, labels: np.ndarray, count: int) -> "Spans":
+        spans = cls(np.full(count, _LONGS.max), np.full(count, _LONGS.min))
+        np.minimum.at(spans.low, boxes, labels)
+        np.maximum.at(spans.high, boxes, labels)
+        return spans
+
+    def merged(self, other: "Spans") -> "Spans":
+        return Spans(np.minimum(self.low, other.low), np.maximum(self.high, other.high))
+
+    def downward(self) -> "Spans":
+        """Spans that draw a point only to boxes with a smaller label than its own."""
+        return Spans(self.low, np.full_like(self.high, _LONGS.min))
+
+
 class Boxes:
     """Repeated median cuts of a set of points (a k-d tree), until no box has more than `capacity` of them.
 
@@ -21,7 +45,7 @@ class Boxes:
     def __init__(self, points: np.ndarray, capacity: int):
         self._origin = np.median(points, axis=0)
         self._rotation = None
-        if points.shape[1] > 3:
+        if points.shape[1] > MOST_UNROTATED_DIMENSIONS:
             centred = points - self._origin
             centred /= np.abs(centred).max() or 1.0
             self._rotation = np.linalg.eigh(centred.T @ centred)[1]
@@ -59,13 +83,30 @@ class Boxes:
             node[rows] = self._link[at] + (coordinates[rows, self._axis[at]] > self._cut[at])
         return self._link[node]
 
-    def boxes_within(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every pair of a point's row and a box that comes within the point's radius."""
-        coordinates = self._coordinates(points)
+    def _node_spans(self, spans: Spans) -> Spans:
+        inner = self._axis != _LEAF
+        (low, high), first = (ends[np.where(inner, 0, self._link)] for ends in spans), self._link[inner]
+        while True:
+            lower, higher = np.minimum(low[first], low[first + 1]), np.maximum(high[first], high[first + 1])
+            if np.array_equal(lower, low[inner]) and np.array_equal(higher, high[inner]):
+                return Spans(low, high)
+            low[inner], high[inner] = lower, higher
+
+    def boxes_within(
+        self, points: np.ndarray, radii: np.ndarray, labels: np.ndarray | None = None, spans: Spans | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Every pair of a point's row and a box that comes within the point's radius.
+
+        Given the boxes' `spans`, a point passes by every branch that holds nothing but its own label.
+        """
+        coordinates, spans = self._coordinates(points), spans and self._node_spans(spans)
         reach = (radii * (1 + _SLACK) + 1e-13 * np.abs(coordinates).max(axis=1)) ** 2
         row, node, gap = np.arange(len(points)), np.zeros(len(points), dtype=np.int64), np.zeros(len(points))
-        found_rows, found_boxes = [], []
+        found_rows, found_boxes = [row[:0]], [row[:0]]
         while len(row):
+            if spans:
+                foreign = (spans.low[node] < labels[row]) | (spans.high[node] > labels[row])
+                row, node, gap = row[foreign], node[foreign], gap[foreign]
             arrived = self._axis[node] == _LEAF
             found_rows.append(row[arrived])
             found_boxes.append(self._link[node[arrived]])
@@ -94,7 +135,7 @@ def first_per_row(rows: np.ndarray, k: int, *ranking: np.ndarray) -> np.ndarray:
     return order[np.arange(len(order)) - np.searchsorted(ordered, ordered) < k]
 
 
-def _squares_and_error(queries: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def squares_and_error(queries: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Squared distances by one matrix product, and how wrong each query's can be."""
     queries, points = queries - points[0], points - points[0]
     query_norms, point_norms = np.einsum("ij,ij->i", queries, queries), np.einsum("ij,ij->i", points, points)
@@ -104,10 +145,20 @@ def _squares_and_error(queries: np.ndarray, points: np.ndarray) -> tuple[np.ndar
     return squares, 1e-13 * (query_norms + point_norms.max())
 
 
+def are_within(queries: np.ndarray, points: np.ndarray, radius: float) -> np.ndarray:
+    """For each query and point, whether they are at most `radius` apart. Only close calls are measured exactly."""
+    squares, error = squares_and_error(queries, points)
+    squares -= radius**2
+    inside = squares <= 0
+    rows, columns = np.nonzero(~(np.abs(squares, out=squares) > (_SLACK * radius**2 + error)[:, None]))
+    inside[rows, columns] = exact_distances(queries[rows], points[columns]) <= radius
+    return inside
+
+
 def _by_box(rows: np.ndarray, boxes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(boxes, kind="stable")
     numbers, starts = np.unique(boxes[order], return_index=True)
-    return zip(numbers, np.split(rows[order], starts[1:]), strict=True)
+    return zip(numbers, np.split(rows[order], starts)[1:], strict=True)
 
 
 class CellIndex:
@@ -123,6 +174,18 @@ class CellIndex:
     def spatial_order(self, queries: np.ndarray) -> np.ndarray:
         return np.argsort(self._boxes.box_of(queries))
 
+    def meetings(
+        self, queries: np.ndarray, radii: np.ndarray, labels: np.ndarray, own_labels: np.ndarray | None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Box by box: the rows of the queries that come within their radius of it, and the rows of its points.
+
+        Given the points' `own_labels`, a query does not meet a box in which all points share its label.
+        """
+        members = self._boxes.members
+        boxes = np.repeat(np.arange(len(members)), list(map(len, members)))
+        spans = None if own_labels is None else Spans.of(boxes, own_labels[self._order], len(members))
+        return ((rows, members[box]) for box, rows in _by_box(*self._boxes.boxes_within(queries, radii, labels, spans)))
+
     def enclosing_radii(self, queries: np.ndarray, count: int, effort: float = 1.0) -> np.ndarray:
         """For each query a radius that surely holds `count` of the points; infinite if there are fewer.
 
@@ -132,7 +195,7 @@ class CellIndex:
         if count <= span:
             for box, rows in _by_box(np.arange(len(queries)), self._boxes.box_of(queries)):
                 start = np.clip(self._middles[box] - span // 2, 0, len(self.ids) - span)
-                squares, error = _squares_and_error(queries[rows], self.points[self._order[start : start + span]])
+                squares, error = squares_and_error(queries[rows], self.points[self._order[start : start + span]])
                 radii[rows] = np.sqrt(np.partition(squares, count - 1, axis=1)[:, count - 1] + error) * (1 + _SLACK)
         return np.where(np.isnan(radii), np.inf, radii)
 
@@ -140,7 +203,7 @@ class CellIndex:
         """Box by box, the points within each query's radius. Boxes beyond `reach` times the radius are skipped."""
         for box, rows in _by_box(*self._boxes.boxes_within(queries, reach * radii)):
             members = self._boxes.members[box]
-            squares, error = _squares_and_error(queries[rows], self.points[members])
+            squares, error = squares_and_error(queries[rows], self.points[members])
             near_rows, near_members = np.nonzero(~(squares > (radii[rows] ** 2 * (1 + _SLACK) + error)[:, None]))
             row, member = rows[near_rows], members[near_members]
             distance = exact_distances(queries[row], self.points[member])

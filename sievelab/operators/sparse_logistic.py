@@ -1,4 +1,4 @@
-"""L2 logistic regression on categorical `fields` with a 0/1 `label`, through a dictionary or through hashing."""
+"""Logistic regression on categorical `fields` with a 0/1 `label`, through a dictionary or through hashing."""
 
 from dataclasses import dataclass
 
@@ -12,7 +12,9 @@ from sievelab.functions.expressions import ColumnOrName
 from sievelab.functions.numeric import logistic
 from sievelab.operators import encoding
 from sievelab.operators.indicator_fit import fit_indicators, in_row_blocks, with_tick_sums
-from sievelab.runtime import checkpoint
+from sievelab.operators.indicator_solvers import Lasso, Ridge
+from sievelab.operators.ordering import with_position
+from sievelab.runtime import checkpoint, save_step
 from sievelab.sources.stages import load_document, save_document
 
 # MLlib sends the whole weight vector to every executor on each step; this many weights make 128 MiB.
@@ -89,9 +91,38 @@ class OneHotModel:
         """
         dictionary = checkpoint(encoding.one_hot_dictionary(rows))
         encoded, width = encoding.one_hot_encode(rows, dictionary), dictionary.count()
-        weights, intercept = fit_indicators(encoded, width, strength, iterations, vector_limit, shard_size)
+        weights, intercept = fit_indicators(encoded, width, Ridge(strength, iterations), vector_limit, shard_size)
         return cls(dictionary.join(weights, "feature_index"), intercept)
 
+    @classmethod
+    def fit_sparse(
+        cls,
+        rows: DataFrame,
+        strength: float,
+        tolerance: float = 0.05,
+        vector_limit: int = VECTOR_LIMIT,
+        shard_size: int = SHARD_SIZE,
+    ) -> "OneHotModel":
+        """Like `fit`, for the mean log loss plus `strength` times the absolute weights, which leaves most at exactly 0.
+
+        It runs until every slope of that objective is within `tolerance` times the strength of zero. A feature that at
+        most the share `strength` of the rows have can never pull harder than its penalty, so it gets its 0 unfitted.
+        That leaves at most fields / strength weights to fit, however long the table is.
+        """
+        if strength <= 0:
+            raise ValueError("The strength of an L1 penalty must be positive.")
+        counts = save_step(encoding.feature_counts(rows))
+        frequent = with_position(counts.where(F.col("frequency") > strength * rows.count()), encoding.FEATURE)
+        dictionary = save_step(frequent.selectExpr(*encoding.FEATURE, "position AS feature_index"))
+        encoded, solver = encoding.one_hot_encode(rows, dictionary), Lasso(strength, tolerance * strength)
+        weights, intercept = fit_indicators(encoded, dictionary.count(), solver, vector_limit, shard_size)
+        fitted = dictionary.join(weights, "feature_index").drop("feature_index")
+        return cls(counts.join(fitted, list(encoding.FEATURE), "left").fillna({"weight": 0.0}), intercept)
+
+    def pruned(self) -> "OneHotModel":
+        """The same model without the features that have no weight."""
+        return OneHotModel(save_step(self.weights.where("weight != 0")), self.intercept)
+
     @classmethod
     def fit_transform(
         cls,
@@ -106,7 +137,7 @@ class OneHotModel:
         dictionary = checkpoint(encoding.one_hot_dictionary(rows.where(training)))
         blocks, width = in_row_blocks(encoding.one_hot_encode(rows, dictionary).drop("unseen")), dictionary.count()
         examples = blocks.where(training)
-        weights, intercept = fit_indicators(examples, width, strength, iterations, vector_limit, shard_size)
+        weights, intercept = fit_indicators(examples, width, Ridge(strength, iterations), vector_limit, shard_size)
         sums = with_tick_sums(blocks, weights.select("feature_index", _ticks()), width, vector_limit)
         scored = sums.withColumn("probability", logistic(F.col("ticks") / _TICKS + intercept)).drop("ticks")
         return cls(dictionary.join(weights, "feature_index"), intercept), scored

@@ -14,6 +14,7 @@ from sievelab.operators.evaluation import log_loss, threshold_curves
 from sievelab.operators.joins import with_overall
 from sievelab.operators.sampling import TRAIN_VALIDATION_TEST, random_split, sample_n
 from sievelab.operators.sparse_logistic import HashedModel, OneHotModel
+from sievelab.operators.wide_components import LOADING_SCHEMA, wide_pca
 from sievelab.runtime import checkpoint, concurrently, small_table
 from sievelab.sources.readers import read_numbered_lines, read_table
 from sievelab.sources.records import line_tally, parse_categorical_points
@@ -22,6 +23,8 @@ from sievelab.sources.sinks import write_reports
 __all__ = [
     "click_model_onehot",
     "click_model_hashed",
+    "click_model_sparse",
+    "click_components",
     "click_feature_dictionary",
     "click_onehot_encode",
     "click_hash_encode",
@@ -107,6 +110,41 @@ def click_model_hashed(
     return scored.select("line_id", "clicked", "split_name", "l2_strength", "baseline", "probability")
 
 
+def click_model_sparse(
+    spark: SparkSession, source: str, output: str | None = None, strength: float = 1e-3
+) -> DataFrame:
+    """Every training feature's weight in a logistic model whose L1 penalty leaves all but the useful ones at 0.
+
+    The intercept is the row of field -1. Saves the non-zero weights for `OneHotModel.load`, and reports their number
+    and the log loss of the model and of the base rate per split.
+    """
+    impressions = checkpoint(split_impressions(load_log(spark, source)))
+    training = impressions.where(_TRAINING)
+    model = OneHotModel.fit_sparse(training.drop("split_name"), strength)
+    if output:
+        pruned = model.pruned()
+        pruned.save(f"{output}/model")
+        sizes = model.weights.selectExpr("count(*) AS features", "count_if(weight != 0) AS non_zero_weights")
+        losses = _losses_per_split(_with_baseline(pruned.transform(impressions), impressions))
+        write_reports(output, sparsity=sizes, log_loss=losses)
+    weights = model.weights.selectExpr(*encoding.FEATURE, "frequency AS impressions", "weight")
+    intercept = training.agg(F.lit(-1), F.lit(""), F.count("*").alias("impressions"), F.lit(model.intercept))
+    return weights.union(intercept.where("impressions > 0"))
+
+
+def click_components(
+    spark: SparkSession, source: str, output: str | None = None, k: int = 3, width: int = HASH_WIDTH
+) -> DataFrame:
+    """The loadings of the hashed impressions' `k` leading principal components; writes every impression's scores."""
+    hashed = encoding.hash_features(parse_impressions(load_log(spark, source)), width)
+    components = wide_pca(hashed, "buckets", "bucket_counts", width, k)
+    if output and components:
+        scores = components.scores("buckets", "bucket_counts").alias("scores")
+        hashed.select("line_id", scores).write.parquet(f"{output}/scores")
+    loadings = components.loadings(spark) if components else small_table(spark, [], LOADING_SCHEMA)
+    return loadings.withColumnRenamed("index", "bucket")
+
+
 def click_feature_dictionary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """A consecutive index for every distinct feature, with its frequency and its field's number of levels."""
     dictionary = encoding.one_hot_dictionary(parse_impressions(load_log(spark, source)))

@@ -32,6 +32,7 @@ __all__ = [
     "factory_measurement_pivot",
     "factory_retest_history",
     "factory_quantiles_approx",
+    "factory_file_inventory",
 ]
 
 RUN_PATH = r"\A[^/]+/data/(?:PASS|FAIL)/[^/]+/[^/_]+(?:_[^/]*)?_([0-9]{8}_[0-9]{6})\.csv\z"
@@ -71,9 +72,9 @@ def load_run_files(spark: SparkSession, source: str, for_bodies: bool = False) -
     def folder_tree() -> DataFrame:
         folder = files.qualified(spark, source)
         if files.exists(spark, f"{folder}/data"):
-            tree = read_file_tree(spark, f"{folder}/data", root=folder.rpartition("/")[0])
+            tree = read_file_tree(spark, f"{folder}/data", folder.rpartition("/")[0], for_bodies)
         elif files.glob(spark, f"{folder}/*/data"):
-            tree = read_file_tree(spark, f"{folder}/*/data", root=folder)
+            tree = read_file_tree(spark, f"{folder}/*/data", folder, for_bodies)
         else:
             raise NoDataError(f"There is no data folder in {source} or its subfolders.")
         return tree.withColumnRenamed("body", "csv_body")
@@ -270,7 +271,7 @@ def factory_report(
     Status, hourly, failure and per-rule reports go to `output/logs/fixture=.../logged_at=<date and time>/`, and the
     list of files that are not runs to `output/set_aside/`. A report with no runs to describe is an error.
     """
-    run_files = load_run_files(spark, source)
+    run_files = load_run_files(spark, source, for_bodies=bool(output))
     runs = checkpoint(parse_runs(run_files)) if output else parse_runs(run_files)
     if runs.isEmpty():
         raise NoDataError(f"None of the files in {source} is a test run, so there is nothing to report.")
@@ -368,3 +369,19 @@ def factory_quantiles_approx(spark: SparkSession, source: str) -> DataFrame:
     measurements = load_measurements(spark, source)
     summary = approximate_quantiles(measurements, "value_number", TAILS_AND_QUARTILES, ["test_name"])
     return summary.where("value_count > 0").withColumnRenamed("value_count", "readings")
+
+
+def factory_file_inventory(spark: SparkSession, source: str) -> DataFrame:
+    """What each folder under a fixture's `data` holds: its runs, stray files, empty files, lines and bytes.
+
+    A folder of empty or stray files shows a fixture whose uploads are broken, which the yield reports cannot see.
+    """
+    found = _with_run_time(load_run_files(spark, source, for_bodies=True).where("file_path RLIKE '^[^/]+/data/'"))
+    body = F.coalesce("csv_body", F.lit(""))
+    return found.groupBy(F.regexp_replace("file_path", r"/[^/]*\z", "").alias("folder")).agg(
+        F.count("run_at").alias("runs"),
+        F.count_if(F.isnull("run_at")).alias("stray_files"),
+        F.count_if(body == "").alias("empty_files"),
+        F.sum(F.regexp_count(body, F.lit(r"[^\r\n]+"))).alias("lines"),
+        F.sum(F.octet_length(body)).alias("bytes"),
+    )

@@ -90,3 +90,13 @@ SELECT file_path, fixture, unit_name, unit_status, run_at, row_number() OVER in_
        date_diff('second', lag(run_at) OVER in_order, run_at) AS wait_seconds, attempt = attempts AS is_latest
 FROM runs WINDOW in_order AS (PARTITION BY fixture, unit_name ORDER BY run_at, unit_status, file_path)
 QUALIFY attempts > 1"""
+
+FILE_INVENTORY = rf"""
+WITH {RUNS},
+found AS (
+    SELECT file_path, coalesce(run_files.csv_body, '') AS body, run_at
+    FROM run_files LEFT JOIN runs USING (file_path) WHERE regexp_matches(file_path, '^[^/]+/data/'))
+SELECT regexp_replace(file_path, '/[^/]*$', '') AS folder, count(run_at) AS runs,
+       count(*) - count(run_at) AS stray_files, count(*) FILTER (body = '') AS empty_files,
+       sum(len(regexp_extract_all(body, '[^\r\n]+')))::BIGINT AS lines, sum(strlen(body))::BIGINT AS bytes
+FROM found GROUP BY ALL"""

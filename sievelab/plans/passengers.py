@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from sievelab.functions.expressions import sql_value
 from sievelab.functions.numeric import all_finite, finite, logistic, percentage, without_nan
 from sievelab.functions.text import extract_title, token_initials
+from sievelab.operators.bagging import BaggedForest, Growth
 from sievelab.operators.cleaning import filter_missing, nullify_sentinels
 from sievelab.operators.encoding import level_codes, with_codes_and_indicators
 from sievelab.operators.evaluation import accuracy, apply_threshold, at_thresholds, confusion_matrix, roc_summary
-from sievelab.operators.joins import lookup_join
+from sievelab.operators.joins import lookup_join, with_overall
 from sievelab.operators.learners import forest_classifier
 from sievelab.operators.logistic_studies import penalty_search
+from sievelab.operators.out_of_bag import OutOfBag
 from sievelab.operators.preparation import Flags, Imputation, Indicators, align_columns, with_group_medians
 from sievelab.operators.profiling import kernel_density, melt, value_counts
 from sievelab.operators.quantiles import box_stats
@@ -40,6 +42,7 @@ __all__ = [
     "passenger_survival_crosstab",
     "passenger_cross_validation",
     "passenger_permutation_importance",
+    "passenger_out_of_bag",
     "passenger_coefficient_ranking",
     "passenger_learning_curve",
     "passenger_incomplete_records",
@@ -240,6 +243,26 @@ def passenger_permutation_importance(spark: SparkSession, source: str, trees: in
     return permutation_importance(passengers.where(_HOLDOUT), "passenger_id", BASIC_FEATURES, forest)
 
 
+def passenger_out_of_bag(
+    spark: SparkSession, source: str, output: str | None = None, trees: int = 200, depth: int = 6
+) -> DataFrame:
+    """A survival forest's error and permutation importances, each passenger judged by the trees that never saw them.
+
+    All labelled passengers train, so none is spent on a holdout. Reports the impurity importances beside the others.
+    """
+    labelled = load_passengers(spark, source).where(_LABELLED).withColumn("label", F.col("survived"))
+    if labelled.isEmpty():
+        figures = "importance double, std_error double, place int, oob_share double, oob_error double"
+        return small_table(spark, [], f"feature_name string, {figures}")
+    rows = _with_basic_features(labelled.withColumn("fold_no", F.lit(0)), _LABELLED)
+    forest = BaggedForest.fit(rows, "passenger_id", Growth(trees, depth, classes=2))
+    judged = OutOfBag.of(forest, rows, "passenger_id")
+    importances = judged.importances(BASIC_FEATURES)
+    if output:
+        write_reports(output, importances=importances)
+    return with_overall(importances.drop("impurity_importance"), judged.summary())
+
+
 def _coded(passengers: DataFrame) -> tuple[DataFrame, list[str]]:
     """Each category as its value's position in sorted order, with the names of those features."""
     names = ["person", "title", "family_size", "deck", "port_filled"]

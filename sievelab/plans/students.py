@@ -13,12 +13,16 @@ from sievelab.functions.numeric import all_finite, recode
 from sievelab.operators import profiling
 from sievelab.operators.cleaning import numeric_columns
 from sievelab.operators.decomposition import describe_components, pca
+from sievelab.operators.information import neighbour_information
+from sievelab.operators.joins import lookup_join
 from sievelab.operators.kernels import Kernel, kernel_pca
+from sievelab.operators.neighbour_graph import Descent, measured_recall, neighbour_graph
+from sievelab.operators.ordering import top_k
 from sievelab.operators.preparation import Dropping, Flags, Imputation, Indicators, Preparation, Scaling
 from sievelab.operators.resampling import synthetic_minority
 from sievelab.operators.sampling import class_weights, random_split, stratified_split
 from sievelab.operators.selection import anova_scores, mutual_information, prune_features, with_features
-from sievelab.runtime import checkpoint, small_table
+from sievelab.runtime import checkpoint, save_step, small_table
 from sievelab.sources.readers import read_delimited, read_table
 from sievelab.sources.sinks import write_reports
 
@@ -30,6 +34,8 @@ __all__ = [
     "student_feature_matrix",
     "student_feature_pruning",
     "student_univariate_selection",
+    "student_neighbour_information",
+    "student_nearest_peers",
     "student_stratified_split",
     "student_oversampling",
     "student_component_study",
@@ -164,6 +170,42 @@ def student_univariate_selection(spark: SparkSession, source: str, min_informati
     )
 
 
+def student_neighbour_information(
+    spark: SparkSession, source: str, output: str | None = None, k: int = 3, min_information: float = 0.10
+) -> DataFrame:
+    """Rank the features by their mutual information with the outcome, estimated from `k` neighbours instead of bins.
+
+    Reports which of the 16 best features by analysis of variance are not `informative`.
+    """
+    students = load_students(spark, source)
+    columns = measures(students)
+    estimates = neighbour_information(students, KEY, columns, OUTCOME, k).toDF("feature_name", "mutual_info")
+    ranking = top_k(estimates, [F.desc("mutual_info"), "feature_name"], len(columns))
+    ranking = ranking.withColumn("informative", F.col("mutual_info") > min_information)
+    if output:
+        ranking = save_step(ranking)
+        best = anova_scores(students, columns, OUTCOME, k=16).where("selected").drop("selected")
+        overrated = best.toDF("feature_name", "f_score").join(ranking.where("NOT informative"), "feature_name")
+        write_reports(output, uninformative_best=overrated.drop("informative").orderBy(F.desc("f_score")))
+    return ranking
+
+
+def student_nearest_peers(
+    spark: SparkSession, source: str, output: str | None = None, k: int = 5, degree: int = 24, trees: int = 4
+) -> DataFrame:
+    """Each student's `k` most similar others over all prepared features, and whether those graduated.
+
+    This is the approximate search that oversampling uses. Reports its work per round, and the recall of a sample.
+    """
+    students, preparation, names = fit_feature_matrix(load_students(spark, source))
+    points = save_step(as_examples(preparation.transform(students), names).toDF("id", OUTCOME, "point"))
+    graph = neighbour_graph(points, k, Descent(degree, trees))
+    if output:
+        write_reports(output, progress=graph.progress, recall=measured_recall(points, graph.neighbours, k))
+    outcomes = points.selectExpr("id AS peer_id", f"{OUTCOME} AS peer_graduated")
+    return lookup_join(graph.neighbours.toDF(KEY, "place", "peer_id", "distance"), outcomes, ["peer_id"], "inner")
+
+
 def student_stratified_split(spark: SparkSession, source: str, folds: int = 5) -> DataFrame:
     """A 70/30 split that keeps the class shares, with stratified folds and balanced weights for the training rows."""
     students = checkpoint(split_students(load_students(spark, source).select(KEY, OUTCOME)))

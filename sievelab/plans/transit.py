@@ -4,6 +4,7 @@ Maps are sectioned files (see `networks`): `[Vertices]` lists stops as `id name`
 `from to seconds`, and `[destination station]` lists wanted names. Stops that share a name form a station.
 """
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sievelab.functions.parsing import parse_decimal, parse_integer
-from sievelab.operators import graphs, paths
+from sievelab.operators import graphs, partitioning, paths
 from sievelab.operators.cleaning import duplicate_groups
 from sievelab.operators.joins import lookup_join, mark_join
 from sievelab.plans.networks import load_sections, section
@@ -27,6 +28,7 @@ __all__ = [
     "transit_components",
     "transit_degree_ranking",
     "transit_interchanges",
+    "transit_districts",
 ]
 
 DEFAULT_ORIGIN = "Ostrevane Central"
@@ -175,3 +177,31 @@ def transit_degree_ranking(spark: SparkSession, source: str, k: int = 10, encodi
 def transit_interchanges(spark: SparkSession, source: str, encoding: str = UTF8) -> DataFrame:
     """The stops that share their name with another, and so belong to a station where lines meet."""
     return duplicate_groups(TransitMap(spark, source, encoding).stops, ["name"]).toDF("stop_id", "stop_name")
+
+
+def transit_districts(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    districts: int = 8,
+    origin: str = DEFAULT_ORIGIN,
+    encoding: str = UTF8,
+) -> DataFrame:
+    """Cut the network into `districts` with equally many links and few between them, and route district by district.
+
+    Each stop gets its district, its `border_links` into others, and its least `cost` from `origin`. The stops' ids play
+    no part in the cut. Reports every district's links and how many of them leave it.
+    """
+    network = TransitMap(spark, source, encoding)
+    order = partitioning.locality_order(network.stops, network.links)
+    parts = partitioning.balanced_parts(order, districts)
+    links, leaving = partitioning.with_crossings(network.links, parts), F.count_if("crosses").alias("border_links")
+    if output:
+        sizes = links.groupBy((F.col("part") + 1).alias("district_no")).agg(F.count("*").alias("links"), leaving)
+        write_reports(output, districts=sizes)
+    block_size = min(math.ceil(max(network.links.count(), 1) / districts), graphs.EDGES_PER_BLOCK)
+    costs = paths.shortest_costs(network.links, network.station(origin), block_size, order)
+    borders = links.groupBy(F.col("src").alias("id")).agg(leaving)
+    stops = network.stops.join(parts, "id").join(borders, "id", "left").join(costs, "id", "left")
+    figures = "part + 1 AS district_no", "zeroifnull(border_links) AS border_links", "cost"
+    return stops.selectExpr("id AS stop_id", "name AS stop_name", *figures)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from sievelab.functions.expressions import sql_name
 from sievelab.operators.ordering import with_position
 from sievelab.runtime import NoDataError, spread
-from sievelab.sources import files
+from sievelab.sources import files, trees
 
 UTF8 = "UTF-8"
 LATIN1 = "ISO-8859-1"
@@ -91,17 +91,24 @@ def read_delimited(
     return reader.csv(path).select(*[F.col(sql_name(f.name)).try_cast(f.dataType).alias(f.name) for f in fields])
 
 
-def read_file_tree(spark: SparkSession, pattern: str, root: str) -> DataFrame:
+def read_file_tree(spark: SparkSession, pattern: str, root: str, with_bodies: bool = True) -> DataFrame:
     """One row per file under the folders that match `pattern`: its `file_path` below `root` and its text `body`.
 
-    A scan skips files of no bytes, so the paths come from the listing that Spark made for the scan.
+    The executors list the folders, and open the files only if asked for their bodies. On a store that only Hadoop can
+    reach, Spark's own scan is used. That keeps the names on the driver and skips hidden files.
     """
+    top = files.qualified(spark, root)
+    if trees.is_walkable(spark, root):
+        listing = trees.list_tree(spark, root, files.qualified(spark, pattern).removeprefix(top)).drop("size")
+        return trees.read_listed(listing, root).selectExpr("file_path", "string(body)") if with_bodies else listing
+
     scan = spark.read.text(pattern, wholetext=True, recursiveFileLookup=True)
-    prefix = r"\A[^/]*(//[^/]*)?" + re.escape(urlsplit(files.qualified(spark, root)).path.rstrip("/")) + "/"
+    prefix = r"\A[^/]*(//[^/]*)?" + re.escape(urlsplit(top).path.rstrip("/")) + "/"
 
     def relative(uri: Column) -> Column:
         return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), prefix, "").alias("file_path")
 
+    # A scan skips files of no bytes, so the paths come from the listing that Spark made for it.
     listed = files.scanned_files(scan).select(relative(F.col("uri")))
     bodies = scan.select(relative(F.col("_metadata.file_path")), F.col("value").alias("body"))
-    return listed.join(bodies, "file_path", "left").fillna({"body": ""})
+    return listed.join(bodies, "file_path", "left").fillna({"body": ""}) if with_bodies else listed

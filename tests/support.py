@@ -141,3 +141,33 @@ def plain_logistic(features: np.ndarray, labels: np.ndarray, penalty: float) ->
         hessian = design.T * (fitted * (1 - fitted)) @ design + ridge
         estimate -= np.linalg.solve(hessian, design.T @ (fitted - labels) + ridge @ estimate)
     return estimate, hessian
+
+
+def plain_lasso(
+    features: np.ndarray, labels: np.ndarray, penalty: float, costs: np.ndarray | float = 1.0, steps: int = 6_000
+) -> np.ndarray:
+    """The intercept and weights under an L1 penalty on the summed, weighted log loss, by accelerated proximal steps."""
+    centre = features.mean(axis=0)
+    design = np.column_stack([np.ones(len(features)), features - centre])
+    rate = 4 / np.linalg.eigvalsh((design.T * costs) @ design)[-1]
+    limits, estimate = rate * penalty * (np.arange(design.shape[1]) > 0), np.zeros(design.shape[1])
+    ahead, run = estimate, 0
+    for _ in range(steps):
+        moved = ahead - rate * design.T @ (costs * (1 / (1 + np.exp(-design @ ahead)) - labels))
+        moved -= np.clip(moved, -limits, limits)
+        run = 0 if (ahead - moved) @ (moved - estimate) > 0 else run + 1
+        estimate, ahead = moved, moved + run / (run + 3) * (moved - estimate)
+    return np.append(estimate[0] - centre @ estimate[1:], estimate[1:])
+
+
+def plain_density_clusters(distances: np.ndarray, radius: float, min_points: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which points are core, and their cluster numbers, by flooding the whole neighbour matrix in order of rows."""
+    near = distances <= radius
+    core, numbers = near.sum(axis=1) >= min_points, np.zeros(len(near), int)
+    for start in np.flatnonzero(core):
+        if not numbers[start]:
+            number, front = numbers.max() + 1, np.arange(len(near)) == start
+            while front.any():
+                numbers[front] = number
+                front = near[front & core].any(axis=0) & (numbers == 0)
+    return core, numbers

@@ -47,7 +47,7 @@ def test_neighbours_stay_exact_when_boxes_are_cut_into_parts(spark, monkeypatch,
 def test_parts_of_boxes_stay_small_and_get_only_nearby_probes(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "MOST_BOXES", 4)
     points = save_step(point_table(spark, np.random.default_rng(3).uniform(size=(25_600, 2))))
-    sent = neighbours._Layout(points, 25_600, cell_size=200).dispatch(points, 0.005, 1.0)
+    sent = neighbours.Layout(points, 25_600, cell_size=200).dispatch(points, 0.005, 1.0)
     cells = frame(sent.groupBy("cell", "is_probe").count(), "cell")
     residents, probes = cells[~cells.is_probe]["count"], cells[cells.is_probe]["count"]
     assert residents.sum() == 25_600 and residents.max() < 450
