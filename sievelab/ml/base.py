@@ -15,7 +15,7 @@ def parameter(name: str, about: str, converter: Callable | None = None) -> Param
 def one_of(*allowed: str) -> Callable[[str], str]:
     def checked(value: str) -> str:
         if value not in allowed:
-            raise TypeError(f"Choose one of {', '.join(allowed)}.")
+            raise ValueError(f"Choose one of {', '.join(allowed)}.")
         return value
 
     return checked

@@ -44,8 +44,9 @@ def _relax_block(key: tuple, edges: pa.Table, known: pa.Table) -> pa.Table:
     standing, before = ~known["fresh"].to_numpy(), np.full(len(graph.ids), np.inf)
     before[vertex[standing]] = offer[standing]
     cheaper = offer < before[vertex]
-    frontier = vertex[cheaper]
-    before[frontier] = offer[cheaper]
+    # A vertex may be fresh twice: from this block's last turn, and from another block's news.
+    frontier = np.unique(vertex[cheaper])
+    np.minimum.at(before, vertex[cheaper], offer[cheaper])
     cost = before.copy()
     while len(frontier):
         rows = graph.leaving(frontier)

@@ -1,6 +1,7 @@
 """Balanced parts of graphs whose ids say nothing, and the passes that they save a path search."""
 
 import numpy as np
+import pyarrow as pa
 
 from sievelab.operators import partitioning, paths
 from sievelab.plans import transit, transit_sql
@@ -41,6 +42,13 @@ def test_a_search_along_the_order_finds_the_same_paths_in_fewer_passes(spark, mo
     assert 2 * passes[1] < passes[0]
 
 
+def test_news_beats_a_blocks_own_dearer_finding_in_either_order():
+    edges = pa.table({"src": [1], "dst": [2], "weight": [1.0]})
+    for costs in ([3.0, 9.0], [9.0, 3.0]):
+        known = pa.table({"id": [1, 1], "cost": costs, "fresh": [True, True]})
+        assert paths._relax_block((pa.scalar(0),), edges, known)["cost"].to_pylist() == [3.0, 4.0]
+
+
 def test_a_graph_without_edges_is_one_part(spark):
     order = partitioning.locality_order(spark.range(3), small_table(spark, [], "src long, dst long"))
     assert rows(partitioning.balanced_parts(order, 4)) == [(0, 0), (1, 0), (2, 0)]
