@@ -21,7 +21,7 @@ from sievelab.llm.permutation_index import PermutationIndex
 from sievelab.llm.quality_classifier import QualityClassifier
 from sievelab.llm.quality_rules import QualityRules
 from sievelab.llm.sentence_pieces import encode_pieces
-from sievelab.llm.spelling import group_variants, latin_words
+from sievelab.llm.spelling import group_variants, latin_word_counts
 from sievelab.llm.supervision import MAX_EXAMPLES
 from sievelab.llm.toxicity import ToxicityModel
 from sievelab.operators.joins import with_overall
@@ -162,7 +162,8 @@ def embedding_neighbours(spark: SparkSession, source: str, k: int = 5, query_eve
 
 def spelling_variants(spark: SparkSession, source: str, min_length: int = 5, min_count: int = 3) -> DataFrame:
     """Trace every word of the documents to a spelling that is one edit away and at least twice as common."""
-    return group_variants(latin_words(read_documents(spark, source)), min_length=min_length, min_count=min_count)
+    counts = latin_word_counts(read_documents(spark, source))
+    return group_variants(counts, "n", min_length=min_length, min_count=min_count)
 
 
 def embedding_duplicates(spark: SparkSession, source: str, threshold: float = 0.93) -> DataFrame:

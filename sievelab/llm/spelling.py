@@ -1,75 +1,124 @@
-"""Grouping rare spellings under the common words that are one edit away, in Spark SQL alone.
+"""Grouping rare spellings under the common words that are one edit away.
 
 The vocabulary is a trie, held as one table of edges per level. Every word walks it in states of `entry` (the word),
 `position`, `node` and `edits`, and each level is a join of that frontier with the edges. A state that has spent its one
-edit and ends together with another word has found a neighbour. Three things keep the frontier small:
+edit and ends together with another word has found a neighbour. Four things keep the frontier small:
 
+- There is a root for each length. Its own words replace a letter there, and the words one letter longer delete one. An
+  edit is spent only where a word leaves its own path, and of two equally long words only the smaller spends it.
+- Neighbours agree in their first or in their last half (Mihov and Schulz 2004). Each root has a twin with the words
+  spelt backwards, so all words take their first half in one stride, past the part where a trie is densest.
 - An edge spans all letters up to the next fork, so a word of any length costs only as many levels as it has forks.
-- An edit is spent only where a word leaves its own path, and only from one side of a pair: the longer word deletes,
-  and the word with the smaller letter replaces.
-- Neighbours agree in their first or in their last half (Mihov and Schulz 2004). A second root holds the words spelt
-  backwards, so no edit is needed in a first half, where the trie is densest.
+- An edge has a bit for the hash of each ending below it, and an edited state takes it only if its own bit is set.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sievelab.llm.tasks import whole_text
+from sievelab.llm.arrays import bounds_of, from_binary, to_binary
+from sievelab.llm.tasks import bound_batches, whole_text
 from sievelab.operators.graphs import both_ways
-from sievelab.operators.joins import lookup_join
+from sievelab.operators.joins import lookup_join, union_all
 from sievelab.runtime import release, save_step, short_lived_shuffles
 
-LATIN_RUN = "[A-Za-zÀ-ÿ]+"
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# In UTF-8, this byte begins exactly the characters from U+00C0 to U+00FF.
+_ACCENT_LEAD = 0xC3
 
+# The bit for the letters that a state has yet to read after its next.
+_ENDING = "shiftleft(1L, hash(substr(unread, 2)) & 63)"
 # How many leading letters the unequal texts `low` and `high` share, by bisection.
 _SHARED_LETTERS = """aggregate(
     transform(sequence(int(log2(length(high))), 0, -1), bit -> shiftleft(1, bit)), 0,
     (shared, more) -> shared + if(left(low, shared + more) = left(high, shared + more), more, 0))"""
 
 
-def latin_words(docs: DataFrame) -> DataFrame:
-    """`doc_id` and `word` for every run of letters from A to Z and from U+00C0 to U+00FF in each `text`.
+def latin_runs(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The runs of Latin letters in texts of UTF-8 `data`, with A to Z in lower case, and the byte where each starts."""
+    plain, lead = (data | 32) - 97 < 26, data == _ACCENT_LEAD
+    letters = plain | lead
+    letters[1:] |= lead[:-1]
+    joined = np.zeros(len(data) + 1, dtype=bool)
+    joined[1:-1] = letters[:-1] & letters[1:]
+    joined[bounds] = False
+    starts, lasts = np.flatnonzero(letters & ~joined[:-1]), np.flatnonzero(letters & ~joined[1:])
+    return to_binary((data | plain * np.uint8(32))[letters], bounds_of(lasts - starts + 1)).view(pa.string()), starts
+
+
+def latin_word_counts(docs: DataFrame) -> DataFrame:
+    """The words of every whole `text`, as rows of `word` and `n` whose counts add up to the word's occurrences.
+
+    A word is a run of letters from A to Z and from U+00C0 to U+00FF, of any length. Only A to Z are put in lower case.
+    A null or empty text has none, and an empty table gives an empty table. Every row is read, also a repeated one;
+    other columns are ignored.
+    """
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, _ = latin_runs(*from_binary(batch["text"], np.uint8))
+            yield pa.record_batch(words.value_counts().flatten(), ["word", "n"])
+
+    bound_batches(docs.sparkSession)
+    return docs.select(whole_text("text").alias("text")).mapInArrow(counted, "word string, n long")
+
+
+def _entries(vocabulary: DataFrame) -> DataFrame:
+    """Each word's four first states: forwards and backwards, under its own length and, as a `longer` word, one less.
 
-    Only A to Z are put in lower case. A null or empty text has no words, and a run may be of any length. Every row is
-    read, also one that is repeated or has no id; other columns are ignored.
+    They stand past the first half, at a node that is named by its root and those letters.
     """
-    runs = docs.select("doc_id", F.explode(F.regexp_extract_all(whole_text("text"), F.lit(LATIN_RUN), 0)).alias("run"))
-    is_ascii = F.octet_length("run") == F.length("run")
-    word = F.when(is_ascii, F.lower("run")).otherwise(F.translate("run", _CAPITALS, _CAPITALS.lower()))
-    return runs.select("doc_id", word.alias("word"))
+    ways = vocabulary.selectExpr("word_id", "word", "explode(sequence(0, if(word = '', 1, 3))) AS way")
+    ways = ways.selectExpr("*", "length(word) - (way >> 1) AS size", "if(way % 2 = 0, word, reverse(word)) AS spelling")
+    return ways.withColumn("position", F.expr("(size + way % 2) >> 1")).selectExpr(
+        "4 * word_id + way AS entry",
+        "position",
+        "concat(2 * size + way % 2, ' ', left(spelling, position)) AS node",
+        "0 AS edits",
+        "substr(spelling, position + 1) AS unread",
+        "way > 1 AS longer",
+    )
 
 
 def _edges(residents: DataFrame) -> DataFrame:
-    """The edges that leave the nodes of one level, from the unedited states there.
+    """The edges that leave the nodes of one level and lead to a word of the root's length, from the unedited states.
 
     An edge has the `label` that it spells, whose first `letter` is empty if a word ends at the node itself. Its
     `child` is named after the least entry below it, which for a `terminal` edge is the only one.
     """
-    forks = residents.groupBy("node", F.expr("left(unread, 1) AS letter"))
-    forks = forks.agg(F.min("entry").alias("child"), F.min("unread").alias("low"), F.max("unread").alias("high"))
-    label = f"if(low = high, low, left(low, {_SHARED_LETTERS})) AS label"
-    return forks.selectExpr("node", "letter", label, "child", "low = high AS terminal")
+    forks = residents.groupBy("node", F.expr("left(unread, 1) AS letter")).agg(
+        F.min("entry").alias("child"),
+        F.min("unread").alias("low"),
+        F.max("unread").alias("high"),
+        F.expr(f"bit_or(if(longer, 0, {_ENDING})) AS endings"),
+    )
+    label = f"""CASE WHEN low = high THEN low WHEN left(low, 2) != left(high, 2) THEN letter
+                ELSE left(low, {_SHARED_LETTERS}) END AS label"""
+    return forks.where("endings != 0").selectExpr("node", "letter", label, "child", "endings", "low = high AS terminal")
 
 
 def _advanced(states: DataFrame, edges: DataFrame) -> DataFrame:
     """The states one level down. Those that are `finished` have the entry of their neighbour as their `node`."""
-    editing = states.where("edits = 0 AND length(unread) BETWEEN 1 AND position + 1").withColumn("edits", F.lit(1))
-    deleted = editing.where("left(unread, 1) != substr(unread, 2, 1)")
-    deleted = deleted.withColumns({"position": F.col("position") + 1, "unread": F.expr("substr(unread, 2)")})
-    reading = states.union(deleted).withColumn("letter", F.expr("left(unread, 1)"))
-    matched = lookup_join(reading, edges, ["node", "letter"], "inner")
-    replaced = lookup_join(editing, edges, ["node"], "inner").where("letter > left(unread, 1)")
+    # Of several equal letters in a row, only the last is deleted.
+    may_delete = "longer AND edits = 0 AND left(unread, 1) != substr(unread, 2, 1)"
+    moves = states.withColumn("deleted", F.expr(f"explode(if({may_delete}, array(0, 1), array(0)))"))
+    after = {"position": "position + deleted", "edits": "edits + deleted", "unread": "substr(unread, 1 + deleted)"}
+    moves = moves.withColumns({name: F.expr(value) for name, value in after.items()})
+    moves = moves.selectExpr("*", "left(unread, 1) AS next", f"{_ENDING} AS ending")
+    own_path = "edits = 0 AND letter = next AND NOT terminal"
+    other_word = "endings & ending != 0 AND if(edits = 1, letter = next, letter > next AND NOT longer)"
     return (
-        matched.unionByName(replaced)
-        .where("startswith(substr(unread, 2), substr(label, 2))")
-        .where("NOT terminal OR (edits = 1 AND length(unread) = length(label))")
+        moves.join(edges, "node")
+        .where(f"({own_path}) OR ({other_word} AND startswith(substr(unread, 2), substr(label, 2)))")
         .selectExpr(
             "entry",
             "position + length(label) AS position",
             "child AS node",
-            "edits",
+            "edits + int(letter != next) AS edits",
             "substr(unread, length(label) + 1) AS unread",
+            "longer",
             "terminal AS finished",
         )
     )
@@ -80,17 +129,14 @@ def near_pairs(vocabulary: DataFrame) -> DataFrame:
 
     `vocabulary` has distinct, non-null values of `word_id` and of `word`.
     """
-    spellings = vocabulary.selectExpr("word_id", "posexplode(array(word, reverse(word))) AS (root, unread)")
-    start = "0 AS position", "bigint(root) AS node", "0 AS edits", "unread", "false AS finished"
-    frontier = spellings.selectExpr("2 * word_id + root AS entry", *start)
+    states, levels = _entries(vocabulary), []
     with short_lived_shuffles(vocabulary.sparkSession):
-        while not (states := frontier.where("NOT finished")).isEmpty():
-            edges = save_step(_edges(states.where("edits = 0")))
-            superseded, frontier = frontier, save_step(_advanced(states, edges).union(frontier.where("finished")))
-            release(superseded, edges)
-        ends = "least(entry, node) >> 1 AS src", "greatest(entry, node) >> 1 AS dst"
-        pairs = save_step(frontier.selectExpr(*ends).distinct())
-    release(frontier)
+        while not levels or not states.isEmpty():
+            levels.append(save_step(_advanced(states, _edges(states.where("edits = 0")))))
+            states = levels[-1].where("NOT finished")
+        ends = "least(entry, node) >> 2 AS src", "greatest(entry, node) >> 2 AS dst"
+        pairs = save_step(union_all(levels).where("finished").selectExpr(*ends).distinct())
+    release(*levels)
     return pairs
 
 
@@ -105,8 +151,12 @@ def _roots(forms: DataFrame) -> DataFrame:
     return roots.drop("moved")
 
 
-def group_variants(occurrences: DataFrame, *, min_length: int = 5, min_count: int = 3, ratio: float = 2) -> DataFrame:
-    """One row per `word` of at least `min_length` code points that has `n` >= `min_count` rows in `occurrences`.
+def group_variants(
+    occurrences: DataFrame, count: str | None = None, *, min_length: int = 5, min_count: int = 3, ratio: float = 2
+) -> DataFrame:
+    """One row per `word` of at least `min_length` code points that occurs `n` >= `min_count` times.
+
+    A row of `occurrences` stands for one occurrence, or for as many as its column `count` says.
 
     `n_near` counts the words one edit away. The commonest of them, the first in code-point order among equals, is the
     word's `form` if its count `form_n` is at least `ratio` times `n`; otherwise both are null. Following forms to the
@@ -117,7 +167,8 @@ def group_variants(occurrences: DataFrame, *, min_length: int = 5, min_count: in
     """
     if ratio <= 1:
         raise ValueError("The ratio must be above 1, or two words could be each other's form.")
-    counts = occurrences.where(F.length("word") >= min_length).groupBy("word").agg(F.count("*").alias("n"))
+    total = F.sum(count).cast("long") if count else F.count("*")
+    counts = occurrences.where(F.length("word") >= min_length).groupBy("word").agg(total.alias("n"))
     counts = counts.where(F.col("n") >= min_count)
     with short_lived_shuffles(occurrences.sparkSession):
         vocabulary = save_step(counts.withColumn("word_id", F.monotonically_increasing_id()))

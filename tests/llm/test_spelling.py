@@ -1,13 +1,19 @@
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from sievelab.llm import jobs, jobs_sql
-from sievelab.llm.spelling import group_variants, latin_words, near_pairs
+from sievelab.llm.arrays import from_binary
+from sievelab.llm.spelling import group_variants, latin_runs, latin_word_counts, near_pairs
 from sievelab.runtime import small_table
-from tests.llm.corpus import documents
+from tests.llm.corpus import ODD_ROWS, documents
 from tests.support import assert_same_table, rows, run_sql
 
 
@@ -31,6 +37,10 @@ def plain_groups(counts: dict[str, int]) -> list[tuple]:
     return sorted((w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in counts.items())
 
 
+def plain_words(text: str | None) -> list[str]:
+    return [run.encode().lower().decode() for run in re.findall("[A-Za-zÀ-ÿ]+", text or "")]
+
+
 def occurrences(spark, counts: dict):
     return small_table(spark, [(word,) for word in Counter(counts).elements()], "word string")
 
@@ -71,14 +81,20 @@ def test_very_long_words_are_compared_whole(spark):
 
 def test_words_are_latin_runs_with_only_plain_capitals_lowered(spark):
     docs = documents(spark, [(1, "ÉCOLE it's 3×4 ŁÓDŹ Straße"), (2, None), (3, "")])
-    assert [word for _, word in latin_words(docs).collect()] == ["École", "it", "s", "×", "Ód", "straße"]
+    assert [word for word, _ in latin_word_counts(docs).collect()] == ["École", "it", "s", "×", "Ód", "straße"]
+
+
+@given(st.lists(st.text("aZ@[`{¿À×ÿĀ ÃÉ😀") | st.text(), min_size=1))
+def test_runs_of_bytes_equal_those_of_a_pattern_and_end_with_their_text(texts):
+    words, _ = latin_runs(*from_binary(pa.array(texts), np.uint8))
+    assert words.to_pylist() == [word for text in texts for word in plain_words(text)]
 
 
 def test_odd_and_empty_tables(spark, odd_docs):
-    words = latin_words(odd_docs)
-    counts = Counter(word for _, word in words.collect())
-    clashing = words.selectExpr("word", *[f"'extra' AS {name}" for name in ("n", "form", "root", "node", "word_id")])
-    found = group_variants(clashing, min_count=1)
+    words = latin_word_counts(odd_docs).withColumnRenamed("n", "times")
+    counts = Counter(word for _, text, _ in ODD_ROWS for word in plain_words(text))
+    clashing = words.selectExpr("*", *[f"'extra' AS {name}" for name in ("n", "form", "root", "node", "word_id")])
+    found = group_variants(clashing, "times", min_count=1)
     assert dict(rows(found.select("word", "n"))) == {word: n for word, n in counts.items() if len(word) >= 5}
     assert "x" * 30_000 in counts
     empty = group_variants(words.limit(0))
