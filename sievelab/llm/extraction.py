@@ -1,21 +1,22 @@
 """The main text of web pages, by scoring the tree of each page.
 
-Page furniture is set aside by tag and name, and threads of comments by their shape too. Every remaining paragraph
-earns points for its length and its commas and passes them up to the containers around it, fewer at each level. A
-container's points are discounted by the share of its text that lies in links. The best container is kept, with its
-headline and those of its siblings that continue it.
+Every paragraph earns points for its length and its commas and passes them up to the containers around it, fewer at
+each level. A container's points are discounted by the share of its text that lies in links. The best container is
+kept, with its headline and those of its siblings that continue it. Page furniture is set aside first: by its tag, by
+the shape of a thread of comments, or by a name that the container's own paragraphs do not outweigh.
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from functools import cache
 from itertools import islice, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sievelab.llm.arrays import to_struct
-from sievelab.llm.html_tree import CONTAINERS, HEADINGS, LANDMARKS, Block, Element, read_page
+from sievelab.llm.html_tree import CONTAINERS, HEADINGS, LANDMARKS, Block, Element, name_words, read_page
 from sievelab.llm.tasks import whole_text, with_computed
 
 LEVEL_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -26,6 +27,7 @@ HEADLINE_BONUS = 2.0
 SIBLING_SHARE = 0.2
 MAX_SIBLING_LINK_DENSITY = 0.25
 MAX_LINK_DENSITY = 0.5
+SUSPECT_SHARE = 0.25
 
 _MOST_ANCESTORS = 32
 _MOST_WRAPPERS = 3
@@ -57,13 +59,20 @@ def _clear_wrappers(elements: list[Element], blocks: list[Block]) -> None:
         plain[block.element] += len(block.text) - block.linked
     for element in reversed(elements[1:]):
         plain[element.parent] += plain[element]
-    for tag in ("main", "article", "h1"):
-        anchor = _first(elements, tag)
-        if anchor and anchor.role != "furniture":
-            for element in _lineage(anchor.parent):
-                is_wrapper = 2 * plain[element] > plain[elements[0]] and (tag == "main" or element.tag not in LANDMARKS)
-                if is_wrapper and element.role in ("furniture", "header"):
-                    element.role = ""
+    anchors = [_first(elements, tag) for tag in ("main", "article", "h1")]
+    anchors = [anchor for anchor in anchors if anchor and anchor.role != "furniture"]
+    for anchor in anchors:
+        for element in _lineage(anchor.parent):
+            is_landmark = element.tag in LANDMARKS and anchor.tag != "main"
+            may_wrap = element.role in ("furniture", "header") and not is_landmark
+            if may_wrap and 2 * plain[element] > plain[elements[0]]:
+                element.role = ""
+    with_article = _holders(element for element in elements if element.role == "article")
+    for form in (element for element in elements if element.tag == "form" and element.role == "furniture"):
+        rest = plain[elements[0]] - plain[form]
+        is_all_there_is = not anchors and SUSPECT_SHARE * plain[form] > max(rest, SHORTEST_BODY)
+        if (form in with_article and plain[form] > rest) or is_all_there_is:
+            form.role = ""
     child_roles = {(element.parent, element.role) for element in elements}
     for element in elements:
         if "sidebar" in element.classes and 2 * plain[element] > plain[elements[0]] and element.role == "furniture":
@@ -71,6 +80,38 @@ def _clear_wrappers(elements: list[Element], blocks: list[Block]) -> None:
                 element.role = ""
 
 
+def _weigh_names(elements: list[Element], blocks: list[Block]) -> None:
+    """Clear the containers that are named like furniture, but whose own paragraphs show them to be the article.
+
+    One is a part of it if its id only repeats its heading, or if it is a section under a name that is merely suspect.
+    One is its body if it has more points than all the plain text, where a suspect name leaves it only a share of them.
+    """
+    owners, covers, own_blocks = {None: None}, {None: None}, defaultdict(list)
+    for element in elements:
+        owners[element] = element if element.tag in CONTAINERS or element.naming else owners[element.parent]
+        covers[element] = element if element.role in ("furniture", "header") else covers[element.parent]
+    for block in blocks:
+        if (owner := owners[block.element]) and owner.naming and covers[block.element] is owner:
+            own_blocks[owner].append(block)
+
+    def points(some: Iterable[Block]) -> float:
+        prose = (block for block in some if block.element.tag not in HEADINGS)
+        return sum(paragraph_points(block.text) * max(1 - block.linked / len(block.text), 0) for block in prose)
+
+    plain_points = cache(lambda: points(block for block in blocks if not covers[block.element]))
+    for owner, own in own_blocks.items():
+        naming, heading = owner.naming, own[0].text if own[0].element.tag in HEADINGS else ""
+        size, linked = sum(len(block.text) for block in own) - len(heading), sum(block.linked for block in own)
+        is_prose = size >= SHORTEST_PARAGRAPH and linked <= MAX_SIBLING_LINK_DENSITY * size
+        if not is_prose or _COMMENTS_HEADING.fullmatch(heading):
+            continue
+        titled = naming.topic and naming.topic == name_words(heading) and not (naming.certain and naming.whole)
+        is_part = titled or (owner.tag == "section" and not naming.certain and (naming.topic or not naming.whole))
+        share = 1 if naming.mixed else SUSPECT_SHARE * (not naming.certain and size >= SHORTEST_BODY)
+        if is_part or (share and share * points(own) > max(plain_points(), 1 - share)):
+            owner.role = "article" if naming.mixed else ""
+
+
 def _mark_headed_threads(elements: list[Element], blocks: list[Block]) -> None:
     """A container that opens with a heading such as "Comments" is furniture if that counts them, or entries follow.
 
@@ -109,7 +150,7 @@ def _mark_other_articles(elements: list[Element], blocks: list[Block]) -> None:
 
 
 def _outside_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """Of an article's own header only the headings stay."""
+    """Of an article's own header only the headings stay, and a paragraph that is long enough to be its lead."""
     furniture, headers, articles = set(), set(), set()
     for element in elements:
         if element.role == "furniture" or element.parent in furniture:
@@ -118,8 +159,13 @@ def _outside_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
             headers.add(element)
         if element.tag == "article" or element.parent in articles:
             articles.add(element)
-    furniture |= {element for element in headers if element not in articles or element.tag not in HEADINGS}
-    return [block for block in blocks if block.element not in furniture]
+
+    def is_heading_or_lead(block: Block) -> bool:
+        return block.element.tag in HEADINGS or len(block.text) - block.linked >= SHORTEST_BODY
+
+    furniture |= headers - articles
+    outside = (block for block in blocks if block.element not in furniture)
+    return [block for block in outside if block.element not in headers or is_heading_or_lead(block)]
 
 
 def paragraph_points(text: str) -> float:
@@ -196,6 +242,7 @@ def _wrapped_alike(elements: list[Element], best: Element) -> Iterator[Element]:
 def main_text(html: str) -> str:
     """The blocks of a page's article in page order, one per line, with references decoded and spaces collapsed."""
     elements, blocks = read_page(html)
+    _weigh_names(elements, blocks)
     _clear_wrappers(elements, blocks)
     _mark_headed_threads(elements, blocks)
     _mark_other_articles(elements, _outside_furniture(elements, blocks))
@@ -224,8 +271,8 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Add `text`: each page's article without menus, headers, footers, sidebars, adverts, forms and comments.
 
     Markup may be broken, cut off or nested to any depth. A null or empty page, or one of furniture and links alone,
-    gives an empty text. Of equally good containers the first wins. Every row is read on its own, repeated ones too;
-    a column named `text` is replaced.
+    gives an empty text. Of equally good containers the first wins. Every row is read on its own and in full, however
+    long or often repeated. An empty table gives an empty table, and a column named `text` is replaced.
     """
 
     def extracted(sources: pa.Array) -> pa.StructArray:

@@ -25,14 +25,17 @@ _ENDED_BY = {
     "tr": ("p", "td", "th", "tr"),
 }
 
-# Words in class names, ids and roles that mark page furniture, and those that mark the article.
+# Words in class names, ids and roles that mark page furniture, that only suggest it, and that mark the article.
 _FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs
-    comment commentlist comments complementary consent contentinfo cookie cookies dialog discussion disqus foot footer
-    gdpr masthead menu menubar modal nav navbar navigation newsletter notice pager pagination paywall popup promo
-    recommended related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar
+    """ad ads adsbygoogle advert advertisement adverts alertdialog breadcrumb breadcrumbs comment commentlist comments
+    complementary consent contentinfo cookie cookies dialog disqus footer gdpr masthead menu menubar modal nav navbar
+    navigation newsletter pager pagination popup promo replies respond sidebar signup sponsored subscribe toolbar
     topbar widget""".split()
 )
+_SUSPECT_WORDS = frozenset(
+    """advertising alert banner discussion foot notice paywall recommended related reply share sharing social
+    sponsor""".split()
+)
 _ARTICLE_WORDS = frozenset("article articlebody content entry main post story".split())
 
 _MARKUP = re.compile(
@@ -50,6 +53,20 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _OVERLONG_NUMBER = re.compile(r"&#[0-9]{100,};?")
 
 
+@dataclass(frozen=True, slots=True)
+class Naming:
+    """What the names of an element say, where only they make it furniture.
+
+    They are `certain` if a word marks furniture rather than suggests it, `whole` if one name has no other words, and
+    `mixed` if another name calls the element an article. `topic` holds the words of an id that is the only such name.
+    """
+
+    certain: bool
+    whole: bool
+    mixed: bool
+    topic: frozenset[str]
+
+
 @dataclass(eq=False, slots=True)
 class Element:
     """`role` is "furniture", "header", "article", "hidden" or empty. The sums cover the readable text below it."""
@@ -58,6 +75,7 @@ class Element:
     parent: "Element | None"
     classes: str = ""
     role: str = ""
+    naming: Naming | None = None
     blocks: int = 0
     characters: int = 0
     linked: int = 0
@@ -78,25 +96,36 @@ class Block:
     linked: int
 
 
-def _described(tag: str, attributes: str) -> tuple[str, str]:
-    """An element's classes and role."""
+def name_words(name: str) -> frozenset[str]:
+    return frozenset(map(str.lower, _NAME_WORD.findall(name)))
+
+
+def _described(tag: str, attributes: str) -> tuple[str, str, Naming | None]:
+    """An element's classes, role and naming."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     classes = values.get("class", "")
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", ""))
     if hidden or tag in _UNREAD:
-        return classes, "hidden"
+        return classes, "hidden", None
     # A heading's id is usually made from its words, which say nothing about its role.
     own_id = "" if tag in HEADINGS else values.get("id", "")
     names = [classes, own_id, values.get("role", ""), values.get("itemprop", "")]
     # A short label names a region, whereas a longer one is a title.
     if tag in ("div", "section") and len(values.get("aria-label", "").split()) in (1, 2):
         names.append(values["aria-label"])
-    words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTION.sub("", " ".join(names)))}
-    if words & _FURNITURE_WORDS or tag == "form" or tag in LANDMARKS - {"header"}:
-        return classes, "furniture"
+    if tag == "form" or tag in LANDMARKS - {"header"}:
+        return classes, "furniture", None
+    names = [name_words(name) for name in _DESCRIPTION.sub("", " ".join(names)).split()]
+    words = frozenset().union(*names)
+    if telling := words & _FURNITURE_WORDS | words & _SUSPECT_WORDS:
+        marked, topic = [name for name in names if name & telling], name_words(own_id)
+        certain = bool(words & _FURNITURE_WORDS or name_words(values.get("role", "")) & telling)
+        mixed = tag in ("article", "main") or any(name & _ARTICLE_WORDS for name in names if name not in marked)
+        whole = any(name <= telling for name in marked)
+        return classes, "furniture", Naming(certain, whole, mixed, topic if marked == [topic] else frozenset())
     if tag == "header" or ("header" in words and tag in CONTAINERS):
-        return classes, "header"
-    return classes, "article" if tag in ("article", "main") or words & _ARTICLE_WORDS else ""
+        return classes, "header", None
+    return classes, "article" if tag in ("article", "main") or words & _ARTICLE_WORDS else "", None
 
 
 def _readable(text: str) -> str:
@@ -106,26 +135,30 @@ def _readable(text: str) -> str:
 
 
 class _Builder:
-    """Keeps the stack of open tags, each with its nearest block element and whether its text is unread."""
+    """Keeps the stack of open tags, each with its nearest block element and whether its text is unread or in doubt.
+
+    Text is in doubt inside an inline tag with a furniture word in its name. It stays unless the block has no other.
+    """
 
     def __init__(self):
         self.elements, self.blocks = [Element("body", None)], []
-        self._stack = [("body", self.elements[0], False)]
+        self._stack = [("body", self.elements[0], False, False)]
         self._depths = defaultdict(list)
         self._descriptions = {}
-        self._texts, self._linked = [], 0
+        self._texts, self._linked, self._has_plain_text = [], 0, False
 
     def add_text(self, text: str) -> None:
         if not self._stack[-1][2]:
             self._texts.append(text := _readable(text))
+            self._has_plain_text |= not (self._stack[-1][3] or text.isspace())
             if self._depths["a"]:
                 self._linked += len(text.strip())
 
     def end_block(self) -> None:
         if self._texts:
-            if text := " ".join("".join(self._texts).split()):
+            if self._has_plain_text and (text := " ".join("".join(self._texts).split())):
                 self.blocks.append(Block(self._stack[-1][1], text, self._linked))
-            self._texts, self._linked = [], 0
+            self._texts, self._linked, self._has_plain_text = [], 0, False
 
     def close(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -140,26 +173,27 @@ class _Builder:
     def open(self, tag: str, attributes: str) -> None:
         if (tag, attributes) not in self._descriptions:
             self._descriptions[tag, attributes] = _described(tag, attributes)
-        classes, role = self._descriptions[tag, attributes]
+        classes, role, naming = self._descriptions[tag, attributes]
         if tag in BLOCKS:
             self.end_block()
             for ended in _ENDED_BY.get(tag, ("p",)):
                 if self._stack[-1][1].tag == ended:
                     self.close(ended)
-            _, parent, unread = self._stack[-1]
-            self.elements.append(element := Element(tag, parent, classes, role))
+            _, parent, unread, in_doubt = self._stack[-1]
+            self.elements.append(element := Element(tag, parent, classes, role, naming))
             unread = unread or role == "hidden"
         else:
             if tag == "a":
                 self.close("a")
             if (tag == "a" and "href" not in attributes.lower()) or (tag != "a" and attributes.endswith("/")):
                 return
-            _, element, unread = self._stack[-1]
+            _, element, unread, in_doubt = self._stack[-1]
             # Highlighted code has spans with names such as "comment".
-            in_code = self._depths["pre"] or self._depths["code"]
-            unread = unread or role == "hidden" or (role == "furniture" and not in_code)
+            if naming and not (self._depths["pre"] or self._depths["code"]):
+                unread, in_doubt = unread or naming.whole, True
+            unread = unread or role == "hidden"
         self._depths[tag].append(len(self._stack))
-        self._stack.append((tag, element, unread))
+        self._stack.append((tag, element, unread, in_doubt))
 
 
 def read_page(html: str) -> tuple[list[Element], list[Block]]:

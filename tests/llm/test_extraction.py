@@ -40,6 +40,17 @@ LAYOUTS = {
     "labelled by its title": f'<section aria-label="How to share a menu">{BODY}</section>',
     "counted comments": f"<div>{BODY}<div><h3>12 comments</h3>{NOTE * 12}</div></div>",
     "headed comments": f"<div>{BODY}<section><h2>Comments</h2>{CHATTER}</section></div>",
+    "section with a suspect id": f'<article><p>{A}<p>{B}<p>{C}<section id="discussion"><p>{D}</section></article>',
+    "sections named by topic": f'<main><p>{A}<p>{B}<section id="related-work"><p>{C}</section>'
+    f'<section class="social-history"><p>{D}</section></main>',
+    "suspect boxes inside": f'<article>{BODY}<div class="related">{NOTE}</div><section class="notice">{NOTE}</section>'
+    f'<section id="discussion">{CHATTER}</section><section id="related"><ul>{LINKS}</ul></section></article>',
+    "flat comments inside": f'<article>{BODY}<section id="comments">{NOTE * 40}</section></article>',
+    "paywalled article": f'<div>{NOTE}</div><article class="paywall">{BODY}</article>',
+    "form around the content": f'<form><ul>{LINKS}</ul><div id="content">{BODY}</div></form>',
+    "form around everything": f"<form><ul>{LINKS}</ul><div>{BODY}</div></form>",
+    "inline furniture": f'<article><p>{A}<span class="ad">Buy</span><p>{B}<p><span class="share-this">Tell</span>'
+    f"<p>{C}<p>{D}</article>",
     "unclosed": f'<head><title>No</title><DIV title="a > b"><P><b>{A}<P>{B}</b><p><i>{C}<p>{D}<a href="cut',
     "scripts": f'<script>x="<p>{A}</p>"</script><!-- {NOTE} --><div>{BODY}<style>p{{}}</style></div><script>{NOTE}',
 }
@@ -50,6 +61,9 @@ HEADED_LAYOUTS = {
     "body as an inner article": f"<article><h1>Title</h1><p>{A}<article><p>{B}<p>{C}<p>{D}</article></article>",
     "above a wrapped body": f"<div><h1>Title</h1><div><div>{BODY}</div></div></div>",
     "above the article": f"<main><h1>Title</h1><div><div><article>{BODY}</article></div></div></main>",
+    "paywalled body": f'<article><h1>Title</h1><div class="article-body paywall">{BODY}</div></article>',
+    "body named only as paywalled": f'<div><h1>Title</h1><div class="paywall">{BODY}</div></div>',
+    "lead in the header": f"<article><header><h1>Title</h1><p>By Ann<p>{A}</header><p>{B}<p>{C}<p>{D}</article>",
     "below the name of the site": f"<div><h1>Site</h1><div><div><article><h1>Title</h1>{BODY}</article></div></div>",
 }
 
@@ -78,13 +92,40 @@ def test_a_section_about_comments_is_part_of_the_article():
     assert main_text(page).split("\n") == [A, B, "Comments", C, D]
 
 
+def test_words_of_a_sentence_stay_whatever_their_tag_is_partly_called():
+    page = f'<article><p>{A}<p>It closed at <span class="share-price">12.50</span> today.</article>'
+    assert main_text(page).split("\n") == [A, "It closed at 12.50 today."]
+
+
+def test_an_id_that_repeats_its_heading_names_a_topic_unless_it_is_plainly_furniture():
+    parts = f'<div id="informed-consent"><h2>Informed consent</h2><p>{B}</div><div id="newsletter"><h2>Newsletter</h2>'
+    assert main_text(f"<article><p>{A}{parts}{NOTE}</div></article>").split("\n") == [A, "Informed consent", B]
+
+
+@given(st.lists(st.lists(st.tuples(st.integers(5, 60), st.integers(0, 4), st.booleans()), min_size=2), min_size=1))
+def test_the_container_with_the_most_points_by_a_plain_count_wins(containers):
+    def text(seed: int, words: int, commas: int) -> str:
+        return f"This is the text of box {seed} {prose(seed, words)}{', and' * commas}"
+
+    page, scores, texts = "", [], []
+    for seed, paragraphs in enumerate(containers):
+        own = [(text(seed, words, commas), " read on" * linked) for words, commas, linked in paragraphs]
+        page += f"{'<div>' * 6}{''.join(f'<p>{plain} <a href=/>{link}</a>' for plain, link in own)}{'</div>' * 6}"
+        texts.append([plain + link for plain, link in own])
+        density = sum(len(link.strip()) for _, link in own) / sum(map(len, texts[-1]))
+        scores.append(sum(1 + block.count(",") + min(len(block) / 100, 3) for block in texts[-1]) * (1 - density))
+    assert scores[texts.index(main_text(page).split("\n"))] == pytest.approx(max(scores))
+
+
 def test_a_page_of_links_has_no_article():
+    assert main_text(f'<div class="notice">{NOTE}</div><form>{NOTE}</form>') == ""
     assert main_text(f"<div><ul>{LINKS}</ul></div><footer>{NOTE}</footer>") == ""
 
 
 @pytest.mark.parametrize(
     "unit",
-    ["<div>x ", "<b>", "<a href=x>", "<", "<x a='", "<!--", "</p>", "<p><b>y", "&#1", "9", "<article><h1>2 replies"],
+    ["<div>x ", "<b>", "<a href=x>", "<", "<x a='", "<!--", "</p>", "<p><b>y", "&#1", "9", "<article><h1>2 replies"]
+    + ["<form><div id=content>x", "<section id=related>a text that is long enough, too"],
 )
 def test_hostile_markup_takes_linear_time(unit):
     assert main_text(f"<article><p>{A}</p></article><aside>&#{unit * 50_000}") == A
