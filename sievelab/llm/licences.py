@@ -1,6 +1,6 @@
 """Recognising licences by the digest of their canonical form, in Spark SQL alone.
 
-Two copies of a licence differ in case, line breaks, punctuation, comment markers, copyright lines, the holder's
+Two copies of a licence differ in case, line breaks, punctuation, comment markers, copyright notices, the holder's
 name and a few spellings. With those gone they are equal, so a hash join of digests finds them, and a text that
 changes any other word is not mistaken for the licence.
 """
@@ -44,11 +44,25 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
-# In lower case: a line that claims a copyright, with the reservation of rights that may follow it.
-COPYRIGHT_LINE = (
-    r"(?m)^[^\p{L}\p{N}\r\n(©]*+"
-    r"(?:copyright\h*+(?:\(c\)|©|:|\d|[<\[{])|©|\(c\)\h*+(?:\d{4}|copyright))"
-    r".*+(?:[^\p{L}\p{N}]*+all rights reserved)?"
+# Words that are no part of a holder's name. A notice ends before them, so terms that follow it are never lost with it.
+TERM_WORDS = (
+    "are be commercial distributed everyone except forbidden is licenced licensed must no noncommercial not only "
+    "permission permitted prohibited redistribution released shall spdx this unless use used you"
+).split()
+
+_SIGN = r"(?:\(c\)|©)"
+_NO_TERM = rf"(?!all\h+rights|[^\p{{L}}\s]*+(?:non-)?(?:{'|'.join(TERM_WORDS)})(?![\p{{L}}\p{{N}}@]))"
+# A word of a name takes a full stop with it only as an initial, or as an abbreviation that the name goes on from.
+_NAME_WORD = (
+    rf"{_NO_TERM}(?:(?:(?:\p{{L}}\.-?)++|(?:dr|prof|st)\.)(?=\h)|(?:co|corp|inc|jr|ltd)\.(?=\h++(?:[<(&]|and\h|ltd))"
+    r"|(?:[^\s.;!]|\.(?=\S))++)"
+)
+# In lower case: a claim of copyright with its years and holder, up to the end of its sentence or line, and the
+# reservation of rights that may follow it.
+COPYRIGHT_NOTICE = (
+    rf"(?=[c(©])(?:copyright(?=[\h:]*+(?:{_SIGN}|\d|[<\[{{]))|(?<![\p{{L}},]\h)copyright\h*+:"
+    r"|©|\(c\)(?=\h*+(?:\d{4}|copyright)))"
+    rf"(?:[\h:,\d–-]|{_SIGN})*+(?:\h*+{_NAME_WORD}){{0,16}}+(?:[^\p{{L}}\p{{N}}]*+all\s++rights\s++reserved)?"
 )
 
 # Without spaces: the three places where BSD-style licences name their holder, each after the words that are kept.
@@ -60,11 +74,11 @@ HOLDER_NAME = (
 
 
 def canonical_form(text: ColumnOrName) -> Column:
-    """The letters and digits of a text in lower case, without copyright lines or holders, in one spelling.
+    """The letters and digits of a text in lower case, without copyright notices or holders, in one spelling.
 
     Spaces go too, so that "non-commercial", "non commercial" and a word broken across lines all come out the same.
     """
-    plain = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
+    plain = F.regexp_replace(F.lower(text), COPYRIGHT_NOTICE, " ")
     plain = F.regexp_replace(plain, r"copyright[^\p{L}\p{N}]++owner", "copyright holder")
     words = F.split(F.replace(plain, F.lit("&"), F.lit(" and ")), r"[^\p{L}\p{N}]++")
     variants = sql_array(EQUIVALENT_SPELLINGS)
@@ -109,7 +123,7 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 
     A null or empty text matches nothing. If the catalogue has several names for a text, the first in alphabetical
     order is its `licence`. Rows that share an id, or have none, are reported together, with their least digest.
-    Other columns are ignored.
+    A text of any length is read whole. An empty table gives an empty table, and other columns are ignored.
     """
     catalogue = F.broadcast(known_licences(docs.sparkSession)) if catalogue is None else catalogue
     texts = docs.select("doc_id", evaluated_once(whole_text("text")).alias("text"))

@@ -20,6 +20,9 @@ def test_the_canonical_form(spark):
         " * Copyright (c) 2020 Ann Example\n * All Rights Reserved.\n * Use it.": "useit",
         "© Example Ltd\r\n(C) 1999 Bo\nThe above\ncopyright notice stays": "theabovecopyrightnoticestays",
         "(c) A non-commercial LICENCE & the copyright\nowner": "canoncommerciallicenseandthecopyrightholder",
+        "Copyright 2020 Ann B. Example <a@b.example>. Commercial use is prohibited.": "commercialuseisprohibited",
+        "Made in 2020, © Example Co., Ltd. and friends. Sell it!": "madein2020sellit",
+        "Copyright: Ann\nMind the copyright: it matters": "mindthecopyrightitmatters",
         "The programmer’s programme: https://x.example": "theprogrammersprogramhttpxexample",
     }
     assert dict(rows(documents(spark, enumerate(cases)).select("text", canonical_form("text")))) == cases
@@ -39,6 +42,21 @@ def test_reformatted_licences_match_and_altered_ones_do_not(spark):
     assert [row[2:] for row in rows(found)] == expected
 
 
+def test_only_the_notice_goes_wherever_it_stands(spark):
+    # The holder is made up.
+    notice, one_line = "Copyright (c) 2018-2020 Ann Example", " ".join(MIT.split())
+    cases = {
+        f"{notice}. {one_line}": "MIT",
+        f"{notice} {one_line}": "MIT",
+        f"The MIT License (MIT) {notice}, Inc. All rights reserved. {one_line}": "MIT",
+        f"{MIT} {notice}": "MIT",
+        f"{notice}. Commercial use is prohibited.\n{MIT}": None,
+        f"{notice}, for non-commercial purposes\n{MIT}": None,
+        f"{notice} Inc. Pay first.\n{MIT}": None,
+    }
+    assert [row[2] for row in rows(scan_licences(documents(spark, enumerate(cases))))] == list(cases.values())
+
+
 def test_a_named_holder_does_not_hide_a_licence_but_changed_terms_do(spark):
     # The holder is made up.
     named = next(text for licence, text in wordings() if licence == "BSD-3-Clause")
@@ -75,3 +93,10 @@ def test_odd_rows_and_an_own_catalogue(spark, odd_docs):
 def test_every_notice_in_the_corpus_is_found(spark, data):
     found = frame(jobs.licence_report(spark, data)).merge(stored(data, "documents"), how="right")
     assert (found.notices.map(len).gt(0) == found.text.str.contains("Licens|rights reserved", na=False)).all()
+
+    def letters(text: str) -> str:
+        return "".join(filter(str.isalnum, text.lower()))
+
+    named = {letters(text): licence for licence, text in wordings()}
+    plain = [sorted({named.get(letters(line)) for line in text.split("\n")} - {None}) for text in found.text.fillna("")]
+    assert found.notices.map(list).tolist() == plain
