@@ -3,28 +3,34 @@
 A text is the set of its n-grams: of tokens, and of token shapes, which let shouting, markup and stuttering be
 recognised in words never seen before. Each indicator is scaled by its log-count ratio between the classes, the
 vector is brought to unit length, and a hinge-loss model is fitted by dual coordinate descent (Hsieh et al. 2008).
+
+Coordinate descent is sequential, but most examples end up with no say in the model. So all tasks check their examples
+against the shared weights, and one task descends on a bounded working set of those that are out of place, until none
+is (Joachims 1999). That is the optimum of all examples together, whatever the size of the working set.
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sievelab.llm.arrays import bounds_of, counted_pairs, rows_of, run_bounds, to_struct
+from sievelab.llm.arrays import bounds_of, counted_pairs, from_binary, rows_of, run_bounds, to_binary, to_struct
 from sievelab.llm.supervision import MAX_EXAMPLES, Calibration, labelled_texts
 from sievelab.llm.tasks import VECTOR_ROWS, vector_rows, vector_sum, whole_text, with_computed
 from sievelab.llm.words import Characters, in_portions, is_word_character, lower_point, ngrams, span_hasher
-from sievelab.runtime import release
+from sievelab.runtime import release, save_step, short_lived_shuffles
 
 TOKEN_ORDERS = (1, 2)
 SHAPE_ORDERS = (2, 4)
 
 _SPACE, _SIGN, _LOWER, _UPPER, _DIGIT = range(5)
+# What holding an example costs a task besides its n-grams, counted in n-grams.
+_EXAMPLE_OVERHEAD = 32
 
 
 def _character_kind(character: str) -> int:
@@ -62,16 +68,27 @@ def _unit_values(features: np.ndarray, bounds: np.ndarray, ratios: np.ndarray) -
     return values / np.maximum(np.sqrt(np.bincount(rows, values * values)), 1e-12)[rows]
 
 
-def dual_coordinate_descent(
-    rows: list[tuple[np.ndarray, np.ndarray]], signs: list[int], size: int, cost: float, tolerance: float
-) -> np.ndarray:
-    """The `size` weights, and last the bias, that minimise `|w|² / 2 + cost * sum(hinge loss)`.
+def _margins(features: np.ndarray, bounds: np.ndarray, ratios: np.ndarray, solution: np.ndarray) -> np.ndarray:
+    terms = _unit_values(features, bounds, ratios) * solution[features]
+    return np.bincount(rows_of(bounds), terms, len(bounds) - 1) + solution[-1]
+
 
-    A row is its distinct indices and their values. Sweeps go on until no projected gradient exceeds `tolerance`.
-    A row that is at rest on a bound sits out until the others have settled.
+def dual_coordinate_descent(
+    rows: list[tuple[np.ndarray, np.ndarray]],
+    signs: list[int],
+    duals: list[float],
+    solution: np.ndarray,
+    cost: float,
+    tolerance: float,
+) -> tuple[np.ndarray, list[float]]:
+    """Minimise `|w|² / 2 + cost * sum(hinge loss)` over the `duals` of some rows, while those of all others stay.
+
+    A row is its distinct indices and their values. `solution` holds the weights so far and, last, the bias; the new
+    solution and duals are given back. Sweeps go on until no projected gradient exceeds `tolerance`. A row that is at
+    rest on a bound sits out until the others have settled.
     """
-    weights, bias = np.zeros(size), 0.0
-    duals, curvatures = [0.0] * len(rows), [float(values @ values) + 1 for _, values in rows]
+    weights, bias = solution[:-1].copy(), float(solution[-1])
+    duals, curvatures = list(duals), [float(values @ values) + 1 for _, values in rows]
     generator, active = np.random.default_rng(0), range(len(rows))
     while True:
         worst, moving = 0.0, []
@@ -86,10 +103,24 @@ def dual_coordinate_descent(
                 duals[row], worst = updated, max(worst, abs(gradient))
                 moving.append(row)
         if worst <= tolerance and len(active) == len(rows):
-            return np.append(weights, bias)
+            return np.append(weights, bias), duals
         active = moving if worst > tolerance else range(len(rows))
 
 
+def _indicated(examples: DataFrame, bits: int) -> DataFrame:
+    """A saved table of each example's `number`, its `label`, a `draw` from its text, and its n-grams as `features`."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = (indicators(characters, bits) for characters in in_portions(batch["text"]))
+            features = pa.concat_arrays([to_binary(found.astype(np.int32), bounds) for found, bounds in parts])
+            yield batch.drop_columns("text").append_column("features", features)
+
+    drawn = examples.select("text", "label", F.xxhash64("text", "label").alias("draw"))
+    indicated = drawn.mapInArrow(hashed, "label int, draw long, features binary")
+    return save_step(indicated.withColumn("number", F.monotonically_increasing_id()), compression="zstd")
+
+
 def _log_count_ratios(examples: DataFrame, bits: int, smoothing: float) -> np.ndarray:
     """The pseudo-count is shared between the classes by their sizes, so an unseen n-gram has a ratio of zero."""
 
@@ -97,8 +128,8 @@ def _log_count_ratios(examples: DataFrame, bits: int, smoothing: float) -> np.nd
         counts = np.zeros((2, 2**bits), np.int64)
         for batch in batches:
             for label in (0, 1):
-                for characters in in_portions(batch["text"].filter(batch["label"].to_numpy() == label)):
-                    np.add.at(counts[label], indicators(characters, bits)[0], 1)
+                features, _ = from_binary(batch["features"].filter(batch["label"].to_numpy() == label), np.int32)
+                np.add.at(counts[label], features, 1)
         yield vector_rows(counts.ravel())
 
     counts = vector_sum(examples.mapInArrow(counted, VECTOR_ROWS), 2 * 2**bits).reshape(2, -1)
@@ -107,6 +138,63 @@ def _log_count_ratios(examples: DataFrame, bits: int, smoothing: float) -> np.nd
     return np.log(good / bad)
 
 
+def _checked(examples: DataFrame, model: Broadcast) -> pa.Table:
+    """Every example's `number`, `label`, `draw`, `size` and `margin` under the ratios and solution of `model`."""
+
+    def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features, bounds = from_binary(batch["features"], np.int32)
+            figures = {"size": np.diff(bounds) + _EXAMPLE_OVERHEAD, "margin": _margins(features, bounds, *model.value)}
+            yield pa.record_batch({name: batch[name] for name in ("number", "label", "draw")} | figures)
+
+    found = examples.mapInArrow(checked, "number long, label int, draw long, size long, margin double")
+    return found.toArrow().sort_by([("draw", "ascending"), ("number", "ascending")])
+
+
+def _descended(examples: DataFrame, model: Broadcast, duals: pa.Table, cost: float, tolerance: float) -> list:
+    """The solution and the duals, as arrays, after one task has descended on the examples that `duals` numbers."""
+
+    def descend(chosen: pa.Table) -> pa.Table:
+        chosen, (ratios, solution) = chosen.sort_by([("draw", "ascending"), ("number", "ascending")]), model.value
+        features, bounds = from_binary(chosen["features"], np.int32)
+        features, values = features.astype(np.intp), _unit_values(features, bounds, ratios)
+        rows = [(features[start:end], values[start:end]) for start, end in pairwise(bounds)]
+        signs = [2 * label - 1 for label in chosen["label"].to_pylist()]
+        solution, moved = dual_coordinate_descent(rows, signs, chosen["dual"].to_pylist(), solution, cost, tolerance)
+        return pa.table({"solution": [solution.tobytes()], "duals": [np.array(moved, float).tobytes()]})
+
+    chosen = examples.join(F.broadcast(examples.sparkSession.createDataFrame(duals)), "number")
+    with short_lived_shuffles(examples.sparkSession):
+        (found,) = chosen.groupBy().applyInArrow(descend, "solution binary, duals binary").collect()
+    return list(map(np.frombuffer, found))
+
+
+def _hinge_optimum(
+    examples: DataFrame, ratios: np.ndarray, cost: float, tolerance: float, working_set: int
+) -> tuple[np.ndarray, pa.Table]:
+    """The weights with the bias last, and the examples as `_checked` against them."""
+    solution, duals = np.zeros(len(ratios) + 1), None
+    while True:
+        model = examples.sparkSession.sparkContext.broadcast((ratios, solution))
+        checked = _checked(examples, model)
+        duals = np.zeros(len(checked)) if duals is None else duals
+        gradients = (2 * checked["label"].to_numpy() - 1) * checked["margin"].to_numpy() - 1
+        strains = np.maximum(-gradients * (duals < cost), gradients * (duals > 0))
+        if strains.max(initial=0) <= tolerance:
+            model.destroy()
+            return solution, checked
+        # The most strained examples take turns with the support vectors, which must give way to them.
+        strained = (-strains).argsort(kind="stable")[: np.count_nonzero(strains)]
+        turns, supports = np.full(len(duals), np.inf), np.flatnonzero(duals)
+        turns[supports] = np.arange(len(supports)) + 0.5
+        turns[strained] = np.minimum(turns[strained], np.arange(len(strained)))
+        queue = turns.argsort(kind="stable")[: np.isfinite(turns).sum()]
+        chosen = np.sort(queue[: np.searchsorted(checked["size"].to_numpy()[queue].cumsum(), working_set) + 1])
+        listed = pa.table({"number": checked["number"].take(chosen), "dual": duals[chosen]})
+        solution, duals[chosen] = _descended(examples, model, listed, cost, tolerance / 4)
+        model.destroy()
+
+
 @dataclass(frozen=True)
 class QualityClassifier:
     """Per hashed n-gram its log-count ratio and weight, and the number of bad examples that they were fitted on."""
@@ -126,58 +214,39 @@ class QualityClassifier:
         bits: int = 20,
         smoothing: float = 10.0,
         cost: float = 1.0,
-        tolerance: float = 0.01,
+        tolerance: float = 0.002,
         max_examples: int = MAX_EXAMPLES,
-        shard_bytes: int = 2**24,
+        working_set: int = 2**21,
     ) -> "QualityClassifier":
         """Learn from the `docs` (`doc_id`, `text`) that have one of the `labels` (`doc_id`, `label`; 1 is good).
 
-        At most `max_examples` labelled documents are drawn, and the ratios come from all of them. Coordinate
-        descent is sequential, so the examples are dealt by hash into shards of about `shard_bytes` of text, each
-        shard is solved to `tolerance`, and the solutions are averaged (Mann et al. 2009). Without examples of both
-        classes all texts score alike.
+        At most `max_examples` labelled documents are drawn, and the ratios and the weights come from all of them.
+        The fit ends when no example's margin is more than `tolerance` from where the optimum wants it. One task holds
+        about `working_set` n-grams at a time; a smaller set only takes more passes. Without examples of both classes
+        all texts score alike.
         """
-        examples = labelled_texts(docs, labels, max_examples)
-        size, bad_examples = examples.agg(F.sum(F.octet_length("text") + 64), F.count_if(F.expr("label = 0"))).first()
+        texts = labelled_texts(docs, labels, max_examples)
+        examples = _indicated(texts, bits)
+        release(texts)
         ratios = _log_count_ratios(examples, bits, smoothing)
-        shipped = docs.sparkSession.sparkContext.broadcast(ratios)
-
-        def solved(shard: pa.Table) -> pa.Table:
-            shard, rows = shard.sort_by([("text", "ascending"), ("label", "ascending")]), []
-            for characters in in_portions(shard["text"]):
-                features, bounds = indicators(characters, bits)
-                values = _unit_values(features, bounds, shipped.value)
-                rows += [(features[start:end], values[start:end]) for start, end in pairwise(bounds)]
-            signs = [2 * label - 1 for label in shard["label"].to_pylist()]
-            solution = dual_coordinate_descent(rows, signs, 2**bits, cost, tolerance)
-            return pa.table(vector_rows(np.append(solution.astype(np.float32), 1.0) * len(rows)))
-
-        shards = examples.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(math.ceil((size or 1) / shard_bytes))))
-        total = vector_sum(shards.groupBy("shard").applyInArrow(solved, VECTOR_ROWS), 2**bits + 2)
-        average = total[:-1] / max(total[-1], 1)
-        model = cls(ratios, average[:-1], float(average[-1]), bad_examples)
-
-        scored = model.score(examples).select("margin", "label").toArrow()
+        solution, checked = _hinge_optimum(examples, ratios, cost, tolerance, working_set)
         release(examples)
-        return replace(model, calibration=Calibration.fit(scored["margin"].to_numpy(), scored["label"].to_numpy()))
+        margins, classes = checked["margin"].to_numpy(), checked["label"].to_numpy()
+        bad_examples = int((classes == 0).sum())
+        return cls(ratios, solution[:-1], float(solution[-1]), bad_examples, Calibration.fit(margins, classes))
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add each row's signed `margin` and its `score`, the probability that the text is good.
 
-        A null or empty text has no n-gram, so its margin is the bias. Every row is scored on its own, repeated ones
-        too; columns named like the added ones are replaced.
+        A null or empty text has no n-gram, so its margin is the bias. Every row is scored on its own and in full,
+        however long or often repeated. An empty table gives an empty table, and columns named like the added ones are
+        replaced.
         """
-        shipped = docs.sparkSession.sparkContext.broadcast((self.ratios, self.weights))
-        bits, bias, calibration = len(self.ratios).bit_length() - 1, self.bias, self.calibration
-
-        def margins_of(characters: Characters) -> np.ndarray:
-            ratios, weights = shipped.value
-            features, bounds = indicators(characters, bits)
-            terms = _unit_values(features, bounds, ratios) * weights[features]
-            return np.bincount(rows_of(bounds), terms, len(characters)) + bias
+        shipped = docs.sparkSession.sparkContext.broadcast((self.ratios, np.append(self.weights, self.bias)))
+        bits, calibration = len(self.ratios).bit_length() - 1, self.calibration
 
         def scored(texts: pa.Array) -> pa.StructArray:
-            margins = np.concatenate([margins_of(characters) for characters in in_portions(texts)])
+            margins = np.concatenate([_margins(*indicators(some, bits), *shipped.value) for some in in_portions(texts)])
             return to_struct(score=calibration(margins), margin=margins)
 
         return with_computed(docs, scored, "score double, margin double", whole_text(text))
