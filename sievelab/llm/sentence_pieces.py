@@ -21,12 +21,7 @@ from sievelab.llm.words import WordCache
 
 SPACE_MARK = "▁"
 
-# A word this long has no others to advance with, so the model's own routine segments it, with the same result.
-LONGEST_BATCHED_WORD = 1024
-
 _BYTES_AT_ONCE = 2**21
-# Appended to a model, this protocol-buffer field turns off the dummy prefix and the removal of extra spaces.
-_KEEP_SPACES = b"\x1a\x04\x18\x00\x20\x00"
 
 
 def _is_bpe(processor: SentencePieceProcessor) -> bool:
@@ -40,7 +35,6 @@ def _is_bpe(processor: SentencePieceProcessor) -> bool:
 class PieceEncoder:
     def __init__(self, model: bytes):
         self._processor = processor = SentencePieceProcessor(model_proto=model)
-        self._word_processor = SentencePieceProcessor(model_proto=model + _KEEP_SPACES)
         ids = list(range(processor.get_piece_size()))
         texts, is_byte = processor.id_to_piece(ids), processor.is_byte(ids)
         reserved = np.any([is_byte, processor.is_control(ids), processor.is_unknown(ids), processor.is_unused(ids)], 0)
@@ -61,11 +55,6 @@ class PieceEncoder:
     def _segmented(self, cells: pa.Array) -> list[bytes]:
         words, found = cells.to_numpy(zero_copy_only=False), np.empty(len(cells), dtype=object)
         for places, points in equal_lengths(words):
-            if points.shape[1] > LONGEST_BATCHED_WORD:
-                for place in places:
-                    ids = self._word_processor.encode(words[place].decode("utf-32-le"))
-                    found[place] = np.array(ids, np.int32).tobytes()
-                continue
             ids, bounds, last_points = self._segmenter.segment(points)
             found[places] = to_binary(ids.astype(np.int32), bounds).to_numpy(zero_copy_only=False)
             if self._byte_ids:
@@ -130,6 +119,8 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text") -> DataF
 
     The ids are decoded on the spot, and `round_trip` says whether that gives the text back. A null or empty text
     has no ids. Every row is encoded on its own, repeated ones too; columns named like the added ones are replaced.
+    A text of any length is encoded whole, though a very long run that cannot be cut advances alone, a character a
+    step. An empty table gives an empty table.
     """
     model = Path(model_file).read_bytes()
     PieceEncoder(model).check()

@@ -58,6 +58,13 @@ def test_runs_whose_merges_tie(codec):
     assert encoder.encode(texts).to_pylist() == processor.encode(texts)
 
 
+def test_a_very_long_run_goes_through_the_search_like_any_word(model_file, codec, monkeypatch):
+    encoder, widths = PieceEncoder(Path(model_file).read_bytes()), []
+    segment, text = encoder._segmenter.segment, "".join(random.Random(2).choices("aest", k=30_000))
+    monkeypatch.setattr(encoder._segmenter, "segment", lambda words: widths.append(words.shape[1]) or segment(words))
+    assert encoder.encode([text]).to_pylist() == codec[2].encode([text]) and widths == [30_001]
+
+
 def test_a_unigram_model_gives_the_most_likely_pieces():
     draw, model = random.Random(1), unigram_model()
     texts = ["".join(draw.choices("aabbcc ?", k=draw.randrange(40))) for _ in range(500)]
