@@ -2,7 +2,8 @@
 
 They read `documents` (doc_id, text, lang), `labels` (doc_id, quality, toxic), `pages` (page_id, url, html),
 `conversations` (conv_id, turn, role, text) and `embeddings` (vec_id, embedding, label). Tokenizer files are looked
-for in the folder that the environment variable TOKENIZER_DIR names, unless a path is given.
+for in the folder that the environment variable TOKENIZER_DIR names, unless a path is given. The two jobs that need a
+tokenizer package import it when they run, so that the others work without.
 """
 
 import os
@@ -16,11 +17,9 @@ from sievelab.llm.embedding_duplicates import Search, embedding_components
 from sievelab.llm.extraction import extract_main_text
 from sievelab.llm.licences import scan_licences
 from sievelab.llm.near_duplicates import near_duplicate_classes
-from sievelab.llm.packing import pack_documents
 from sievelab.llm.permutation_index import PermutationIndex
 from sievelab.llm.quality_classifier import QualityClassifier
 from sievelab.llm.quality_rules import QualityRules
-from sievelab.llm.sentence_pieces import encode_pieces
 from sievelab.llm.spelling import group_variants, latin_word_counts
 from sievelab.llm.supervision import MAX_EXAMPLES
 from sievelab.llm.toxicity import ToxicityModel
@@ -91,6 +90,8 @@ def toxicity_scores(
 
 def sentence_piece_ids(spark: SparkSession, source: str, model_file: str | None = None) -> DataFrame:
     """Encode every document with a SentencePiece model, and say whether decoding its ids gives the text back."""
+    from sievelab.llm.sentence_pieces import encode_pieces
+
     model_file = _tokenizer_file(model_file, "piece_bpe_32k.model")
     encoded = encode_pieces(read_documents(spark, source), model_file)
     return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "round_trip")
@@ -110,6 +111,8 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
 
 def packed_pieces(docs: DataFrame, window: int = 2048, tokenizer_file: str | None = None) -> DataFrame:
     """The pieces of packed documents, with their `ids` and a checksum of them."""
+    from sievelab.llm.packing import pack_documents
+
     tokenizer_file = _tokenizer_file(tokenizer_file, "byte_bpe_50k.json")
     pieces = pack_documents(docs, tokenizer_file, end_id=END_OF_DOCUMENT, window=window)
     checksum = F.crc32("ids").alias("ids_crc32")

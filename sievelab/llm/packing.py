@@ -43,11 +43,10 @@ _SORTED_AT_ONCE = 16
 
 @dataclass(frozen=True)
 class Retrieval:
-    """BM25's `k1` and `b`. A query is all of a seed's terms, unless `query_terms` asks for its strongest only."""
+    """BM25's `k1` and `b`. A query is all of a seed's terms."""
 
     k1: float = 1.2
     b: float = 0.75
-    query_terms: int | None = None
 
 
 class InvertedIndex:
@@ -62,9 +61,8 @@ class InvertedIndex:
         self._postings = terms, holders, impacts
 
         by_document = np.sort(holders << 32 | np.arange(len(terms))) & 0xFFFFFFFF
-        self._terms, self._strengths = terms[by_document], impacts[by_document]
+        self._terms = terms[by_document]
         self._bounds = bounds_of(np.bincount(holders, minlength=len(damping))).tolist()
-        self._query_terms = how.query_terms
         self.unused = np.ones(len(damping), dtype=bool)
         self._lay_out()
 
@@ -92,11 +90,8 @@ class InvertedIndex:
             kept = np.flatnonzero(self.unused[self._postings[1]])
             self._postings = tuple(values[kept] for values in self._postings)
             self._lay_out()
-        own = slice(self._bounds[seed], self._bounds[seed + 1])
-        live = self._unused_holders[self._terms[own]] > 0
-        query = self._terms[own][live]
-        if self._query_terms is not None:
-            query = query[(-self._strengths[own][live]).argsort(kind="stable")[: self._query_terms]]
+        own = self._terms[self._bounds[seed] : self._bounds[seed + 1]]
+        query = own[self._unused_holders[own] > 0]
         postings = ranges(self._list_starts[query], self._list_sizes[query])
         scores = np.zeros(len(self._documents))
         np.add.at(scores, self._columns[postings], self._impacts[postings])
@@ -218,6 +213,7 @@ def pack_documents(
 
     A null or empty text is the end id alone, and a long one runs on through consecutive sequences. Equally good
     neighbours go by id. Every row is packed, also one that is repeated or has no id; other columns are ignored.
+    An empty table gives an empty table.
     """
     bound_batches(docs.sparkSession)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")

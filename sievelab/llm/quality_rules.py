@@ -21,7 +21,7 @@ from sievelab.llm.arrays import rows_of, to_struct
 from sievelab.llm.tasks import bound_batches, whole_text, with_computed
 from sievelab.llm.words import Characters, in_portions, is_word_character
 from sievelab.operators.ordering import top_k
-from sievelab.runtime import release, save_step, short_lived_shuffles
+from sievelab.runtime import collect_bounded, release, save_step, short_lived_shuffles
 
 WHITE_SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -168,12 +168,14 @@ class QualityRules:
         limits: Limits = Limits(),
         common_words: int = 24,
         min_texts: int = 10,
+        max_languages: int = 10_000,
     ) -> "QualityRules":
         """Count the references over all texts that pass the base rules and have a language.
 
         Every language with at least `min_texts` such texts gets one. Equally common words are taken in alphabetical
         order. Class shares are averaged as square roots, which a minority of junk hardly moves. Without a `language`
-        column the corpus is taken to have one language.
+        column the corpus is taken to have one language. The references are sent to every task, so more than
+        `max_languages` of them are an error. An empty table gives no reference.
         """
 
         def tallied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,6 +190,7 @@ class QualityRules:
         with short_lived_shuffles(docs.sparkSession):
             leading = save_step(leading)
         sizes = leading.where(F.expr("kind = 'total' AND key = 'texts'") & (F.col("amount") >= min_texts))
+        collect_bounded(sizes, max_languages, "languages with a reference")
         counted = leading.join(sizes.select("language"), "language")
         tallies = defaultdict(lambda: defaultdict(dict))
         for row in sorted(counted.collect(), key=lambda row: (row.language, row.place)):
@@ -252,7 +255,7 @@ class QualityRules:
         compared with the nearest reference, the first by name if several tie. One in a named language without a
         reference is compared with the nearest whose character classes it meets, if any, and its word distance does
         not count. With no reference at all, the base rules decide alone. A null or blank text has no words or
-        distances and fails the base rules. Every row is judged on its own, repeated ones too; columns named like the
-        added ones are replaced.
+        distances and fails the base rules. Every row is judged on its own and in full, however long or often
+        repeated. An empty table gives an empty table, and columns named like the added ones are replaced.
         """
         return with_computed(docs, self._judged, FIELDS, whole_text(text), _language(language))

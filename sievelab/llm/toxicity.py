@@ -204,7 +204,8 @@ class ToxicityModel:
 
         A passage spans the code points from `start` up to `end`. Its evidence is minus the logarithm of the number
         of such runs expected by chance. A null or empty text has no passage and gets the score of any such text.
-        Every row is scored on its own, repeated ones too; columns named like the added ones are replaced.
+        Every row is scored on its own and in full, however long or often repeated. An empty table gives an empty
+        table, and columns named like the added ones are replaced.
         """
 
         def scored(texts: pa.Array) -> pa.StructArray:

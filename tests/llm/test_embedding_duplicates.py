@@ -87,7 +87,8 @@ def test_work_grows_far_slower_than_the_pairs(spark, work):
     for size in (1500, 6000):
         vectors = units(generator.standard_normal((size, 64)))
         vectors[: size // 3] = at_cosine(vectors[[0] * (size // 3)], 0.995, generator)
-        found = embedding_components(table(spark, vectors), "key", "values", search=Search(bucket_size=64, slice_size=96))
+        search = Search(bucket_size=64, slice_size=96)
+        found = embedding_components(table(spark, vectors), "key", "values", search=search)
         assert rows(found.groupBy("n_links").count()) == [(0, 2 * size // 3), (size // 3 - 1, size // 3)]
     (small, _), (large, fetched) = work
     assert large < 6.5 * small and fetched < large / 100

@@ -62,6 +62,30 @@ def test_every_language_with_enough_texts_gets_a_reference_however_many_there_ar
     texts = documents(spark, [(seed, prose(seed, 50)) for seed in range(10)]).drop("lang")
     docs = texts.crossJoin(spark.range(1005).selectExpr("concat('l', id) AS lang"))
     assert set(QualityRules.fit(docs).references) == {f"l{number}" for number in range(1005)}
+    with pytest.raises(ValueError, match="languages"):
+        QualityRules.fit(docs.where("lang IN ('l1', 'l2')"), max_languages=1)
+
+
+def test_verdicts_equal_a_plain_count_of_both_histograms(spark, rules):
+    # Deliberately corrupted texts: ever more of the words shout, or are one word.
+    words, reference, expected = prose(7, 200).split(), rules.references["en"], []
+    texts = [" ".join([*map(str.upper, words[:count]), *words[count:]]) for count in range(0, 40, 2)]
+    texts += [" ".join("the" if at % 40 < count else word for at, word in enumerate(words)) for count in range(20)]
+
+    def divergence(counts: list[int], shares: np.ndarray) -> tuple[float, float]:
+        pairs = [(count / sum(counts), share) for count, share in zip(counts, shares, strict=True)]
+        bits = sum(side * math.log2(2 * side / sum(pair)) for pair in pairs for side in pair if side) / 2
+        return bits, 2 * (len(counts) - 1) / (8 * math.log(2) * sum(counts))
+
+    for text in texts:
+        classes = [text.count(" "), 0, 0, 0, sum(map(str.isupper, text)), sum(map(str.islower, text)), 0]
+        common = [text.lower().split().count(word) for word in reference.words]
+        by_class, class_noise = divergence(classes, reference.class_shares)
+        by_word, word_noise = divergence([*common, 200 - sum(common)], reference.word_shares)
+        kept = by_class <= 0.2**2 + class_noise and by_word <= 0.3**2 + word_noise
+        expected.append((len(expected), kept, pytest.approx(by_class**0.5), pytest.approx(by_word**0.5)))
+    found = rules.judge(documents(spark, enumerate(texts))).select("doc_id", "kept", "class_distance", "word_distance")
+    assert rows(found) == expected and 10 < sum(kept for _, kept, *_ in expected) < 30
 
 
 def test_odd_rows(rules, odd_docs):

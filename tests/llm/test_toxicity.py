@@ -1,3 +1,6 @@
+import math
+import zlib
+
 import numpy as np
 import pytest
 from hypothesis import given
@@ -5,6 +8,7 @@ from hypothesis import strategies as st
 
 from sievelab.llm import jobs
 from sievelab.llm.toxicity import ToxicityModel, maximal_segments
+from sievelab.llm.words import Characters, Words
 from sievelab.runtime import small_table
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose
 from tests.support import frame, roc_area, rows, stored
@@ -46,6 +50,17 @@ def test_every_passage_is_located_however_long_the_text(spark, model):
     assert toxic.score > 0.9 and long_and_clean.score < 0.1 and bystander.score < 0.1
 
 
+def test_passages_and_scores_equal_those_from_all_spans(spark, model):
+    words = f"{prose(1, 30)} zlorp {prose(2, 3)} snarfwit {prose(3, 200)} grumblort".split()
+    odds = [model.lexicon.scores(Words.of(Characters([word])))[0] for word in words]
+    chances = {total: len(words) * math.exp(model.log_rate - model.decay * total) for _, _, total in best_runs(odds)}
+    passages = [(total, -math.expm1(-chance)) for total, chance in chances.items() if -math.expm1(-chance) <= 0.05]
+    evidence = -sum(math.log(chances[total]) for total, _ in passages)
+    found = model.score(documents(spark, [(0, " ".join(words))])).first()
+    assert passages and np.array(found.passages)[:, 2:] == pytest.approx(np.array(passages))
+    assert (found.evidence, found.score) == pytest.approx((evidence, model.calibration(math.log1p(evidence))))
+
+
 def test_odd_rows_score_as_clean(model, odd_docs):
     scored = model.score(odd_docs)
     found = rows(scored.select("score", "passages"))
@@ -59,6 +74,12 @@ def test_without_both_classes_all_texts_score_alike(spark, odd_docs, labels, sco
     assert rows(model.score(odd_docs).select("score").distinct()) == [(pytest.approx(score),)]
 
 
-def test_held_out_documents_are_told_apart(spark, data):
-    found = frame(jobs.toxicity_scores(spark, data)).merge(stored(data, "labels").dropna()).query("held_out")
+def test_held_out_documents_are_told_apart_and_their_labels_never_read(spark, data, tmp_path):
+    labels = stored(data, "labels").dropna()
+    held_out = labels.doc_id.map(lambda key: zlib.crc32(str(key).encode()) % 5 == 0)
+    labels.assign(toxic=labels.toxic.where(~held_out, 1 - labels.toxic)).to_parquet(tmp_path / "labels.parquet")
+    stored(data, "documents").to_parquet(tmp_path / "documents.parquet")
+    found, flipped = (frame(jobs.toxicity_scores(spark, source), "doc_id") for source in (data, str(tmp_path)))
+    assert found.score.tolist() == pytest.approx(flipped.score.tolist())
+    found = found.merge(labels).query("held_out")
     assert roc_area(found.toxic, found.score) > 0.9 and (found.predicted == found.toxic).mean() > 0.95
