@@ -31,6 +31,9 @@ SHAPE_ORDERS = (2, 4)
 _SPACE, _SIGN, _LOWER, _UPPER, _DIGIT = range(5)
 # What holding an example costs a task besides its n-grams, counted in n-grams.
 _EXAMPLE_OVERHEAD = 32
+_SHORTEST_NORM = 1e-12
+# Texts have much in common, so exact coordinate steps undo each other. Longer ones, below 2, settle sooner.
+_OVERSHOOT = 1.6
 
 
 def _character_kind(character: str) -> int:
@@ -63,14 +66,16 @@ def indicators(characters: Characters, bits: int) -> tuple[np.ndarray, np.ndarra
     return features, bounds_of(np.bincount(rows, minlength=len(characters)))
 
 
-def _unit_values(features: np.ndarray, bounds: np.ndarray, ratios: np.ndarray) -> np.ndarray:
-    values, rows = ratios[features], rows_of(bounds)
-    return values / np.maximum(np.sqrt(np.bincount(rows, values * values)), 1e-12)[rows]
+def _unit(values: np.ndarray) -> np.ndarray:
+    return values / max(np.sqrt(values @ values), _SHORTEST_NORM)
 
 
 def _margins(features: np.ndarray, bounds: np.ndarray, ratios: np.ndarray, solution: np.ndarray) -> np.ndarray:
-    terms = _unit_values(features, bounds, ratios) * solution[features]
-    return np.bincount(rows_of(bounds), terms, len(bounds) - 1) + solution[-1]
+    margins, filled, values = np.full(len(bounds) - 1, solution[-1]), np.diff(bounds) > 0, ratios.take(features)
+    terms = values * solution.take(features), values * values
+    products, squares = (np.add.reduceat(some, bounds[:-1][filled]) for some in terms)
+    margins[filled] += products / np.maximum(np.sqrt(squares), _SHORTEST_NORM)
+    return margins
 
 
 def dual_coordinate_descent(
@@ -96,7 +101,7 @@ def dual_coordinate_descent(
             (indices, values), sign, dual = rows[row], signs[row], duals[row]
             touched = weights[indices]
             gradient = sign * (float(touched @ values) + bias) - 1
-            updated = min(max(dual - gradient / curvatures[row], 0.0), cost)
+            updated = min(max(dual - _OVERSHOOT * gradient / curvatures[row], 0.0), cost)
             if updated != dual:
                 weights[indices] = touched + (updated - dual) * sign * values
                 bias += (updated - dual) * sign
@@ -157,10 +162,14 @@ def _descended(examples: DataFrame, model: Broadcast, duals: pa.Table, cost: flo
     def descend(chosen: pa.Table) -> pa.Table:
         chosen, (ratios, solution) = chosen.sort_by([("draw", "ascending"), ("number", "ascending")]), model.value
         features, bounds = from_binary(chosen["features"], np.int32)
-        features, values = features.astype(np.intp), _unit_values(features, bounds, ratios)
-        rows = [(features[start:end], values[start:end]) for start, end in pairwise(bounds)]
-        signs = [2 * label - 1 for label in chosen["label"].to_pylist()]
-        solution, moved = dual_coordinate_descent(rows, signs, chosen["dual"].to_pylist(), solution, cost, tolerance)
+        # Numbered as they first occur, the common n-grams share a few cache lines and a text's own lie in a run.
+        coded = pa.array(features).dictionary_encode()
+        codes, used = coded.indices.to_numpy(), np.append(coded.dictionary.to_numpy(), len(ratios))
+        rows = [np.sort(codes[start:end]).astype(np.intp) for start, end in pairwise(bounds)]
+        rows = [(indices, _unit(ratios[used[indices]])) for indices in rows]
+        signs, solution = [2 * label - 1 for label in chosen["label"].to_pylist()], solution.copy()
+        start = chosen["dual"].to_pylist(), solution[used]
+        solution[used], moved = dual_coordinate_descent(rows, signs, *start, cost, tolerance)
         return pa.table({"solution": [solution.tobytes()], "duals": [np.array(moved, float).tobytes()]})
 
     chosen = examples.join(F.broadcast(examples.sparkSession.createDataFrame(duals)), "number")
@@ -183,15 +192,16 @@ def _hinge_optimum(
         if strains.max(initial=0) <= tolerance:
             model.destroy()
             return solution, checked
-        # The most strained examples take turns with the support vectors, which must give way to them.
+        # The most strained examples take turns with the support vectors, which must give way to them. Any room that is
+        # left goes to those nearest the margin.
         strained = (-strains).argsort(kind="stable")[: np.count_nonzero(strains)]
-        turns, supports = np.full(len(duals), np.inf), np.flatnonzero(duals)
+        turns, supports = len(duals) + np.abs(gradients), np.flatnonzero(duals)
         turns[supports] = np.arange(len(supports)) + 0.5
         turns[strained] = np.minimum(turns[strained], np.arange(len(strained)))
-        queue = turns.argsort(kind="stable")[: np.isfinite(turns).sum()]
+        queue = turns.argsort(kind="stable")
         chosen = np.sort(queue[: np.searchsorted(checked["size"].to_numpy()[queue].cumsum(), working_set) + 1])
         listed = pa.table({"number": checked["number"].take(chosen), "dual": duals[chosen]})
-        solution, duals[chosen] = _descended(examples, model, listed, cost, tolerance / 4)
+        solution, duals[chosen] = _descended(examples, model, listed, cost, max(tolerance / 2, strains.max() / 10))
         model.destroy()
 
 
@@ -216,7 +226,7 @@ class QualityClassifier:
         cost: float = 1.0,
         tolerance: float = 0.002,
         max_examples: int = MAX_EXAMPLES,
-        working_set: int = 2**21,
+        working_set: int = 2**23,
     ) -> "QualityClassifier":
         """Learn from the `docs` (`doc_id`, `text`) that have one of the `labels` (`doc_id`, `label`; 1 is good).
 
