@@ -6,7 +6,6 @@ A `Learner` is fitted on rows of `label`, `features` (an array of doubles) and,
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 from pyspark.ml import Estimator, Model, classification, regression
@@ -25,15 +24,28 @@ LEVEL_COUNT = "level_count"
 _VECTOR = "_vector"
 _FEWEST_ROWS_PER_TASK = 4_096
 
-# PySpark 4.1 mistakes the cached `trees` for a parameter, and so wraps every tree of each new model for Python, at
-# about 8 ms a tree. As an ordinary property it is read only when asked for.
-for _ensemble in (
-    classification.RandomForestClassificationModel,
-    classification.GBTClassificationModel,
-    regression.RandomForestRegressionModel,
-):
-    if isinstance(_ensemble.trees, cached_property):
-        _ensemble.trees = property(_ensemble.trees.func)
+
+def _with_lazy_trees(estimator: type[Estimator], model: type[Model]) -> type[Estimator]:
+    """A subclass of an ensemble's estimator whose models wrap their `trees` for Python only when asked for them.
+
+    PySpark 4.1 reads that cached property while it looks for a new model's parameters, at about 8 ms a tree.
+    """
+
+    class LazyModel(model):
+        @property
+        def trees(self) -> list:
+            return super().trees
+
+    class LazyEstimator(estimator):
+        def _create_model(self, java_model) -> Model:
+            return LazyModel(java_model)
+
+    return LazyEstimator
+
+
+_Forest = _with_lazy_trees(classification.RandomForestClassifier, classification.RandomForestClassificationModel)
+_RegressionForest = _with_lazy_trees(regression.RandomForestRegressor, regression.RandomForestRegressionModel)
+_Boosting = _with_lazy_trees(classification.GBTClassifier, classification.GBTClassificationModel)
 
 
 def with_categories(df: DataFrame, levels: Mapping[str, Sequence]) -> DataFrame:
@@ -116,16 +128,16 @@ class Learner:
 
 def forest_classifier(trees: int, depth: int = 5, seed: int = DEFAULT_SEED, classes: int = 2, **settings) -> Learner:
     """A random forest for labels from 0 to `classes` - 1. `settings` go to MLlib's `RandomForestClassifier`."""
-    forest = classification.RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, **settings)
+    forest = _Forest(numTrees=trees, maxDepth=depth, seed=seed, **settings)
     return Learner(forest, classes=classes)
 
 
 def forest_regressor(trees: int, depth: int = 6, seed: int = DEFAULT_SEED, **settings) -> Learner:
-    return Learner(regression.RandomForestRegressor(numTrees=trees, maxDepth=depth, seed=seed, **settings))
+    return Learner(_RegressionForest(numTrees=trees, maxDepth=depth, seed=seed, **settings))
 
 
 def boosted_classifier(trees: int, depth: int = 3, rate: float = 0.1, seed: int = DEFAULT_SEED, **settings) -> Learner:
-    return Learner(classification.GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=rate, seed=seed, **settings))
+    return Learner(_Boosting(maxIter=trees, maxDepth=depth, stepSize=rate, seed=seed, **settings))
 
 
 def logistic_classifier(strength: float, l1_share: float = 0.0, **settings) -> Learner:
