@@ -1,4 +1,4 @@
-"""Logistic regression with an L1 or L2 penalty and class weights, as a pipeline stage that fits a whole grid at once."""
+"""Logistic regression with an L1 or L2 penalty and class weights, as a stage that fits a whole grid at once."""
 
 from collections.abc import Iterator, Sequence
 
@@ -6,7 +6,13 @@ import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import TypeConverters
-from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol, HasProbabilityCol, HasRawPredictionCol
+from pyspark.ml.param.shared import (
+    HasFeaturesCol,
+    HasLabelCol,
+    HasPredictionCol,
+    HasProbabilityCol,
+    HasRawPredictionCol,
+)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,7 +66,7 @@ class PenalisedLogistic(_LogisticParams, Estimator):
         strength = {"l1_penalty" if self["penalty"] == "l1" else "penalty": 1 / self["c"]}
         return Problem(range(width), rows=lambda block: costs[block["label"]], **strength)
 
-    def fitMultiple(self, dataset: DataFrame, paramMaps: Sequence[dict]) -> Iterator[tuple[int, PenalisedLogisticModel]]:
+    def fitMultiple(self, dataset: DataFrame, paramMaps: Sequence[dict]) -> Iterator[tuple[int, Model]]:
         """A model per map. Those that read the same columns share their passes over the rows, about ten in all."""
         variants, models = {}, {}
         for number, settings in enumerate(paramMaps):
@@ -74,7 +80,8 @@ class PenalisedLogistic(_LogisticParams, Estimator):
                 if seen is None:
                     raise NoDataError("There are no rows to train on.")
                 sizes, width = seen[0], len(seen[1])
-                fits = fit_logistic(blocks, width, {at: variant._problem(width, sizes) for at, variant in alike.items()})
+                problems = {number: variant._problem(width, sizes) for number, variant in alike.items()}
+                fits = fit_logistic(blocks, width, problems)
             for number, fit in fits.items():
                 model = PenalisedLogisticModel(coefficients=fit.weights.tolist(), intercept=float(fit.intercept))
                 models[number] = alike[number]._copyValues(model)

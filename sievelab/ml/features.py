@@ -83,7 +83,7 @@ class Scaler(_StepEstimator):
     """Rescales columns in place; a constant one becomes 0."""
 
     method = parameter("method", "the kind of scale", one_of("standard", "min_max", "centre", "shift"))
-    skipBinary = parameter("skipBinary", "whether columns of exactly 0 and 1 stay as they are", TypeConverters.toBoolean)
+    skipBinary = parameter("skipBinary", "whether columns of exactly 0 and 1 are left alone", TypeConverters.toBoolean)
     DEFAULTS = {"method": "standard", "skipBinary": False}
 
     def _learn(self, dataset: DataFrame, columns: list[str]) -> Step:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sievelab.operators.evaluation import roc_summary
 from sievelab.operators.joins import union_all
 from sievelab.operators.logistic import LogisticModel, with_margins
-from sievelab.runtime import concurrently, save_step, small_table
+from sievelab.runtime import collect_bounded, concurrently, save_step, small_table
 
 FOLD_SCHEMA = "candidate int, fold_no int, roc_auc double, log_loss double, features int"
 # A coefficient no larger than this does not count as a feature in use.
@@ -66,14 +66,15 @@ def _margins(held_out: DataFrame, models: Sequence[PipelineModel], fold: int) ->
 
 
 def cross_validate_logistic(rows: DataFrame, pipeline: Pipeline, grid: Sequence[dict], folds: int) -> DataFrame:
-    """Per `candidate`, its position in `grid`, and held-out `fold_no`: `roc_auc`, mean `log_loss` and `features` in use.
+    """Per `candidate`, its position in `grid`, and held-out `fold_no`: `roc_auc`, `log_loss` and `features` in use.
 
     The pipeline ends in a `PenalisedLogistic`, and all its stages are fitted anew on the rows outside each fold. Unlike
     `CrossValidator`, this gives several metrics, and all candidates share the passes that score and rank the rows.
     Folds that lack a class, or leave nothing to train on, have no row.
     """
     spark, label = rows.sparkSession, _flattened(pipeline)[-1].getLabelCol()
-    classes = dict(rows.where(F.col("fold_no").between(0, folds - 1)).groupBy("fold_no").agg(F.count_distinct(label)).collect())
+    by_fold = rows.where(F.col("fold_no").between(0, folds - 1)).groupBy("fold_no")
+    classes = dict(collect_bounded(by_fold.agg(F.count_distinct(label)), folds, "folds"))
     judged = [fold for fold in sorted(classes) if classes[fold] > 1 and len(classes) > 1]
     if not judged:
         return small_table(spark, [], FOLD_SCHEMA)
@@ -81,7 +82,8 @@ def cross_validate_logistic(rows: DataFrame, pipeline: Pipeline, grid: Sequence[
     def trial(fold: int) -> tuple[DataFrame, list[tuple]]:
         models = pipeline.fit(rows.where(F.col("fold_no") != fold), list(grid))
         used = [sum(abs(weight) > NEGLIGIBLE_WEIGHT for weight in model.stages[-1]["coefficients"]) for model in models]
-        return _margins(rows.where(F.col("fold_no") == fold), models, fold), [(at, fold, n) for at, n in enumerate(used)]
+        held_out = rows.where(F.col("fold_no") == fold)
+        return _margins(held_out, models, fold), [(number, fold, count) for number, count in enumerate(used)]
 
     margins, counts = zip(*concurrently(spark, trial, judged), strict=True)
     by, scored = ["candidate", "fold_no"], save_step(union_all(margins))

@@ -88,14 +88,15 @@ def _best_splits(sums: np.ndarray, candidates: np.ndarray, min_leaf: int) -> dic
     cuts += ((left[0, nodes, choices] == kept[0][:, None]).sum(axis=1) - 1) // 2
     children = np.stack([kept, total - kept], axis=2).reshape(len(sums), -1)
     means = (children[1:] / np.maximum(children[0], 1)).T.ravel()
-    return {"features": candidates[nodes, choices], "cuts": np.where(gain > 0, cuts, _NO_CUT), "gains": gain, "means": means}
+    cuts[gain == 0] = _NO_CUT
+    return {"features": candidates[nodes, choices], "cuts": cuts, "gains": gain, "means": means}
 
 
 @dataclass
 class BaggedForest:
     """Full binary trees over binned features. Node n has the children 2n and 2n + 1, and the root is node 1.
 
-    A row goes right if its bin of the node's entry in `features` is above that in `cuts`. `leaves` holds the mean label,
+    A row goes right if its bin of the node's entry in `features` is above that in `cuts`. `leaves` has the mean label,
     or the share of each class, and `gains` each tree's fall in impurity by feature.
     """
 
@@ -109,7 +110,8 @@ class BaggedForest:
     @classmethod
     def fit(cls, rows: DataFrame, key: str, growth: Growth) -> "BaggedForest":
         """Grow on rows of a unique `key`, `label` and finite `features`. Only the bins' edges come from a sample."""
-        sample = sample_vectors(rows.selectExpr(key, "array_append(features, double(label)) AS row"), "row", growth.bin_sample)
+        whole_rows = rows.selectExpr(key, "array_append(features, double(label)) AS row")
+        sample = sample_vectors(whole_rows, "row", growth.bin_sample)
         if not len(sample):
             raise NoDataError("There are no rows to train on.")
         *columns, labels = sample.T
@@ -117,7 +119,7 @@ class BaggedForest:
         edges = [_bin_edges(column, growth.bins) for column in columns]
         gains = np.zeros((growth.trees, len(columns)))
         forest = cls(growth, edges, np.zeros(nodes, np.int32), np.zeros(nodes, np.int8), np.zeros(0), gains)
-        # Labels are counted from one of their own, so that whole numbers add up exactly and large ones keep their digits.
+        # Labels are counted from one of them, so that whole numbers add up exactly and large ones keep their digits.
         origin = 0.0 if growth.classes else np.quantile(labels, 0.5, method="lower")
         binned = save_step(forest.binned(rows, key).hint("rebalance"))
         for level in range(growth.depth):
@@ -164,12 +166,13 @@ class BaggedForest:
         """Each feature's share of the forest's fall in impurity."""
         return self.gains.sum(axis=0) / (self.gains.sum() or 1.0)
 
-    def _histogram(self, tree: int, level: int, hashes: np.ndarray, bins: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    def _sums(self, tree: int, level: int, hashes: np.ndarray, bins: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The draws and the targets of a tree's bag, each summed by node, candidate feature and bin."""
         draws, candidates = self.growth.draws(hashes, tree), self.growth.candidates(tree, level, bins.shape[1])
         bag, tried = np.flatnonzero(draws), candidates.shape[1]
         nodes = self.places(tree, bins[bag], level)
-        cells = ((nodes[:, None] * tried + np.arange(tried)) * self.growth.bins + bins[bag[:, None], candidates[nodes]]).ravel()
+        firsts = (nodes[:, None] * tried + np.arange(tried)) * self.growth.bins
+        cells = (firsts + bins[bag[:, None], candidates[nodes]]).ravel()
         size = candidates.size * self.growth.bins
         return np.array([np.bincount(cells, values.repeat(tried), size) for values in targets[:, bag] * draws[bag]])
 
@@ -184,7 +187,7 @@ class BaggedForest:
                 values = labels == np.arange(growth.classes)[:, None] if growth.classes else labels - origin
                 targets = np.vstack([np.ones(len(labels)), values])
                 for tree in trees[batch["lane"][0].as_py() :: lanes]:
-                    sums[tree] = shipped.value._histogram(tree, level, hashes, bins, targets) + sums.get(tree, 0)
+                    sums[tree] = shipped.value._sums(tree, level, hashes, bins, targets) + sums.get(tree, 0)
             for tree, found in sums.items():
                 cells = np.flatnonzero(found[0]).astype(np.int32)
                 yield pa.record_batch({"tree": [tree], "cells": [cells.tobytes()], "sums": [found[:, cells].tobytes()]})
@@ -195,7 +198,8 @@ class BaggedForest:
             for part in (row for batch in batches for row in batch.to_pylist()):
                 sums[:, np.frombuffer(part["cells"], np.int32)] += np.frombuffer(part["sums"]).reshape(len(sums), -1)
             splits = _best_splits(sums.reshape(len(sums), *candidates.shape, -1), candidates, growth.min_leaf)
-            yield pa.record_batch({"tree": [key[0].as_py()]} | {name: to_lists(row[None]) for name, row in splits.items()})
+            lists = {name: to_lists(values[None]) for name, values in splits.items()}
+            yield pa.record_batch({"tree": [key[0].as_py()]} | lists)
 
         dealt = binned.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
         dealt = dealt.repartitionById(lanes, "lane") if lanes > 1 else dealt

@@ -47,7 +47,8 @@ class _Cell:
         """
         own, found = self.own, []
         for part in by_locality(self.index, probes):
-            for rows, members in self.index.meetings(part["point"], reach * part["radius"], part["label"], own["label"]):
+            radii = reach * part["radius"]
+            for rows, members in self.index.meetings(part["point"], radii, part["label"], own["label"]):
                 gaps = (ours[:, None] - theirs for ours, theirs in zip(part["point"][rows].T, own["point"][members].T))
                 weights = np.maximum(np.sqrt(sum(gap * gap for gap in gaps)), own["core"][members])
                 np.maximum(weights, part["core"][rows, None], out=weights)
@@ -119,7 +120,8 @@ def _lightest_links(layout: Layout, points: DataFrame, max_radius: float) -> Dat
     """A saved table of each fragment's lightest link, with the `target` fragment, if it has one within the radius."""
     inner = _per_cell(layout, points, lambda cell: cell.inner_links(np.full(len(cell.index.ids), max_radius)), _OFFER)
     bounds = inner.groupBy("label").agg(F.min("join_radius").alias("radius"))
-    rows = layout.routed(lookup_join(points, bounds, ["label"], defaults={"radius": max_radius}), 1.0, layout.spans(points))
+    bounded = lookup_join(points, bounds, ["label"], defaults={"radius": max_radius})
+    rows = layout.routed(bounded, 1.0, layout.spans(points))
     rows = layout.partitioned(rows.where("NOT is_probe OR (NOT at_home AND core <= radius)"))
     outer = probe_cells(rows, _Cell, lambda cell, probes: [cell.lightest(probes)], _OFFER, held=_POINT)
     lightest = F.min(F.struct("join_radius", "id_a", "id_b", "target")).alias("link")
@@ -180,7 +182,7 @@ class DensityHierarchy:
         return cls(save_step(cores), save_step(forest.union(copies)), max_radius)
 
     def cut(self, radii: Sequence[float]) -> DataFrame:
-        """`radius`, `id` and `cluster_no` of the core points, as `density_clusters` numbers them, without any search."""
+        """`radius`, `id` and `cluster_no` of the core points, as `density_clusters` numbers them, with no search."""
         if max(radii) > self.max_radius:
             raise ValueError(f"The hierarchy reaches only to a radius of {self.max_radius}.")
 

@@ -49,7 +49,7 @@ def first_beyond(values: np.ndarray, radii: np.ndarray) -> np.ndarray:
 
 
 def _with_radii(cells: DataFrame, k: int, chunk_size: int) -> DataFrame:
-    """The cells of classes of two or more, with the `class_size` and the `radius` of their k-th nearest, or last, there.
+    """The cells of classes of two or more, with the `class_size` and the `radius` of their k-th or last neighbour.
 
     The sorted class is cut into chunks that overlap by k cells, so a class of any size spans many tasks.
     """
@@ -69,8 +69,9 @@ def _range_counts(cells: DataFrame) -> DataFrame:
 
     The two ends are sorted in among the values, where a running count of the values gives their ranks.
     """
-    marks = "inline(array(struct(high AS at, -1 AS side), struct(value AS at, 0 AS side), struct(low AS at, 1 AS side)))"
-    events = cells.selectExpr("column_name", "key", marks)
+    sides = {"high": -1, "value": 0, "low": 1}
+    marks = [F.struct(F.col(name).alias("at"), F.lit(side).alias("side")) for name, side in sides.items()]
+    events = cells.select("column_name", "key", F.inline(F.array(*marks)))
     ranked = running(events, ["at", "side", "key"], by=["column_name"], sums={"rank": F.expr("int(side = 0)")})
     ends = ranked.where("side != 0").groupBy("column_name", "key")
     return ends.agg(F.expr("greatest(-sum(side * rank), 1) AS count"))
@@ -90,7 +91,8 @@ def neighbour_information(
     """Per `column_name`, its `mutual_info` with the class in nats; 0 if the estimate is negative or lacks two classes.
 
     Each value looks as far as the k-th nearest of its own class; the fewer of other classes it sees, the more it tells.
-    Ties are broken by adding up to `jitter`, drawn by the unique `key`. Gaps, null labels and classes of one are left out.
+    Ties are broken by adding up to `jitter`, drawn by the unique `key`. Gaps, null labels and classes of one are left
+    out.
     """
 
     @F.arrow_udf("double")

@@ -29,7 +29,8 @@ def _loss(forest: BaggedForest, votes: np.ndarray, labels: np.ndarray) -> float:
 def _tallies(forest: BaggedForest, block: pa.Table) -> pa.Table:
     """Per tree: the loss of the forest up to it, and how much its own loss `rises` as each feature is shuffled."""
     block, growth, found = block.sort_by("hash"), forest.growth, []
-    hashes, labels, bins = block["hash"].to_numpy(), block["label"].to_numpy(), to_matrix(block["bins"].combine_chunks())
+    hashes, labels = block["hash"].to_numpy(), block["label"].to_numpy()
+    bins = to_matrix(block["bins"].combine_chunks())
     totals, voters = np.zeros((len(block), growth.outputs)), np.zeros((len(block), 1))
     generator = np.random.default_rng([growth.seed, growth.trees, block["block"][0].as_py()])
     for tree in range(growth.trees):
@@ -77,7 +78,7 @@ class OutOfBag:
         return self.tallies.where("feature = 0").selectExpr(*figures)
 
     def summary(self) -> DataFrame:
-        """One row: `oob_share`, the share of pairs of a row and a tree that are out of bag, and the last `oob_error`."""
+        """One row: `oob_share`, the out-of-bag share of all pairs of a row and a tree, and the last `oob_error`."""
         error = "max_by(try_divide(forest_loss, scored), tree) AS oob_error"
         return self.tallies.where("feature = 0").selectExpr("sum(left_out) / sum(rows) AS oob_share", error)
 
@@ -90,5 +91,6 @@ class OutOfBag:
         spread = F.stddev_pop(rise) / math.sqrt(self.forest.growth.trees)
         table = self.tallies.groupBy("feature").agg(F.avg(rise).alias("importance"), spread.alias("std_error"))
         impurity = F.get(sql_array(self.forest.impurity_importances().tolist()), "feature").alias("impurity_importance")
-        table = table.select(F.get(sql_array(names), "feature").alias("feature_name"), "importance", "std_error", impurity)
+        name = F.get(sql_array(names), "feature").alias("feature_name")
+        table = table.select(name, "importance", "std_error", impurity)
         return top_k(table, [F.desc("importance"), "feature_name"], len(names))

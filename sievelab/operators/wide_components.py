@@ -99,7 +99,8 @@ class WideComponents:
         """A row per `component_no` and occupied `index`, with the component's `eigenvalue` and `variance_share`."""
         numbers = np.arange(len(self.axes), dtype=np.int32).repeat(len(self.occupied))
         indices, variances = np.tile(self.occupied.astype(np.int32), len(self.axes)), self.eigenvalues[numbers]
-        columns = [numbers + 1, indices, self.axes[numbers, indices], variances, variances / (self.total_variance or 1.0)]
+        shares = variances / (self.total_variance or 1.0)
+        columns = [numbers + 1, indices, self.axes[numbers, indices], variances, shares]
         return spark.createDataFrame(pa.table(columns, LOADING_SCHEMA.split()[::2]), LOADING_SCHEMA)
 
 

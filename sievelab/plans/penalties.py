@@ -1,4 +1,4 @@
-"""Tuning a logistic model of graduation together with its preparation, as one pipeline. `source` is as for `students`."""
+"""Tuning a logistic model of graduation in one pipeline with its preparation. `source` is as for `students`."""
 
 from collections.abc import Mapping, Sequence
 from itertools import product
@@ -49,7 +49,7 @@ def graduation_pipeline(columns: Sequence[str], weights: Mapping[int, float] = C
 
 def _write_winner(model: PipelineModel, test: DataFrame, output: str) -> None:
     *_, assembler, logistic = model.stages
-    terms = [("intercept", logistic["intercept"]), *zip(assembler.getInputCols(), logistic["coefficients"], strict=True)]
+    terms = zip(["intercept", *assembler.getInputCols()], [logistic["intercept"], *logistic["coefficients"]])
     scored = model.transform(test).select(OUTCOME, vector_to_array(F.col("rawPrediction"))[1].alias("margin"))
     model.save(f"{output}/model")
     write_reports(
@@ -87,7 +87,8 @@ def student_penalty_search(
     means = per_fold.agg(*[F.avg(figure).alias(name) for name, figure in figures.items()])
     numbered = [(number, *setting) for number, setting in enumerate(settings)]
     candidates = small_table(spark, numbered, "candidate int, penalty string, log10_c int, weighting string")
-    table = save_step(mark_best(candidates.join(means, "candidate", "left"), "is_best", F.desc("mean_auc"), "candidate"))
+    table = candidates.join(means, "candidate", "left")
+    table = save_step(mark_best(table, "is_best", F.desc("mean_auc"), "candidate"))
     if output:
         winner = grid[table.where("is_best").first().candidate]
         _write_winner(pipeline.fit(training, winner), students.where(TEST), output)

@@ -88,7 +88,7 @@ def list_tree(spark: SparkSession, root: str, pattern: str = "") -> DataFrame:
 
 
 def read_listed(listing: DataFrame, root: str) -> DataFrame:
-    """Add the `body`, as bytes, of every `file_path` below `root`. Filter a listing first, and the rest is never opened.
+    """Add the `body`, as bytes, of every `file_path` below `root`. Files filtered out beforehand are never opened.
 
     The files are dealt out by name, so a folder that holds most of them is still read by all tasks.
     """

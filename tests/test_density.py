@@ -95,10 +95,11 @@ def test_song_clusters_at_two_given_radii_and_one_from_the_curve(spark, data, ou
     assert [float(row["distance"]) for row in read_report(output)] == pytest.approx(np.sort(curve))
 
 
-@pytest.mark.parametrize(("count", "cuts"), [(0, []), (20, [(1, 0.05), (2, 0.1)]), (50, [(1, 0.05), (2, 0.1), (3, 0.0)])])
+@pytest.mark.parametrize(("count", "radii"), [(0, []), (20, [0.05, 0.1]), (50, [0.05, 0.1, 0.0])])
 def test_few_and_equal_songs(spark, tmp_path, count, cuts):
     lines = [(number, "1999.0" + ",0.5" * 12) for number in range(count)]
-    found = songs.song_density_clusters(spark, write_table(tmp_path, "song_lines", "line_id long, raw_line string", lines))
+    source = write_table(tmp_path, "song_lines", "line_id long, raw_line string", lines)
+    found, cuts = songs.song_density_clusters(spark, source), enumerate(radii, 1)
     assert rows(found) == [(cut, at, radius, count == 50, count // 50) for cut, radius in cuts for at in range(count)]
 
 
@@ -131,5 +132,6 @@ def test_the_shots_hierarchy_is_saved_and_cut_from_what_is_saved(spark, data, ou
     assert np.array_equal(links.core_a, cores[ones]) and np.array_equal(links.core_b, cores[others])
     cuts = frame(spark.read.parquet(f"{output}/clusters"), "shot_id")
     for radius in (0.05, 0.08):
-        cut, (core, numbers) = cuts[cuts.radius == radius], plain_density_clusters(all_distances(table.values), radius, 10)
+        core, numbers = plain_density_clusters(all_distances(table.to_numpy()), radius, 10)
+        cut = cuts[cuts.radius == radius]
         assert cut.shot_id.tolist() == table.index[core].tolist() and cut.cluster_no.tolist() == numbers[core].tolist()

@@ -36,7 +36,7 @@ def test_a_crowded_folder_is_read_by_all_tasks(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("path", "parts"),
-    [("file:/a b/c/", ("file", "", "/a b/c")), ("s3a://bucket", ("s3a", "bucket", "")), ("hdfs://h:9/x", ("hdfs", "h:9", "/x"))],
+    [("file:/a b/", ("file", "", "/a b")), ("s3a://b", ("s3a", "b", "")), ("hdfs://h:9/x", ("hdfs", "h:9", "/x"))],
 )
 def test_hadoop_paths_are_split_without_unescaping(path, parts):
     assert trees._split(path) == parts

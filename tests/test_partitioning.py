@@ -13,7 +13,8 @@ def shuffled_grid(spark, height: int, width: int):
     """The ids of a grid's crossings, as a matrix and as a table, and its streets in both directions."""
     ids = np.random.default_rng(0).permutation(height * width).reshape(height, width)
     streets = [*zip(ids[1:].flat, ids[:-1].flat), *zip(ids[:, 1:].flat, ids[:, :-1].flat)]
-    edges = small_table(spark, [(*ends[::way], 1.0) for ends in streets for way in (1, -1)], "src long, dst long, weight double")
+    links = [(*ends[::way], 1.0) for ends in streets for way in (1, -1)]
+    edges = small_table(spark, links, "src long, dst long, weight double")
     return ids, spark.range(ids.size), save_step(edges)
 
 

@@ -50,7 +50,8 @@ def plain_matrix(table, training) -> np.ndarray:
             columns.append(values.fillna(int(seen.mean() > 0.5)))
         else:
             values = values.fillna(seen.median())
-            columns.append((values - values[training].mean()) / values[training].std(ddof=0) if seen.nunique() > 1 else 0 * values)
+            unit = values[training].std(ddof=0) if seen.nunique() > 1 else np.inf
+            columns.append((values - values[training].mean()) / unit)
     return np.column_stack(columns).astype(float)
 
 
@@ -79,7 +80,8 @@ def test_mllibs_own_search_tunes_the_stages_and_reloads_to_equal_rows(loans, out
     filler, *_, model = stages = loan_stages()
     grid = ParamGridBuilder().addGrid(filler.maxMissing, [0.05, 0.5]).addGrid(model.penalty, ["l1", "l2"]).build()
     settings = {"evaluator": BinaryClassificationEvaluator(numBins=0), "numFolds": 2, "foldCol": "fold_no"}
-    search = CrossValidator(estimator=Pipeline(stages=stages), estimatorParamMaps=grid, parallelism=4, **settings).fit(loans)
+    validator = CrossValidator(estimator=Pipeline(stages=stages), estimatorParamMaps=grid, parallelism=4, **settings)
+    search = validator.fit(loans)
     shared = frame(cross_validate_logistic(loans, SharingPipeline(stages=stages), grid, 2))
     assert shared.groupby("candidate").roc_auc.mean().tolist() == pytest.approx(search.avgMetrics)
     assert search.bestModel.stages[-2].getInputCols() == ["income", "region=north", "region=west"]
@@ -108,7 +110,8 @@ def test_a_misspelt_setting_is_refused():
 def test_the_penalty_search_matches_plain_fits_and_saves_its_winner(spark, data, output):
     found = frame(penalties.student_penalty_search(spark, data, output)).set_index(["penalty", "log10_c", "weighting"])
     table = stored(data, "students").sort_values("student_id", ignore_index=True)
-    folds, labels = frame(students.student_stratified_split(spark, data), "student_id").fold_no, table.graduated.to_numpy()
+    folds = frame(students.student_stratified_split(spark, data), "student_id").fold_no
+    labels = table.graduated.to_numpy()
     for log10_c, weighting in [(-1, "balanced"), (-2, "given")]:
         figures = []
         for fold in range(5):
@@ -117,7 +120,8 @@ def test_the_penalty_search_matches_plain_fits_and_saves_its_winner(spark, data,
             costs = 1 + 9 * known if weighting == "given" else (len(known) / 2 / np.bincount(known))[known]
             intercept, *weights = plain_lasso(features[training], known, 10.0**-log10_c, costs)
             fitted = 1 / (1 + np.exp(-intercept - (features[held_out] * weights).sum(axis=1)))
-            figures.append([measure(labels[held_out], fitted) for measure in (roc_area, mean_log_loss)] + [np.count_nonzero(weights)])
+            qualities = [measure(labels[held_out], fitted) for measure in (roc_area, mean_log_loss)]
+            figures.append([*qualities, np.count_nonzero(weights)])
         assert found.loc["l1", log10_c, weighting].tolist()[:3] == pytest.approx(np.mean(figures, axis=0), abs=1e-6)
     assert len(found) == 28 and found.mean_auc[found.is_best].tolist() == [found.mean_auc.max()]
     assert found.loc["l1", -4, "balanced"].tolist()[:3] == pytest.approx([0.5, np.log(2), 0])

@@ -74,7 +74,8 @@ def test_wide_components_of_the_pixels_equal_the_exact_ones(spark, data):
 def test_vectors_of_lower_rank_than_asked_for(spark):
     table = small_table(spark, [([0, 5, 7, 8], [n, 2 * n, 1, 1]) for n in range(4)], "at array<int>, n array<int>")
     found = wide_pca(table, "at", "n", 9, 3)
-    assert found.eigenvalues == pytest.approx([6.25, 0, 0], abs=1e-9) and found.axes @ found.axes.T == pytest.approx(np.eye(3))
+    assert found.eigenvalues == pytest.approx([6.25, 0, 0], abs=1e-9)
+    assert found.axes @ found.axes.T == pytest.approx(np.eye(3))
 
 
 def test_click_components_have_the_true_variances_and_uncorrelated_scores(spark, data, output):

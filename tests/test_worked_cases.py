@@ -159,3 +159,38 @@ def test_the_classification_report_has_its_rows_when_nothing_is_scored(spark, tm
     schema = "student_id bigint, graduated int, gpa double, admission_test double, classes_missed int"
     found = scores.score_classification_report(spark, write_table(tmp_path, "students", schema, [(1, 1, None, 90, 0)]))
     assert rows(found) == [(cut, label, 0, 0, 0, None, None, None, None) for cut in (0.5, 0.58) for label in (0, 1)]
+
+
+def test_histogram_bins_take_their_lower_edge_and_the_last_takes_the_maximum(spark, tmp_path):
+    grades = [-5.0, -3.0, -3.001, 5.0, 13.0, 15.0, None, math.nan, math.inf]
+    records = [(key, 1, grade, 7, None) for key, grade in enumerate(grades)]
+    schema = "student_id long, graduated int, gpa double, x01 int, x02 double"
+    source = write_table(tmp_path, "students", schema, records)
+    expected = [("gpa", 0, -5.0, 2), ("gpa", 1, -3.0, 1), ("gpa", 5, 5.0, 1), ("gpa", 9, 13.0, 2), ("x01", 0, 7.0, 9)]
+    assert rows(students.student_histograms(spark, source)) == expected
+
+
+def test_games_past_midnight_at_the_bounds_of_bands_and_without_a_score(spark, tmp_path):
+    late, early = "12/31/99,23:30:00,01:00:00,40000,Owls,W 7-2x", "01/02/68,00:15:00,00:15:00,60000,Elks,L 10-6"
+    lines = [late, late, early, "03/04/05,13:00:00,13:45:00,,Bees,suspended", "02/30/05,13:00:00,15:00:00,1,No,W 1-0"]
+    found = rows(traffic.game_features(spark, write_files(tmp_path, {"games.csv": "\n".join(lines)})).drop("site_id"))
+    assert [[f"{time:%Y-%m-%d %H:%M}" for time in game[:4]] for game in found] == [
+        ["1999-12-31 23:30", "2000-01-01 01:00", "1999-12-31 22:30", "2000-01-01 02:00"],
+        ["2005-03-04 13:00", "2005-03-04 13:45", "2005-03-04 12:00", "2005-03-04 14:45"],
+        ["2068-01-02 00:15", "2068-01-02 00:15", "2068-01-01 23:15", "2068-01-02 01:15"],
+    ]
+    assert [game[4:] for game in found] == [
+        (1.5, 40_000, "40-50k", "Owls", "W", 7, 2, 5, True),
+        (0.75, None, None, "Bees", None, None, None, None, None),
+        (0.0, 60_000, None, "Elks", "L", 10, 6, 4, False),
+    ]
+
+
+def test_material_statistics_leave_out_gaps_and_divide_by_the_count(spark, tmp_path):
+    records = [("tin", 1.0, 4.0, None), ("tin", 5.0, math.nan, None), (None, 9.0, 9.0, 9.0)]
+    source = write_table(tmp_path, "shots", "material string, arch1 double, arch2 double, arch3 double", records)
+    assert rows(shots.shot_material_statistics(spark, source)) == [
+        ("tin", "arch1", 2, 3.0, 2.0, 1.0, 5.0),
+        ("tin", "arch2", 1, 4.0, 0.0, 4.0, 4.0),
+        ("tin", "arch3", 0, None, None, None, None),
+    ]
