@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: quality rules, a quality classifier, deduplication, packing.
 
 Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the source tables. The first three give
-the rows of `docs` that stay, with all their columns unchanged, whatever those are called. An empty table passes
-through every stage as an empty table.
+the rows of `docs` that stay, with all their columns unchanged, whatever those are called. Every stage reads a
+text whole, however long it is, and passes an empty table on as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
