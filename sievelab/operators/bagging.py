@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sievelab.functions.hashing import DEFAULT_SEED
 from sievelab.operators.blocks import map_vectors, rebatched, to_lists, to_matrix
 from sievelab.operators.sampling import sample_vectors
-from sievelab.runtime import NoDataError, release, save_step
+from sievelab.runtime import NoDataError, broadcast_model, release, save_step
 
 MOST_LEAF_VALUES = 2**24
 # A node that cannot be split sends every row to its left child.
@@ -178,7 +178,7 @@ class BaggedForest:
 
     def _splits(self, binned: DataFrame, trees: range, lanes: int, level: int, origin: float) -> pa.Table:
         """The best splits of one level of some trees. With several `lanes`, tasks share out the trees, not the rows."""
-        shipped, growth, width = binned.sparkSession.sparkContext.broadcast(self), self.growth, len(self.edges)
+        shipped, growth, width = broadcast_model(binned.sparkSession, self), self.growth, len(self.edges)
 
         def tallied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = {}

@@ -16,7 +16,7 @@ from sievelab.functions.expressions import sql_array
 from sievelab.operators.bagging import BaggedForest
 from sievelab.operators.blocks import to_matrix
 from sievelab.operators.ordering import top_k
-from sievelab.runtime import save_step, task_count
+from sievelab.runtime import broadcast_model, save_step, task_count
 
 _TALLY = "tree bigint, rows bigint, left_out bigint, scored bigint, forest_loss double, rises array<double>"
 
@@ -64,7 +64,7 @@ class OutOfBag:
         shuffling a feature among its out-of-bag rows gives each the value of a random other.
         """
         spark, blocks = rows.sparkSession, math.ceil(rows.count() / block_size)
-        shipped = spark.sparkContext.broadcast(forest)
+        shipped = broadcast_model(spark, forest)
         dealt = forest.binned(rows, key).withColumn("block", F.pmod("hash", F.lit(blocks)))
         dealt = dealt.repartition(4 * task_count(spark), "block").groupBy("block")
         tallies = dealt.applyInArrow(lambda block: _tallies(shipped.value, block), _TALLY)

@@ -1,14 +1,16 @@
 """Session set-up, lineage cuts and the guarded passage of model-sized values in and out of Spark."""
 
+import pickle
 import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -151,6 +153,16 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def broadcast_model(spark: SparkSession, model: Any) -> Broadcast:
+    """Broadcast a model-sized object with its class. Spark's own way names the class, which executors may not have."""
+
+    class WithClass:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(model),)
+
+    return spark.sparkContext.broadcast(WithClass())
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of model-sized values whose size the optimiser knows."""
     struct = StructType.fromDDL(schema)

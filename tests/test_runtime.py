@@ -1,9 +1,11 @@
+import sys
 from pathlib import Path
 from urllib.parse import urlsplit
 
+from sievelab.operators.bagging import Growth
 from sievelab.operators.ordering import range_chunks
 from sievelab.operators.sparse import laid_out
-from sievelab.runtime import release, save_step
+from sievelab.runtime import broadcast_model, release, save_step
 from tests.support import rows, write_table
 
 
@@ -17,6 +19,12 @@ def test_only_saved_steps_are_ever_removed(spark, tmp_path):
     assert not saved.parent.exists() and rows(given) == [(1,)]
 
 
+def test_a_broadcast_model_needs_no_copy_of_the_package_on_the_executors(spark):
+    shipped = broadcast_model(spark, Growth(classes=3))
+    seen = spark.sparkContext.parallelize([0], 1).map(lambda _: (shipped.value.outputs, type(shipped.value).__module__))
+    assert seen.mapValues(lambda module: module in sys.modules).collect() == [(3, False)]
+
+
 def test_vectors_too_large_to_broadcast_go_to_entries_that_stay_in_place(spark, like_a_cluster, capsys):
     entries = spark.range(2_000).selectExpr("if(id < 900, 0, id % 50) AS row", "id % 400 AS col", "id AS entry")
     vectors = spark.range(400).selectExpr("id", "double(id) AS y")
