@@ -18,7 +18,7 @@ from sievelab.llm.arrays import from_binary, rows_to_binary, run_bounds
 from sievelab.llm.tasks import FINITE_VECTOR, bound_batches
 from sievelab.llm.vantage_tree import VantageTree
 from sievelab.operators.blocks import Blocks, to_matrix
-from sievelab.runtime import release, save_step, small_table
+from sievelab.runtime import broadcast_model, release, save_step, small_table
 
 MOST_CENTROID_VALUES = 2**24
 _ASSIGNMENT = "id long, cluster int, distance long"
@@ -55,7 +55,7 @@ def _points(rows: pa.RecordBatch | pa.Table, dimensions: int) -> np.ndarray:
 
 def _moved(points: DataFrame, tree: VantageTree) -> np.ndarray:
     """Every centroid at the rounded-down mean of the points nearest to it, or where it was if there are none."""
-    shipped, (count, dimensions) = points.sparkSession.sparkContext.broadcast(tree), tree.centroids.shape
+    shipped, (count, dimensions) = broadcast_model(points.sparkSession, tree), tree.centroids.shape
 
     def totals(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         clusters = shipped.value.nearest(block)[0]
@@ -71,7 +71,7 @@ def _moved(points: DataFrame, tree: VantageTree) -> np.ndarray:
 
 
 def _assigned(points: DataFrame, tree: VantageTree) -> DataFrame:
-    shipped, dimensions = points.sparkSession.sparkContext.broadcast(tree), tree.centroids.shape[1]
+    shipped, dimensions = broadcast_model(points.sparkSession, tree), tree.centroids.shape[1]
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
