@@ -96,7 +96,7 @@ def test_song_clusters_at_two_given_radii_and_one_from_the_curve(spark, data, ou
 
 
 @pytest.mark.parametrize(("count", "radii"), [(0, []), (20, [0.05, 0.1]), (50, [0.05, 0.1, 0.0])])
-def test_few_and_equal_songs(spark, tmp_path, count, cuts):
+def test_few_and_equal_songs(spark, tmp_path, count, radii):
     lines = [(number, "1999.0" + ",0.5" * 12) for number in range(count)]
     source = write_table(tmp_path, "song_lines", "line_id long, raw_line string", lines)
     found, cuts = songs.song_density_clusters(spark, source), enumerate(radii, 1)

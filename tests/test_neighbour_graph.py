@@ -1,11 +1,14 @@
 """Approximate neighbours by descent, against all distances."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
 from sievelab.operators import projection_trees
 from sievelab.operators.neighbour_graph import Descent, approximate_knn_join, measured_recall, neighbour_graph
 from sievelab.operators.neighbours import knn_join
+from sievelab.operators.resampling import oversample
 from sievelab.plans import students
 from sievelab.runtime import save_step
 from tests.support import all_distances, frame, point_table, read_report, rows, stored
@@ -66,6 +69,14 @@ def test_a_crowd_of_copies_at_the_centre_of_everything(spark):
     assert (found.distance <= np.sort(all_distances(points), axis=1)[found.id, 5]).mean() > 0.9
 
 
+def test_oversampling_by_descent_makes_nearly_the_rows_of_an_exact_search(spark):
+    table = save_step(point_table(spark, cloud(1_500)).selectExpr("id", "int(id >= 400) AS label", "point AS features"))
+    searches = partial(approximate_knn_join, settings=SMALL_LEAVES), knn_join
+    found, exact = (frame(oversample(table, "id", search=search)) for search in searches)
+    assert found.label.value_counts().tolist() == [1_100, 1_100]
+    assert len(set(map(tuple, found.features)) - set(map(tuple, exact.features))) < 0.02 * 700
+
+
 def test_a_tree_grown_in_several_steps_has_even_leaves(spark, monkeypatch):
     monkeypatch.setattr(projection_trees, "LEVELS_AT_ONCE", 2)
     monkeypatch.setattr(projection_trees, "_POINTS_PER_LANE", 1_000)
