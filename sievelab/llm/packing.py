@@ -36,8 +36,13 @@ SEQUENCES_PER_SHARD = 2**32
 PIECE = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 _IDS_AT_ONCE = 2**17
+# Adding a full row costs as much as a fixed number of postings, plus one for this share of its columns.
+_POSTINGS_PER_CALL = 64
 _COMMON_SHARE = 1 / 8
+_BLOCK = 8
 _STALE_SHARE = 1 / 3
+_FEWEST_STALE = 100
+_PICKED_SINGLY = 8
 _SORTED_AT_ONCE = 16
 
 
@@ -50,54 +55,66 @@ class Retrieval:
 
 
 class InvertedIndex:
-    """BM25 over one shard, whose documents drop out as they are used. They are rows of `terms`, cut by `bounds`."""
+    """BM25 over one shard, whose documents drop out as they are used. They are rows of `terms`, cut by `bounds`.
+
+    Every document's terms are added in the same order, so copies tie exactly.
+    """
 
     def __init__(self, terms: np.ndarray, bounds: np.ndarray, idf: np.ndarray, mean_length: float, how: Retrieval):
         terms, holders, counts = counted_pairs(terms, rows_of(bounds))
         damping = how.k1 * (1 - how.b + how.b * np.diff(bounds) / mean_length)
-        impacts = idf[terms] * counts * (how.k1 + 1) / (counts + damping[holders])
         lists = run_bounds(terms)
-        terms, self._unused_holders = rows_of(lists), np.diff(lists)
-        self._postings = terms, holders, impacts
-
-        by_document = np.sort(holders << 32 | np.arange(len(terms))) & 0xFFFFFFFF
-        self._terms = terms[by_document]
+        impacts = (idf[terms[lists[:-1]]] * (how.k1 + 1)).repeat(np.diff(lists))
+        impacts *= counts
+        impacts /= damping[holders] + counts
         self._bounds = bounds_of(np.bincount(holders, minlength=len(damping))).tolist()
+        terms, holders = rows_of(lists), holders.astype(np.min_scalar_type(len(damping)))
+        self._terms, self._term_count = terms[holders.argsort(kind="stable")], len(lists) - 1
+        self._postings = terms, holders, impacts
         self.unused = np.ones(len(damping), dtype=bool)
         self._lay_out()
 
     def _lay_out(self) -> None:
-        """Give each unused document a column. A common term gets a full row, which adds up faster than a list."""
+        """Give each unused document a column. A common term gets a full row, which adds up faster than a list.
+
+        The other lists are padded with zeros to whole blocks, so that a query fetches many postings at a time.
+        """
         terms, holders, impacts = self._postings
         self._documents, self._stale = np.flatnonzero(self.unused), 0
-        columns = (self.unused.cumsum() - 1)[holders]
-        self._common = self._unused_holders > _COMMON_SHARE * len(self._documents)
-        self._row_numbers, in_row = self._common.cumsum() - 1, self._common[terms]
-        self._rows = np.zeros((self._common.sum(), len(self._documents)))
-        self._rows[self._row_numbers[terms[in_row]], columns[in_row]] = impacts[in_row]
-        self._list_sizes = np.where(self._common, 0, self._unused_holders)
-        self._list_starts = bounds_of(self._list_sizes)
-        self._columns, self._impacts = columns[~in_row], impacts[~in_row]
+        columns = (self.unused.cumsum() - 1).astype(holders.dtype).take(holders)
+        sizes = np.bincount(terms, minlength=self._term_count)
+        common = sizes > _POSTINGS_PER_CALL + _COMMON_SHARE * len(self._documents)
+        self._row_numbers, in_row = np.where(common, common.cumsum(dtype=np.int32) - 1, -1), common.repeat(sizes)
+        rows = np.zeros((common.sum(), len(self._documents)))
+        rows[np.arange(len(rows)).repeat(sizes[common]), columns[in_row]] = impacts[in_row]
+        self._rows = list(rows)
+
+        sizes[common] = 0
+        self._first_blocks = bounds_of(-(-sizes // _BLOCK))
+        slots, shape = ranges(self._first_blocks[:-1] * _BLOCK, sizes), (self._first_blocks[-1], _BLOCK)
+        # The type is not taken from `impacts`: one that was unpickled with a broadcast makes `np.add.at` far slower.
+        self._columns, self._impacts = np.zeros(shape, columns.dtype), np.zeros(shape)
+        self._columns.ravel()[slots], self._impacts.ravel()[slots] = columns[~in_row], impacts[~in_row]
 
     def use(self, document: int) -> None:
         self.unused[document] = False
         self._stale += 1
-        self._unused_holders[self._terms[self._bounds[document] : self._bounds[document + 1]]] -= 1
 
     def _scores(self, seed: int) -> tuple[np.ndarray, np.ndarray]:
         """The documents that have a column, and their scores for a seed's query; used ones score 0."""
-        if self._stale > _STALE_SHARE * len(self._documents):
-            kept = np.flatnonzero(self.unused[self._postings[1]])
-            self._postings = tuple(values[kept] for values in self._postings)
+        if self._stale > max(_STALE_SHARE * len(self._documents), _FEWEST_STALE):
+            kept = np.flatnonzero(self.unused.take(self._postings[1]))
+            self._postings = tuple(values.take(kept) for values in self._postings)
             self._lay_out()
-        own = self._terms[self._bounds[seed] : self._bounds[seed + 1]]
-        query = own[self._unused_holders[own] > 0]
-        postings = ranges(self._list_starts[query], self._list_sizes[query])
-        scores = np.zeros(len(self._documents))
-        np.add.at(scores, self._columns[postings], self._impacts[postings])
-        for row in self._row_numbers[query[self._common[query]]].tolist():
+        query = self._terms[self._bounds[seed] : self._bounds[seed + 1]]
+        scores, rows = np.zeros(len(self._documents)), self._row_numbers.take(query)
+        for row in rows[rows >= 0].tolist():
             scores += self._rows[row]
-        return self._documents, scores * self.unused[self._documents]
+        firsts = self._first_blocks.take(query)
+        blocks = ranges(firsts, self._first_blocks[1:].take(query) - firsts)
+        columns = self._columns.take(blocks, axis=0).ravel().astype(np.intp)
+        np.add.at(scores, columns, self._impacts.take(blocks, axis=0).ravel())
+        return self._documents, scores * self.unused.take(self._documents)
 
     def ranked(self, seed: int) -> Iterator[int]:
         """The unused documents that match a used one's query, best first and ties in order.
@@ -105,6 +122,11 @@ class InvertedIndex:
         Nearly all match and few are needed, so they are sorted only as far as they are read.
         """
         documents, scores = self._scores(seed)
+        for _ in range(min(_PICKED_SINGLY, len(scores))):
+            if scores[best := scores.argmax()] <= 0:
+                return
+            yield int(documents[best])
+            scores[best] = 0
         count = _SORTED_AT_ONCE
         while scores.max(initial=0) > 0:
             floor = np.partition(scores, -count)[-count] if count < len(scores) else 0

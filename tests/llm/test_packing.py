@@ -129,3 +129,18 @@ def test_odd_rows(odd_docs, vocabulary, plain_ids):
         found.update((piece.doc_id, *pair) for pair in enumerate(np.frombuffer(piece.ids, "<u4").tolist(), piece.start))
     assert found == Counter((key, *pair) for key, text, _ in ODD_ROWS for pair in enumerate([*plain_ids(text), 1]))
     assert pack_documents(odd_docs.limit(0), vocabulary, end_id=1).isEmpty()
+
+
+def test_rankings_stay_exact_while_a_large_index_shrinks():
+    draw = np.random.default_rng(2)
+    texts = [draw.zipf(1.2, size=draw.integers(1, 300)) % 900 for _ in range(600)]
+    texts += [texts[7]] * 100
+    idf, counts = draw.uniform(0.1, 5, 900), np.array([np.bincount(text, minlength=900) for text in texts])
+    impacts = idf * counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * sizes_of(texts)[:, None] / 100))
+    index = InvertedIndex(np.concatenate(texts), bounds_of(sizes_of(texts)), idf, 100, Retrieval())
+    for used in np.array_split(draw.permutation(len(texts)), 20):
+        for document in used:
+            index.use(document)
+        scores = [math.fsum(row) for row in impacts[:, counts[used[0]] > 0]]
+        expected = sorted(filter(scores.__getitem__, np.flatnonzero(index.unused)), key=lambda other: -scores[other])
+        assert index.neighbours(used[0]).tolist() == expected
