@@ -4,8 +4,6 @@ import json
 import re
 from array import array
 from dataclasses import dataclass
-from itertools import pairwise
-from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -59,21 +57,27 @@ class Encoder:
         self._type = id_type(self._tokenizer.get_vocab_size())
         self._cache = WordCache(self._encoded, np.uint8, self._type)
 
-    def _encoded(self, words: pa.Array) -> list[bytes]:
-        tokenize, id_of, code = self._tokenizer.model.tokenize, attrgetter("id"), self._type.char
-        (data, bounds), words = from_binary(words, np.uint8), words.view(pa.string())
-        symbols = _SYMBOLS[data].tobytes().decode("utf-32-le")
+    def _merged(self, words: pa.Array) -> pa.Array:
+        """The ids that the merges alone make of each word."""
+        data, bounds = from_binary(words, np.uint8)
+        symbols = np.insert(_SYMBOLS.take(data), bounds[1:], ord(" ")).tobytes().decode("utf-32-le")
+        ids, ends = [], [0]
+        for tokens in map(self._tokenizer.model.tokenize, symbols.split(" ")[:-1]):
+            for token in tokens:
+                ids.append(token.id)
+            ends.append(len(ids))
+        return to_binary(np.fromiter(ids, self._type, len(ids)), np.array(ends))
+
+    def _encoded(self, words: pa.Array) -> pa.Array:
         # A Latin word is never split further, so it can go straight to the merges, unless it may hold an added token.
-        plain = pc.match_substring_regex(words, _LATIN_WORD).to_numpy(zero_copy_only=False)
+        plain = pc.match_substring_regex(words.view(pa.string()), _LATIN_WORD).to_numpy(zero_copy_only=False)
         plain = plain & (not any(re.match(_LATIN_WORD, token) for token in self._added))
-
-        def in_full(place: int) -> list[int]:
-            return self._tokenizer.encode(words[place].as_py(), add_special_tokens=False).ids
-
-        return [
-            array(code, map(id_of, tokenize(symbols[start:end])) if direct else in_full(place)).tobytes()
-            for place, (direct, (start, end)) in enumerate(zip(plain.tolist(), pairwise(bounds.tolist())))
+        in_full = [
+            array(self._type.char, self._tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+            for word in words.filter(~plain).to_pylist()
         ]
+        ids = pa.concat_arrays([pa.array(in_full, pa.binary()), self._merged(words.filter(plain))])
+        return ids.take(np.where(plain, len(in_full) + plain.cumsum(), (~plain).cumsum()) - 1)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts, and their bounds."""
@@ -126,12 +130,12 @@ class Spelling:
     def words(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A 64-bit hash of each word in non-empty rows of ids, whichever way it was tokenised, and their bounds."""
         ids = ids.astype(np.intp)
-        wordlike, joined = self.wordlike[ids], self.continues[ids]
+        wordlike, joined = self.wordlike.take(ids), self.continues.take(ids)
         joined[1:] &= wordlike[:-1]
         joined[bounds[:-1]] = False
         starts = np.flatnonzero(wordlike & ~joined)
-        terms, inverses = self.hash[ids], np.ones(len(ids), np.uint64)
-        terms[1:] *= self.stride[ids[:-1]].cumprod()
-        np.cumprod(self.inverse_stride[ids[:-1]], out=inverses[1:])
-        sums = np.append(np.uint64(0), terms.cumsum())[np.append(starts, len(ids))]
-        return scrambled(np.diff(sums) * inverses[starts]), np.searchsorted(starts, bounds)
+        terms, inverses = self.hash.take(ids), np.ones(len(ids), np.uint64)
+        terms[1:] *= self.stride.take(ids[:-1]).cumprod()
+        np.cumprod(self.inverse_stride.take(ids[:-1]), out=inverses[1:])
+        sums = np.append(np.uint64(0), terms.cumsum()).take(np.append(starts, len(ids)))
+        return scrambled(np.diff(sums) * inverses.take(starts)), np.searchsorted(starts, bounds)

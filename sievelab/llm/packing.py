@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from sievelab.llm.arrays import (
     bounds_of,
@@ -35,7 +37,8 @@ TOPICS = 2**16
 SEQUENCES_PER_SHARD = 2**32
 PIECE = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
-_IDS_AT_ONCE = 2**17
+_TOKENISED = f"doc_id long, ids binary, tokens long, topic long, {VECTOR_ROWS}"
+_IDS_AT_ONCE = 2**15
 # Adding a full row costs as much as a fixed number of postings, plus one for this share of its columns.
 _POSTINGS_PER_CALL = 64
 _COMMON_SHARE = 1 / 8
@@ -171,37 +174,55 @@ def _terms(spelling: Spelling, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.
     return (hashes >> (64 - TERM_BITS)).view(np.int64), bounds
 
 
-def _tokenised(docs: DataFrame, definition: str, spelling: Spelling, end_id: int) -> DataFrame:
-    """A saved table of `doc_id`, `ids`, their number `tokens`, and the `topic` that routes the document."""
-    encoder = per_worker(docs.sparkSession, Encoder, definition)
+def _held_terms(hashes: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+    """Each term once for every document that holds it. So few documents go at a time that a pair fits 32 bits."""
+    row_bits = 32 - TERM_BITS
+    for first in range(0, len(bounds) - 1, 2**row_bits):
+        own = bounds[first : first + 2**row_bits + 1]
+        pairs = (hashes[own[0] : own[-1]] >> (64 - TERM_BITS)).astype(np.uint32) << row_bits
+        pairs |= np.arange(len(own) - 1, dtype=np.uint32).repeat(np.diff(own))
+        pairs.sort()
+        yield pairs.take(run_bounds(pairs)[:-1]) >> row_bits
+
+
+def _tokenised(docs: DataFrame, definition: str, spelling: Spelling, end_id: int) -> tuple[DataFrame, DataFrame]:
+    """Two parts of one saved table, so that the words are hashed once for both.
+
+    The documents have `doc_id`, `ids`, their number `tokens`, and the `topic` that routes them. The tallies are each
+    task's vector of the holders of every term, followed by its numbers of documents and of words.
+    """
+    encoder, columns = per_worker(docs.sparkSession, Encoder, definition), StructType.fromDDL(_TOKENISED)
+    schema = to_arrow_schema(columns)
+
+    def widened(some: pa.RecordBatch) -> pa.RecordBatch:
+        nulls = {field.name: pa.nulls(len(some), field.type) for field in schema}
+        return pa.record_batch(nulls | dict(zip(some.column_names, some.columns, strict=True)))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = np.zeros(2**TERM_BITS + 2, np.int64)
         for batch in batches:
             ids, bounds = encoder().encode(batch["text"])
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
             hashes, word_bounds = _word_hashes(spelling, ids, bounds)
-            least = np.full(len(batch), np.iinfo(np.uint64).max)
-            np.minimum.at(least, rows_of(word_bounds), hashes)
+            for terms in _held_terms(hashes, word_bounds):
+                np.add.at(tally, terms.astype(np.intp), 1)
+            tally[-2:] += len(batch), len(hashes)
+            least, worded = np.full(len(batch), np.iinfo(np.uint64).max), np.flatnonzero(np.diff(word_bounds))
+            least[worded] = np.minimum.reduceat(hashes, word_bounds[worded])
             found = {"ids": to_binary(ids, bounds), "tokens": np.diff(bounds), "topic": (least % TOPICS).view(np.int64)}
-            yield pa.record_batch({"doc_id": batch["doc_id"]} | found)
+            yield widened(pa.record_batch({"doc_id": batch["doc_id"]} | found))
+        if tally[-2]:
+            yield widened(vector_rows(tally))
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text("text").alias("text"))
-    return save_step(texts.mapInArrow(encoded, "doc_id long, ids binary, tokens long, topic long"), compression="zstd")
+    saved = save_step(texts.mapInArrow(encoded, columns), compression="zstd")
+    return saved.where("start IS NULL").drop("start", "values"), saved.select("start", "values").dropna()
 
 
-def _corpus_statistics(tokenised: DataFrame, spelling: Spelling) -> tuple[np.ndarray, float]:
+def _corpus_statistics(tallies: DataFrame) -> tuple[np.ndarray, float]:
     """Every hashed term's inverse document frequency, and the mean number of words, over all documents."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2**TERM_BITS + 2, np.int64)
-        for batch in batches:
-            terms, bounds = _terms(spelling, *from_binary(batch["ids"], id_type(len(spelling.hash))))
-            np.add.at(counts, counted_pairs(terms, rows_of(bounds))[0], 1)
-            counts[-2:] += len(batch), len(terms)
-        yield vector_rows(counts)
-
-    with short_lived_shuffles(tokenised.sparkSession):
-        counts = vector_sum(tokenised.select("ids").mapInArrow(counted, VECTOR_ROWS), 2**TERM_BITS + 2)
+    with short_lived_shuffles(tallies.sparkSession):
+        counts = vector_sum(tallies, 2**TERM_BITS + 2)
     holders, (documents, words) = counts[:-2], counts[-2:]
     return np.log1p((documents - holders + 0.5) / (holders + 0.5)), max(words, 1) / max(documents, 1)
 
@@ -242,8 +263,8 @@ def pack_documents(
     spelling = Spelling.of(definition)
     if not 0 <= end_id < len(spelling.hash):
         raise ValueError(f"The tokenizer has no id {end_id}.")
-    tokenised = _tokenised(docs, definition, spelling, end_id)
-    statistics = docs.sparkSession.sparkContext.broadcast(_corpus_statistics(tokenised, spelling))
+    tokenised, tallies = _tokenised(docs, definition, spelling, end_id)
+    statistics = docs.sparkSession.sparkContext.broadcast(_corpus_statistics(tallies))
 
     def packed(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])

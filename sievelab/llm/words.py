@@ -109,7 +109,7 @@ class WordCache:
     hash and then compared in full. Once the cache holds `capacity` bytes it starts afresh.
     """
 
-    def __init__(self, encode: Callable[[pa.Array], Sequence[bytes]], unit, dtype, capacity: int = 3 * 2**24):
+    def __init__(self, encode: Callable[[pa.Array], list[bytes] | pa.Array], unit, dtype, capacity: int = 3 * 2**24):
         self._encode, self._unit, self._dtype, self._capacity = encode, unit, dtype, capacity
         self._forget()
 

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from sievelab.llm import jobs
+from sievelab.llm import jobs, packing
 from sievelab.llm.arrays import bounds_of, sizes_of
 from sievelab.llm.byte_bpe import Encoder, Spelling
 from sievelab.llm.packing import InvertedIndex, Retrieval, assemble_sequences, filling_order, pack_documents
@@ -144,3 +144,17 @@ def test_rankings_stay_exact_while_a_large_index_shrinks():
         scores = [math.fsum(row) for row in impacts[:, counts[used[0]] > 0]]
         expected = sorted(filter(scores.__getitem__, np.flatnonzero(index.unused)), key=lambda other: -scores[other])
         assert index.neighbours(used[0]).tolist() == expected
+
+
+def test_corpus_statistics_equal_a_plain_count(spark, vocabulary, encoder):
+    texts = [prose(key, key % 7) for key in range(5000)]
+    definition = Path(vocabulary).read_text()
+    spelling, docs = Spelling.of(definition), documents(spark, enumerate(texts))
+    _, tallies = packing._tokenised(docs.coalesce(1).union(docs.repartition(2)), definition, spelling, 1)
+    idf, mean_length = packing._corpus_statistics(tallies)
+    hashes, bounds = spelling.words(*encoder.encode(pa.array(filter(None, texts))))
+    terms = (hashes >> (64 - packing.TERM_BITS)).tolist()
+    held = [term for start, end in pairwise(bounds) for term in set(terms[start:end])]
+    holders = 2 * np.bincount(held, minlength=len(idf))
+    np.testing.assert_allclose(idf, np.log1p((2 * len(texts) - holders + 0.5) / (holders + 0.5)))
+    assert mean_length == pytest.approx(np.mean([len(text.split()) for text in texts]))
