@@ -128,7 +128,7 @@ def format_conversations(
 
     Null roles and texts are empty, and rows without a `conv_id` form one conversation. Turns without a number come
     last, and ties go by role and then by the MD5 of the text. Repeated rows are all rendered; other columns are
-    ignored.
+    ignored. A turn is rendered whole, however long it is. An empty table gives an empty table.
     """
     if not 0 < look_back <= window:
         raise ValueError("look_back must be between 1 and window.")

@@ -9,10 +9,12 @@ class is a connected group of links. Weighting keeps passages that many texts sh
 4. A bucket too large for one tile is cut into slices, each tiled with the bucket's most typical text. Members that
    link to that text need no further comparison with each other. The others are then tiled with the members that
    they could still link to, judged by the weight that both have in shingles which no other text holds.
+5. Where that is cheaper, such a stray meets only the members with which it shares one of the rarest shingles of
+   both. That prefix filter is exact too, and suits pages that fill one template with values that recur.
 
 No bucket is capped. A group of near copies costs time in proportion to its size, and so do pages that fill one
 template with too much of their own to link. Only texts that share a large bucket, do not link to its typical text
-and cannot be ruled out in that way cost more, and that work is spread over tiles as well.
+and cannot be ruled out in these ways cost more, and that work is spread over tiles as well.
 """
 
 from collections.abc import Iterator
@@ -64,7 +66,7 @@ def _grade(threshold: float) -> Column:
 def _bucket_slices(seats: DataFrame, slice_load: int) -> DataFrame:
     """The `members` of each bucket that could link to another there, in `slices` of up to about `slice_load` shingles.
 
-    The `pivot` is the bucket's text with the commonest shingles.
+    The bucket has `count` texts, and its `pivot` is the one with the commonest shingles.
     """
     buckets = seats.groupBy("bucket").agg(
         F.count("*").alias("count"),
@@ -73,7 +75,8 @@ def _bucket_slices(seats: DataFrame, slice_load: int) -> DataFrame:
         F.min("grade").alias("least_grade"),
     )
     seated = lookup_join(seats, buckets.where("count > 1"), ["bucket"], "inner")
-    slices = seated.where(f"grade + least_grade < {_GRADES}").groupBy("bucket", "slices", "pivot", F.expr(_SLICE))
+    seated = seated.where(f"grade + least_grade < {_GRADES}")
+    slices = seated.groupBy("bucket", "count", "slices", "pivot", F.expr(_SLICE))
     return slices.agg(F.collect_list(F.struct("id", "grade", "load")).alias("members"))
 
 
@@ -89,6 +92,25 @@ def _stray_tiles(seats: DataFrame, strays: DataFrame, slice_load: int) -> DataFr
     return lookup_join(sliced(seats, "right"), sliced(visits, "left"), ["bucket", "grade"], "inner")
 
 
+def _prefix_tiles(hosts: DataFrame, profiles: DataFrame, slice_load: int) -> DataFrame:
+    """Tiles in which each of the `hosts` that is a `stray` faces those that have a leading shingle in common with it.
+
+    The holders of a shingle make one tile if they fit one, and are otherwise cut up like the seats of a bucket.
+    """
+    shingles = "transform(sequence(0, leading - 1), place -> xxhash64(substring(shingles, 8 * place + 1, 8)))"
+    posts = hosts.join(profiles.selectExpr("id", f"{shingles} AS bucket"), "id")
+    posts = posts.withColumn("bucket", F.explode("bucket"))
+    groups = posts.groupBy("bucket").agg(
+        F.expr("count(*) > 1 AND any(stray) AS needed"), (F.sum("load") <= slice_load).alias("fits")
+    )
+    posts = save_step(lookup_join(posts, groups.where("needed"), ["bucket"], "inner"))
+    sides = F.expr("collect_list(id) FILTER (WHERE stray)").alias("left"), F.collect_list("id").alias("right")
+    whole, large = posts.where("fits").groupBy("bucket").agg(*sides), posts.where("NOT fits")
+    tiles = save_step(whole.unionByName(_stray_tiles(large, large.where("stray"), slice_load).drop("grade")))
+    release(posts)
+    return tiles
+
+
 def _verified(tiles: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
     """Edges from each text to the most typical one that it is connected with by links across a tile's two sides."""
 
@@ -109,11 +131,34 @@ def _verified(tiles: DataFrame, profiles: DataFrame, threshold: float) -> DataFr
     seats = seats.withColumn("id", F.explode(F.array_union("left", "right")))
     side = F.expr(f"int(array_contains(left, id)) * {LEFT} + int(array_contains(right, id)) * {RIGHT}")
     seats = seats.select("tile", "id", side.alias("side"))
-    members = lookup_join(seats, profiles.drop("buckets", "size"), ["id"], "inner")
+    members = lookup_join(seats, profiles.select("id", "total", "rarity", "shingles", "weights"), ["id"], "inner")
     members = members.repartition("tile").sortWithinPartitions("tile", "rarity", "id")
     return save_step(members.mapInArrow(linked, "src long, dst long").distinct())
 
 
+def _stray_links(
+    crowded: DataFrame, linked: DataFrame, profiles: DataFrame, threshold: float, slice_load: int
+) -> DataFrame:
+    """The edges of the members of `crowded` slices that are not `linked` to their pivot.
+
+    A stray goes by its leading shingles if fewer texts hold those than sit in the buckets in which it strays.
+    """
+    seats = crowded.select("bucket", "count", "pivot", F.inline("members")).where("id != pivot")
+    strays = seats.join(linked.toDF("id", "pivot"), ["id", "pivot"], "left_anti")
+    by_prefix = F.col("reach") < F.sum("count").over(Window.partitionBy("id"))
+    strays = save_step(strays.join(profiles.select("id", "reach"), "id").withColumn("by_prefix", by_prefix))
+    tiles, steps = _stray_tiles(seats, strays.where("NOT by_prefix"), slice_load).drop("grade"), [strays]
+    if not (movers := strays.where("by_prefix")).isEmpty():
+        hosts = lookup_join(seats, movers.select("bucket").distinct(), ["bucket"], "inner")
+        hosts = hosts.unionByName(movers, allowMissingColumns=True)
+        hosts = hosts.groupBy("id", "grade", "load").agg(F.expr("count(by_prefix) > 0 AS stray"))
+        steps.append(_prefix_tiles(hosts, profiles, slice_load))
+        tiles = tiles.unionByName(steps[-1])
+    edges = _verified(tiles, profiles, threshold)
+    release(*steps)
+    return edges
+
+
 def _links(profiles: DataFrame, threshold: float, slice_load: int) -> list[DataFrame]:
     """Saved tables of edges that connect exactly the texts that verified links within buckets connect."""
     load = F.greatest("size", F.lit(_LEAST_LOAD)).alias("load")
@@ -125,9 +170,7 @@ def _links(profiles: DataFrame, threshold: float, slice_load: int) -> list[DataF
 
     crowded = slices.where("slices > 1")
     if not crowded.isEmpty():
-        seats = crowded.select("bucket", "pivot", F.inline("members")).where("id != pivot")
-        strays = seats.join(edges[0].toDF("id", "pivot"), ["id", "pivot"], "left_anti")
-        edges.append(_verified(_stray_tiles(seats, strays, slice_load), profiles, threshold))
+        edges.append(_stray_links(crowded, edges[0], profiles, threshold, slice_load))
     release(slices)
     return edges
 
@@ -150,6 +193,7 @@ def near_duplicate_classes(
 
     A null text is empty, and a text without words is in a class with its exact copies only. Rows that repeat an id
     are one document, with the text of least SHA-256. Rows without an id and all other columns are ignored.
+    A text is shingled whole by one task, however long it is. An empty table gives an empty table.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")

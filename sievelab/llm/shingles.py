@@ -22,10 +22,13 @@ from sievelab.operators.blocks import to_lists
 from sievelab.runtime import task_count
 
 PROFILE = (
-    "id long, total double, private double, rarity double, size long, "
+    "id long, total double, private double, rarity double, size long, leading long, reach double, "
     "shingles binary, weights binary, buckets array<long>"
 )
 
+# Far more than running sums can lose to rounding. It can only add a shingle to the leading ones.
+_PREFIX_SLACK = 1e-5
+
 
 class _Block:
     """A block's texts as entries (`rows`, `shingles`, `occurrences`) in order of hash; `runs` bounds each shingle."""
@@ -58,6 +61,12 @@ def _totalled(requests: pa.Table) -> pa.Table:
     return requests.select(["block", "range"]).append_column("totals", to_binary(totals[codes], bounds))
 
 
+def _remaining(weights: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Each weight plus those after it in its row."""
+    sums = np.append(0, weights.cumsum(dtype=float))
+    return sums[bounds[1:]].repeat(np.diff(bounds)) - sums[:-1]
+
+
 def weighted_profiles(
     texts: DataFrame,
     members: DataFrame,
@@ -74,6 +83,10 @@ def weighted_profiles(
     A shingle weighs `occurrences * (1 + ln(distinct texts / distinct texts that hold it))`. Only shingles that
     another text holds are listed. `total` includes the `private` rest, and `rarity` is the weight per occurrence.
     A text whose listed share is below `threshold` cannot reach that similarity with any other, and gets no profile.
+
+    Shingles are listed rarest first, in one order for all texts. The `leading` ones are those from which on the list
+    still weighs `threshold` of the total, so two texts that are so similar have a leading shingle in common
+    (Chaudhuri et al. 2006). `reach` sums the numbers of texts that hold them.
     """
     distinct, size = members.agg(F.count_if(F.expr("id = original")), F.sum(F.col("bytes") + 64)).first()
     block_count = max(math.ceil((size or 0) / block_bytes), min(task_count(texts.sparkSession), distinct), 1)
@@ -102,8 +115,9 @@ def weighted_profiles(
         )
         wanted = (total > 0) & (total - private >= (threshold - 4 * ROUNDING) * total)
         listed = np.flatnonzero((holders > 1) & wanted[block.rows])
-        listed = listed[np.argsort(block.rows[listed], kind="stable")]
+        listed = listed[np.argsort(block.rows[listed] << 40 | holders[listed].astype(np.int64), kind="stable")]
         shingles, weights, bounds = block.shingles[listed], weights[listed], run_bounds(block.rows[listed])
+        leading = listed[_remaining(weights, bounds) >= (threshold - _PREFIX_SLACK) * total[block.rows[listed]]]
 
         # Shingles that nobody else holds can never match, so one of them may carry the weight of them all.
         stand_ins = np.zeros(len(block.ids), np.uint64)
@@ -121,6 +135,8 @@ def weighted_profiles(
                 "private": private[wanted],
                 "rarity": total[wanted] / length[wanted],
                 "size": np.diff(bounds),
+                "leading": np.bincount(block.rows[leading], minlength=len(wanted))[wanted],
+                "reach": np.bincount(block.rows[leading], holders[leading], len(wanted)).astype(float)[wanted],
                 "shingles": to_binary(shingles, bounds),
                 "weights": to_binary(weights, bounds),
                 "buckets": to_lists(signatures.reshape(-1, bands, band_size).sum(axis=2).view(np.int64)),

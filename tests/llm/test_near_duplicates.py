@@ -1,4 +1,5 @@
 import math
+import random
 from collections import Counter
 from itertools import combinations
 
@@ -79,6 +80,40 @@ def test_pages_with_too_much_of_their_own_are_never_compared(spark, monkeypatch)
     assert found.where("doc_id != class_id").isEmpty() and tile_counts == [0]
 
 
+def filled_templates(count: int, words_per_value: int) -> dict[int, str]:
+    """One text of 400 words with four slots, each filled with one of its 60 values."""
+    draw, parts = random.Random(0), [prose(slot, 100) for slot in range(4)]
+
+    def value(slot: int) -> str:
+        number = draw.randrange(60)
+        return " ".join(f"s{slot}v{number}w{word}" for word in range(words_per_value))
+
+    return {key: " ".join(f"{value(slot)} {part}" for slot, part in enumerate(parts)) for key in range(count)}
+
+
+@pytest.mark.parametrize("words_per_value", [1, 2])
+def test_templates_whose_values_recur_lose_no_link(spark, words_per_value):
+    texts = filled_templates(400, words_per_value)
+    expected = classes_by_all_pairs(texts)
+    found = near_duplicate_classes(documents(spark, texts.items()), slice_load=2**14)
+    assert dict(rows(found.select("doc_id", "class_id"))) == expected
+    assert 100 < len(set(expected.values())) < 400
+
+
+def test_tiles_grow_in_proportion_to_templates_whose_values_recur(spark, monkeypatch):
+    verified, seats = near_duplicates._verified, Counter()
+
+    def counting(tiles, *arguments):
+        distinct = tiles.selectExpr("array_sort(left) AS left", "array_sort(right) AS right").distinct()
+        seats[count] += distinct.selectExpr("sum(size(array_union(left, right)))").first()[0]
+        return verified(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    for count in (2000, 4000):
+        near_duplicate_classes(documents(spark, filled_templates(count, 2).items()), slice_load=2**18)
+    assert seats[4000] <= 2.5 * seats[2000]
+
+
 def test_the_corpus_gets_the_classes_of_a_comparison_of_all_pairs(spark, data):
     texts = stored(data, "documents").set_index("doc_id").text.fillna("").to_dict()
     assert dict(rows(jobs.duplicate_classes(spark, data).drop("kept"))) == classes_by_all_pairs(texts)
