@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from sievelab.llm.arrays import from_binary
 from sievelab.llm.shingles import weighted_profiles
-from sievelab.llm.tasks import bound_batches, sorted_groups, whole_text
+from sievelab.llm.tasks import bound_batches, dealt_by_load, sorted_groups, whole_text
 from sievelab.llm.weighted_minhash import LEFT, RIGHT, similar_roots
 from sievelab.operators.graphs import component_roots
 from sievelab.operators.joins import lookup_join
@@ -130,10 +130,13 @@ def _verified(tiles: DataFrame, profiles: DataFrame, threshold: float) -> DataFr
     seats = seats.withColumn("tile", F.xxhash64("left", "right"))
     seats = seats.withColumn("id", F.explode(F.array_union("left", "right")))
     side = F.expr(f"int(array_contains(left, id)) * {LEFT} + int(array_contains(right, id)) * {RIGHT}")
-    seats = seats.select("tile", "id", side.alias("side"))
+    seats = save_step(seats.select("tile", "id", side.alias("side")))
     members = lookup_join(seats, profiles.select("id", "total", "rarity", "shingles", "weights"), ["id"], "inner")
-    members = members.repartition("tile").sortWithinPartitions("tile", "rarity", "id")
-    return save_step(members.mapInArrow(linked, "src long, dst long").distinct())
+    members = dealt_by_load(members, seats.withColumn("load", F.lit(1)), "tile")
+    members = members.sortWithinPartitions("tile", "rarity", "id")
+    edges = save_step(members.mapInArrow(linked, "src long, dst long").distinct())
+    release(seats)
+    return edges
 
 
 def _stray_links(

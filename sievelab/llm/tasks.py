@@ -1,5 +1,6 @@
 """Handing texts to Python in batches of bounded size, and getting results back."""
 
+import heapq
 import uuid
 from collections.abc import Callable, Iterator
 from itertools import groupby
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from sievelab.functions.expressions import ColumnOrName, as_column, evaluated_once
 from sievelab.llm.arrays import to_binary
-from sievelab.runtime import task_count
+from sievelab.runtime import small_table, task_count
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 2**23
@@ -23,6 +24,7 @@ FINITE_VECTOR = "forall(vector, x -> coalesce(abs(x) < double('inf'), false))"
 
 _VALUES_PER_ROW = 2**15
 _TASKS_PER_LANE = 128
+_LOTS_PER_TASK = 64
 
 
 def whole_text(column: ColumnOrName) -> Column:
@@ -65,6 +67,25 @@ def per_worker(spark: SparkSession, build: Callable[[Any], Any], argument: Any)
     return kept
 
 
+def dealt_by_load(rows: DataFrame, loads: DataFrame, key: str) -> DataFrame:
+    """`rows` in partitions of about equal load, each value of `key` in one. `loads` has the `key` and its `load`.
+
+    A plain hash lets heavy keys collide. Here keys are hashed into 64 lots per task, and each lot, heaviest first, goes
+    to the task that has least so far. Only the lots are fetched and broadcast, however many keys there are.
+    """
+    tasks = task_count(rows.sparkSession)
+    lot = F.pmod(F.xxhash64(key), F.lit(tasks * _LOTS_PER_TASK)).alias("_lot")
+    weights = dict(loads.groupBy(lot).agg(F.sum("load")).collect())
+    lightest, owners = [(0, task) for task in range(tasks)], []
+    for number in sorted(weights, key=lambda number: (-weights[number], number)):
+        load, task = lightest[0]
+        heapq.heapreplace(lightest, (load + weights[number], task))
+        owners.append((number, task))
+    owners = F.broadcast(small_table(rows.sparkSession, owners, "_lot long, _task int"))
+    placed = rows.select("*", lot).join(owners, "_lot", "left")
+    return placed.repartitionById(tasks, F.coalesce("_task", F.col("_lot").cast("int"))).drop("_lot", "_task")
+
+
 def sorted_groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tuple[Any, Iterator[dict]]]:
     """The groups of a partition that is sorted by `keys`, each as its key and a stream of rows."""
     return groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(*keys))
