@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from sievelab.llm.tasks import VECTOR_ROWS, vector_rows, vector_sum, whole_text
+from sievelab.llm.tasks import VECTOR_ROWS, dealt_by_load, vector_rows, vector_sum, whole_text
 from tests.support import rows
 
 
@@ -14,6 +15,13 @@ def test_vectors_add_up_alike_on_small_and_large_clusters(spark, settings, parti
     assert (vector_sum(spark.range(5).mapInArrow(shares, VECTOR_ROWS), 70_000) == np.arange(70_000) * 10).all()
 
 
+def test_heavy_keys_are_dealt_to_different_tasks_and_unweighed_ones_stay(spark):
+    table = spark.range(1200).selectExpr("if(id < 800, id % 8, id) AS key", "1 AS load")
+    dealt = dealt_by_load(table, table.where("key < 1192"), "key").withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(dealt) == 1200 and dealt.groupby("key").task.nunique().max() == 1
+    assert dealt.task.value_counts().between(145, 158).all()
+
+
 def test_null_and_broken_texts_become_readable(spark):
     # The second text is deliberately not UTF-8.
     texts = spark.sql("VALUES (NULL), (string(X'61FF62')) AS texts(text)")
