@@ -4,12 +4,15 @@ Vectors that lie close together see a set of pivots in much the same order. So a
 pivots, nearest first, and is posted under each of them with the pivot's place in that order. A query reads the lists
 of its own nearest pivots, ranks what it finds by Spearman's footrule, and computes true cosines for the best only.
 
-The index is sharded by a hash of the id, so copies of one vector cannot crowd a task. A task takes a block of queries
-through a rack of shards, so a query travels once per rack, and only its few best answers there travel back.
+Neighbouring pivots form districts, more of them as the table grows. The lists are sharded by district, and a query
+goes only to its nearest districts. How many it needs is measured on a bounded sample of the queries: few where the
+vectors have structure, nearly all where they are spread evenly. A large district is cut into shards by a hash of the
+id, so copies of one vector cannot crowd a task. A task takes a block of queries through a rack of shards, so a query
+travels at most once per rack, and only its few best answers there travel back.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,16 +20,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sievelab.llm.arrays import bounds_of, from_binary, ranges, run_bounds, to_binary
+from sievelab.llm.arrays import bounds_of, from_binary, ranges, rows_of, rows_to_binary, run_bounds, to_binary
+from sievelab.llm.districts import Districts, district_centres, nearest_pivots, smallest
 from sievelab.operators.blocks import to_matrix
+from sievelab.operators.joins import lookup_join
 from sievelab.operators.ordering import top_k
 from sievelab.operators.sampling import sample_vectors
 from sievelab.operators.space import first_per_row
-from sievelab.runtime import save_step, task_count
+from sievelab.runtime import broadcast_model, release, save_step, short_lived_shuffles, small_table, task_count
 
 _CELLS_AT_ONCE = 2**17
 _BLOCK_BYTES = 2**25
-_ANSWER = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float64()})
+_FEWEST_PIVOTS, _MOST_PIVOTS = 2**12, 2**16
+_ANSWER = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float64(), "district": pa.int32()})
 
 
 def _usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
@@ -44,20 +50,8 @@ def _norms(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt((vectors * vectors).sum(axis=1))
 
 
-def _smallest(values: np.ndarray, count: int) -> np.ndarray:
-    """The columns of each row's `count` smallest values, in no order."""
-    return np.argpartition(values, min(count, values.shape[1]) - 1, axis=1)[:, :count]
-
-
-def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, depth: int) -> np.ndarray:
-    """The numbers of each vector's `depth` nearest unit-length pivots, nearest first."""
-    found = []
-    for some in np.array_split(vectors, math.ceil(len(vectors) * len(pivots) / _CELLS_AT_ONCE)):
-        distances = -(some @ pivots.T)
-        nearest = np.sort(_smallest(distances, depth), axis=1)
-        order = np.take_along_axis(distances, nearest, axis=1).argsort(axis=1, kind="stable")
-        found.append(np.take_along_axis(nearest, order, axis=1).astype(np.uint16))
-    return np.concatenate(found)
+def _matrix(cells: pa.Array | pa.ChunkedArray, dtype=float) -> np.ndarray:
+    return from_binary(cells, dtype)[0].reshape(len(cells), -1)
 
 
 class PivotLists:
@@ -85,28 +79,63 @@ class PivotLists:
 
 
 def _represented(rows: DataFrame, pivots: np.ndarray, depth: int) -> DataFrame:
-    """A saved table of `id`, `vector` and `permutation`, for the rows that are as long as the pivots."""
+    """A saved table of `id`, `vector` and `permutation`, with one row for each id of those as long as the pivots."""
     shipped = rows.sparkSession.sparkContext.broadcast(pivots)
 
-    def packed(matrix: np.ndarray) -> pa.Array:
-        return to_binary(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
-
     def represent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = _rescaled(to_matrix(batch["vector"]))
-            permutations = nearest_pivots(vectors, shipped.value, depth)
-            yield pa.record_batch({"id": batch["id"], "vector": packed(vectors), "permutation": packed(permutations)})
+            permutations = rows_to_binary(nearest_pivots(vectors, shipped.value, depth))
+            yield pa.record_batch({"id": batch["id"], "vector": rows_to_binary(vectors), "permutation": permutations})
+
+    rows = top_k(rows.where(F.size("vector") == pivots.shape[1]), ["vector"], 1, by=["id"])
+    with short_lived_shuffles(rows.sparkSession):
+        return save_step(rows.mapInArrow(represent, "id long, vector binary, permutation binary"))
+
+
+def _sharded(entries: DataFrame, centres: np.ndarray, shard_size: int) -> tuple[Districts, DataFrame]:
+    """Districts with shards of up to about `shard_size` entries, and the entries with their `district` and `shard`."""
+    spark, counts = entries.sparkSession, np.ones(len(centres), np.int64)
+
+    def placed(districts: Districts) -> DataFrame:
+        shipped = broadcast_model(spark, districts)
+
+        def place(batch: pa.RecordBatch) -> pa.RecordBatch:
+            homes = nearest_pivots(_matrix(batch["vector"]), shipped.value.centres, 1).ravel().astype(np.int32)
+            shards = shipped.value.shards_of(batch["id"].to_numpy(), homes)
+            return batch.append_column("district", pa.array(homes)).append_column("shard", pa.array(shards))
+
+        columns = f"{entries.schema.toDDL()}, district int, shard long"
+        return entries.mapInArrow(lambda batches: map(place, batches), columns)
+
+    for district, size in placed(Districts(centres, counts.copy())).groupBy("district").count().collect():
+        counts[district] = math.ceil(size / shard_size)
+    districts = Districts(centres, counts)
+    return districts, placed(districts)
+
+
+def _routed(queries: DataFrame, districts: Districts, reach: int, racks: int) -> DataFrame:
+    """Each query once for every `rack` that holds part of its nearest districts, with the `shards` it reads there."""
+    shipped, all_shards = broadcast_model(queries.sparkSession, districts), int(districts.shard_counts.sum())
+    most_shards = int(np.sort(districts.shard_counts)[-reach:].sum())
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            step = max(_BLOCK_BYTES * len(batch) // (batch.nbytes * most_shards), 1)
+            for some in (batch.slice(start, step) for start in range(0, len(batch), step)):
+                rows, shards = shipped.value.visits(_matrix(some["vector"]), reach)
+                owners = shards * racks // all_shards
+                bounds = run_bounds(rows, owners)
+                sent = some.take(rows[bounds[:-1]]).append_column("rack", pa.array(owners[bounds[:-1]]))
+                yield sent.append_column("shards", to_binary(shards, bounds))
 
-    rows = rows.where(F.size("vector") == pivots.shape[1])
-    return save_step(rows.mapInArrow(represent, "id long, vector binary, permutation binary"))
+    return queries.mapInArrow(route, f"{queries.schema.toDDL()}, rack long, shards binary")
 
 
 def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids in ascending order, each once, with their vectors and permutations."""
-    rows = rows.sort_by([("id", "ascending"), ("vector", "ascending")])
-    rows = rows.take(run_bounds(rows["id"].to_numpy())[:-1])
-    vectors, permutations = from_binary(rows["vector"], float)[0], from_binary(rows["permutation"], np.uint16)[0]
-    return rows["id"].to_numpy(), vectors.reshape(len(rows), -1), permutations.reshape(len(rows), -1)
+    """Ids in ascending order, with their vectors and permutations."""
+    rows = rows.sort_by("id")
+    return rows["id"].to_numpy(), _matrix(rows["vector"]), _matrix(rows["permutation"], np.uint16)
 
 
 def _answers(queries: tuple, shard: pa.Table, pivots: int, k: int, candidates: int) -> Iterator[pa.RecordBatch]:
@@ -115,7 +144,7 @@ def _answers(queries: tuple, shard: pa.Table, pivots: int, k: int, candidates: i
     step = max(_CELLS_AT_ONCE // max(len(ids), min(candidates, len(ids)) * vectors.shape[1]), 1)
     for some in (slice(start, start + step) for start in range(0, len(query_ids), step)):
         ranking = lists.footrule(query_permutations[some]) * len(ids) + np.arange(len(ids))
-        shortlist = np.sort(_smallest(ranking, max(candidates, k) + 1), axis=1)
+        shortlist = np.sort(smallest(ranking, max(candidates, k) + 1), axis=1)
         products = np.einsum("qcd,qd->qc", vectors[shortlist], query_vectors[some])
         scores = products / (norms[shortlist] * _norms(query_vectors[some])[:, None])
         scores[ids[shortlist] == query_ids[some, None]] = -np.inf
@@ -123,22 +152,44 @@ def _answers(queries: tuple, shard: pa.Table, pivots: int, k: int, candidates: i
         scores, found = (np.take_along_axis(values, best, axis=1) for values in (scores, ids[shortlist]))
         real = scores > -np.inf
         askers = query_ids[some].repeat(real.sum(axis=1))
-        yield pa.record_batch({"query_id": askers, "id": found[real], "score": scores[real]})
+        district = pa.repeat(shard["district"][0], len(askers))
+        yield pa.record_batch({"query_id": askers, "id": found[real], "score": scores[real], "district": district})
 
 
 def _rack_answers(block: pa.Table, rack: pa.Table, pivots: int, k: int, candidates: int) -> pa.Table:
-    """The `k` best answers to each query of a block among those of a rack's shards."""
+    """The `k` best answers to each query of a block among those of the rack's shards that it reads."""
     best = _ANSWER.empty_table()
     if len(block) and len(rack):
-        queries, shards = _unpacked(block), rack["shard"].to_numpy()
-        for shard in np.unique(shards):
+        (read, bounds), shards = from_binary(block["shards"], np.int64), rack["shard"].to_numpy()
+        readers = rows_of(bounds)
+        for shard in np.intersect1d(shards, read):
+            queries = _unpacked(block.take(readers[read == shard]))
             found = _answers(queries, rack.filter(shards == shard), pivots, k, candidates)
             best = pa.concat_tables([best, pa.Table.from_batches(found, _ANSWER)])
-            askers, ids, scores = (column.to_numpy() for column in best.columns)
+            askers, ids, scores, _ = (column.to_numpy() for column in best.columns)
             best = best.take(first_per_row(askers, k, -scores, ids))
     return best
 
 
+def _tile_answers(asking: DataFrame, indexed: DataFrame, block_size: int, answered: Callable) -> DataFrame:
+    """Cut the queries that come to each rack into blocks, and give each block a copy of that rack alone."""
+    blocks = save_step(asking.groupBy("rack").agg(F.ceil(F.count("*") / block_size).alias("blocks")))
+    asking = lookup_join(asking, blocks, ["rack"], "inner").selectExpr("*", "pmod(xxhash64(id), blocks) AS block")
+    copies = blocks.selectExpr("rack", "explode(sequence(0, blocks - 1)) AS block")
+    indexed = lookup_join(indexed, copies, ["rack"], "inner")
+    tiles = asking.groupBy("rack", "block").cogroup(indexed.groupBy("rack", "block"))
+    return tiles.applyInArrow(answered, "query_id long, id long, score double, district int")
+
+
+@dataclass(frozen=True)
+class Answers:
+    """The `nearest` rows of every query, found in the `reach` districts nearest to it out of all `districts`."""
+
+    nearest: DataFrame
+    reach: int
+    districts: int
+
+
 @dataclass(frozen=True)
 class PermutationIndex:
     """The `pivots` and the saved `entries` of every indexed vector.
@@ -154,20 +205,31 @@ class PermutationIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, key: str, vector: str, *, pivots: int = 4096, depth: int = 32
+        cls, vectors: DataFrame, key: str, vector: str, *, pivots: int | None = None, depth: int = 32
     ) -> "PermutationIndex":
-        """Index every row by its `depth` nearest pivots, which are a sample of at most `pivots` rows."""
-        if not 0 < pivots <= 2**16:
+        """Index every row by its `depth` nearest pivots, which are a sample of at most `pivots` rows.
+
+        By default that is four times the square root of the number of rows, but from 4,096 to 65,536.
+        """
+        if pivots is not None and not 0 < pivots <= _MOST_PIVOTS:
             raise ValueError("There must be between 1 and 65,536 pivots.")
         rows = _usable(vectors, key, vector)
         lengths = rows.groupBy(F.size("vector").alias("length")).count()
         length, size = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
+        pivots = pivots or min(max(4 * math.isqrt(size), _FEWEST_PIVOTS), _MOST_PIVOTS)
         drawn = sample_vectors(rows.where(F.size("vector") == length), "vector", pivots)
         drawn = _rescaled(drawn.reshape(-1, length))
         drawn = np.unique(drawn / _norms(drawn)[:, None], axis=0)
         return cls(drawn, _represented(rows, drawn, depth), size)
 
-    def search(
+    def search(self, queries: DataFrame, key: str, vector: str, k: int, **options) -> DataFrame:
+        """Each query's `k` nearest found: `query_id`, `rank` from 1, `id` and the exact cosine `score`.
+
+        A query never finds its own id, and ties go to the smaller id. The `options` are those of `answer`.
+        """
+        return self.answer(queries, key, vector, k, **options).nearest
+
+    def answer(
         self,
         queries: DataFrame,
         key: str,
@@ -176,37 +238,63 @@ class PermutationIndex:
         *,
         depth: int = 128,
         candidates: int = 256,
+        coverage: float = 0.99,
+        scouts: int = 256,
         shard_size: int = 4096,
         block_size: int | None = None,
-    ) -> DataFrame:
-        """Each query's `k` nearest found: `query_id`, `rank` from 1, `id` and the exact cosine `score`.
+    ) -> Answers:
+        """The result of `search`, and how far the queries had to go for it.
+
+        There is a district for every `shard_size` rows, up to one per pivot. At most `scouts` of the queries search all
+        districts, which shows how many of the nearest hold the share `coverage` of their answers; 1 means all. Every
+        query then searches that many, and all of them if it finds fewer than `k` rows there.
 
-        A query never finds its own id, and ties go to the smaller id. It reads the lists of its `depth` nearest
-        pivots in every shard of about `shard_size` vectors, and the `candidates` best of each are reranked; raise
-        either for more recall. A task holds about `block_size` queries, by default 32 MiB of them, and whole shards
-        of up to about as many vectors. Neither that nor the size of the cluster changes the result.
+        In each shard of those districts, a query reads the lists of its `depth` nearest pivots, and the `candidates`
+        best are reranked; raise either for more recall. A task holds about `block_size` queries, by default 32 MiB of
+        them, and whole shards of up to about as many vectors. Neither that nor the size of the cluster changes the
+        result.
         """
-        queries, pivots = _represented(_usable(queries, key, vector), self.pivots, depth), len(self.pivots)
+        if not (0 < coverage <= 1 and scouts > 0):
+            raise ValueError("The coverage must be above 0 and at most 1, and there must be a scout.")
+        spark, pivots = queries.sparkSession, len(self.pivots)
+        if not pivots:
+            return Answers(small_table(spark, [], "query_id long, rank int, id long, score double"), 0, 0)
+        queries = _represented(_usable(queries, key, vector), self.pivots, depth)
+        centres = district_centres(self.pivots, math.ceil(self.size / shard_size))
+        districts, indexed = _sharded(self.entries, centres, shard_size)
         block_size = block_size or _BLOCK_BYTES // (8 * self.pivots.shape[1] + 2 * depth) + 1
-        shards, blocks = self.size // shard_size + 1, queries.count() // block_size + 1
-        racks = min(max(self.size // block_size + 1, task_count(queries.sparkSession) // blocks), shards)
+        shards = int(districts.shard_counts.sum())
+        racks = min(max(math.ceil(shards * shard_size / block_size), task_count(spark)), shards)
+        indexed = indexed.selectExpr("*", f"shard * {racks} div {shards} AS rack")
 
         def answered(block: pa.Table, rack: pa.Table) -> pa.Table:
             return _rack_answers(block, rack, pivots, k, candidates)
 
-        asking = queries.selectExpr("*", f"int(pmod(xxhash64(id), {blocks})) AS block")
-        asking = asking.selectExpr("*", f"explode(sequence(0, {racks - 1})) AS rack")
-        indexed = self.entries.selectExpr("*", f"pmod(xxhash64(id), {shards}) AS shard")
-        indexed = indexed.selectExpr("*", f"int(shard % {racks}) AS rack")
-        indexed = indexed.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block")
-        tiles = asking.groupBy("rack", "block").cogroup(indexed.groupBy("rack", "block"))
-        answers = tiles.applyInArrow(answered, "query_id long, id long, score double")
-        nearest = top_k(answers, [F.desc("score"), "id"], k, by=["query_id"])
-        return nearest.select("query_id", F.col("place").alias("rank"), "id", "score")
+        def searched(some: DataFrame, reach: int) -> DataFrame:
+            with short_lived_shuffles(spark):
+                answers = _tile_answers(_routed(some, districts, reach, racks), indexed, block_size, answered)
+                return save_step(top_k(answers, [F.desc("score"), "id"], k, by=["query_id"]))
+
+        reach = len(centres)
+        if coverage < 1 < reach:
+            sent = save_step(queries.orderBy(F.xxhash64("id"), "id").limit(scouts))
+            found = searched(sent, reach)
+            homes = found.groupBy(F.col("query_id").alias("id")).agg(F.collect_list("district").alias("homes"))
+            reports = homes.join(sent, "id").select("vector", "homes").collect()
+            needed = [districts.reach_needed(np.frombuffer(row.vector), row.homes) for row in reports]
+            reach = int(np.quantile(np.concatenate(needed), coverage, method="higher")) if needed else reach
+            release(sent, found)
+        nearest = searched(queries, reach)
+        if reach < len(centres):
+            short = queries.join(nearest.where(F.col("place") == k).selectExpr("query_id AS id"), "id", "left_anti")
+            if not short.isEmpty():
+                served = nearest.join(short.selectExpr("id AS query_id"), "query_id", "left_anti")
+                nearest = served.unionByName(searched(short, len(centres)))
+        return Answers(nearest.select("query_id", F.col("place").alias("rank"), "id", "score"), reach, len(centres))
 
     def recall(self, queries: DataFrame, key: str, vector: str, k: int, **options) -> float:
         """The share of the true `k` nearest that `search` finds, or matches in score. It costs a brute-force search."""
-        exact = self.search(queries, key, vector, k, depth=1, candidates=self.size)
+        exact = self.search(queries, key, vector, k, depth=1, candidates=self.size, coverage=1)
         bars = exact.groupBy("query_id").agg(F.min("score").alias("bar"), F.count("*").alias("wanted"))
         found = self.search(queries, key, vector, k, **options).join(bars, "query_id")
         hits = found.groupBy("query_id", "wanted").agg(F.count_if(F.expr("score >= bar")).alias("hits"))

@@ -48,6 +48,40 @@ def test_the_result_does_not_depend_on_how_shards_share_tasks(spark):
     assert rows(together) == rows(apart)
 
 
+def topical(count: int, topics: int = 200) -> np.ndarray:
+    draw = np.random.default_rng(4)
+    return draw.normal(size=(topics, 64))[draw.integers(topics, size=count)] + 0.5 * draw.normal(size=(count, 64))
+
+
+def test_a_query_reads_ever_less_of_a_growing_table_with_topics(spark):
+    shares = []
+    for count in (3_000, 30_000):
+        vectors = topical(count)
+        table = save_step(point_table(spark, vectors))
+        index = PermutationIndex.build(table, "id", "point")
+        answers = index.answer(table.where("id % 50 = 0"), "id", "point", 5, shard_size=512)
+        assert recall(frame(answers.nearest), np.arange(count), vectors, 5) >= 0.95
+        shares.append(answers.reach / answers.districts)
+    assert shares[1] <= min(shares[0] / 3, 0.1)
+
+
+def test_a_query_with_too_few_rows_nearby_searches_all_districts(spark):
+    draw = np.random.default_rng(5)
+    vectors = np.vstack([np.eye(8)[draw.integers(2, size=200)], -np.ones((2, 8))])
+    table = point_table(spark, vectors)
+    answers = PermutationIndex.build(table, "id", "point").answer(table, "id", "point", 3, coverage=0.5, shard_size=50)
+    found = frame(answers.nearest)
+    assert (answers.reach, answers.districts, len(found)) == (1, 3, 606)
+    assert recall(found, np.arange(len(vectors)), vectors, 3) == 1
+
+
+def test_an_id_with_vectors_in_two_districts_is_found_once(spark):
+    points = [(1, [1.0, 1.0]), (2, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [-1.0, 0.0])]
+    table = small_table(spark, points, "id long, point array<double>")
+    found = PermutationIndex.build(table, "id", "point").search(table.where("id < 3"), "id", "point", 5, shard_size=1)
+    assert rows(found.drop("score")) == [(1, 1, 2), (1, 2, 3), (2, 1, 1), (2, 2, 3)]
+
+
 def test_among_many_copies_the_smallest_ids_win(spark):
     vectors = np.random.default_rng(2).normal(size=(900, 8))
     vectors[::3] = vectors[0]
