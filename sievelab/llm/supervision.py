@@ -1,16 +1,18 @@
 """Labelled examples for the text classifiers, and the step from their raw scores to probabilities."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sievelab.llm.tasks import bound_batches, whole_text
 from sievelab.operators.sampling import sample_n
-from sievelab.runtime import save_step, short_lived_shuffles
+from sievelab.runtime import concurrently, save_step, short_lived_shuffles
 
 MAX_EXAMPLES = 200_000
+CALIBRATION_FOLDS = 3
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -64,3 +66,24 @@ class Calibration:
                 break
             curve = better
         return cls(*curve.tolist())
+
+    @classmethod
+    def cross_fit(
+        cls, examples: DataFrame, draw: Column, folds: int, trial: Callable[[DataFrame, DataFrame], tuple]
+    ) -> "Calibration":
+        """The curve of scores from models that never saw the example, since a model flatters those that it did see.
+
+        A whole-number `draw` deals the examples into `folds`. `trial` learns from its first table, and gives the raw
+        scores and the labels of its second. If higher scores do not make label 1 likelier, the curve is flat.
+        """
+        if folds < 2:
+            raise ValueError("Calibration needs at least two folds.")
+        fold, spark = F.pmod(draw, F.lit(folds)), examples.sparkSession
+
+        def tried(number: int) -> tuple:
+            return trial(examples.where(fold != number), examples.where(fold == number))
+
+        with short_lived_shuffles(spark):
+            scores, labels = map(np.concatenate, zip(*concurrently(spark, tried, range(folds), 3), strict=True))
+        curve = cls.fit(scores, labels)
+        return curve if curve.slope > 0 else cls.fit(np.zeros(len(labels)), labels)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sievelab.llm.arrays import rows_of, to_list, to_struct
-from sievelab.llm.supervision import MAX_EXAMPLES, Calibration, labelled_texts
+from sievelab.llm.supervision import CALIBRATION_FOLDS, MAX_EXAMPLES, Calibration, labelled_texts
 from sievelab.llm.tasks import whole_text, with_computed
 from sievelab.llm.words import Characters, Words, in_portions
 from sievelab.runtime import collect_bounded, release, save_step
@@ -149,28 +149,35 @@ class ToxicityModel:
         significance: float = 0.05,
         max_examples: int = MAX_EXAMPLES,
         max_tokens: int = 1_000_000,
+        folds: int = CALIBRATION_FOLDS,
     ) -> "ToxicityModel":
         """Learn from the `docs` (`doc_id`, `text`) that have one of the `labels` (`doc_id`, `label`; 1 is toxic).
 
         At most `max_examples` labelled documents are drawn. `prior` is the Dirichlet pseudo-count of each token,
         shared between the classes by their sizes. A token gets a score of its own if its log-odds reach
         `min_log_odds` and are significant; more than `max_tokens` of them are an error. A run is a passage if a
-        clean text as long would hold one as strong with a probability of at most `significance`. Without examples
-        of both classes no passage is ever found and all texts score alike.
+        clean text as long would hold one as strong with a probability of at most `significance`. Evidence is turned
+        into a score by a curve that is cross-fitted over `folds` parts of the examples. Without examples of both
+        classes no passage is ever found and all texts score alike.
         """
-        examples = labelled_texts(docs, labels, max_examples)
-        model = cls(Lexicon.fit(examples, prior, min_log_odds, max_tokens))
 
-        excess = F.aggregate("passages.log_odds", F.lit(0.0), lambda total, score: total + score - min_log_odds)
-        totals = [F.zeroifnull(F.sum(value)) + 1 for value in (F.size("passages"), excess, "n_words")]
-        runs, excess, words = model.score(examples.where("label = 0")).agg(*totals).first()
-        decay = runs / excess
-        log_rate = math.log(runs / words) + decay * min_log_odds
-        model = replace(model, log_rate=log_rate, decay=decay, significance=significance)
+        def learned(some: DataFrame) -> ToxicityModel:
+            model = cls(Lexicon.fit(some, prior, min_log_odds, max_tokens))
+            excess = F.aggregate("passages.log_odds", F.lit(0.0), lambda total, score: total + score - min_log_odds)
+            totals = [F.zeroifnull(F.sum(value)) + 1 for value in (F.size("passages"), excess, "n_words")]
+            runs, excess, words = model.score(some.where("label = 0")).agg(*totals).first()
+            decay = runs / excess
+            log_rate = math.log(runs / words) + decay * min_log_odds
+            return replace(model, log_rate=log_rate, decay=decay, significance=significance)
+
+        def trial(seen: DataFrame, unseen: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+            scored = learned(seen).score(unseen).select("evidence", "label").toArrow()
+            return np.log1p(scored["evidence"]), scored["label"].to_numpy()
 
-        scored = model.score(examples).select("evidence", "label").toArrow()
+        examples = labelled_texts(docs, labels, max_examples)
+        model, calibration = learned(examples), Calibration.cross_fit(examples, F.xxhash64("text"), folds, trial)
         release(examples)
-        return replace(model, calibration=Calibration.fit(np.log1p(scored["evidence"]), scored["label"].to_numpy()))
+        return replace(model, calibration=calibration)
 
     def _scored(self, characters: Characters) -> pa.StructArray:
         words = Words.of(characters)
