@@ -43,7 +43,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows without an id all stay.
     """
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, template_share=1)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

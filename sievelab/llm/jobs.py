@@ -99,7 +99,7 @@ def sentence_piece_ids(spark: SparkSession, source: str, model_file: str | None
 
 def duplicate_classes(spark: SparkSession, source: str, threshold: float = 0.8) -> DataFrame:
     """Put every document in a class with its exact and near copies; the least id of each class is `kept`."""
-    classes = near_duplicate_classes(read_table(spark, source, "documents"), threshold=threshold)
+    classes = near_duplicate_classes(read_table(spark, source, "documents"), threshold=threshold, template_share=1)
     return classes.select("doc_id", "class_id", F.expr("doc_id = class_id").alias("kept"))
 
 

@@ -3,6 +3,10 @@
 Two texts are linked if the weighted Jaccard similarity of their TF-IDF word shingles reaches a threshold, and a
 class is a connected group of links. Weighting keeps passages that many texts share from linking them.
 
+Those weights alone would hide copies from each other: the larger their group, the less its shared text weighs against
+each one's edits. So texts are also linked by levelled weights, under which a text's rarest shingles weigh no more than
+its median one. That similarity does not fall as the group grows, and passages commoner than the text still count less.
+
 1. Exact copies are folded into one text each.
 2. Consistent weighted samples of each text are cut into bands, and texts that agree on a band share a bucket.
 3. Links within a bucket are verified exactly, in tiles of bounded size that give only a spanning forest.
@@ -30,7 +34,7 @@ from sievelab.llm.shingles import weighted_profiles
 from sievelab.llm.tasks import bound_batches, dealt_by_load, sorted_groups, whole_text
 from sievelab.llm.weighted_minhash import LEFT, RIGHT, similar_roots
 from sievelab.operators.graphs import component_roots
-from sievelab.operators.joins import lookup_join
+from sievelab.operators.joins import lookup_join, union_all
 from sievelab.runtime import release, save_step, short_lived_shuffles
 
 # A text counts as at least this many shingles, which bounds the number of texts in a slice as well as their bytes.
@@ -163,7 +167,7 @@ def _stray_links(
 
 
 def _links(profiles: DataFrame, threshold: float, slice_load: int) -> list[DataFrame]:
-    """Saved tables of edges that connect exactly the texts that verified links within buckets connect."""
+    """Saved tables of edges that connect exactly the profiles that verified links within buckets connect."""
     load = F.greatest("size", F.lit(_LEAST_LOAD)).alias("load")
     seats = profiles.select("id", "rarity", _grade(threshold), load, F.explode("buckets").alias("bucket"))
     slices = save_step(_bucket_slices(seats, slice_load))
@@ -178,6 +182,13 @@ def _links(profiles: DataFrame, threshold: float, slice_load: int) -> list[DataF
     return edges
 
 
+def _between_texts(edges: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Edges between profiles as edges between their texts."""
+    for end in ("src", "dst"):
+        edges = lookup_join(edges, profiles.selectExpr(f"id AS {end}", f"text_id AS {end}_text"), [end], "inner")
+    return edges.selectExpr("src_text AS src", "dst_text AS dst").distinct()
+
+
 def near_duplicate_classes(
     docs: DataFrame,
     *,
@@ -187,6 +198,7 @@ def near_duplicate_classes(
     band_size: int = 5,
     block_bytes: int = 2**23,
     slice_load: int = 2**20,
+    template_share: float = 0.01,
 ) -> DataFrame:
     """Per `doc_id` of `docs` (`doc_id`, `text`): its `class_id`, the least id in its class, and `copy_of`.
 
@@ -194,23 +206,27 @@ def near_duplicate_classes(
     and digits in lower case, and a text with fewer than `shingle_words` is one shingle. The default bands find a
     pair at similarity 0.8 with probability 0.99995. `block_bytes` and `slice_load` only bound what a task holds.
 
+    Text that more than `template_share` of the distinct texts hold is taken for a template of the corpus, and weighs
+    ever less against what fills it. At 1 nothing is, so near copies link however much of the corpus they make up.
+
     A null text is empty, and a text without words is in a class with its exact copies only. Rows that repeat an id
     are one document, with the text of least SHA-256. Rows without an id and all other columns are ignored.
     A text is shingled whole by one task, however long it is. An empty table gives an empty table.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1.")
+    if not (0 < threshold <= 1 and 0 < template_share <= 1):
+        raise ValueError("The threshold and the template share must be above 0 and at most 1.")
     bound_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), whole_text("text").alias("text"))
     texts = texts.where("id IS NOT NULL")
     with short_lived_shuffles(docs.sparkSession):
         members = _exact_copies(texts)
         banding = {"threshold": threshold, "bands": bands, "band_size": band_size}
-        profiles = weighted_profiles(texts, members, shingle_words=shingle_words, block_bytes=block_bytes, **banding)
-        profiles = save_step(profiles)
-        edges = _links(profiles, threshold, slice_load)
-    roots = save_step(component_roots(edges[0] if len(edges) == 1 else edges[0].union(edges[1])))
-    release(profiles, *edges)
+        weighting = {"shingle_words": shingle_words, "template_share": template_share}
+        profiles = save_step(weighted_profiles(texts, members, block_bytes=block_bytes, **weighting, **banding))
+        links = _links(profiles, threshold, slice_load)
+        edges = save_step(_between_texts(union_all(links), profiles))
+    roots = save_step(component_roots(edges))
+    release(profiles, edges, *links)
 
     classes = lookup_join(roots, roots.groupBy("root").agg(F.min("id").alias("class_id")), ["root"], "inner")
     return lookup_join(members, classes.select(F.col("id").alias("original"), "class_id"), ["original"]).select(

@@ -22,7 +22,7 @@ from sievelab.operators.blocks import to_lists
 from sievelab.runtime import task_count
 
 PROFILE = (
-    "id long, total double, private double, rarity double, size long, leading long, reach double, "
+    "text_id long, total double, private double, rarity double, size long, leading long, reach double, "
     "shingles binary, weights binary, buckets array<long>"
 )
 
@@ -67,6 +67,16 @@ def _remaining(weights: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums[bounds[1:]].repeat(np.diff(bounds)) - sums[:-1]
 
 
+def _median_holders(block: _Block, holders: np.ndarray, needed: np.ndarray) -> np.ndarray:
+    """For each `needed` text, how many texts hold its middle shingle by rarity; 1 for the others."""
+    entries = np.flatnonzero(needed[block.rows])
+    ranked = np.sort(block.rows[entries] << 40 | holders[entries].astype(np.int64))
+    bounds, medians = run_bounds(ranked >> 40), np.ones(len(needed))
+    rows, middles = np.divmod(ranked[(bounds[:-1] + bounds[1:]) // 2], 2**40)
+    medians[rows] = middles
+    return medians
+
+
 def weighted_profiles(
     texts: DataFrame,
     members: DataFrame,
@@ -76,6 +86,7 @@ def weighted_profiles(
     bands: int,
     band_size: int,
     block_bytes: int,
+    template_share: float,
 ) -> DataFrame:
     """The weighted shingles and band `buckets` of every distinct text that could be similar to another.
 
@@ -84,6 +95,10 @@ def weighted_profiles(
     another text holds are listed. `total` includes the `private` rest, and `rarity` is the weight per occurrence.
     A text whose listed share is below `threshold` cannot reach that similarity with any other, and gets no profile.
 
+    A text's second profile is levelled: no shingle weighs more than its median one, or than one that `template_share`
+    of the texts hold, whichever weighs more. The two kinds name their shingles differently, so they never match.
+    Each profile has an `id` of its own, and the `text_id`.
+
     Shingles are listed rarest first, in one order for all texts. The `leading` ones are those from which on the list
     still weighs `threshold` of the total, so two texts that are so similar have a leading shingle in common
     (Chaudhuri et al. 2006). `reach` sums the numbers of texts that hold them.
@@ -105,10 +120,9 @@ def weighted_profiles(
             }
         )
 
-    def profiled(rows: pa.Table, replies: pa.Table) -> pa.Table:
-        block = _Block(rows, shingle_words)
-        holders = from_binary(replies.sort_by("range")["totals"], np.float32)[0][rows_of(block.runs)]
-        weights = (block.occurrences * (1 + np.log(distinct / holders.astype(float)))).astype(np.float32)
+    def weighed(block: _Block, holders: np.ndarray, counted: np.ndarray, names: np.ndarray) -> pa.Table:
+        """The profiles in which shingles have these `names` and weigh as if `counted` texts held them."""
+        weights = (block.occurrences * (1 + np.log(distinct / counted.astype(float)))).astype(np.float32)
         length, total, private = (
             np.bincount(block.rows, values, len(block.ids)).astype(float)
             for values in (block.occurrences, weights, weights * (holders == 1))
@@ -116,12 +130,12 @@ def weighted_profiles(
         wanted = (total > 0) & (total - private >= (threshold - 4 * ROUNDING) * total)
         listed = np.flatnonzero((holders > 1) & wanted[block.rows])
         listed = listed[np.argsort(block.rows[listed] << 40 | holders[listed].astype(np.int64), kind="stable")]
-        shingles, weights, bounds = block.shingles[listed], weights[listed], run_bounds(block.rows[listed])
+        shingles, weights, bounds = names[listed], weights[listed], run_bounds(block.rows[listed])
         leading = listed[_remaining(weights, bounds) >= (threshold - _PREFIX_SLACK) * total[block.rows[listed]]]
 
         # Shingles that nobody else holds can never match, so one of them may carry the weight of them all.
         stand_ins = np.zeros(len(block.ids), np.uint64)
-        np.maximum.at(stand_ins, block.rows, block.shingles * (holders == 1))
+        np.maximum.at(stand_ins, block.rows, names * (holders == 1))
         extra = private[wanted] > 0
         signatures = Sampler(bands * band_size).signatures(
             np.insert(shingles, bounds[1:][extra], stand_ins[wanted][extra]),
@@ -130,7 +144,7 @@ def weighted_profiles(
         )
         return pa.table(
             {
-                "id": block.ids[wanted],
+                "text_id": block.ids[wanted],
                 "total": total[wanted],
                 "private": private[wanted],
                 "rarity": total[wanted] / length[wanted],
@@ -143,9 +157,18 @@ def weighted_profiles(
             }
         )
 
+    def profiled(rows: pa.Table, replies: pa.Table) -> pa.Table:
+        block = _Block(rows, shingle_words)
+        holders = from_binary(replies.sort_by("range")["totals"], np.float32)[0][rows_of(block.runs)]
+        mostly_shared = np.bincount(block.rows, (holders > 1) - 0.5, len(block.ids)) >= 0
+        fewest = np.minimum(_median_holders(block, holders, mostly_shared), template_share * distinct)
+        levelled = weighed(block, holders, np.maximum(holders, fewest[block.rows]), ~block.shingles)
+        return pa.concat_tables([weighed(block, holders, holders, block.shingles), levelled])
+
     # Blocks go by id, so copies do not pile up in one. A row without text tells its block to pass over that copy.
     copies = members.where("id != original").select("id", F.lit(None).cast("string").alias("text"))
     blocks = texts.unionByName(copies).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(block_count)))
     requests = blocks.groupBy("block").applyInArrow(requested, "block long, range long, shingles binary, counts binary")
     replies = requests.groupBy("range").applyInArrow(_totalled, "block long, range long, totals binary")
-    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(profiled, PROFILE)
+    profiles = blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(profiled, PROFILE)
+    return profiles.withColumn("id", F.monotonically_increasing_id())

@@ -2,6 +2,7 @@ import math
 import random
 from collections import Counter
 from itertools import combinations
+from statistics import median_high
 
 import numpy as np
 import pytest
@@ -10,25 +11,31 @@ from sievelab.llm import jobs, near_duplicates
 from sievelab.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from sievelab.llm.weighted_minhash import Sampler
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose
-from tests.support import rows, stored
+from tests.support import rows, stored, write_table
 
 
-def classes_by_all_pairs(texts: dict[int, str], threshold: float = 0.8) -> dict[int, int]:
+def classes_by_all_pairs(texts: dict[int, str], threshold: float = 0.8, template_share: float = 0.01) -> dict[int, int]:
     first_id = {text: key for key, text in sorted(texts.items(), reverse=True)}
     shingles = {}
     for text, key in first_id.items():
         words = "".join(character if character.isalnum() else " " for character in text.lower()).split()
         shingles[key] = Counter(" ".join(words[start : start + 5]) for start in range(max(len(words) - 4, 1)) if words)
     holders = Counter(shingle for own in shingles.values() for shingle in own)
-    idf = {shingle: 1 + math.log(len(shingles) / count) for shingle, count in holders.items()}
-    totals = {key: sum(count * idf[shingle] for shingle, count in own.items()) for key, own in shingles.items()}
     shared = {key: {shingle for shingle in own if holders[shingle] > 1} for key, own in shingles.items()}
     classes = {key: key for key in shingles}
-    for a, b in combinations(shingles, 2):
-        common = sum(min(shingles[a][both], shingles[b][both]) * idf[both] for both in shared[a] & shared[b])
-        if common and common / (totals[a] + totals[b] - common) >= threshold:
-            low, high = sorted([classes[a], classes[b]])
-            classes = {key: low if value == high else value for key, value in classes.items()}
+
+    def weighed(own: Counter, most: float) -> dict[str, float]:
+        fewest = min(median_high([holders[shingle] for shingle in own] or [1]), most)
+        return {one: count * (1 + math.log(len(shingles) / max(holders[one], fewest))) for one, count in own.items()}
+
+    for most in (1, template_share * len(shingles)):
+        weights = {key: weighed(own, most) for key, own in shingles.items()}
+        totals = {key: sum(own.values()) for key, own in weights.items()}
+        for a, b in combinations(shingles, 2):
+            common = sum(min(weights[a][both], weights[b][both]) for both in shared[a] & shared[b])
+            if common and common / (totals[a] + totals[b] - common) >= threshold:
+                low, high = sorted([classes[a], classes[b]])
+                classes = {key: low if value == high else value for key, value in classes.items()}
     return {key: classes[first_id[text]] for key, text in texts.items()}
 
 
@@ -116,7 +123,16 @@ def test_tiles_grow_in_proportion_to_templates_whose_values_recur(spark, monkeyp
 
 def test_the_corpus_gets_the_classes_of_a_comparison_of_all_pairs(spark, data):
     texts = stored(data, "documents").set_index("doc_id").text.fillna("").to_dict()
-    assert dict(rows(jobs.duplicate_classes(spark, data).drop("kept"))) == classes_by_all_pairs(texts)
+    assert dict(rows(jobs.duplicate_classes(spark, data).drop("kept"))) == classes_by_all_pairs(texts, template_share=1)
+
+
+@pytest.mark.parametrize("copies", [3, 300])
+def test_near_copies_link_however_many_they_are(spark, tmp_path, copies):
+    base = prose(0, 300)
+    texts = [base, *(edited(base, seed, 5) for seed in range(copies)), *(prose(seed, 60) for seed in range(1, 101))]
+    source = write_table(tmp_path, "documents", "doc_id long, text string", list(enumerate(texts)))
+    found = dict(rows(jobs.duplicate_classes(spark, source).drop("kept")))
+    assert found == {key: 0 if key <= copies else key for key in range(len(texts))}
 
 
 def test_odd_rows(spark):
