@@ -56,3 +56,13 @@ def test_rows_that_look_alike_count_by_their_number_and_weight(spark):
 def test_an_elimination_bins_its_rows_once(examples, binnings):
     steps = selection.backward_elimination(examples, NAMES, learners.forest_classifier(10))
     assert [names for names, _ in steps] == [NAMES, ["strong", "weak"], ["strong"]] and len(binnings) == 1
+
+
+def test_a_thousand_trees_bin_their_rows_once(examples, binnings):
+    ranking = frame(selection.forest_importances(examples, NAMES, trees=1_000, depth=3), "place")
+    assert ranking.feature_name.tolist() == NAMES and len(binnings) == 1
+
+
+def test_trees_too_deep_for_bins_are_still_ranked_in_groves(examples, binnings):
+    ranking = frame(selection.forest_importances(examples.where("id < 200"), NAMES, trees=130, depth=13), "place")
+    assert ranking.feature_name[0] == "strong" and ranking.importance.sum() == pytest.approx(1) and not binnings
