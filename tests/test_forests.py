@@ -66,3 +66,10 @@ def test_a_thousand_trees_bin_their_rows_once(examples, binnings):
 def test_trees_too_deep_for_bins_are_still_ranked_in_groves(examples, binnings):
     ranking = frame(selection.forest_importances(examples.where("id < 200"), NAMES, trees=130, depth=13), "place")
     assert ranking.feature_name[0] == "strong" and ranking.importance.sum() == pytest.approx(1) and not binnings
+
+
+def test_each_fold_of_a_regression_elimination_is_binned_once(examples, binnings, monkeypatch):
+    monkeypatch.setattr(tuning, "is_small", lambda table: False)
+    table = examples.withColumn("label", examples.amount)
+    sizes = tuning.recursive_elimination(table, NAMES, learners.forest_regressor(10), [0, 1], "rmse")
+    assert frame(sizes, "feature_count").features[0].tolist() == ["strong"] and len(binnings) == 3
