@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from sievelab.operators import forests, learners, selection, tuning
+from sievelab.plans import retention
 from sievelab.runtime import checkpoint
 from tests.support import frame, rows
 
@@ -73,3 +74,12 @@ def test_each_fold_of_a_regression_elimination_is_binned_once(examples, binnings
     table = examples.withColumn("label", examples.amount)
     sizes = tuning.recursive_elimination(table, NAMES, learners.forest_regressor(10), [0, 1], "rmse")
     assert frame(sizes, "feature_count").features[0].tolist() == ["strong"] and len(binnings) == 3
+
+
+def test_a_search_bins_a_fold_once_for_all_its_component_counts(examples, binnings):
+    fold = examples.selectExpr("nullif(fold_no, 0) AS fold_no", "label", "features")
+    learner = learners.forest_classifier(5)
+    scored = retention._held_out_scores(fold, [1, 3], learner)
+    assert rows(scored.groupBy("components").count()) == [(1, 1_500), (3, 1_500)] and len(binnings) == 1
+    alone = learner.fit(fold.where("fold_no IS NULL")).transform(fold.where("fold_no = 1"))
+    assert rows(scored.where("components = 3").select("score")) == rows(alone.select("score"))
