@@ -83,3 +83,21 @@ def test_a_search_bins_a_fold_once_for_all_its_component_counts(examples, binnin
     assert rows(scored.groupBy("components").count()) == [(1, 1_500), (3, 1_500)] and len(binnings) == 1
     alone = learner.fit(fold.where("fold_no IS NULL")).transform(fold.where("fold_no = 1"))
     assert rows(scored.where("components = 3").select("score")) == rows(alone.select("score"))
+
+
+def test_more_features_to_eliminate_do_not_read_the_table_more_often(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    names, totals = list("abcd"), []
+    columns = [f"id % {3 + at} AS {name}" for at, name in enumerate(names)]
+    table = spark.range(600, numPartitions=1).selectExpr("id % 2 AS fold_no", "int(id % 3 = 0) AS label", *columns)
+    table = table.mapInArrow(counted, table.schema)
+    for tried in (names[:1], names):
+        tuning.recursive_elimination(table, tried, learners.forest_classifier(3), [0], "accuracy")
+        totals.append(read.value - sum(totals))
+    assert totals[1] < totals[0] + 3 * 600
