@@ -5,6 +5,7 @@ from functools import partial
 import numpy as np
 import pytest
 
+from sievelab.operators import neighbour_graph as descent
 from sievelab.operators import projection_trees
 from sievelab.operators.neighbour_graph import Descent, approximate_knn_join, measured_recall, neighbour_graph
 from sievelab.operators.neighbours import knn_join
@@ -93,3 +94,20 @@ def test_students_get_their_peers_with_a_report_of_the_recall(spark, data, outpu
     assert peers.student_id.tolist() == sorted(outcomes.index.repeat(5))
     assert peers.peer_graduated.tolist() == outcomes[peers.peer_id].tolist()
     assert float(read_report(f"{output}/recall")[0]["recall"]) > 0.95 and read_report(f"{output}/progress")
+
+
+def test_venues_get_fewer_vectors_and_find_the_same_neighbours(spark, monkeypatch):
+    table, visits = save_step(point_table(spark, cloud(2_000, 8))), descent._visits
+    found, totals, sent = [], [], spark.sparkContext.accumulator(0)
+
+    def counted(*arguments):
+        made = visits(*arguments)
+        sent.add(len(made))
+        return made
+
+    monkeypatch.setattr(descent, "_visits", counted)
+    for levels in (0, 3):
+        monkeypatch.setattr(descent, "_VENUE_LEVELS", levels)
+        found.append(rows(approximate_knn_join(table, 5, Descent(12, 2, 32, tolerance=0.3))))
+        totals.append(sent.value - sum(totals))
+    assert found[0] == found[1] and totals[1] < 0.6 * totals[0]
