@@ -20,10 +20,10 @@ from sievelab.functions.vectors import dot
 from sievelab.operators.blocks import Block, Blocks, map_vectors, rebatched, to_matrix
 from sievelab.operators.joins import lookup_join
 from sievelab.operators.neighbours import probe_cells
-from sievelab.operators.ordering import range_chunks, top_k
+from sievelab.operators.ordering import top_k
 from sievelab.operators.sampling import sample_vectors
 from sievelab.operators.space import first_per_row
-from sievelab.operators.sparse import BROADCAST_BYTES, SparseMatrix, laid_out
+from sievelab.operators.sparse import BROADCAST_BYTES, SparseMatrix, in_chunks, laid_out
 from sievelab.runtime import collect_bounded, concurrently, release, save_step, small_table, task_count
 
 SUGGESTION_SCHEMA = "id bigint, suggested_id bigint, score double"
@@ -99,9 +99,9 @@ def implicit_als(
         .agg(F.sum("strength").cast("double").alias("strength"))
         .select("user", "item", F.expr("double(strength > 0) AS liked"), (alpha * F.abs("strength")).alias("trust"))
     )
-    user_count, item_count = pairs.agg(F.approx_count_distinct("user"), F.approx_count_distinct("item")).first()
+    size, user_count, item_count = pairs.agg(F.count("*"), *map(F.approx_count_distinct, ("user", "item"))).first()
     sides = [pairs.withColumnsRenamed(dict(zip(("user", "item"), roles))) for roles in permutations(("row", "col"))]
-    by_user, by_item = concurrently(ratings.sparkSession, lambda side: range_chunks(side, ["row", "col"]), sides)
+    by_user, by_item = concurrently(ratings.sparkSession, lambda side: in_chunks(side, size), sides)
     noise = f"transform(sequence(1, {rank}), at -> xxhash64({seed}, at, id) / 1e19) AS factors"
     users = items = save_step(pairs.selectExpr("item AS id").distinct().selectExpr("id", noise))
     release(pairs)

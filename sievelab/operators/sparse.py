@@ -1,5 +1,6 @@
 """A sparse matrix, laid out once for the many products with a table of vectors that an iterative solver takes."""
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -8,9 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sievelab.operators.joins import lookup_join
+from sievelab.operators.ordering import range_chunks
 from sievelab.runtime import pinned, release, save_step, using_setting
 
 BROADCAST_BYTES = 64 * 2**20
+_ENTRIES_PER_CHUNK = 2**22
 
 
 @dataclass(frozen=True)
@@ -33,10 +36,16 @@ class SparseMatrix:
         if self.needs is None:
             return self.entries.join(F.broadcast(vectors), "col")
         sent = lookup_join(self.needs, vectors, ["col"], "inner")
-        sent = sent.repartition(self.entries.rdd.getNumPartitions(), "_chunk")
+        sent = sent.repartitionById(max(self.entries.rdd.getNumPartitions(), 1), "_chunk")
         return self.entries.join(sent.hint("merge"), ["_chunk", "col"])
 
 
+def in_chunks(entries: DataFrame, size: int) -> DataFrame:
+    """`range_chunks` of `size` entries. A task reads a chunk and the vectors it needs, so chunks are kept bounded."""
+    count, cores = math.ceil(size / _ENTRIES_PER_CHUNK), entries.sparkSession.sparkContext.defaultParallelism
+    return range_chunks(entries, ["row", "col"], max(count, cores) if count > 1 else None)
+
+
 @contextmanager
 def laid_out(chunks: DataFrame, vector_bytes: int, broadcast_bytes: int = BROADCAST_BYTES) -> Iterator[SparseMatrix]:
     """The matrix of entries from `range_chunks`, ready to meet tables of vectors of `vector_bytes` in all."""
@@ -46,6 +55,6 @@ def laid_out(chunks: DataFrame, vector_bytes: int, broadcast_bytes: int = BROADC
     needs = save_step(chunks.select("_chunk", "col").distinct())
     # Spark otherwise shuffles both sides of a join anew unless they are partitioned by all of its keys.
     with using_setting(chunks.sparkSession, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
-        with pinned(chunks, "_chunk") as entries:
+        with pinned(chunks, "_chunk", numbered=True) as entries:
             yield SparseMatrix(entries, needs)
     release(needs)

@@ -2,6 +2,7 @@ import sys
 from pathlib import Path
 from urllib.parse import urlsplit
 
+from sievelab.operators import sparse
 from sievelab.operators.bagging import Growth
 from sievelab.operators.ordering import range_chunks
 from sievelab.operators.sparse import laid_out
@@ -35,3 +36,12 @@ def test_vectors_too_large_to_broadcast_go_to_entries_that_stay_in_place(spark,
         met.explain()
     shuffles = [line for line in capsys.readouterr().out.splitlines() if "ENSURE_REQUIREMENTS" in line]
     assert shuffles and not any("_chunk" in line for line in shuffles)
+
+
+def test_a_task_meets_a_bounded_number_of_entries_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(sparse, "_ENTRIES_PER_CHUNK", 500)
+    entries = spark.range(10_000).selectExpr("if(id < 4000, 0, id % 50) AS row", "id AS col")
+    with laid_out(sparse.in_chunks(entries, 10_000), vector_bytes=1, broadcast_bytes=0) as matrix:
+        met = matrix.with_vectors(spark.range(10_000).selectExpr("id", "double(id) AS y"))
+        loads = [load for _, load in rows(met.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+    assert sum(loads) == 10_000 and max(loads) < 750
