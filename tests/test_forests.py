@@ -101,3 +101,12 @@ def test_more_features_to_eliminate_do_not_read_the_table_more_often(spark):
         tuning.recursive_elimination(table, tried, learners.forest_classifier(3), [0], "accuracy")
         totals.append(read.value - sum(totals))
     assert totals[1] < totals[0] + 3 * 600
+
+
+def test_a_longer_table_of_few_levels_leaves_the_trees_no_more_to_read(spark):
+    sizes = []
+    for count in (3_000, 300_000):
+        table = spark.range(count).selectExpr("array(double(id % 7), double(id % 11)) AS features", "id % 2 AS label")
+        with forests.binned_rows(table, 2, [7, 0], trees=200) as binned:
+            sizes.append(binned.blocks.selectExpr("sum(length(box))").first()[0])
+    assert sizes[0] == sizes[1]
