@@ -110,3 +110,12 @@ def test_a_longer_table_of_few_levels_leaves_the_trees_no_more_to_read(spark):
         with forests.binned_rows(table, 2, [7, 0], trees=200) as binned:
             sizes.append(binned.blocks.selectExpr("sum(length(box))").first()[0])
     assert sizes[0] == sizes[1]
+
+
+def test_a_regression_forest_over_many_shards_errs_like_that_of_mllib(examples, monkeypatch):
+    monkeypatch.setattr(forests, "_ROWS_PER_BLOCK", 500)
+    monkeypatch.setattr(forests, "_BLOCKS_PER_SHARD", 1)
+    table = examples.withColumn("label", examples.amount + 2_000)
+    kinds = (learners.forest_regressor(200, 5, **settings) for settings in ({}, {"maxBins": 32}))
+    own, plain = (tuning.cross_validate(table, learner, [0], "rmse") for learner in kinds)
+    assert own == pytest.approx(plain, rel=0.05)
