@@ -7,7 +7,7 @@ that it uses.
 
 import math
 import pickle
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,8 @@ from sievelab.operators.joins import lookup_join
 from sievelab.runtime import checkpoint, pinned, release, save_step
 
 _ROWS_PER_BLOCK = 2**15
+_VALUES_PER_SLICE = 2**13
+_MOST_VALUES_FETCHED = 2**17
 _MESSAGE = "block bigint, shard bigint, box binary"
 
 
@@ -40,6 +42,24 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"box": [pickle.dumps(block)]})
 
 
+def _task_total(examples: DataFrame, share: Callable[[Iterator[Block]], np.ndarray], size: int) -> np.ndarray:
+    """The sum of each task's `share`, a vector of `size`. Unless all are tiny, the executors add them up."""
+    if examples.rdd.getNumPartitions() * size <= _MOST_VALUES_FETCHED:
+        return Blocks(examples, lambda batches: [_all_opened(batches)]).summarise(share)
+    starts = np.arange(0, size, _VALUES_PER_SLICE)
+
+    def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = np.split(share(_all_opened(batches)), starts[1:])
+        yield pa.record_batch({"start": starts, "box": list(map(pickle.dumps, slices))})
+
+    def added(slices: pa.Table) -> pa.Table:
+        return pa.table({"start": slices["start"][:1], "box": [pickle.dumps(sum(_opened(slices.sort_by("task"))))]})
+
+    slices = examples.mapInArrow(sliced, "start bigint, box binary").withColumn("task", F.spark_partition_id())
+    totals = slices.groupBy("start").applyInArrow(added, "start bigint, box binary").collect()
+    return np.concatenate([pickle.loads(row.box) for row in sorted(totals)])
+
+
 def _fit_as_vector(examples: DataFrame, size: int, count: int, solver: Solver) -> DataFrame:
     basis = np.zeros((1, size))
 
@@ -47,16 +67,16 @@ def _fit_as_vector(examples: DataFrame, size: int, count: int, solver: Solver) -
         nonlocal basis
         trial = sweep.trial(basis, 0)
 
-        def derivatives(blocks: Iterator[Block]) -> tuple[float, np.ndarray]:
+        def derivatives(blocks: Iterator[Block]) -> np.ndarray:
             total, pulls = 0.0, np.zeros(size)
             for block in blocks:
                 loss, pull = sweep.measure(block, trial[block["features"]])
                 total += loss
                 pulls[block["features"]] += pull
-            return total, pulls
+            return np.append(pulls, total)
 
-        by_task = Blocks(examples, lambda batches: [_all_opened(batches)])
-        basis, summary = sweep.update(basis, 0, *by_task.summarise(derivatives))
+        sums = _task_total(examples, derivatives, size + 1)
+        basis, summary = sweep.update(basis, 0, sums[-1], sums[:-1])
         return summary
 
     examples.persist()

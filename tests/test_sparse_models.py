@@ -4,6 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from sievelab.operators import indicator_fit
+from sievelab.operators.indicator_solvers import Ridge
 from sievelab.operators.sparse_logistic import OneHotModel
 from sievelab.operators.wide_components import wide_pca
 from sievelab.plans import clicks
@@ -92,3 +94,22 @@ def test_click_components_have_the_true_variances_and_uncorrelated_scores(spark,
     assert summary.eigenvalue.tolist() == pytest.approx(np.linalg.eigvalsh(np.cov(counts.T, ddof=0))[:-4:-1], rel=1e-4)
     assert summary.variance_share.tolist() == pytest.approx((summary.eigenvalue / counts.var(axis=0).sum()).tolist())
     assert np.stack(frame(spark.read.parquet(f"{output}/scores"), "line_id").scores) == pytest.approx(scores)
+
+
+def test_one_gradient_is_fetched_a_pass_however_many_tasks_there_are(spark, monkeypatch):
+    table = spark.range(30_000, numPartitions=12).selectExpr("int(id % 3 = 0) AS label", "array(id) AS indices")
+    collect, fetched = type(table).collect, []
+
+    def measured(df):
+        found = collect(df)
+        fetched.append(sum(len(row.box) for row in found if "box" in row))
+        return found
+
+    def weights() -> list[tuple]:
+        return rows(indicator_fit.fit_indicators(table, 30_000, Ridge(1e-3, 2), 2**19, 2**15)[0])
+
+    monkeypatch.setattr(type(table), "collect", measured)
+    summed_by_executors = weights()
+    assert max(fetched) < 1.1 * 8 * 30_000
+    monkeypatch.setattr(indicator_fit, "_MOST_VALUES_FETCHED", 2**30)
+    assert summed_by_executors == weights()
