@@ -119,3 +119,12 @@ def test_a_regression_forest_over_many_shards_errs_like_that_of_mllib(examples,
     kinds = (learners.forest_regressor(200, 5, **settings) for settings in ({}, {"maxBins": 32}))
     own, plain = (tuning.cross_validate(table, learner, [0], "rmse") for learner in kinds)
     assert own == pytest.approx(plain, rel=0.05)
+
+
+def test_shuffled_errors_of_a_regression_forest_do_not_depend_on_the_layout(examples):
+    table = examples.withColumn("label", examples.amount)
+    fits = (learners.forest_regressor(20).fit(table.where("fold_no = 0").repartition(tasks)) for tasks in (1, 3))
+    found = (selection.permutation_importance(table.where("fold_no = 1"), "id", NAMES, fit, "mse") for fit in fits)
+    first, second = (frame(ranking, "place") for ranking in found)
+    assert first.feature_name.tolist() == NAMES
+    np.testing.assert_allclose(first.shuffled_mse, second.shuffled_mse)
