@@ -12,6 +12,7 @@ is (Joachims 1999). That is the optimum of all examples together, whatever the s
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from sievelab.llm.arrays import bounds_of, counted_pairs, from_binary, rows_of, run_bounds, to_binary, to_struct
 from sievelab.llm.supervision import MAX_EXAMPLES, Calibration, labelled_texts
-from sievelab.llm.tasks import VECTOR_ROWS, vector_rows, vector_sum, whole_text, with_computed
+from sievelab.llm.tasks import VECTOR_ROWS, fetched_vector, vector_rows, vector_sum, whole_text, with_computed
 from sievelab.llm.words import Characters, in_portions, is_word_character, lower_point, ngrams, span_hasher
 from sievelab.runtime import release, save_step, short_lived_shuffles
 
@@ -36,6 +37,17 @@ _SHORTEST_NORM = 1e-12
 _OVERSHOOT = 1.6
 
 
+class _Shipped(NamedTuple):
+    """A model on the executors. The ratios never change, so they are sent once for all the solutions."""
+
+    ratios: Broadcast
+    solution: Broadcast
+
+    @property
+    def value(self) -> tuple[np.ndarray, np.ndarray]:
+        return self.ratios.value, self.solution.value
+
+
 def _character_kind(character: str) -> int:
     if is_word_character(character):
         return _DIGIT if character.isdigit() else _UPPER if character.isupper() else _LOWER
@@ -139,11 +151,13 @@ def _log_count_ratios(examples: DataFrame, bits: int, smoothing: float) -> np.nd
 
     counts = vector_sum(examples.mapInArrow(counted, VECTOR_ROWS), 2 * 2**bits).reshape(2, -1)
     totals = counts.sum(axis=1, keepdims=True) + 1
-    bad, good = counts * (totals.sum() / totals) + smoothing
-    return np.log(good / bad)
+    counts *= totals.sum() / totals
+    counts += smoothing
+    bad, good = counts
+    return np.log(np.divide(good, bad, out=good))
 
 
-def _checked(examples: DataFrame, model: Broadcast) -> pa.Table:
+def _checked(examples: DataFrame, model: _Shipped) -> pa.Table:
     """Every example's `number`, `label`, `draw`, `size` and `margin` under the ratios and solution of `model`."""
 
     def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,8 +170,8 @@ def _checked(examples: DataFrame, model: Broadcast) -> pa.Table:
     return found.toArrow().sort_by([("draw", "ascending"), ("number", "ascending")])
 
 
-def _descended(examples: DataFrame, model: Broadcast, duals: pa.Table, cost: float, tolerance: float) -> list:
-    """The solution and the duals, as arrays, after one task has descended on the examples that `duals` numbers."""
+def _descended(examples: DataFrame, model: _Shipped, duals: pa.Table, cost: float, tolerance: float) -> DataFrame:
+    """`vector_rows` of the solution, then the duals, after one task has descended on the examples numbered in those."""
 
     def descend(chosen: pa.Table) -> pa.Table:
         chosen, (ratios, solution) = chosen.sort_by([("draw", "ascending"), ("number", "ascending")]), model.value
@@ -170,27 +184,27 @@ def _descended(examples: DataFrame, model: Broadcast, duals: pa.Table, cost: flo
         signs, solution = [2 * label - 1 for label in chosen["label"].to_pylist()], solution.copy()
         start = chosen["dual"].to_pylist(), solution[used]
         solution[used], moved = dual_coordinate_descent(rows, signs, *start, cost, tolerance)
-        return pa.table({"solution": [solution.tobytes()], "duals": [np.array(moved, float).tobytes()]})
+        return pa.Table.from_batches([vector_rows(np.append(solution, moved))])
 
     chosen = examples.join(F.broadcast(examples.sparkSession.createDataFrame(duals)), "number")
-    with short_lived_shuffles(examples.sparkSession):
-        (found,) = chosen.groupBy().applyInArrow(descend, "solution binary, duals binary").collect()
-    return list(map(np.frombuffer, found))
+    return chosen.groupBy().applyInArrow(descend, VECTOR_ROWS)
 
 
 def _hinge_optimum(
     examples: DataFrame, ratios: np.ndarray, cost: float, tolerance: float, working_set: int
 ) -> tuple[np.ndarray, pa.Table]:
     """The weights with the bias last, and the examples as `_checked` against them."""
-    solution, duals = np.zeros(len(ratios) + 1), None
+    solution, duals, spark = np.zeros(len(ratios) + 1), None, examples.sparkSession
+    shipped_ratios = spark.sparkContext.broadcast(ratios)
     while True:
-        model = examples.sparkSession.sparkContext.broadcast((ratios, solution))
+        model = _Shipped(shipped_ratios, spark.sparkContext.broadcast(solution))
         checked = _checked(examples, model)
         duals = np.zeros(len(checked)) if duals is None else duals
         gradients = (2 * checked["label"].to_numpy() - 1) * checked["margin"].to_numpy() - 1
         strains = np.maximum(-gradients * (duals < cost), gradients * (duals > 0))
         if strains.max(initial=0) <= tolerance:
-            model.destroy()
+            for part in model:
+                part.destroy()
             return solution, checked
         # The most strained examples take turns with the support vectors, which must give way to them. Any room that is
         # left goes to those nearest the margin.
@@ -201,8 +215,10 @@ def _hinge_optimum(
         queue = turns.argsort(kind="stable")
         chosen = np.sort(queue[: np.searchsorted(checked["size"].to_numpy()[queue].cumsum(), working_set) + 1])
         listed = pa.table({"number": checked["number"].take(chosen), "dual": duals[chosen]})
-        solution, duals[chosen] = _descended(examples, model, listed, cost, max(tolerance / 2, strains.max() / 10))
-        model.destroy()
+        descended = _descended(examples, model, listed, cost, max(tolerance / 2, strains.max() / 10))
+        with short_lived_shuffles(spark):
+            solution, duals[chosen] = np.split(fetched_vector(descended, len(solution) + len(chosen)), [len(solution)])
+        model.solution.destroy()
 
 
 @dataclass(frozen=True)
