@@ -23,7 +23,7 @@ from sievelab.operators.neighbours import probe_cells
 from sievelab.operators.ordering import top_k
 from sievelab.operators.sampling import sample_vectors
 from sievelab.operators.space import first_per_row
-from sievelab.operators.sparse import BROADCAST_BYTES, SparseMatrix, in_chunks, laid_out
+from sievelab.operators.sparse import BROADCAST_BYTES, BYTES_PER_TASK, SparseMatrix, in_chunks, laid_out
 from sievelab.runtime import collect_bounded, concurrently, release, save_step, small_table, task_count
 
 SUGGESTION_SCHEMA = "id bigint, suggested_id bigint, score double"
@@ -101,13 +101,14 @@ def implicit_als(
     )
     size, user_count, item_count = pairs.agg(F.count("*"), *map(F.approx_count_distinct, ("user", "item"))).first()
     sides = [pairs.withColumnsRenamed(dict(zip(("user", "item"), roles))) for roles in permutations(("row", "col"))]
-    by_user, by_item = concurrently(ratings.sparkSession, lambda side: in_chunks(side, size), sides)
+    bytes_per_vector = 8 * (rank + 2)
+    by_user, by_item = concurrently(ratings.sparkSession, lambda side: in_chunks(side, size, bytes_per_vector), sides)
     noise = f"transform(sequence(1, {rank}), at -> xxhash64({seed}, at, id) / 1e19) AS factors"
     users = items = save_step(pairs.selectExpr("item AS id").distinct().selectExpr("id", noise))
     release(pairs)
     with (
-        laid_out(by_user, item_count * 8 * (rank + 2), broadcast_bytes) as user_rows,
-        laid_out(by_item, user_count * 8 * (rank + 2), broadcast_bytes) as item_rows,
+        laid_out(by_user, item_count * bytes_per_vector, broadcast_bytes) as user_rows,
+        laid_out(by_item, user_count * bytes_per_vector, broadcast_bytes) as item_rows,
     ):
         for _ in range(iterations if item_count else 0):
             superseded = users, items
@@ -210,10 +211,27 @@ def _shelf_probes(subjects: DataFrame, leaders: np.ndarray, cones: list[_Cone],
                 yield pa.record_batch({"id": batch["id"], "factors": batch["factors"]} | plan).filter(last >= 0)
 
     schema = "id bigint, factors array<double>, floor double, first bigint, last bigint"
-    plans = subjects.select(F.col("id").cast("bigint"), "factors").mapInArrow(planned, schema)
+    plans = save_step(subjects.select(F.col("id").cast("bigint"), "factors").mapInArrow(planned, schema))
     return plans.select("id", "factors", "floor", F.explode(F.sequence("first", "last")).alias("shelf"))
 
 
+def _in_cells(probes: DataFrame, shelved: DataFrame, shelf_size: int, rank: int) -> DataFrame:
+    """Probes and candidates partitioned by `cell`, over as many tasks as keep the share of each bounded.
+
+    A shelf is copied into one cell per lot of the subjects that probe it, so one that nobody probes goes nowhere.
+    """
+    demand = save_step(probes.groupBy("shelf").count().withColumn("lots", F.ceil(F.col("count") / _SUBJECTS_PER_LOT)))
+    totals = demand.selectExpr(f"sum(count + lots * {shelf_size})", "sum(lots)", "max(lots)").first()
+    size, cells, stride = (total or 1 for total in totals)
+    probes, shelved = (lookup_join(side, demand, ["shelf"], "inner") for side in (probes, shelved))
+    lot = f"shelf * {stride} + pmod(xxhash64(id), lots) AS cell"
+    copies = f"explode(sequence(shelf * {stride}, shelf * {stride} + lots - 1))"
+    rows = probes.selectExpr(lot, "true AS is_probe", "id", "factors AS point", "floor")
+    rows = rows.union(shelved.selectExpr(copies, "false", "id", "factors", "0D"))
+    tasks = max(task_count(rows.sparkSession), math.ceil(size * 8 * (rank + 4) / BYTES_PER_TASK))
+    return rows.repartition(min(tasks, cells), "cell")
+
+
 def recommend(subjects: DataFrame, candidates: DataFrame, k: int, shelf_size: int = 2_048) -> DataFrame:
     """Each subject's `k` best-scoring candidates, exactly: `id`, `place`, `suggested_id` and `score`.
 
@@ -235,16 +253,8 @@ def recommend(subjects: DataFrame, candidates: DataFrame, k: int, shelf_size: in
     else:
         candidates, axes = candidates.selectExpr("*", "0 AS cone", "0D AS cosine"), np.zeros_like([leaders[0].factors])
     shelved, cones = _on_shelves(candidates, axes, shelf_size)
-
-    # Nearly every subject probes the longest candidates, so each shelf is copied into one cell per lot of subjects.
-    lots = max(math.ceil(subject_count / _SUBJECTS_PER_LOT), 1)
-    probes = _shelf_probes(subjects, np.array([row.factors for row in leaders]), cones, k).selectExpr(
-        f"shelf * {lots} + pmod(xxhash64(id), {lots}) AS cell", "true AS is_probe", "id", "factors AS point", "floor"
-    )
-    copies = f"explode(sequence(shelf * {lots}, (shelf + 1) * {lots} - 1))"
-    rows = probes.union(shelved.selectExpr(copies, "false", "id", "factors", "0D"))
-    tasks = min(task_count(rows.sparkSession), int(cones[-1].last_shelves[-1] + 1) * lots)
-    rows = rows.repartitionById(tasks, (F.col("cell") % tasks).cast("int"))
+    probes = _shelf_probes(subjects, np.array([row.factors for row in leaders]), cones, k)
+    rows = _in_cells(probes, shelved, shelf_size, axes.shape[1])
     search = partial(_best_residents, k=k)
     scored = probe_cells(rows, lambda *residents: residents, search, SUGGESTION_SCHEMA, probes_held=shelf_size)
     return top_k(scored, [F.desc("score"), "suggested_id"], k, by=["id"]).select("id", "place", "suggested_id", "score")

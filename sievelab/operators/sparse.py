@@ -13,6 +13,7 @@ from sievelab.operators.ordering import range_chunks
 from sievelab.runtime import pinned, release, save_step, using_setting
 
 BROADCAST_BYTES = 64 * 2**20
+BYTES_PER_TASK = 128 * 2**20
 _ENTRIES_PER_CHUNK = 2**22
 
 
@@ -40,9 +41,10 @@ class SparseMatrix:
         return self.entries.join(sent.hint("merge"), ["_chunk", "col"])
 
 
-def in_chunks(entries: DataFrame, size: int) -> DataFrame:
-    """`range_chunks` of `size` entries. A task reads a chunk and the vectors it needs, so chunks are kept bounded."""
-    count, cores = math.ceil(size / _ENTRIES_PER_CHUNK), entries.sparkSession.sparkContext.defaultParallelism
+def in_chunks(entries: DataFrame, size: int, bytes_per_vector: int = 8) -> DataFrame:
+    """`range_chunks` of `size` entries. A task reads a chunk and up to a vector per entry, so both are kept bounded."""
+    count = math.ceil(size * max(1 / _ENTRIES_PER_CHUNK, bytes_per_vector / BYTES_PER_TASK))
+    cores = entries.sparkSession.sparkContext.defaultParallelism
     return range_chunks(entries, ["row", "col"], max(count, cores) if count > 1 else None)
 
 

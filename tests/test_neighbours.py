@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from sievelab.operators import factorization, neighbours
+from sievelab.operators import factorization, neighbours, sparse
 from sievelab.operators.factorization import implicit_als, recommend
 from sievelab.operators.resampling import synthetic_minority
 from sievelab.runtime import save_step, small_table
@@ -139,3 +139,29 @@ def test_a_short_reach_finds_nearly_all_neighbours_in_many_dimensions(spark):
     found = frame(neighbours.knn_join(save_step(point_table(spark, points)), 5, 0.4, cell_size=400), "id", "place")
     fifth = np.array([np.sort(np.linalg.norm(points - point, axis=1))[5] for point in points[::20]])
     assert (found.distance.to_numpy().reshape(-1, 5)[::20] <= fifth[:, None] + 1e-12).mean() > 0.9
+
+
+def test_recommending_takes_more_tasks_for_more_probes_and_moves_no_idle_shelf(spark, monkeypatch):
+    loads = []
+
+    def watched(cells, *arguments, **options):
+        loads.extend(load for _, load in rows(cells.selectExpr("spark_partition_id() AS task").groupBy("task").count()))
+        return neighbours.probe_cells(cells, *arguments, **options)
+
+    monkeypatch.setattr(factorization, "probe_cells", watched)
+    monkeypatch.setattr(factorization, "_SUBJECTS_PER_LOT", 10)
+    monkeypatch.setattr(factorization, "BYTES_PER_TASK", 2_000)
+    random = np.random.default_rng(9)
+    subjects = random.uniform(1, 2, (400, 2))
+    candidates = random.uniform(1, 2, (70, 2)) * np.where(np.arange(70) < 10, 100, 1)[:, None]
+    tables = [point_table(spark, factors).toDF("id", "factors") for factors in (subjects, candidates)]
+    lists = frame(recommend(*tables, k=3, shelf_size=10), "id", "place")
+    assert lists.suggested_id.tolist() == np.argsort(-subjects @ candidates.T, axis=1)[:, :3].ravel().tolist()
+    assert sum(loads) == 400 + 40 * 10 and len(loads) > 8
+
+
+def test_longer_factors_make_smaller_chunks_of_ratings(spark, monkeypatch):
+    monkeypatch.setattr(sparse, "BYTES_PER_TASK", 96_000)
+    entries = spark.range(10_000).selectExpr("id % 50 AS row", "id AS col")
+    sizes = frame(sparse.in_chunks(entries, 10_000, bytes_per_vector=384).groupBy("_chunk").count())["count"]
+    assert sizes.sum() == 10_000 and sizes.max() * 384 < 1.5 * 96_000
