@@ -128,3 +128,19 @@ def test_shuffled_errors_of_a_regression_forest_do_not_depend_on_the_layout(exam
     first, second = (frame(ranking, "place") for ranking in found)
     assert first.feature_name.tolist() == NAMES
     np.testing.assert_allclose(first.shuffled_mse, second.shuffled_mse)
+
+
+@pytest.mark.parametrize("depth", [1, 6, 9])
+def test_scoring_jumps_six_levels_and_reaches_the_same_leaves(spark, examples, monkeypatch, depth):
+    forest = learners.forest_regressor(7, depth).fit(examples.withColumn("label", examples.amount))
+    descended, steps = forests._descended, spark.sparkContext.accumulator(0)
+
+    def counted(tree, bins, nodes, levels):
+        steps.add(len(bins) * levels)
+        return descended(tree, bins, nodes, levels)
+
+    monkeypatch.setattr(forests, "_descended", counted)
+    jumping, few = rows(forest.transform(examples).select("id", "score")), steps.value
+    monkeypatch.setattr(forests, "_MOST_FEATURES_JUMPED", 0)
+    assert rows(forest.transform(examples).select("id", "score")) == jumping
+    assert steps.value > few and few * depth == (steps.value - few) * max(depth - 6, 0)
