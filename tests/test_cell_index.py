@@ -1,10 +1,12 @@
 """The search that runs inside a task, against all pairs, on generated point sets full of ties and extremes."""
 
+import tracemalloc
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sievelab.operators.space import CellIndex
+from sievelab.operators.space import CellIndex, are_within, sorted_order
 from tests.support import all_distances
 
 
@@ -33,3 +35,30 @@ def test_points_exactly_on_the_radius_are_inside_it(points):
     for rows, ids, _ in CellIndex(np.arange(len(points)), points).within(points, radii):
         found[rows, ids] += 1
     assert np.array_equal(found, distances <= radii[:, None])
+
+
+@given(point_sets(), st.integers(1, 12))
+@settings(max_examples=60, deadline=None, derandomize=True, database=None)
+def test_sifting_in_single_precision_changes_no_distance_and_no_verdict(points, k):
+    distances, index = all_distances(points), CellIndex.coarse(np.arange(len(points)), points)
+    _, found = index.least_distances(points, np.full(len(points), np.inf), k)
+    assert np.array_equal(found, np.sort(distances, axis=1)[:, :k].ravel())
+    assert np.array_equal(are_within(points, points, found[-1]), distances <= found[-1])
+
+
+def test_loose_radii_do_not_pile_up_all_pairs():
+    points = np.random.default_rng(0).normal(size=(20_000, 4))
+    index = CellIndex.coarse(np.arange(len(points)), points)
+    tracemalloc.start()
+    rows, _ = index.least_distances(points[:200], np.full(200, 100.0), 5)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(rows) == 1_000 and peak < 4 * 200 * len(points)
+
+
+def test_packed_keys_sort_like_plain_ones():
+    random = np.random.default_rng(1)
+    levels = [-3, 0, 7], [-(2**63), 1, 2**63 - 1], [np.nan, -0.0, 0.0, np.inf, 0.5]
+    for size in (0, 1, 512):
+        keys = [random.choice(values, size) for values in levels]
+        assert np.array_equal(sorted_order(*keys), np.lexsort(keys[::-1]))
