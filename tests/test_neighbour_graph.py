@@ -111,3 +111,11 @@ def test_venues_get_fewer_vectors_and_find_the_same_neighbours(spark, monkeypatc
         found.append(rows(approximate_knn_join(table, 5, Descent(12, 2, 32, tolerance=0.3))))
         totals.append(sent.value - sum(totals))
     assert found[0] == found[1] and totals[1] < 0.6 * totals[0]
+
+
+def test_a_leaf_ranks_each_of_its_finds_once(spark, monkeypatch):
+    points, ranked, rank = cloud(100), [], descent.first_per_row
+    monkeypatch.setattr(descent, "first_per_row", lambda *given: ranked.append(len(given[0])) or rank(*given))
+    offers = descent._leaf_offers(point_table(spark, points).toArrow(), 5, spark.sparkContext.accumulator(0))
+    assert offers["others"].to_pylist() == all_distances(points).argsort(axis=1)[:, 1:6].tolist()
+    assert sum(ranked) == 5 * len(points)
