@@ -1,6 +1,9 @@
 """Approximate neighbours by descent, against all distances."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -119,3 +122,67 @@ def test_a_leaf_ranks_each_of_its_finds_once(spark, monkeypatch):
     offers = descent._leaf_offers(point_table(spark, points).toArrow(), 5, spark.sparkContext.accumulator(0))
     assert offers["others"].to_pylist() == all_distances(points).argsort(axis=1)[:, 1:6].tolist()
     assert sum(ranked) == 5 * len(points)
+
+
+def test_a_search_shuffles_no_more_than_twenty_times_its_points(spark):
+    folders, sizes = list(spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()), {}
+
+    def note_shuffle_files() -> None:
+        for path in (path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+
+    points = cloud(8_000).round(2) / 3
+    table = save_step(point_table(spark, points))
+    note_shuffle_files()
+    before = sum(sizes.values())
+    with ThreadPoolExecutor() as pool:
+        found = pool.submit(lambda: approximate_knn_join(table, 5, Descent(leaf_size=1_024)).count())
+        # Spark drops shuffle files at any garbage collection, so they are watched all along.
+        while wait([found], timeout=0.1).not_done:
+            note_shuffle_files()
+    assert found.result() == 5 * len(points)
+    assert 1 < (sum(sizes.values()) - before) / points.nbytes < 20
+
+
+def test_every_round_equals_a_plain_descent_on_true_distances(spark):
+    points, degree = cloud(500, 12), 6
+    # Far from each other along an axis of their own, the points have many distances of one grade.
+    points = np.hstack([points, 10 * np.eye(len(points))])
+    table, distances, seed = save_step(point_table(spark, points)), all_distances(points), Descent().seed
+    first = frame(projection_trees.with_leaves(table, 500, 3, [0], seed), "id").leaf
+    vertices = (first.to_numpy() << descent._ROW_BITS) + first.groupby(first).cumcount().to_numpy()
+    second = frame(projection_trees.with_leaves(point_table(spark, points, vertices), 500, 3, [1], seed))
+    leaves = np.column_stack([first, second.set_index("id").leaf[vertices]])
+
+    def nearest(allowed: np.ndarray, count: int) -> np.ndarray:
+        allowed = allowed & ~np.eye(len(points), dtype=bool)
+        return allowed & (np.where(allowed, distances, np.inf).argsort(axis=1).argsort(axis=1) < count)
+
+    listed = fresh = nearest((leaves[:, None] == leaves).any(axis=2), degree)
+    rounds = []
+    while fresh.sum() / listed.sum() >= 0.05:
+        invited = np.any([nearest(listed.T & (leaves[:, 0] == leaf), 2 * degree).T for leaf in range(8)], axis=0)
+        guests, met, compared = nearest(listed.T | invited, 2 * degree), listed.copy(), 0
+        for seated, new in zip(guests, np.where(listed.T, fresh.T, fresh), strict=True):
+            due = (new[seated][:, None] | new[seated]) & ~np.eye(seated.sum(), dtype=bool)
+            met[np.ix_(seated, seated)] |= due
+            compared += due.sum()
+        listed, fresh = nearest(met, degree), nearest(met, degree) & ~listed
+        rounds.append((len(rounds) + 1, compared / len(points), fresh.sum() / listed.sum()))
+
+    graph = neighbour_graph(table, degree, Descent(degree, 2, 64))
+    assert len(rounds) > 2 and [tuple(row) for row in graph.progress.collect()][1:] == rounds
+    found = frame(graph.neighbours, "id", "neighbour_id")
+    assert np.array_equal(found[["id", "neighbour_id"]], np.argwhere(listed))
+
+
+def test_leaves_too_small_to_fill_a_list_lose_no_neighbour_of_theirs(spark):
+    points = np.repeat(cloud(12, 3), [1, 2] * 6, axis=0)
+    table = save_step(point_table(spark, points))
+    leaves = frame(projection_trees.with_leaves(table, len(points), 3, [0], Descent().seed), "id").leaf.to_numpy()
+    distances = np.where((leaves[:, None] == leaves) & ~np.eye(len(points), dtype=bool), all_distances(points), np.inf)
+    found = frame(approximate_knn_join(table, 1, Descent(2, 1, 4)), "id")
+    assert np.bincount(leaves).min() < 3
+    assert found.id.tolist() == np.flatnonzero(np.isfinite(distances).any(axis=1)).tolist()
+    assert found.neighbour_id.tolist() == distances.argmin(axis=1)[found.id].tolist()
